@@ -1,6 +1,6 @@
 """Feature vectors as Spark arrays, and as NumPy matrices inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pack(columns: Iterable[str]) -> Column:
-    """The columns as one array of doubles named `features`. A null keeps its place."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in columns)}) AS features")
+def unpack(array: str, names: Sequence[str]) -> dict[str, Column]:
+    """The elements of an array of features as named columns. Counts are whole numbers again."""
+    return {
+        name: F.expr(f"{'bigint' if name.endswith('_count') else 'double'}({array}[{place}]) {name}")
+        for place, name in enumerate(names)
+    }
+
+
+def concat_blocks(blocks: Mapping[str, Sequence[str]]) -> Column:
+    """Arrays end to end, given with the names each holds. A null array keeps its places as nulls."""
+    padded = [
+        f"coalesce({block}, array_repeat(double(NULL), {len(names)}))"
+        for block, names in blocks.items()
+    ]
+    return F.expr(f"concat({', '.join(padded)})")
+
+
+def fill_missing(array: str, value: float = 0.0) -> Column:
+    """The array with `value` in place of each null."""
+    return F.expr(f"transform({array}, x -> coalesce(x, {float(value)!r}D))")
+
+
+def keep_elements(array: str, names: Sequence[str], wanted: Sequence[str]) -> Column:
+    """The `wanted` elements of an array that holds `names`, in the order they have there."""
+    places = ", ".join(str(names.index(name)) for name in wanted)
+    return F.expr(f"filter({array}, (x, place) -> place IN ({places}))")
 
 
 def name_at(names: Iterable[str], position: str) -> Column:

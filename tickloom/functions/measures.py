@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tickloom.schema import BUCKET_SECONDS
 
-_TICK_ORDER = "(PARTITION BY stock_id, time_id ORDER BY seconds_in_bucket)"
-
 
 def finite(column: str) -> Column:
     """The value, or null where it is NaN or infinite."""
@@ -37,11 +35,15 @@ def time_slice(slices: int = 2, length: int = BUCKET_SECONDS) -> Column:
     return F.when(in_bucket(length), inside).otherwise(-1)
 
 
-def wap(level: int) -> Column:
-    """Weighted average price of a book level: each price weighs as the opposite side's size."""
+def wap(level: int, tick: str | None = None) -> Column:
+    """Weighted average price of a book level: each price weighs as the opposite side's size.
+
+    The quotes are the row's own, or the fields of the struct column `tick`.
+    """
+    bid, ask = (f"{tick}.{side}" if tick else side for side in ("bid", "ask"))
     return F.expr(
-        f"try_divide(bid_price{level} * ask_size{level} + ask_price{level} * bid_size{level},"
-        f" bid_size{level} + ask_size{level})"
+        f"try_divide({bid}_price{level} * {ask}_size{level} + {ask}_price{level} * {bid}_size{level},"
+        f" {bid}_size{level} + {ask}_size{level})"
     )
 
 
@@ -86,11 +88,11 @@ def per_order_ratio(numerator: str = "price") -> Column:
     return F.try_divide(numerator, "order_count")
 
 
-def log_return(price: str) -> Column:
-    """The change in log price since the bucket's previous tick; null for the first."""
-    return F.expr(f"ln({price}) - lag(ln({price})) OVER {_TICK_ORDER}")
+def log_return(price: Column | str, previous_price: Column | str) -> Column:
+    """The change in log price from one tick to the next."""
+    return F.ln(price) - F.ln(previous_price)
 
 
 def seconds_diff() -> Column:
-    """Seconds since the bucket's previous tick; null for the first."""
-    return F.expr(f"seconds_in_bucket - lag(seconds_in_bucket) OVER {_TICK_ORDER}")
+    """Seconds since the tick in the struct column `previous`."""
+    return F.expr("seconds_in_bucket - previous.seconds_in_bucket")

@@ -26,6 +26,12 @@ def rmse(prediction: str = "prediction", target: str = "target") -> Column:
     return F.expr(f"sqrt(avg(pow({target} - ({prediction}), 2)))")
 
 
+def best_factor(prediction: str = "prediction", target: str = "target") -> Column:
+    """The multiplier that gives `prediction` the least RMSPE. That of `1` is the best constant."""
+    ratio = f"try_divide(double({prediction}), {target})"
+    return F.expr(f"try_divide(sum({ratio}), sum({ratio} * {ratio}))")
+
+
 def array_mean(column: str) -> Column:
     """The plain mean of an array, such as the forecasts of a family's fold models."""
     return F.expr(f"aggregate({column}, 0D, (total, x) -> total + x) / size({column})")

@@ -1,6 +1,7 @@
 """Reductions of measured ticks: per bucket, per tail of a bucket and per slice of a bucket."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,27 +80,36 @@ def half_volatilities(measured: DataFrame, feed: Feed) -> DataFrame:
     return aggregate(measured, BUCKET, _half_aggregates(feed))
 
 
-def bucket_summary(measured: DataFrame, feed: Feed) -> DataFrame:
-    """All that a bucket's own ticks tell: its statistics, its tails' and its half volatilities.
+def summary_parts(measured: DataFrame, feed: Feed) -> DataFrame:
+    """All that a bucket's own ticks tell, as one row for the whole bucket and one for each tail.
 
-    The whole bucket is treated as the tail that starts at second 0. One aggregate then serves every
-    tail and stays narrow enough for whole-stage code generation. A second one lays the tails side
-    by side, leaving nulls for a tail without ticks. Neither needs a shuffle or a join.
+    The whole bucket is treated as the tail that starts at second 0, so one aggregate serves all
+    and stays narrow enough for whole-stage code generation. Each row's statistics travel on as one
+    array, its `feed.block`, which keeps later steps narrow too. The half volatilities come along.
     """
-    starts = [0, *feed.tail_starts]
-    columns = aggregates(feed.statistics, feed.name) | _half_aggregates(feed)
-    tails = aggregate(_in_tails(measured, starts), [*BUCKET, "start_second"], columns)
+    statistics = list(aggregates(feed.statistics, feed.name).values())
+    if feed.zero_fill:
+        statistics = [F.coalesce(statistic, F.lit(0.0)) for statistic in statistics]
+    columns = {"statistics": F.array(statistics).cast("array<double>")} | _half_aggregates(feed)
+    tails = aggregate(_in_tails(measured, feed.starts), [*BUCKET, "start_second"], columns)
+    blocks = [f"if(start_second = {s}, statistics, NULL) AS {feed.block(s)}" for s in feed.starts]
+    halves = [f"if(start_second = 0, {name}, NULL) AS {name}" for name in feed.half_names]
+    return tails.selectExpr(*BUCKET, *blocks, *halves)
 
-    def of_tail(start: int, column: str) -> Column:
-        return F.expr(f"max(if(start_second = {start}, {column}, NULL))")
 
-    side_by_side = {
-        name: of_tail(start, column)
-        for start in starts
-        for name, column in zip(feed.statistic_names(start), feed.statistic_names())
-    }
-    halves = {name: of_tail(0, name) for name in feed.half_names}
-    return aggregate(_filled(tails, feed), BUCKET, side_by_side | halves)
+def merge_parts(*parts: DataFrame) -> DataFrame:
+    """One row per bucket with the columns of all parts; null where a part has nothing for it.
+
+    This is a full outer join of any number of tables, done in a single aggregate.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    values = [name for name in stacked.columns if name not in BUCKET]
+    return aggregate(stacked, BUCKET, {name: F.first(name, ignorenulls=True) for name in values})
+
+
+def bucket_summary(raw: DataFrame, feed: Feed) -> DataFrame:
+    """One row per bucket of a raw tick table, with the feed's blocks and half volatilities."""
+    return merge_parts(summary_parts(feed.measure(raw), feed))
 
 
 def _volatility_by_series(measured: DataFrame, feed: Feed, part: str) -> DataFrame:

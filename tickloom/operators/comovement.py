@@ -100,15 +100,14 @@ def correlation_profiles(stocks: DataFrame, pairs: DataFrame) -> DataFrame:
     Correlations are rounded to 12 decimals, so that equal profiles compare equal.
     """
     listed = fetch_small(stocks, MAX_CLUSTERED_STOCKS, "stocks to cluster")["stock_id"]
-    ids = F.lit(np.sort(to_vector(listed)))
+    zeros = ", ".join(f"{stock}L, 0D" for stock in sorted(listed.to_pylist()))
     r = "round(correlation, 12)"
     both_ways = f"stack(2, stock_a, stock_b, {r}, stock_b, stock_a, {r}) AS (stock_id, other, r)"
     cells = pairs.selectExpr(both_ways).union(stocks.selectExpr("stock_id", "stock_id", "1D"))
-    known = cells.groupBy("stock_id").agg(
-        F.expr("map_from_entries(collect_list(struct(other, r))) AS known")
-    )
-    profile = F.transform(ids, lambda other: F.coalesce(F.try_element_at("known", other), F.lit(0.0)))
-    return known.select("stock_id", profile.alias("profile"))
+    known = "map_from_entries(collect_list(struct(other, r)))"
+    blank = f"CAST(map({zeros}) AS map<bigint, double>)"
+    profile = f"map_values(map_zip_with({blank}, {known}, (other, zero, r) -> coalesce(r, zero)))"
+    return cells.groupBy("stock_id").agg(F.expr(profile).alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 5) -> DataFrame:

@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.matrices import concat_blocks
 from tickloom.functions.statistics import aggregates, statistic_names
 from tickloom.operators.buckets import aggregate
-from tickloom.operators.feeds import TICK_FEATURES
+from tickloom.operators.feeds import TICK_FEATURES, VOLATILITY_FEATURES
 from tickloom.operators.joins import lookup_stock
 
-VOLATILITY_FEATURES = [
-    name
-    for in_tail in (False, True)
-    for name in TICK_FEATURES
-    if name.endswith("_rv") and ("_last_" in name) == in_tail
-]
 CONTEXT_STATISTICS = dict.fromkeys(VOLATILITY_FEATURES, ("mean", "std", "skew"))
 TIME_CONTEXT = statistic_names(CONTEXT_STATISTICS, "time_id")
 STOCK_CONTEXT = statistic_names(CONTEXT_STATISTICS, "stock_id")
@@ -40,13 +35,19 @@ def context_stats(rows: DataFrame, key: str) -> DataFrame:
 
 
 def attach_context(rows: DataFrame, time_stats: DataFrame, stock_stats: DataFrame) -> DataFrame:
-    """Give each row the `context_stats` of its time id and of its stock, wherever they are from."""
-    with_time = rows.join(time_stats.drop("n_buckets"), "time_id", "left")
-    return lookup_stock(with_time, stock_stats.drop("n_buckets"))
+    """Extend each row's 128 `features` by the given statistics of its time id and of its stock."""
+    of_time = time_stats.selectExpr("time_id", f"array({', '.join(TIME_CONTEXT)}) AS of_time")
+    of_stock = stock_stats.selectExpr("stock_id", f"array({', '.join(STOCK_CONTEXT)}) AS of_stock")
+    blocks = {"features": TICK_FEATURES, "of_time": TIME_CONTEXT, "of_stock": STOCK_CONTEXT}
+    return (
+        lookup_stock(rows.join(of_time, "time_id", "left"), of_stock)
+        .withColumn("features", concat_blocks(blocks))
+        .drop("of_time", "of_stock", *VOLATILITY_FEATURES)
+    )
 
 
 def with_context(rows: DataFrame) -> DataFrame:
-    """Add the 48 context features of the rows themselves. `rows` is read three times."""
+    """Extend the `features` of a feature table by the 48 statistics of its own rows."""
     return attach_context(rows, context_stats(rows, "time_id"), context_stats(rows, "stock_id"))
 
 

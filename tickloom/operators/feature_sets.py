@@ -1,12 +1,10 @@
 """The inputs of the two kinds of model, each as a stock index and one array of `features`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tickloom.functions.matrices import pack
+from tickloom.functions.matrices import fill_missing, keep_elements
 from tickloom.operators.context import STOCK_CONTEXT, TIME_CONTEXT, with_context
-from tickloom.operators.feeds import TICK_FEATURES
+from tickloom.operators.feeds import TICK_FEATURES, VOLATILITY_FEATURES
 from tickloom.operators.joins import lookup_stock
 
 ALL_FEATURES = TICK_FEATURES + TIME_CONTEXT + STOCK_CONTEXT
@@ -21,23 +19,23 @@ TREE_FEATURES = [
 TREE_INPUTS = ["stock_id_idx", *TREE_FEATURES]
 
 
-def select_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the feature columns by one array that holds `features` in order."""
-    others = [name for name in rows.columns if name not in ALL_FEATURES]
-    return rows.select(*others, pack(features))
+def select_tree_inputs(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Narrow all 176 `features` to the trees' 103, and add the stock index, null if unknown."""
+    narrowed = rows.withColumn("features", keep_elements("features", ALL_FEATURES, TREE_FEATURES))
+    return lookup_stock(narrowed, dictionary)
 
 
 def tree_inputs(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The trees' view of rows with tick features: gaps stay null and the context skips them."""
-    return lookup_stock(select_features(with_context(rows), TREE_FEATURES), dictionary)
+    """The trees' view of a feature table: gaps stay null, and the context skips them."""
+    return select_tree_inputs(with_context(rows), dictionary)
 
 
 def dense_features(rows: DataFrame) -> DataFrame:
     """All 176 features without gaps. The zeros that fill tick features count in the context."""
-    filled = with_context(rows.fillna(0, TICK_FEATURES))
-    return select_features(filled.fillna(0, TIME_CONTEXT + STOCK_CONTEXT), ALL_FEATURES)
+    extended = with_context(rows.fillna(0, VOLATILITY_FEATURES))
+    return extended.withColumn("features", fill_missing("features"))
 
 
 def dense_inputs(rows: DataFrame, dictionary: DataFrame, unknown_index: int = 0) -> DataFrame:
-    """The networks' view of rows with tick features: `dense_features` and a stock index."""
+    """The networks' view of a feature table: `dense_features` and a stock index."""
     return lookup_stock(dense_features(rows), dictionary).fillna(unknown_index, "stock_id_idx")

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.buckets import bucket_summary
+from tickloom.functions.matrices import concat_blocks, unpack
+from tickloom.operators.buckets import bucket_summary, merge_parts, summary_parts
 from tickloom.operators.carry import carry_forward
-from tickloom.operators.feeds import BOOK, TICK_FEATURES, TRADE, Feed
-from tickloom.operators.ticks import distinct_ticks
+from tickloom.operators.feeds import BOOK, FEEDS, TICK_FEATURES, TRADE, VOLATILITY_FEATURES, Feed
 from tickloom.schema import BUCKET
 from tickloom.sources.storage import materialize
 
 # Keeps the relative change finite when the first half did not move.
 CHANGE_EPSILON = 1e-6
 
-HAS_BOOK_TICKS = "book_time_id_count IS NOT NULL"
+HAS_BOOK_TICKS = f"{BOOK.block()} IS NOT NULL"
 
 
 def volatility_change(
@@ -49,34 +49,80 @@ def with_changes(summary: DataFrame, feeds: Sequence[Feed], carry_over: bool = T
     return volatility_change(materialize(summary) if carry_over else summary, feeds, carry_over)
 
 
-def feed_features(raw: DataFrame, feed: Feed, carry_over: bool = True) -> DataFrame:
-    """One row per bucket of a raw tick table, with all of the feed's features."""
-    summary = bucket_summary(feed.measure(raw), feed)
-    return with_changes(summary, [feed], carry_over).selectExpr(*BUCKET, *feed.feature_names)
+def feature_vector(feeds: Sequence[Feed]) -> Column:
+    """The array `features` of a summary with changes, in the order of the feeds' feature names."""
+    blocks = {block: names for feed in feeds for block, names in feed.feature_blocks.items()}
+    return concat_blocks(blocks).alias("features")
 
 
-def market_summary(book_ticks: DataFrame, trade_ticks: DataFrame) -> DataFrame:
-    """Both feeds' `bucket_summary` for every bucket that either has distinct ticks for."""
-    book = bucket_summary(BOOK.add_measures(book_ticks), BOOK)
-    trades = bucket_summary(TRADE.add_measures(trade_ticks), TRADE)
-    return book.join(trades, BUCKET, "full")
+def with_feature_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the array `features`, which holds `names`, by one column for each."""
+    return rows.select("*", *unpack("features", names).values()).drop("features")
 
 
-def feature_table(book: DataFrame, trades: DataFrame, carry_over: bool = True) -> DataFrame:
-    """The 128 features of every bucket with book ticks; the trade features are null without trades.
+def feed_features(raw: DataFrame, feed: Feed, carry_over: bool = True) -> DataFrame:
+    """One row per bucket of a raw tick table, with all of the feed's `features`."""
+    changed = with_changes(bucket_summary(raw, feed), [feed], carry_over)
+    return changed.select(*BUCKET, feature_vector([feed]))
 
-    A bucket with trades alone gives no row, but is dropped only after it has lent its volatility.
-    """
-    summary = market_summary(distinct_ticks(book), distinct_ticks(trades))
-    features = with_changes(summary, [BOOK, TRADE], carry_over)
-    return features.where(HAS_BOOK_TICKS).selectExpr(*BUCKET, *TICK_FEATURES)
 
+def _market_summary(
+    book: DataFrame,
+    trades: DataFrame,
+    spine: DataFrame | None,
+    feeds: Sequence[Feed],
+    statistics: Sequence[str],
+) -> DataFrame:
+    """Both feeds' summaries, with `statistics` as columns and the buckets to return as `wanted`.
+
+    Trades count only in a bucket that has book ticks, but lend their half volatilities regardless.
+    """
+    parts = [summary_parts(feed.measure(raw), feed) for feed, raw in zip(feeds, (book, trades))]
+    if spine is None:
+        summary = merge_parts(*parts).withColumn("wanted", F.expr(HAS_BOOK_TICKS))
+    else:
+        summary = merge_parts(*parts, spine.withColumn("wanted", F.lit(True)))
+    elements = {
+        name: f"{feed.block(start)}[{place}]"
+        for feed in feeds
+        for start in feed.starts
+        for place, name in enumerate(feed.statistic_names(start))
+    }
+    return summary.withColumns({name: _if_book_ticks(elements[name]) for name in statistics})
+
+
+def _if_book_ticks(value: str) -> Column:
+    return F.expr(f"if({HAS_BOOK_TICKS}, {value}, NULL)")
+
+
+def feature_table(
+    book: DataFrame, trades: DataFrame, spine: DataFrame | None = None, carry_over: bool = True
+) -> DataFrame:
+    """The 128 `features` of each bucket, and its eight volatilities again as columns of their own.
 
-def select_statistics(book: DataFrame, trades: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Some whole-bucket or tail statistics of `feature_table`, without computing the others."""
-    book_feed, trade_feed = BOOK.only(names), TRADE.only(names)
+    There is a row for every bucket with book ticks or, given a `spine` of distinct buckets, for
+    every row of that. Trade features are null without trades, and all are null without book ticks.
+    """
+    summary = _market_summary(book, trades, spine, FEEDS, VOLATILITY_FEATURES)
+    from_trades = [*map(TRADE.block, TRADE.starts), *TRADE.change_names]
+    keys = BUCKET if spine is None else spine.columns
     return (
-        bucket_summary(book_feed.measure(book), book_feed)
-        .join(bucket_summary(trade_feed.measure(trades), trade_feed), BUCKET, "left")
-        .selectExpr(*BUCKET, *names)
+        with_changes(summary, FEEDS, carry_over)
+        .where("wanted")
+        .withColumns({name: _if_book_ticks(name) for name in from_trades})
+        .select(*keys, feature_vector(FEEDS), *VOLATILITY_FEATURES)
     )
+
+
+def attach_features(spine: DataFrame, features: DataFrame) -> DataFrame:
+    """Every row of `spine` with its columns from a stored `feature_table`, null if it has none."""
+    rows = spine.join(features, BUCKET, "left")
+    return rows.withColumn("features", concat_blocks({"features": TICK_FEATURES}))
+
+
+def select_statistics(
+    book: DataFrame, trades: DataFrame, spine: DataFrame, names: Sequence[str]
+) -> DataFrame:
+    """The spine with a few statistics of `feature_table` as columns; the rest are not computed."""
+    summary = _market_summary(book, trades, spine, [feed.only(names) for feed in FEEDS], names)
+    return summary.where("wanted").select(*spine.columns, *names)

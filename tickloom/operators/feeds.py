@@ -38,7 +38,7 @@ class Feed:
 
     def only(self, features: Collection[str]) -> Feed:
         """This feed with just the statistics that `features` names, for the bucket or a tail."""
-        prefixes = [self.prefix(start) for start in (0, *self.tail_starts)]
+        prefixes = [self.prefix(start) for start in self.starts]
 
         def wanted(measure: str, statistic: Statistic) -> bool:
             return any(statistic_name(p, measure, statistic) in features for p in prefixes)
@@ -50,8 +50,9 @@ class Feed:
         return replace(self, statistics=kept)
 
     @property
-    def tail_starts(self) -> list[int]:
-        return [BUCKET_SECONDS - seconds for seconds in self.tails]
+    def starts(self) -> list[int]:
+        """The first second of the whole bucket, and of each tail."""
+        return [0, *(BUCKET_SECONDS - seconds for seconds in self.tails)]
 
     def prefix(self, start: int = 0) -> str:
         """The prefix of statistics from second `start` on. A tail is named for where it starts."""
@@ -60,6 +61,10 @@ class Feed:
     def statistic_names(self, start: int = 0) -> list[str]:
         return statistic_names(self.statistics, self.prefix(start))
 
+    def block(self, start: int = 0) -> str:
+        """The array column of a bucket summary that holds the statistics from second `start` on."""
+        return f"{self.prefix(start)}_statistics"
+
     @property
     def volatilities(self) -> list[str]:
         return [f"{self.name}_{measure}_rv" for measure in self.returns.values()]
@@ -72,11 +77,16 @@ class Feed:
     def half_names(self) -> list[str]:
         return [f"{rv}_half{half}" for rv in self.volatilities for half in (0, 1)]
 
+    @property
+    def feature_blocks(self) -> dict[str, list[str]]:
+        """The arrays that the features are made of, in order, each with the names it holds."""
+        whole, *tails = ((self.block(start), self.statistic_names(start)) for start in self.starts)
+        changes = (f"array({', '.join(self.change_names)})", self.change_names)
+        return dict([whole, changes, *tails])
+
     @property
     def feature_names(self) -> list[str]:
-        """Whole-bucket statistics, then volatility changes, then the statistics of each tail."""
-        tails = [name for start in self.tail_starts for name in self.statistic_names(start)]
-        return self.statistic_names() + self.change_names + tails
+        return [name for names in self.feature_blocks.values() for name in names]
 
 
 # The statistics below, in this order, are the inputs that saved models expect.
@@ -120,4 +130,8 @@ TRADE = Feed(
 # Trades whose per-order ratio is what its name says: shares per order.
 TRADE_BY_SIZE = replace(TRADE, add_measures=partial(trade_measures, numerator="size"))
 
+FEEDS = (BOOK, TRADE)
 TICK_FEATURES = BOOK.feature_names + TRADE.feature_names
+VOLATILITY_FEATURES = sorted(
+    (name for name in TICK_FEATURES if name.endswith("_rv")), key=lambda name: "_last_" in name
+)

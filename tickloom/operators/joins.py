@@ -42,11 +42,6 @@ def lookup_stock(rows: DataFrame, per_stock: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(per_stock), "stock_id", "left")
 
 
-def attach_features(spine: DataFrame, features: DataFrame) -> DataFrame:
-    """Every listed bucket with its features, which are null if it has no ticks."""
-    return spine.join(features, BUCKET, "left")
-
-
 def distinct_stocks(rows: DataFrame) -> DataFrame:
     return rows.select("stock_id").distinct()
 

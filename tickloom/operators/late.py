@@ -10,7 +10,7 @@ from tickloom.operators.features import volatility_change
 from tickloom.operators.feeds import Feed
 from tickloom.operators.joins import within_span
 from tickloom.operators.ticks import valid_rows
-from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, LATE_BOOK_SCHEMA, TICK, struct
+from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, DOUBLES, LATE_BOOK_SCHEMA, TICK, struct
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.storage import Location
 
@@ -25,9 +25,11 @@ def open_book_store(location: Location, book: DataFrame) -> KeyedTable:
 
 
 def open_feature_table(location: Location, feeds: Sequence[Feed], **extra: DataType) -> KeyedTable:
-    """A stored table of the feeds' features, with the half volatilities that `restate` needs."""
-    names = [name for feed in feeds for name in feed.feature_names + feed.half_names]
-    schema = struct(BUCKET_SCHEMA, **extra, **dict.fromkeys(names, DOUBLE))
+    """A stored table of bucket summaries with changes; `feature_vector` gives their features."""
+    blocks = [feed.block(start) for feed in feeds for start in feed.starts]
+    scalars = [name for feed in feeds for name in feed.half_names + feed.change_names]
+    columns = dict.fromkeys(blocks, DOUBLES) | dict.fromkeys(scalars, DOUBLE)
+    schema = struct(BUCKET_SCHEMA, **extra, **columns)
     return KeyedTable(location, schema, BUCKET)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.buckets import aggregate
-from tickloom.operators.context import STOCK_CONTEXT, VOLATILITY_FEATURES
+from tickloom.operators.context import STOCK_CONTEXT
+from tickloom.operators.feeds import VOLATILITY_FEATURES
 from tickloom.schema import DOUBLE, LONG, STRING, struct
 
 MOMENT_KEY = ["stock_id", "feature"]

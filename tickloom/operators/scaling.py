@@ -53,12 +53,11 @@ def minmax_scale(
     """
     low, high = map(float, bounds)
     state = _state_by_feature(extremes, features).to_pylist()
-    scaled = [
-        f"{high - low!r}D * (features[{place}] - {one['lo']!r}D)"
-        f" / {(one['hi'] - one['lo']) or 1.0!r}D + {low!r}D"
-        for place, one in enumerate(state)
-    ]
-    return rows.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
+    lows = ", ".join(f"{one['lo']!r}D" for one in state)
+    spans = ", ".join(f"{(one['hi'] - one['lo']) or 1.0!r}D" for one in state)
+    shifted = f"zip_with(features, array({lows}), (x, lo) -> x - lo)"
+    scaled = f"zip_with({shifted}, array({spans}), (x, span) -> {high - low}D * x / span + {low}D)"
+    return rows.withColumn("features", F.expr(scaled))
 
 
 def fit_normalizers(

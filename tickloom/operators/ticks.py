@@ -4,7 +4,7 @@ A tick is a distinct row whose second lies inside its bucket. A feed has one tic
 second at most, but may repeat it any number of times.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import measures as m
@@ -19,9 +19,10 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return raw.where(m.in_bucket()).withColumns({name: m.finite(name) for name in prices})
 
 
-def tick_struct(raw: DataFrame) -> Column:
-    """A row without its bucket key."""
-    return F.struct(*[name for name in raw.columns if name not in BUCKET])
+def keyed_ticks(raw: DataFrame, column: str) -> DataFrame:
+    """The valid rows, each as its bucket key and a struct `column` of everything else."""
+    values = [name for name in raw.columns if name not in TICK]
+    return valid_rows(raw).select(*BUCKET, F.struct("seconds_in_bucket", *values).alias(column))
 
 
 def gather_buckets(raw: DataFrame) -> DataFrame:
@@ -29,28 +30,31 @@ def gather_buckets(raw: DataFrame) -> DataFrame:
 
     Copies fall together before the shuffle, so a tick repeated a billion times burdens no task.
     """
-    return valid_rows(raw).groupBy(*BUCKET).agg(F.collect_set(tick_struct(raw)).alias("ticks"))
+    return keyed_ticks(raw, "tick").groupBy(*BUCKET).agg(F.collect_set("tick").alias("ticks"))
 
 
 def spread_ticks(buckets: DataFrame, column: str = "ticks") -> DataFrame:
-    """One row per tick of gathered buckets."""
-    return buckets.select(*BUCKET, F.inline(column))
+    """One row per tick of gathered buckets, with the tick before it in the struct `previous`."""
+    in_order = buckets.selectExpr(*BUCKET, f"sort_array({column}) AS ticks")
+    pairs = "arrays_zip(ticks, concat(array(NULL), ticks))"
+    steps = in_order.selectExpr(*BUCKET, f"inline_outer({pairs}) AS (tick, previous)")
+    return steps.where("tick IS NOT NULL").select(*BUCKET, "tick.*", "previous")
 
 
 def distinct_ticks(raw: DataFrame) -> DataFrame:
-    """The ticks of a raw table, partitioned by bucket.
+    """The ticks of a raw table, each with its `previous` one, which is null for a bucket's first.
 
-    The lags and aggregates that follow reuse this partitioning, so ticks are shuffled only once.
-    `dropDuplicates` would partition them by second too, and force a second shuffle.
+    This takes one shuffle, whose partitioning the aggregates per bucket then reuse.
+    `dropDuplicates` followed by a lag window would shuffle every tick twice.
     """
     return spread_ticks(gather_buckets(raw))
 
 
 def wap_returns(ticks: DataFrame, levels: tuple[int, ...] = (1,)) -> DataFrame:
     """Add `wapN` and `log_return_wapN` for the given book levels."""
-    priced = ticks.withColumns({f"wap{level}": m.wap(level) for level in levels})
+    priced = ticks.withColumns({f"wap{n}": m.wap(n) for n in levels})
     return priced.withColumns(
-        {f"log_return_wap{level}": m.log_return(f"wap{level}") for level in levels}
+        {f"log_return_wap{n}": m.log_return(f"wap{n}", m.wap(n, "previous")) for n in levels}
     )
 
 
@@ -76,7 +80,7 @@ def trade_measures(ticks: DataFrame, numerator: str = "price") -> DataFrame:
         {
             "amount": m.trade_amount(),
             "size_div_order_count": m.per_order_ratio(numerator),
-            "log_return": m.log_return("price"),
+            "log_return": m.log_return("price", "previous.price"),
             "seconds_diff": m.seconds_diff(),
         }
     )

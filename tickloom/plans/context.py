@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import context
-from tickloom.operators.context import CLUSTER_FEATURES, VOLATILITY_FEATURES
-from tickloom.operators.feature_sets import ALL_FEATURES, dense_inputs, select_features, tree_inputs
+from tickloom.operators.feature_sets import dense_inputs, tree_inputs
+from tickloom.operators.feeds import VOLATILITY_FEATURES
 from tickloom.operators.joins import lookup_stock
 from tickloom.plans.splits import listed_features, listed_statistics
 from tickloom.schema import BUCKET
@@ -31,7 +31,7 @@ def time_context_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled bucket with all 176 features in `ALL_FEATURES` order, gaps left as null."""
     rows = context.with_context(listed_features(MarketData(spark, data_dir), "train"))
-    return select_features(rows, ALL_FEATURES).select(*BUCKET, "target", "features")
+    return rows.select(*BUCKET, "target", "features")
 
 
 def tree_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def scoring_context_from_training(
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
     stock_stats = save(_context_stats(data, "train", "stock_id"), folder / "stock_context")
     time_stats = _context_stats(data, "test", "time_id")
-    rows = context.attach_context(data.spine("test"), time_stats, stock_stats)
+    rows = lookup_stock(data.spine("test").join(time_stats, "time_id", "left"), stock_stats)
     return rows.select(*BUCKET, "row_id", *context.TIME_CONTEXT, *context.STOCK_CONTEXT)
 
 
 def _clustered_rows(data: MarketData) -> DataFrame:
-    rows = listed_statistics(data, "train", CLUSTER_FEATURES)
+    rows = listed_statistics(data, "train", context.CLUSTER_FEATURES)
     return lookup_stock(rows, data.table("stock_clusters"))
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import statistics
 from tickloom.functions.matrices import name_at
-from tickloom.functions.measures import seconds_diff, time_slice
+from tickloom.functions.measures import time_slice
 from tickloom.functions.metrics import usable_target
 from tickloom.operators import comovement
 from tickloom.operators.buckets import aggregate
 from tickloom.operators.context import with_context
-from tickloom.operators.feature_sets import ALL_FEATURES, select_features
+from tickloom.operators.feature_sets import ALL_FEATURES
 from tickloom.operators.feeds import BOOK
 from tickloom.operators.joins import distinct_stocks
 from tickloom.operators.ticks import BEST_QUOTES, distinct_ticks, wap_returns
@@ -48,8 +48,7 @@ def stock_tick_summary(
     ticks = BOOK.measure(MarketData(spark, data_dir).book("train"))
     if set(keys) <= set(BUCKET):
         # Whole buckets fall under one key, so counting their first ticks saves a distinct count.
-        ticks = ticks.withColumn("opens_bucket", seconds_diff().isNull())
-        n_buckets = F.count_if("opens_bucket")
+        n_buckets = F.expr("count_if(previous IS NULL)")
     else:
         n_buckets = F.count_distinct(*BUCKET)
     return aggregate(ticks, keys, {"n_buckets": n_buckets} | statistics.aggregates(spec, "book"))
@@ -83,7 +82,7 @@ def approx_tick_quantiles(
 
 def _feature_values(data: MarketData, split: str) -> DataFrame:
     """One row per listed bucket and feature, with its `feature_no` and value `x`."""
-    rows = select_features(with_context(listed_features(data, split)), ALL_FEATURES)
+    rows = with_context(listed_features(data, split))
     return rows.selectExpr("*", "posexplode(features) AS (feature_no, x)")
 
 

@@ -6,15 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.features import feature_table, select_statistics
-from tickloom.operators.feeds import TICK_FEATURES
-from tickloom.operators.joins import attach_features, restrict_to_stocks
-from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, STRING, struct
+from tickloom.operators.features import attach_features, feature_table, select_statistics
+from tickloom.operators.feeds import VOLATILITY_FEATURES
+from tickloom.operators.joins import restrict_to_stocks
+from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, STRING, struct
 from tickloom.sources.inputs import BUCKET_LISTS, MarketData
 from tickloom.sources.outputs import Folder
 from tickloom.sources.storage import Location
 
-FEATURE_STORE_SCHEMA = struct(BUCKET_SCHEMA, **dict.fromkeys(TICK_FEATURES, DOUBLE), split=STRING)
+FEATURE_STORE_SCHEMA = struct(
+    BUCKET_SCHEMA,
+    features=DOUBLES,
+    **dict.fromkeys(VOLATILITY_FEATURES, DOUBLE),
+    split=STRING,
+)
 
 
 def listed_ticks(data: MarketData, split: str) -> list[DataFrame]:
@@ -30,16 +35,14 @@ def read_feature_store(folder: Location) -> DataFrame:
 def listed_features(data: MarketData, split: str, feature_store: Folder = None) -> DataFrame:
     """Every listed bucket with its 128 tick features, taken from `feature_store` if one is given."""
     if feature_store is None:
-        features = feature_table(*listed_ticks(data, split))
-    else:
-        stored = read_feature_store(Location(data.spark, str(feature_store)))
-        features = stored.where(F.col("split") == split).selectExpr(*BUCKET, *TICK_FEATURES)
-    return attach_features(data.spine(split), features)
+        return feature_table(*listed_ticks(data, split), data.spine(split))
+    stored = read_feature_store(Location(data.spark, str(feature_store)))
+    return attach_features(data.spine(split), stored.where(F.col("split") == split).drop("split"))
 
 
 def listed_statistics(data: MarketData, split: str, names: Sequence[str]) -> DataFrame:
     """Every listed bucket with just the named statistics."""
-    return attach_features(data.spine(split), select_statistics(*listed_ticks(data, split), names))
+    return select_statistics(*listed_ticks(data, split), data.spine(split), names)
 
 
 def stack(column: str, labels: Iterable[str], build: Callable[[str], DataFrame]) -> DataFrame:

@@ -5,15 +5,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from tickloom.functions.matrices import pack
 from tickloom.functions.measures import in_bucket, row_id
 from tickloom.operators import moments
 from tickloom.operators.buckets import bucket_summary
-from tickloom.operators.context import VOLATILITY_FEATURES
-from tickloom.operators.features import feature_table, with_changes
-from tickloom.operators.feeds import BOOK, TICK_FEATURES
+from tickloom.operators.features import feature_table, feature_vector, with_changes
+from tickloom.operators.feeds import BOOK, VOLATILITY_FEATURES
 from tickloom.operators.joins import distinct_stocks, restrict_to_keys, restrict_to_stocks
 from tickloom.operators.late import (
     latest_deliveries,
@@ -23,7 +20,7 @@ from tickloom.operators.late import (
     restate,
 )
 from tickloom.plans.splits import listed_statistics, read_feature_store
-from tickloom.schema import BOOK_SCHEMA, BUCKET, SPLITS, TICK
+from tickloom.schema import BOOK_SCHEMA, BOOLEAN, BUCKET, SPLITS, TICK
 from tickloom.sources.inputs import BUCKET_LISTS, TEST_TABLES, TRAIN_TABLES, MarketData
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.outputs import Folder, by_stock, output_folder
@@ -61,10 +58,10 @@ def refresh_book_features(
     """
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"))
-    table = open_feature_table(folder / "book_features", [BOOK], has_late_ticks=BooleanType())
+    table = open_feature_table(folder / "book_features", [BOOK], has_late_ticks=BOOLEAN)
 
     def summary(raw: DataFrame, late: bool) -> DataFrame:
-        return bucket_summary(BOOK.measure(raw), BOOK).withColumn("has_late_ticks", F.lit(late))
+        return bucket_summary(raw, BOOK).withColumn("has_late_ticks", F.lit(late))
 
     def affected_rows() -> DataFrame:
         late = data.table("book_late").where(in_bucket())
@@ -74,12 +71,12 @@ def refresh_book_features(
 
     table.upsert("initial", lambda: with_changes(summary(data.book("train"), late=False), [BOOK]))
     table.upsert(_batch_label(data, "book_late"), affected_rows)
-    return table.read().select(*BUCKET, "has_late_ticks", pack(BOOK.feature_names))
+    return table.read().select(*BUCKET, "has_late_ticks", feature_vector([BOOK]))
 
 
 def _complete_split(data: MarketData, split: str, place: Location, wave_bytes: int) -> None:
     """Add the folders of the listed stocks that `place` still lacks, a wave of stocks at a time."""
-    finished = [int(name.partition("=")[2]) for name in place.children() if "=" in name]
+    finished = [int(name.partition("=")[2]) for name in place.children()]
     stocks = distinct_stocks(data.table(BUCKET_LISTS[split]))
     pending = stocks.where(~F.col("stock_id").isin(finished))
     waves = max(1, math.ceil(data.locate(f"book_{split}").size() / wave_bytes))
@@ -88,8 +85,7 @@ def _complete_split(data: MarketData, split: str, place: Location, wave_bytes: i
         if place.exists() and members.isEmpty():
             continue
         features = feature_table(*restrict_to_stocks(members, data.book(split), data.trades(split)))
-        as_doubles = [f"double({name}) AS {name}" for name in TICK_FEATURES]
-        place.publish_partitions(by_stock(features.selectExpr(*BUCKET, *as_doubles)).parquet)
+        place.append(by_stock(features).parquet)
 
 
 def build_feature_store(
@@ -106,7 +102,7 @@ def build_feature_store(
     for split in SPLITS:
         _complete_split(data, split, folder / "features" / f"split={split}", wave_bytes)
     stored = read_feature_store(folder)
-    return stored.select("split", *BUCKET, row_id().alias("row_id"), pack(TICK_FEATURES))
+    return stored.select("split", *BUCKET, row_id().alias("row_id"), "features")
 
 
 def update_stock_context(

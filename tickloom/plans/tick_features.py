@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.matrices import pack
 from tickloom.functions.measures import row_id
 from tickloom.operators import buckets, features
-from tickloom.operators.feeds import BOOK, TICK_FEATURES, TRADE, TRADE_BY_SIZE, Feed
+from tickloom.operators.feeds import BOOK, TRADE, TRADE_BY_SIZE, Feed
 from tickloom.plans.splits import listed_ticks
 from tickloom.schema import BUCKET, TICK
 from tickloom.sources.inputs import MarketData
@@ -100,22 +99,22 @@ def trade_volatility_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 82 order-book features of each bucket, as an array in `BOOK.feature_names` order."""
-    table = features.feed_features(_raw(spark, data_dir, BOOK), BOOK)
-    return _named(table, pack(BOOK.feature_names))
+    return _named(features.feed_features(_raw(spark, data_dir, BOOK), BOOK), "features")
 
 
 def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 46 trade features of each bucket, as existing models expect them."""
-    return _named(features.feed_features(_raw(spark, data_dir, TRADE), TRADE), *TRADE.feature_names)
+    table = features.feed_features(_raw(spark, data_dir, TRADE), TRADE)
+    return features.with_feature_columns(_named(table, "features"), TRADE.feature_names)
 
 
 def corrected_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 46 trade features for new models: shares per order, and nothing from other buckets."""
     table = features.feed_features(_raw(spark, data_dir, TRADE), TRADE_BY_SIZE, carry_over=False)
-    return _named(table, *TRADE.feature_names)
+    return features.with_feature_columns(_named(table, "features"), TRADE.feature_names)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 128 book and trade features of the labelled stocks' buckets, in `TICK_FEATURES` order."""
     table = features.feature_table(*listed_ticks(MarketData(spark, data_dir), "train"))
-    return _named(table, pack(TICK_FEATURES))
+    return _named(table, "features")

@@ -25,6 +25,7 @@ BOOK_PRICES = ["bid_price1", "ask_price1", "bid_price2", "ask_price2"]
 BOOK_SIZES = ["bid_size1", "ask_size1", "bid_size2", "ask_size2"]
 
 INT, LONG, DOUBLE, STRING = IntegerType(), LongType(), DoubleType(), StringType()
+BOOLEAN, DOUBLES = BooleanType(), ArrayType(DOUBLE)
 
 
 def struct(*parts: StructType, **columns: DataType) -> StructType:
@@ -57,7 +58,7 @@ TREE_NODE_SCHEMA = struct(
     feature=STRING,
     threshold=DOUBLE,
     left_categories=ArrayType(INT),
-    missing_left=BooleanType(),
+    missing_left=BOOLEAN,
     left_node=INT,
     right_node=INT,
     gain=DOUBLE,
@@ -70,8 +71,8 @@ NETWORK_UNIT_SCHEMA = struct(
     unit=INT,
     activation=STRING,
     bias=DOUBLE,
-    weights=ArrayType(DOUBLE),
+    weights=DOUBLES,
 )
 NORMALIZER_SCHEMA = struct(
-    feature=STRING, feature_no=INT, knots=ArrayType(DOUBLE), lo=DOUBLE, hi=DOUBLE, decimals=INT
+    feature=STRING, feature_no=INT, knots=DOUBLES, lo=DOUBLE, hi=DOUBLE, decimals=INT
 )

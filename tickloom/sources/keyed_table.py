@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.schema import STRING, struct
 from tickloom.sources.outputs import by_stock
-from tickloom.sources.storage import Location
+from tickloom.sources.storage import Location, local_table
 
 _SNAPSHOT = "snapshot"
 
@@ -30,7 +30,7 @@ class KeyedTable:
         self.per_stock = per_stock
 
     def _commits(self) -> list[str]:
-        return [name for name in self.location.children() if name.startswith("commit=")]
+        return self.location.children()
 
     def labels(self) -> list[str]:
         """The labels of the upserts so far, oldest first."""
@@ -64,7 +64,7 @@ class KeyedTable:
         """The current rows. Only the updates are ranked; the base is merely checked against them."""
         commits = self._commits()
         if not commits:
-            return self.location.spark.createDataFrame([], self.schema).limit(0)
+            return local_table(self.location.spark, [], self.schema)
         snapshots = [i for i, label in enumerate(self.labels()) if label == _SNAPSHOT]
         base, *updates = commits[max(snapshots, default=0) :]
         rows = self._scan([base])

@@ -8,15 +8,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows held by the application, such as fitted values, as a one-partition DataFrame."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -50,10 +59,11 @@ class Location:
         return self._fs.getFileStatus(self._path).isDirectory()
 
     def children(self) -> list[str]:
-        """The names in this folder, sorted; none if the folder is absent."""
+        """The names in this folder that are not hidden, sorted; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
         """The bytes stored here."""
@@ -70,6 +80,10 @@ class Location:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.uri)
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """Like `read`, with no rows if nothing has been stored yet."""
+        return self.read(schema) if self.exists() else local_table(self.spark, [], schema)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -95,13 +109,14 @@ class Location:
                 staging._move_to(self)
         return self
 
-    def publish_partitions(self, write: Callable[[str], object]) -> None:
-        """Add the `column=value` folders that `write(path)` makes, each whole or not at all."""
+    def append(self, write: Callable[[str], object]) -> None:
+        """Add the files that `write(path)` makes to this folder.
+
+        Each file, and each `column=value` folder that is new, appears whole or not at all.
+        """
         with self._staged(write) as staging:
             self._fs.mkdirs(self._path)
-            for name in staging.children():
-                if "=" in name:
-                    (staging / name)._move_to(self / name)
+            staging._move_into(self)
 
     @contextmanager
     def _staged(self, write: Callable[[str], object]) -> Iterator[Location]:
@@ -116,6 +131,14 @@ class Location:
         if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target.uri} was created by another writer")
 
+    def _move_into(self, target: Location) -> None:
+        present = set(target.children())
+        for name in self.children():
+            if name in present:
+                (self / name)._move_into(target / name)
+            else:
+                (self / name)._move_to(target / name)
+
 
 @cache
 def _local_checkpoint_dir() -> str:
@@ -136,17 +159,35 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def write_scratch(spark: SparkSession, write: Callable[[str], object]) -> Location:
-    """Fill a new shared folder with `write(path)`. It is removed when the application ends."""
-    scratch = fresh_folder(spark, "scratch")
-    write(scratch.uri)
-    scratch._fs.deleteOnExit(scratch._path)
-    return scratch
+class Scratch:
+    """A new shared folder, filled by `write(path)`, that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, write: Callable[[str], object]):
+        self.location = fresh_folder(spark, "scratch")
+        write(self.location.uri)
+        self.location._fs.deleteOnExit(self.location._path)
+
+    def discard(self) -> None:
+        """Free the space early."""
+        self.location._fs.delete(self.location._path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared Parquet table and continue from there.
 
     Later steps read only the columns they need, and a lost executor costs none of the work so far.
+    Computed features rarely repeat, so no time is spent on dictionary encoding.
     """
-    return write_scratch(rows.sparkSession, rows.write.parquet).read(rows.schema)
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    return Scratch(rows.sparkSession, writer.parquet).location.read(rows.schema)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed now and kept on the executors for the length of a `with` block."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1 +1,5 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs that keep results current as files arrive in an input folder.
+
+No tick is dropped for being late, so results do not depend on arrival order, batch size or
+restarts, and equal those of the batch jobs.
+"""
