@@ -2,14 +2,22 @@
 
 from pyspark.sql import SparkSession
 
+# No result depends on these. The jobs generate more classes than Spark's default cache holds, and
+# stack several aggregates in one task, each of which takes a whole memory page to begin with.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
