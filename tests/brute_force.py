@@ -97,7 +97,8 @@ def fold_forecasts(data_dir: str, split: str) -> dict[tuple, dict[str, list[floa
             "trees": [sum(_walk(t, gappy[key]) for t in fold.values()) for fold in trees.values()]
         }
         for family, stock in stocks.items():
-            forecasts[key][family] = [_network(n, stock, features) for n in networks[family].values()]
+            folds = networks[family].values()
+            forecasts[key][family] = [_network(layers, stock, features) for layers in folds]
     return forecasts
 
 

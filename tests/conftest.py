@@ -29,7 +29,8 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory, sample_dir) -> str:
     """A tiny market with every kind of dirt, and the given saved models."""
-    return markets.write(tmp_path_factory.mktemp("odd"), markets.odd_market(), models_from=sample_dir)
+    folder = tmp_path_factory.mktemp("odd")
+    return markets.write(folder, markets.odd_market(), models_from=sample_dir)
 
 
 @pytest.fixture(scope="session")

@@ -138,7 +138,8 @@ def signal_market(seed: int = 11) -> Market:
     stocks = {3 * number: rng.lognormal(0, 0.3) for number in range(12)}
     market = {name: [] for name in ("train_targets", "test_requests")}
     for split, times in (("train", range(0, 600, 10)), ("test", range(1000, 1100, 10))):
-        book, trades = market.setdefault(f"book_{split}", []), market.setdefault(f"trade_{split}", [])
+        book = market[f"book_{split}"] = []
+        trades = market[f"trade_{split}"] = []
         for time in times:
             mood = rng.lognormal(0, 0.5)
             for stock, temper in stocks.items():
@@ -146,7 +147,8 @@ def signal_market(seed: int = 11) -> Market:
                 book += _quotes(rng, (stock, time), _seconds(rng, 40), volatility)
                 trades += _trades(rng, (stock, time), _seconds(rng, rng.integers(6)), volatility)
                 if split == "train":
-                    market["train_targets"].append((stock, time, volatility * rng.lognormal(0, 0.1)))
+                    target = volatility * rng.lognormal(0, 0.1)
+                    market["train_targets"].append((stock, time, target))
                 else:
                     market["test_requests"].append((stock, time, f"{stock}-{time}"))
     market["train_targets"] += [(0, 5, None), (3, 5, 0.0), (6, 5, nan), (9, 5, 0.003)]

@@ -20,7 +20,7 @@ def test_correlations_use_shared_time_ids_only(spark):
         3: [0.1, 0.1, 0.1, 0.2],
         4: [None, None, None, 5.0],
     }
-    rows = [(s, t, x) for s, values in series.items() for t, x in enumerate(values) if x is not None]
+    rows = [(stock, time, x) for stock, xs in series.items() for time, x in enumerate(xs) if x]
     pairs = pair_correlations(local_table(spark, rows, LABEL_SCHEMA), "target", block_rows=1)
     assert {row[:2]: row[2:] for row in pairs.collect()} == {
         (1, 2): (3, approx(1)),
@@ -50,5 +50,6 @@ def test_clusters_have_converged_and_repeat(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize(("slopes", "clusters"), [((1, 2, -1), [0, 0, 1]), ((1, 3), [0, 0])])
 def test_equal_profiles_share_a_cluster(spark, tmp_path, slopes, clusters):
     labels = [(s, t, 0.1 + slope * t / 99) for s, slope in enumerate(slopes) for t in range(4)]
-    result = profiles.learn_stock_clusters(spark, markets.write(tmp_path, {"train_targets": labels}))
+    data_dir = markets.write(tmp_path, {"train_targets": labels})
+    result = profiles.learn_stock_clusters(spark, data_dir)
     assert [row.cluster for row in sorted(result.collect())] == clusters

@@ -83,7 +83,8 @@ def test_trade_features_by_hand(spark):
 
 
 def test_a_bucket_with_trades_alone_gives_no_row_but_lends_its_half(spark):
-    book, trades = local_table(spark, QUOTES[3:], BOOK_SCHEMA), local_table(spark, TRADES, TRADE_SCHEMA)
+    book = local_table(spark, QUOTES[3:], BOOK_SCHEMA)
+    trades = local_table(spark, TRADES, TRADE_SCHEMA)
     rows = by_time(feature_table(book, trades), TICK_FEATURES)
     assert list(rows) == [2]
     assert rows[2].trade_log_return_rv_diff == approx(-0.856777, abs=1e-6)
@@ -117,7 +118,8 @@ def test_a_spec_takes_any_named_aggregate(spark):
 
 
 def test_summary_under_keys_that_split_buckets(spark, sample_dir):
-    rows = profiles.stock_tick_summary(spark, sample_dir, ["seconds_in_bucket"], {"time_id": ["count"]})
+    keys, spec = ["seconds_in_bucket"], {"time_id": ["count"]}
+    rows = profiles.stock_tick_summary(spark, sample_dir, keys, spec)
     assert rows.where("n_buckets != book_time_id_count").isEmpty()
 
 

@@ -7,15 +7,20 @@ import pytest
 from pytest import approx
 
 from tests import brute_force
-from tickloom.models.attentive import AttentiveDesign, AttentiveNetwork, sparsemax
+from tickloom.models.attentive import AttentiveDesign, sparsemax
 from tickloom.models.descent import DescentSettings, train_folds
+from tickloom.models.factorized import FactorizedDesign
 from tickloom.models.layers import silu
 from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign, Network
 from tickloom.models.validation import training_layout
+from tickloom.models.weight_arrays import FittedDesign
 from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, INT, struct
 from tickloom.sources.storage import cached, local_table
 
-DESIGNS = [EmbeddingDesign(5, 6), AutoencoderDesign(5, 6), AttentiveDesign(5, 6)]
+DESIGNS = [
+    kind(n_stocks=5, n_features=6)
+    for kind in (EmbeddingDesign, AutoencoderDesign, AttentiveDesign, FactorizedDesign)
+]
 
 
 def random_case(design):
@@ -26,7 +31,8 @@ def random_case(design):
 
 
 def reconstruction_loss(weights, index) -> float:
-    code, _ = silu((index[:, None] - 2) / (5 / 12**0.5) @ weights["layer0"] + weights["layer0_bias"])
+    standardized = (index[:, None] - 2) / (5 / 12**0.5)
+    code, _ = silu(standardized @ weights["layer0"] + weights["layer0_bias"])
     logits = code @ weights["decoder"] + weights["decoder_bias"]
     return np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(index)), index])
 
@@ -51,8 +57,11 @@ def test_gradients_match_finite_differences(design):
 @pytest.mark.parametrize("design", DESIGNS, ids=lambda design: design.family)
 def test_an_exported_network_forecasts_the_same(design):
     _, weights, index, matrix = random_case(design)
-    load = AttentiveNetwork.from_arrays if design.family == "attentive" else Network.from_units
-    restored = load(design.export(weights).to_pandas().sample(frac=1, random_state=0))
+    stored = design.export(weights).to_pandas().sample(frac=1, random_state=0)
+    if "unit" in stored:
+        restored = Network.from_units(stored)
+    else:
+        restored = FittedDesign.from_arrays(stored, type(design))
     assert restored.predict(index, matrix) == approx(design.forward(index, matrix, weights, {})[0])
 
 
@@ -71,13 +80,13 @@ def test_training_keeps_the_best_epoch_however_weights_are_averaged(spark):
     settings = DescentSettings(max_epochs=30, patience=2, learning_rate=0.01)
 
     with cached(training_layout(local_table(spark, rows, schema), 5)) as shards:
-        ((fold, weights, errors),) = train_folds(shards, 5, [3], design, settings)
+        ((fold, weights, curve),) = train_folds(shards, 5, [3], design, settings)
         in_a_tree = replace(settings, fan_in=2, max_epochs=2)
-        ((_, _, tree_errors),) = train_folds(shards, 5, [3], design, in_a_tree)
+        ((_, _, tree_curve),) = train_folds(shards, 5, [3], design, in_a_tree)
 
-    held_out = folds == fold
+    held_out, errors = folds == fold, [line.valid_rmspe for line in curve]
     forecast = design.forward(np.zeros(180, int), matrix[held_out], weights, {})[0]
     assert brute_force.rmspe(target[held_out], forecast) == approx(min(errors), rel=1e-4)
     assert min(errors) < 0.5 * brute_force.best_constant_rmspe(target)
     assert len(errors) == np.argmin(errors) + 1 + settings.patience
-    assert tree_errors == approx(errors[:2], rel=1e-3)
+    assert np.array(tree_curve) == approx(np.array(curve[:2]), rel=1e-3)

@@ -52,7 +52,8 @@ def test_each_fold_model_forecasts_as_worked_out_by_hand(spark, odd_dir, request
     assert len({row[:4] for row in rows}) == len(rows) == 15 * len(requested)
     for row in rows:
         expected = requested[row.stock_id, row.time_id][row.family]
-        assert (row.prediction, row.fold_mean) == approx((expected[row.fold - 1], np.mean(expected)))
+        assert row.prediction == approx(expected[row.fold - 1])
+        assert row.fold_mean == approx(np.mean(expected))
 
 
 def test_ensemble_blends_by_the_given_weights_and_writes_them(spark, odd_dir, requested, tmp_path):
@@ -64,7 +65,8 @@ def test_ensemble_blends_by_the_given_weights_and_writes_them(spark, odd_dir, re
     for row in rows:
         means = [np.mean(requested[row.stock_id, row.time_id][family]) for family in FAMILIES]
         assert row[3:] == approx((*means, np.dot(means, list(weights.values()))))
-    written = [(line["row_id"], float(line["target"])) for line in read_csv(tmp_path / "forecasts.csv")]
+    lines = read_csv(tmp_path / "forecasts.csv")
+    written = [(line["row_id"], float(line["target"])) for line in lines]
     assert sorted(written) == sorted((row.row_id, row.target) for row in rows)
 
     assert_same_rows(score(weights=weights), scores)
@@ -74,7 +76,10 @@ def test_ensemble_blends_by_the_given_weights_and_writes_them(spark, odd_dir, re
 
 @pytest.mark.parametrize(
     ("family", "job"),
-    [("embedding", scoring.score_embedding_network), ("autoencoder", scoring.score_autoencoder_network)],
+    [
+        ("embedding", scoring.score_embedding_network),
+        ("autoencoder", scoring.score_autoencoder_network),
+    ],
 )
 def test_one_family_scores_by_its_fold_mean(spark, odd_dir, requested, family, job):
     got = {key: row.target for key, row in by_bucket(job(spark, odd_dir).collect()).items()}
@@ -90,7 +95,8 @@ def test_external_model_gets_normalised_batches(spark, odd_dir):
         return predict
 
     saved = brute_force.rows_of("saved_normalizers ORDER BY feature_no", odd_dir)
-    got = by_bucket(scoring.score_external_model(spark, odd_dir, load_model, batch_size=8).collect())
+    scores = scoring.score_external_model(spark, odd_dir, load_model, batch_size=8)
+    got = by_bucket(scores.collect())
     for key, row in brute_force.indexed_rows(context_sql.dense("test"), odd_dir).items():
         features = list(brute_force.normalized(row, saved).values())
         assert got[key].target == approx((row["stock_id_idx"] or 0) + features @ np.arange(176))
@@ -100,12 +106,14 @@ def test_backtest_errors(spark, odd_dir, history):
     rows = evaluation.saved_model_backtest(spark, odd_dir).collect()
     assert [row.model for row in rows] == [*FAMILIES, "blend"]
     for model, n_rows, rmspe, rmse in rows:
-        assert (n_rows, rmspe) == (len(history), approx(brute_force.rmspe(history.target, history[model])))
+        assert n_rows == len(history)
+        assert rmspe == approx(brute_force.rmspe(history.target, history[model]))
         assert rmse == approx(np.sqrt(np.mean((history.target - history[model]) ** 2)))
 
 
 def test_errors_by_stock(spark, odd_dir, history):
-    got = {row.stock_id: row for row in evaluation.forecast_error_by_stock(spark, odd_dir).collect()}
+    errors = evaluation.forecast_error_by_stock(spark, odd_dir)
+    got = {row.stock_id: row for row in errors.collect()}
     squares = (history.blend / history.target - 1) ** 2
     assert got.keys() == set(history.stock_id)
     for stock, part in history.groupby("stock_id"):
@@ -127,7 +135,8 @@ def test_fitted_blend_beats_every_mixture_on_a_grid(spark, odd_dir, history, tmp
 
 
 def test_linear_baseline_is_the_least_squares_fit(spark, odd_dir):
-    rows = pd.DataFrame(brute_force.rows_of(f"{context_sql.listed('train')} WHERE target > 0", odd_dir))
+    usable = f"{context_sql.listed('train')} WHERE target > 0"
+    rows = pd.DataFrame(brute_force.rows_of(usable, odd_dir))
     inputs = rows[context_sql.VOLATILITIES].fillna(0).assign(one=1).to_numpy()
     solution = np.linalg.lstsq(inputs / rows[["target"]].to_numpy(), np.ones(len(rows)))[0]
     got = by_bucket(evaluation.weighted_linear_baseline(spark, odd_dir).collect())
@@ -136,7 +145,7 @@ def test_linear_baseline_is_the_least_squares_fit(spark, odd_dir):
 
 
 def test_collinear_and_empty_inputs_still_fit(spark):
-    rows = spark.range(1, 9).selectExpr("id / 2 AS a", "id / 2 AS b", "0D AS c", "double(id) target")
+    rows = spark.range(1, 9).selectExpr("id / 2 a", "id / 2 b", "0D c", "double(id) target")
     moments = RelativeMoments.of(rows, ["a", "b", "c"])
     assert moments.best_coefficients() == approx([1, 1, 0])
     assert moments.rmspe(moments.best_mixture()) == approx(0.5)
@@ -154,10 +163,10 @@ def nodes(*splits) -> pd.DataFrame:
 @pytest.mark.parametrize(("missing_left", "at_gap"), [(True, 1), (False, 10)])
 def test_splits_send_ties_left_and_gaps_as_told(missing_left, at_gap):
     numeric = Forest.from_nodes(nodes(("numeric", "x", 2.0, [], missing_left)), ["x"])
-    category = Forest.from_nodes(nodes(("category", "stock_id_idx", 0, [0, 2], missing_left)), ["x"])
+    category = Forest.from_nodes(nodes(("category", "stock_id_idx", 0, [0, 2], missing_left)), [])
     values = np.array([0, 2, 3, 500, np.nan])
     assert numeric.predict(np.zeros(5), values[:, None]).tolist() == [1, 1, 10, 10, at_gap]
-    assert category.predict(values, np.zeros((5, 1))).tolist() == [1, 1, 10, 10, at_gap]
+    assert category.predict(values, np.zeros((5, 0))).tolist() == [1, 1, 10, 10, at_gap]
 
 
 def test_a_split_on_an_unknown_feature_fails():

@@ -23,7 +23,8 @@ from tickloom.sources.storage import Location, fresh_folder, local_table
 def landed(spark, odd_dir, tmp_path_factory) -> Path:
     """The odd market as CSV lists and folders per stock."""
     folder = tmp_path_factory.mktemp("landed")
-    for job in (ingestion.ingest_book_ticks, ingestion.ingest_trade_ticks, ingestion.load_bucket_lists):
+    landings = ingestion.ingest_book_ticks, ingestion.ingest_trade_ticks
+    for job in (*landings, ingestion.load_bucket_lists):
         job(spark, odd_dir, folder)
     markets.write(folder, {"stock_dictionary": markets.odd_market()["stock_dictionary"]}, odd_dir)
     return folder
@@ -69,7 +70,7 @@ def test_asking_for_some_stocks_prunes_folders(spark, landed, capsys):
     ("change", "complaint"),
     [
         (lambda table: table.drop_columns("size"), "lacks the column size"),
-        (lambda table: table.set_column(3, "price", pa.array(["1"])), "price is string, not double"),
+        (lambda table: table.set_column(3, "price", [["1"]]), "price is string, not double"),
     ],
 )
 def test_ingestion_refuses_a_wrong_schema_before_writing(spark, tmp_path, change, complaint):
@@ -83,7 +84,8 @@ def test_ingestion_refuses_a_wrong_schema_before_writing(spark, tmp_path, change
 
 def test_narrow_stored_types_are_widened(spark, tmp_path):
     narrow = {"time_id": "int16", "seconds_in_bucket": "int16", "price": "float32", "size": "int32"}
-    columns = {name: pa.array([2], kind) for name, kind in (narrow | {"order_count": "int8"}).items()}
+    narrow["order_count"] = "int8"
+    columns = {name: pa.array([2], kind) for name, kind in narrow.items()}
     (tmp_path / "trade_test.parquet" / "stock_id=7").mkdir(parents=True)
     pq.write_table(pa.table(columns), tmp_path / "trade_test.parquet" / "stock_id=7" / "a.parquet")
     assert MarketData(spark, tmp_path).checked_table("trade_test").first() == (7, 2, 2, 2.0, 2, 2)
@@ -93,7 +95,8 @@ def test_lists_are_read_by_column_name(spark, tmp_path):
     file = tmp_path / "list.csv"
     file.write_bytes(b"target,note,time_id,stock_id,row_id\r\n0.5,x,2,1,a\r\n,y,4,3, b \r\n")
     assert read_bucket_list(spark, str(file), LABEL_SCHEMA).collect() == [(1, 2, 0.5), (3, 4, None)]
-    assert read_bucket_list(spark, str(file), REQUEST_SCHEMA).collect() == [(1, 2, "a"), (3, 4, " b ")]
+    requests = read_bucket_list(spark, str(file), REQUEST_SCHEMA)
+    assert requests.collect() == [(1, 2, "a"), (3, 4, " b ")]
 
 
 @pytest.mark.parametrize(
@@ -132,7 +135,8 @@ def test_scratch_goes_to_the_shared_folder(spark):
 @pytest.mark.parametrize("per_stock", [False, True])
 def test_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path, per_stock):
     schema = struct(stock_id=LONG, x=DOUBLE)
-    table = KeyedTable(Location(spark, str(tmp_path)) / "table", schema, ["stock_id"], per_stock)
+    location = Location(spark, str(tmp_path)) / "table"
+    table = KeyedTable(location, schema, ["stock_id"], per_stock, max_updates=2)
 
     def upsert(label: str, rows: dict) -> dict:
         table.upsert(label, lambda: local_table(spark, rows.items(), schema))
@@ -141,7 +145,9 @@ def test_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path, per_stock
     assert table.read().isEmpty()
     assert upsert("a", {1: 1.0, 2: 2.0}) == {1: 1.0, 2: 2.0}
     assert upsert("b", {2: None, 3: 3.0}) == {1: 1.0, 2: None, 3: 3.0}
-    assert upsert("c", {3: 4.0}) == upsert("b", {1: 9.0}) == upsert("d", {}) == {1: 1, 2: None, 3: 4}
+    assert upsert("c", {3: 4.0}) == upsert("b", {1: 9.0}) == {1: 1.0, 2: None, 3: 4.0}
+    assert upsert("d", {}) == {1: 1.0, 2: None, 3: 4.0}
+    assert all("-a/" in file or "merged" in file for file in table.read().inputFiles())
     table.compact()
     assert upsert("c", {3: 9.0}) == {1: 1.0, 2: None, 3: 4.0}
     assert all("snapshot" in file for file in table.read().inputFiles())

@@ -66,14 +66,16 @@ def test_feature_store_resumes_and_serves_other_jobs(spark, odd_dir, tmp_path):
     assert rebuilt == {"stock_id=1", "stock_id=10", "stock_id=-4"}
 
     data = MarketData(spark, odd_dir)
-    assert_same_rows(splits.listed_features(data, "test", stopped), splits.listed_features(data, "test"))
+    from_store = splits.listed_features(data, "test", feature_store=stopped)
+    assert_same_rows(from_store, splits.listed_features(data, "test"))
 
 
 def test_stock_context_takes_each_batch_once_and_needs_no_old_ticks(spark, odd_dir, tmp_path):
     first = stores.update_stock_context(spark, odd_dir, tmp_path / "out", batch="monday").toArrow()
     market = {name: rows for name, rows in markets.odd_market().items() if "train" not in name}
     only_new = markets.write(tmp_path / "in", market)
-    assert_same_rows(stores.update_stock_context(spark, only_new, tmp_path / "out", "monday"), first)
+    again = stores.update_stock_context(spark, only_new, tmp_path / "out", "monday")
+    assert_same_rows(again, first)
 
     later = stores.update_stock_context(spark, only_new, tmp_path / "out", "tuesday").toPandas()
     added = later.n_buckets.sum() - first.to_pandas().n_buckets.sum()

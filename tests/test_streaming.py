@@ -24,7 +24,7 @@ CASES = [
 
 
 def deliver(folder: Path, name: str, rows: list[tuple], piece: int) -> None:
-    """Add every third row as a new file. The rows are shuffled, so copies land in different files."""
+    """Add every third row as a new file. Rows are shuffled, so copies land in different files."""
     table = folder / f"{name}.parquet"
     table.mkdir(exist_ok=True)
     pq.write_table(markets.to_arrow(name, rows[piece::3]), table / f"{piece}.parquet")

@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pytest import approx
 
 from tests import brute_force, markets
@@ -15,12 +14,13 @@ from tests.compare import assert_same_rows, run_sql
 from tickloom.models import boosting
 from tickloom.models.boosting import BoostingSettings
 from tickloom.models.descent import DescentSettings
-from tickloom.models.factorized import FactorizedSettings
+from tickloom.models.ensemble import SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
 from tickloom.models.trees import Forest
 from tickloom.operators.feature_sets import TREE_INPUTS
 from tickloom.plans import context_sql, preparation_sql, stores, tick_features_sql, training, tuning
 from tickloom.schema import DOUBLE, DOUBLES, INT, struct
+from tickloom.sources.inputs import MarketData
 from tickloom.sources.storage import local_table
 
 SMALL_TREES = BoostingSettings(stages=3, trees_per_stage=2, learning_rate=0.7, max_depth=3)
@@ -61,12 +61,16 @@ def assert_follows_volatility(scores: pd.DataFrame, data_dir: str, column: str)
     assert 0.7 < np.median(both[column] / both.rv) < 1.3
 
 
+def copy_without(names, source: Path, destination: Path) -> None:
+    shutil.copytree(source, destination, ignore=shutil.ignore_patterns(*names))
+
+
 def written_at(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
 @pytest.mark.parametrize("family", ["trees", "embedding", "autoencoder"])
-def test_each_family_learns_and_reports(signal_dir, trained, family):
+def test_each_family_learns_and_reports(spark, signal_dir, trained, family):
     out_of_fold = pd.read_parquet(trained / family / "out_of_fold")
     assert_learned(out_of_fold, signal_dir)
     assert_follows_volatility(pd.read_parquet(trained / "scores"), signal_dir, family)
@@ -76,14 +80,17 @@ def test_each_family_learns_and_reports(signal_dir, trained, family):
     assert list(report.fold) == [1, 2, 3, 4, 5] and list(report.rmspe) == approx(errors)
     assert list(report.mean_rmspe) == approx([np.mean(errors)] * 5)
     if family != "trees":
-        epochs = pd.read_parquet(trained / family / "epochs")
-        assert list(epochs.groupby("fold", observed=True).rmspe.min()) == approx(errors, rel=1e-3)
+        curves = training.network_learning_curves(
+            spark, signal_dir, trained, family=family, settings=SETTINGS
+        )
+        kept = sorted(curves.where("is_best").collect())
+        assert [line.valid_rmspe for line in kept] == approx(errors, rel=1e-3)
 
 
 def test_a_stopped_run_refits_only_its_missing_folds(spark, signal_dir, trained, tmp_path):
     unfinished = ("fold=4", "out_of_fold", "fold_report", "scores", "forecasts.csv", "blend")
     for family in ("trees", "embedding", "autoencoder"):
-        shutil.copytree(trained / family, tmp_path / family, ignore=shutil.ignore_patterns(*unfinished))
+        copy_without(unfinished, trained / family, tmp_path / family)
     finished = written_at(tmp_path)
     resumed = training.train_and_score_ensemble(spark, signal_dir, tmp_path, settings=SETTINGS)
     assert finished.items() < written_at(tmp_path).items()
@@ -92,7 +99,7 @@ def test_a_stopped_run_refits_only_its_missing_folds(spark, signal_dir, trained,
 
 def test_other_settings_do_not_reuse_a_folder(spark, signal_dir, trained):
     with pytest.raises(FileExistsError):
-        training.train_boosted_trees(spark, signal_dir, trained, settings=replace(SMALL_TREES, seed=1))
+        training.train_boosted_trees(spark, signal_dir, trained, None, replace(SMALL_TREES, seed=1))
 
 
 def test_out_of_fold_forecasts_blend_by_bucket(spark, signal_dir, trained):
@@ -107,7 +114,7 @@ def test_out_of_fold_forecasts_blend_by_bucket(spark, signal_dir, trained):
 
 
 def test_blending_fails_if_a_family_lacks_a_row(spark, signal_dir, trained, tmp_path):
-    shutil.copytree(trained / "trees", tmp_path / "trees", ignore=shutil.ignore_patterns("out_of_fold"))
+    copy_without(["out_of_fold"], trained / "trees", tmp_path / "trees")
     complete = spark.read.parquet(str(trained / "trees" / "out_of_fold"))
     complete.where("time_id != 5").write.parquet(str(tmp_path / "trees" / "out_of_fold"))
     with pytest.raises(Exception, match="no trees forecast for 9-5"):
@@ -117,7 +124,8 @@ def test_blending_fails_if_a_family_lacks_a_row(spark, signal_dir, trained, tmp_
 def test_importance_ranks_a_volatility_first(spark, signal_dir, trained):
     ranking = training.tree_feature_importance(spark, signal_dir, trained, None, SMALL_TREES)
     ranking = ranking.toPandas().sort_values("rank_no")
-    assert sorted(ranking.feat) == sorted(TREE_INPUTS) and list(ranking.rank_no) == list(range(1, 105))
+    assert sorted(ranking.feat) == sorted(TREE_INPUTS)
+    assert list(ranking.rank_no) == list(range(1, 105))
     assert ranking.score.is_monotonic_decreasing and "log_return" in ranking.feat.iloc[0]
     (file,) = (trained / "trees" / "importance.csv").glob("*.csv")
     assert list(pd.read_csv(file).feat) == list(ranking.feat)
@@ -138,17 +146,18 @@ def test_attentive_networks_train_once_and_score(spark, signal_dir, store, tmp_p
     models = written_at(tmp_path / "attentive")
     out_of_fold = training.train_attentive_network(spark, signal_dir, tmp_path, store, settings)
     assert_learned(out_of_fold.toPandas(), signal_dir)
-    assert_same_rows(training.score_attentive_network(spark, signal_dir, model_dir=tmp_path), scores)
+    again = training.score_attentive_network(spark, signal_dir, model_dir=tmp_path)
+    assert_same_rows(again, scores)
     assert written_at(tmp_path / "attentive") == models
 
 
 def test_factorization_machines_learn_and_load(spark, signal_dir, store, tmp_path):
-    settings = FactorizedSettings(iterations=15)
+    settings = DescentSettings(max_epochs=15)
     out_of_fold = training.train_factorized_regressor(spark, signal_dir, tmp_path, store, settings)
     assert_learned(out_of_fold.toPandas(), signal_dir)
     assert out_of_fold.where("prediction <= 0").isEmpty()
-    model = PipelineModel.load(str(tmp_path / "factorized" / "models" / "fold=5"))
-    assert model.stages[2].factors.toArray().shape == (11 + 176, 16)
+    models = SavedModels(MarketData(spark, signal_dir), tmp_path).load("factorized")
+    assert models[5].weights["vectors"].shape == (11 + 176, 16)
 
 
 def test_exported_nodes_forecast_like_the_fitted_trees(spark):
@@ -167,7 +176,9 @@ def test_exported_nodes_forecast_like_the_fitted_trees(spark):
     assert set(nodes.tree) == set(range(6)) and set(nodes.kind) == {"numeric", "category", "leaf"}
     forest = Forest.from_nodes(nodes, ["noise", "x"])
     walked = with_held_out_forecast(inputs, dict.fromkeys(range(1, 6), forest))
-    got, expected = (r.select("target", "prediction").sort("target").toPandas() for r in (walked, fitted))
+    got, expected = (
+        rows.select("target", "prediction").sort("target").toPandas() for rows in (walked, fitted)
+    )
     assert list(got.prediction) == approx(list(expected.prediction), rel=1e-9)
     assert brute_force.rmspe(got.target, got.prediction) < 0.1
 
@@ -185,12 +196,14 @@ def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_pat
 def test_tuning_marks_the_lowest_mean_error(spark, signal_dir, store):
     settings = replace(SMALL_TREES, stages=1, learning_rate=1.0)
     rows = tuning.tune_boosted_trees(spark, signal_dir, store, settings, (1, 3), (60,)).collect()
-    assert [(row.max_depth, row.n_rows, row.is_best) for row in rows] == [(1, 721, False), (3, 721, True)]
+    assert [(row.max_depth, row.is_best) for row in rows] == [(1, False), (3, True)]
+    assert {row.n_rows for row in rows} == {721}
     assert all(row.mean_rmspe == approx(sum(row.fold_rmspe) / 5) for row in rows)
 
 
 def test_a_folds_own_labels_never_reach_its_forecasts(spark, signal_dir, store, tmp_path):
-    folds = brute_force.by_bucket(run_sql(preparation_sql.ASSIGN_TIME_FOLDS, signal_dir).to_pylist())
+    by_time_id = run_sql(preparation_sql.ASSIGN_TIME_FOLDS, signal_dir)
+    folds = brute_force.by_bucket(by_time_id.to_pylist())
     market = markets.signal_market()
     market["train_targets"] = [
         (*key, 0.5 if folds.get(tuple(key), {}).get("fold") == 2 else target)

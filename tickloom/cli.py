@@ -1,4 +1,4 @@
-"""The command line: `python -m tickloom JOB --input FOLDER [--output FOLDER] [--set NAME=VALUE]`."""
+"""The command line: `python -m tickloom JOB --input DIR [--output DIR] [--set NAME=VALUE]`."""
 
 import argparse
 import dataclasses
@@ -63,7 +63,7 @@ def _assigned(holder: object, path: Sequence[str], value: object) -> object:
 
 
 def job_arguments(job: Callable, assignments: Sequence[str]) -> dict:
-    """Keyword arguments from texts like `k=4` or `settings.max_depth=5`; values are JSON or text."""
+    """Keyword arguments from texts like `settings.max_depth=5`. Values are JSON or plain text."""
     parameters = inspect.signature(job).parameters
     arguments = {}
     for assignment in assignments:
@@ -80,7 +80,7 @@ def job_arguments(job: Callable, assignments: Sequence[str]) -> dict:
 
 
 def _parser(known: Mapping[str, Callable]) -> argparse.ArgumentParser:
-    listing = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in known.items()]
+    listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in known.items()]
     parser = argparse.ArgumentParser(
         prog="tickloom",
         description="Tick features, volatility models and live market statistics on Spark.",
@@ -92,9 +92,9 @@ def _parser(known: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("--output", help="the folder for what the job stores")
     parser.add_argument("--result", help="write the returned rows here as Parquet, and show none")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    parser.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
-    )
+    repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--set", help="a parameter of the job", **repeatable)
+    parser.add_argument("--conf", help="a Spark setting", **repeatable)
     return parser
 
 
@@ -110,7 +110,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    result = known[options.job](build_session(options.master), options.input, **arguments)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    result = known[options.job](spark, options.input, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:

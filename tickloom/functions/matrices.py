@@ -8,16 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unpack(array: str, names: Sequence[str]) -> dict[str, Column]:
+def unpack(array: str, names: Sequence[str]) -> list[Column]:
     """The elements of an array of features as named columns. Counts are whole numbers again."""
-    return {
-        name: F.expr(f"{'bigint' if name.endswith('_count') else 'double'}({array}[{place}]) {name}")
+    return [
+        F.expr(f"{'bigint' if name.endswith('_count') else 'double'}({array}[{place}]) AS {name}")
         for place, name in enumerate(names)
-    }
+    ]
 
 
 def concat_blocks(blocks: Mapping[str, Sequence[str]]) -> Column:
-    """Arrays end to end, given with the names each holds. A null array keeps its places as nulls."""
+    """Arrays end to end, given with the names each holds. A null array gives that many nulls."""
     padded = [
         f"coalesce({block}, array_repeat(double(NULL), {len(names)}))"
         for block, names in blocks.items()

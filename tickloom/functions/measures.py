@@ -42,7 +42,8 @@ def wap(level: int, tick: str | None = None) -> Column:
     """
     bid, ask = (f"{tick}.{side}" if tick else side for side in ("bid", "ask"))
     return F.expr(
-        f"try_divide({bid}_price{level} * {ask}_size{level} + {ask}_price{level} * {bid}_size{level},"
+        f"try_divide({bid}_price{level} * {ask}_size{level}"
+        f" + {ask}_price{level} * {bid}_size{level},"
         f" {bid}_size{level} + {ask}_size{level})"
     )
 

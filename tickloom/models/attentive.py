@@ -2,25 +2,18 @@
 
 The design follows Arik and Pfister, "Attentive Interpretable Tabular Learning" (AAAI 2021). Its
 inputs are normalised already, so it does without batch normalisation, whose statistics would
-differ from one partition to the next. It is stored as a table with one row per weight array.
+differ from one partition to the next.
 """
 
-from __future__ import annotations
-
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tickloom.models.layers import Step, Weights, dense, new_dense, new_output, sigmoid
-from tickloom.operators.joins import fetch_small
+from tickloom.models.weight_arrays import FittedDesign
 from tickloom.operators.scaling import MAX_SCORE
 
-MAX_ARRAYS = 2000
-
 # Keeps the variance of a sum of two branches at that of one.
 _BRANCH = 0.5**0.5
 
@@ -120,33 +113,4 @@ class AttentiveDesign:
         return forecast[:, 0], back
 
     def export(self, weights: Weights) -> pa.Table:
-        columns = {
-            "design": [json.dumps(asdict(self))] * len(weights),
-            "name": list(weights),
-            "shape": [list(array.shape) for array in weights.values()],
-            "values": [array.ravel().astype(float) for array in weights.values()],
-        }
-        return pa.table(columns)
-
-
-@dataclass(frozen=True)
-class AttentiveNetwork:
-    """A fitted attentive network."""
-
-    design: AttentiveDesign
-    weights: Weights
-
-    @classmethod
-    def from_arrays(cls, arrays: pd.DataFrame) -> AttentiveNetwork:
-        design = AttentiveDesign(**json.loads(arrays["design"].iloc[0]))
-        shaped = map(np.reshape, arrays["values"], arrays["shape"])
-        return cls(design, dict(zip(arrays["name"], shaped)))
-
-    def predict(self, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        return self.design.forward(stock_index, matrix, self.weights, {})[0]
-
-
-def load_attentive_networks(arrays: DataFrame) -> dict[int, AttentiveNetwork]:
-    """Each fold's network, from a table of weight arrays."""
-    table = fetch_small(arrays, MAX_ARRAYS, "weight arrays").to_pandas()
-    return {int(fold): AttentiveNetwork.from_arrays(rows) for fold, rows in table.groupby("fold")}
+        return FittedDesign(self, weights).to_arrays()

@@ -76,7 +76,7 @@ class Booster:
     stages: tuple[RandomForestRegressionModel, ...] = ()
 
     def to_nodes(self, spark: SparkSession, features: Sequence[str], n_stocks: int) -> DataFrame:
-        """The rows of a node table, without `fold`. The first tree's leaves include the constant."""
+        """The rows of a node table, without `fold`. The first tree's leaves hold the constant."""
 
         def save_stages(path: str) -> None:
             numbers = range(len(self.stages))
@@ -86,7 +86,8 @@ class Booster:
         share = self.learning_rate / per_stage
         stage = "int(regexp_extract(_metadata.file_path, 'stage=([0-9]+)/data/', 1))"
         saved = (Scratch(spark, save_stages).location / "*" / "data").read()
-        nodes = saved.selectExpr(f"{stage} * {per_stage} + treeID AS tree", "nodeData.*").selectExpr(
+        numbered = saved.selectExpr(f"{stage} * {per_stage} + treeID AS tree", "nodeData.*")
+        nodes = numbered.selectExpr(
             "*",
             "leftChild < 0 AS leaf",
             "NOT leaf AND split.numCategories < 0 AS numeric",
@@ -153,7 +154,9 @@ def _category_count(vectors: DataFrame) -> int:
     return vectors.schema["vector"].metadata["ml_attr"]["attrs"]["nominal"][0]["num_vals"]
 
 
-def fit_boosted_trees(vectors: DataFrame, held_out_fold: int, settings: BoostingSettings) -> Booster:
+def fit_boosted_trees(
+    vectors: DataFrame, held_out_fold: int, settings: BoostingSettings
+) -> Booster:
     """The model after all stages."""
     booster, _ = deque(grow(vectors, held_out_fold, settings), maxlen=1)[0]
     return booster

@@ -1,10 +1,10 @@
-"""Data-parallel network training: local descent in every partition, averaged after each epoch.
+"""Data-parallel training: local descent in every partition, averaged after each epoch.
 
 An epoch is one Spark job for all folds together. The current weights are broadcast; every
 partition scores its held-out rows with them, improves them on its own training rows, and sends
-back the result. These are averaged in a tree, so only model-sized data ever moves (McDonald, Hall
-and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). A task depends
-on nothing but its rows and the broadcast, so a lost one is simply run again.
+back the result. The results are averaged in a tree, so only model-sized data ever moves, and
+momentum across epochs makes up for what averaging loses (Chen and Huo, ICASSP 2016). A task
+depends on nothing but its rows and the broadcast, so a lost one is simply run again.
 """
 
 from __future__ import annotations
@@ -12,24 +12,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.taskcontext import TaskContext
+from pyspark.sql.types import BinaryType
 
 from tickloom.functions.matrices import to_matrix, to_vector
 from tickloom.functions.metrics import best_factor
 from tickloom.models.layers import Step, Weights
+from tickloom.schema import DOUBLE, LONG, struct
 
-_REPORT = "fold long, shard long, trained long, held_out long, squared_error double, state binary"
+_TOTALS = {"trained": LONG, "train_squares": DOUBLE, "held_out": LONG, "held_out_squares": DOUBLE}
+_REPORT = struct(fold=LONG, shard=LONG, **_TOTALS, flat=BinaryType())
 
 
 class Design(Protocol):
-    """A network architecture."""
+    """The shape of a model that is trained by gradient descent."""
 
     family: str
 
@@ -45,12 +48,13 @@ class Design(Protocol):
 
 @dataclass(frozen=True)
 class DescentSettings:
-    """How a network is trained, by Adam on RMSPE.
+    """How a model is trained, by Adam on RMSPE.
 
     patience: training stops after this many epochs without a better held-out error.
     plateau: after every so many such epochs, the learning rate is multiplied by `decay`.
+    momentum: the share of one epoch's change in the weights that is added to the next one's.
     min_steps: batches shrink below `batch_size` to give a partition this many steps per epoch.
-    shard_rows: a partition holds at least and at most about this many rows.
+    shard_rows: the fewest and the most rows that a partition should hold.
     fan_in: how many partitions' weights one task, or the application itself, averages at most.
     """
 
@@ -58,8 +62,9 @@ class DescentSettings:
     patience: int = 10
     learning_rate: float = 0.002
     plateau: int = 4
-    decay: float = 0.5
+    decay: float = 0.2
     min_learning_rate: float = 1e-6
+    momentum: float = 0.5
     batch_size: int = 512
     min_steps: int = 8
     shard_rows: tuple[int, int] = (500, 200_000)
@@ -67,132 +72,161 @@ class DescentSettings:
     seed: int = 42
 
 
-@dataclass
-class FoldRun:
-    """The progress of one fold. `state` stacks the flat weights and Adam's two running moments."""
+class Epoch(NamedTuple):
+    """One line of a learning curve. The training error is that of the batches as they were met."""
 
-    fold: int
-    state: np.ndarray
+    epoch: int
     learning_rate: float
-    best: np.ndarray
-    best_epoch: int = 0
-    errors: list[float] = field(default_factory=list)
+    train_rmspe: float
+    valid_rmspe: float
 
-    @property
-    def stale_epochs(self) -> int:
-        return len(self.errors) - self.best_epoch
 
-    def record(self, error: float, settings: DescentSettings) -> None:
-        """Note the held-out error of the current weights."""
-        self.errors.append(error)
-        if not self.best_epoch or error < self.errors[self.best_epoch - 1]:
-            self.best, self.best_epoch = self.state[0], len(self.errors)
-        elif self.stale_epochs % settings.plateau == 0:
-            self.learning_rate = max(self.learning_rate * settings.decay, settings.min_learning_rate)
+@dataclass
+class _Progress:
+    """How far one fold has come. Its weights are kept as one flat vector.
 
+    An epoch's weights are scored by the job of the next, so its held-out error comes in late.
+    """
 
-def _views(flat: np.ndarray, shapes: dict[str, tuple]) -> Weights:
-    parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+    fold: int
+    flat: np.ndarray
+    learning_rate: float
+    velocity: np.ndarray | float = 0.0
+    best: np.ndarray | None = None
+    curve: list[Epoch] = field(default_factory=list)
+
+    def advance(self, report: dict, settings: DescentSettings) -> bool:
+        """Take in the report on the current weights, and tell whether to go on."""
+        stale = self._score_last_epoch(report) if self.curve else 0
+        if stale >= settings.patience or len(self.curve) >= settings.max_epochs:
+            return False
+        train_rmspe = math.sqrt(report["train_squares"] / report["trained"])
+        self.curve.append(Epoch(len(self.curve) + 1, self.learning_rate, train_rmspe, math.inf))
+        change = np.frombuffer(report["flat"], np.float32) - self.flat
+        self.velocity = settings.momentum * self.velocity + change
+        self.flat = self.flat + self.velocity
+        if stale and stale % settings.plateau == 0:
+            lowered = self.learning_rate * settings.decay
+            self.learning_rate = max(lowered, settings.min_learning_rate)
+        return True
+
+    def _score_last_epoch(self, report: dict) -> int:
+        """Returns how many epochs have passed since the best one."""
+        error = math.sqrt(report["held_out_squares"] / max(report["held_out"], 1))
+        self.curve[-1] = self.curve[-1]._replace(valid_rmspe=error)
+        stale = len(self.curve) - min(self.curve, key=lambda line: line.valid_rmspe).epoch
+        if not stale:
+            self.best = self.flat
+        return stale
+
+
+@dataclass(frozen=True)
+class _Rows:
+    stock_index: np.ndarray
+    matrix: np.ndarray
+    target: np.ndarray
 
 
 @dataclass(frozen=True)
-class _Shard:
-    """One partition's rows, and the work that a task does on them."""
+class _LocalTrainer:
+    """The work that a task does on its partition's rows."""
 
     design: Design
     shapes: dict[str, tuple]
     settings: DescentSettings
-    stock_index: np.ndarray
-    matrix: np.ndarray
-    target: np.ndarray
 
-    def _errors(self, rows: np.ndarray, weights: Weights, grads: Weights, rng=None) -> Step:
-        inputs = self.stock_index[rows], self.matrix[rows]
+    def unflatten(self, flat: np.ndarray) -> Weights:
+        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()])
+        return dict(zip(self.shapes, map(np.reshape, np.split(flat, ends), self.shapes.values())))
+
+    def _errors(self, rows: _Rows, batch, weights: Weights, grads: Weights, rng=None) -> Step:
+        inputs, target = (rows.stock_index[batch], rows.matrix[batch]), rows.target[batch]
         forecast, back = self.design.forward(*inputs, weights, grads, rng)
-        return forecast / self.target[rows] - 1, lambda grad: back(grad / self.target[rows])
-
-    def squared_error(self, rows: np.ndarray, flat: np.ndarray) -> float:
-        weights = _views(flat, self.shapes)
-        batches = np.array_split(rows, len(rows) // self.settings.batch_size + 1)
-        return sum(float(np.sum(self._errors(batch, weights, {})[0] ** 2)) for batch in batches)
-
-    def descend(self, rows: np.ndarray, state: np.ndarray, rate: float, epoch: int, rng) -> np.ndarray:
-        """One pass of Adam over `rows`, after `epoch` earlier ones."""
-        flat, momentum, energy = state = state.copy()
-        grad = np.zeros_like(flat)
-        weights, grads = _views(flat, self.shapes), _views(grad, self.shapes)
-        steps = max(math.ceil(len(rows) / self.settings.batch_size), self.settings.min_steps)
-        batches = [batch for batch in np.array_split(rng.permutation(rows), steps) if len(batch)]
-        for step, batch in enumerate(batches, start=epoch * len(batches) + 1):
-            errors, back = self._errors(batch, weights, grads, rng)
+        return forecast / target - 1, lambda grad: back(grad / target)
+
+    def squared_error(self, rows: _Rows, chosen: np.ndarray, flat: np.ndarray) -> float:
+        weights = self.unflatten(flat)
+        batches = np.array_split(chosen, len(chosen) // self.settings.batch_size + 1)
+        errors = np.concatenate([self._errors(rows, batch, weights, {})[0] for batch in batches])
+        return float(np.sum(errors * errors, dtype=float))
+
+    def descend(self, rows: _Rows, chosen: np.ndarray, start: np.ndarray, rate, rng) -> tuple:
+        """One pass of Adam with fresh running moments: the new weights and the squared error."""
+        flat, total = start.copy(), 0.0
+        grad, drift, energy = np.zeros((3, len(flat)), flat.dtype)
+        weights, grads = self.unflatten(flat), self.unflatten(grad)
+        steps = max(math.ceil(len(chosen) / self.settings.batch_size), self.settings.min_steps)
+        batches = filter(len, np.array_split(rng.permutation(chosen), steps))
+        for step, batch in enumerate(batches, start=1):
+            errors, back = self._errors(rows, batch, weights, grads, rng)
+            squares = float(errors @ errors)
+            total += squares
             grad.fill(0)
-            back(errors / (math.sqrt(len(batch) * float(errors @ errors)) + 1e-12))
-            momentum += 0.1 * (grad - momentum)
+            back(errors / (math.sqrt(len(batch) * squares) + 1e-12))
+            drift += 0.1 * (grad - drift)
             energy += 0.001 * (grad * grad - energy)
             unbiased_rate = rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            flat -= unbiased_rate * momentum / (np.sqrt(energy) + 1e-8)
-        return state
+            flat -= unbiased_rate * drift / (np.sqrt(energy) + 1e-8)
+        return flat, total
+
+    def reports(self, table: pa.Table, starts: list, epoch: int) -> Iterator[pa.RecordBatch]:
+        """For each fold: the held-out error of its starting weights, and those after training."""
+        folds, shard = to_vector(table["fold"]), TaskContext.get().partitionId()
+        rows = _Rows(
+            to_vector(table["stock_id_idx"]),
+            to_matrix(table["features"]).astype(np.float32),
+            to_vector(table["target"]).astype(np.float32),
+        )
+        for fold, flat, rate in starts:
+            rng = np.random.default_rng([self.settings.seed, epoch, shard, fold])
+            held_out, training = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+            improved, train_squares = self.descend(rows, training, flat, rate, rng)
+            report = {
+                "fold": fold,
+                "shard": shard,
+                "trained": len(training),
+                "train_squares": train_squares,
+                "held_out": len(held_out),
+                "held_out_squares": self.squared_error(rows, held_out, flat),
+                "flat": improved.tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([report])
 
 
 def _average(reports: pa.Table) -> pa.Table:
-    """Reports on one fold as a single one, the states weighted by the rows they were trained on."""
+    """Reports on one fold as a single one. Weights count by the rows they were trained on."""
     trained = reports["trained"].to_pylist()
-    shares = trained if any(trained) else [1] * len(trained)
-    states = (np.frombuffer(state.as_buffer(), np.float32) for state in reports["state"])
-    mean = sum(state * (share / sum(shares)) for state, share in zip(states, shares))
+    flats = (np.frombuffer(flat.as_buffer(), np.float32) for flat in reports["flat"])
+    mean = sum(flat * (rows / max(sum(trained), 1)) for flat, rows in zip(flats, trained))
     merged = {
         **{name: reports[name][:1] for name in ("fold", "shard")},
-        **{name: [pc.sum(reports[name])] for name in ("trained", "held_out", "squared_error")},
-        "state": [mean.tobytes()],
+        **{name: [pc.sum(reports[name])] for name in _TOTALS},
+        "flat": [mean.tobytes()],
     }
     return pa.table(merged)
 
 
 def _run_epoch(
-    shards: DataFrame,
-    n_shards: int,
-    runs: list[FoldRun],
-    epoch: int,
-    design: Design,
-    shapes: dict[str, tuple],
-    settings: DescentSettings,
-) -> dict[int, dict]:
-    """Per fold: the held-out error of its current weights, and its state after one more epoch."""
-    starts = [(run.fold, run.state, run.learning_rate) for run in runs]
+    shards: DataFrame, n_shards: int, trainer: _LocalTrainer, runs: list[_Progress], epoch: int
+) -> list[dict]:
+    """One merged report for each of `runs`."""
+    starts = [(run.fold, run.flat, run.learning_rate) for run in runs]
     shared = shards.sparkSession.sparkContext.broadcast(starts)
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        rows, number = pa.Table.from_batches(batches), TaskContext.get().partitionId()
-        folds, index, target = (to_vector(rows[c]) for c in ("fold", "stock_id_idx", "target"))
-        matrix = to_matrix(rows["features"]).astype(np.float32)
-        shard = _Shard(design, shapes, settings, index, matrix, target.astype(np.float32))
-        for fold, state, rate in shared.value:
-            rng = np.random.default_rng([settings.seed, epoch, number, fold])
-            held_out, training = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
-            report = {
-                "fold": fold,
-                "shard": number,
-                "trained": len(training),
-                "held_out": len(held_out),
-                "squared_error": shard.squared_error(held_out, state[0]),
-                "state": shard.descend(training, state, rate, epoch, rng).tobytes(),
-            }
-            yield pa.RecordBatch.from_pylist([report])
+        if held := list(batches):
+            yield from trainer.reports(pa.Table.from_batches(held), shared.value, epoch)
 
-    reports = shards.select("fold", "stock_id_idx", "target", "features").mapInArrow(train_shard, _REPORT)
-    while n_shards > settings.fan_in:
-        n_shards = math.ceil(n_shards / settings.fan_in)
-        regrouped = reports.withColumn("shard", F.expr(f"shard div {settings.fan_in}"))
+    reports, fan_in = shards.mapInArrow(train_shard, _REPORT), trainer.settings.fan_in
+    while n_shards > fan_in:
+        n_shards = math.ceil(n_shards / fan_in)
+        regrouped = reports.withColumn("shard", F.expr(f"shard div {fan_in}"))
         reports = regrouped.groupBy("fold", "shard").applyInArrow(_average, _REPORT)
     try:
         last = reports.toArrow()
     finally:
         shared.destroy()
-    return {r.fold: _average(last.filter(pc.field("fold") == r.fold)).to_pylist()[0] for r in runs}
+    return [_average(last.filter(pc.equal(last["fold"], run.fold))).to_pylist()[0] for run in runs]
 
 
 def train_folds(
@@ -201,34 +235,28 @@ def train_folds(
     folds: Sequence[int],
     design: Design,
     settings: DescentSettings,
-) -> Iterator[tuple[int, Weights, list[float]]]:
-    """Train one network per fold on the other folds' rows, and yield each as soon as it is done.
+) -> Iterator[tuple[int, Weights, list[Epoch]]]:
+    """Train one model per fold on the other folds' rows, and yield each as soon as it is done.
 
     `shards` is cached in `n_shards` partitions and has `fold`, `target`, `stock_id_idx` and
-    normalised `features`. Each result is the fold, the weights of its best epoch, and its held-out
-    RMSPE after every epoch.
+    normalised `features`. Each result is the fold, the weights of its best epoch, and its curve.
     """
     runs, shapes = [], {}
     for fold, level in zip(folds, _best_constants(shards, folds)):
         weights = design.initial_weights(np.random.default_rng([settings.seed, fold]), level)
         shapes = {name: array.shape for name, array in weights.items()}
         flat = np.concatenate([array.ravel() for array in weights.values()], dtype=np.float32)
-        state = np.stack([flat, np.zeros_like(flat), np.zeros_like(flat)])
-        runs.append(FoldRun(fold, state, settings.learning_rate, best=flat))
+        runs.append(_Progress(fold, flat, settings.learning_rate))
 
-    epoch = 0
+    trainer, epoch = _LocalTrainer(design, shapes, settings), 0
+    inputs = shards.select("fold", "stock_id_idx", "target", "features")
     while runs:
-        reports = _run_epoch(shards, n_shards, runs, epoch, design, shapes, settings)
         unfinished = []
-        for run in runs:
-            report = reports[run.fold]
-            if epoch:
-                run.record(math.sqrt(report["squared_error"] / max(report["held_out"], 1)), settings)
-            run.state = np.frombuffer(report["state"], np.float32).reshape(3, -1)
-            if epoch == settings.max_epochs or run.stale_epochs >= settings.patience:
-                yield run.fold, _views(run.best, shapes), run.errors
-            else:
+        for run, report in zip(runs, _run_epoch(inputs, n_shards, trainer, runs, epoch)):
+            if run.advance(report, settings):
                 unfinished.append(run)
+            else:
+                yield run.fold, trainer.unflatten(run.best), run.curve
         runs, epoch = unfinished, epoch + 1
 
 

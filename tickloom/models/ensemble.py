@@ -6,14 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tickloom.functions.metrics import array_mean, blend
-from tickloom.models.attentive import load_attentive_networks
+from tickloom.models.attentive import AttentiveDesign
+from tickloom.models.factorized import FactorizedDesign
 from tickloom.models.forecasts import Model, with_fold_forecasts
-from tickloom.models.networks import load_networks
+from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign, load_networks
 from tickloom.models.trees import load_forests
+from tickloom.models.weight_arrays import load_designs
 from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
 from tickloom.operators.folds import FOLDS
 from tickloom.operators.scaling import Normalizer
-from tickloom.schema import BUCKET, NETWORK_UNIT_SCHEMA, NORMALIZER_SCHEMA, TREE_NODE_SCHEMA
+from tickloom.schema import (
+    BUCKET,
+    NETWORK_UNIT_SCHEMA,
+    NORMALIZER_SCHEMA,
+    TREE_NODE_SCHEMA,
+    WEIGHT_ARRAY_SCHEMA,
+)
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.outputs import Folder
 from tickloom.sources.storage import Location
@@ -21,6 +29,18 @@ from tickloom.sources.storage import Location
 # Each family's share in the standard blend.
 BLEND_WEIGHTS = {"trees": 0.2, "embedding": 0.4, "autoencoder": 0.4}
 
+DESIGNS = {
+    design.family: design
+    for design in (EmbeddingDesign, AutoencoderDesign, AttentiveDesign, FactorizedDesign)
+}
+_STORED_AS = {
+    "trees": TREE_NODE_SCHEMA,
+    "embedding": NETWORK_UNIT_SCHEMA,
+    "autoencoder": NETWORK_UNIT_SCHEMA,
+    "attentive": WEIGHT_ARRAY_SCHEMA,
+    "factorized": WEIGHT_ARRAY_SCHEMA,
+}
+
 
 class SavedModels:
     """The models in a training job's output folder or, without one, an input folder's `saved_*`."""
@@ -47,17 +67,16 @@ class SavedModels:
 
     def table(self, family: str) -> DataFrame:
         """The family's models as they are stored."""
-        schemas = {"trees": TREE_NODE_SCHEMA, "attentive": None}
-        return self._models_at(family).read(schemas.get(family, NETWORK_UNIT_SCHEMA))
+        return self._models_at(family).read(_STORED_AS[family])
 
     def load(self, family: str) -> dict[int, Model]:
         """The family's model for each fold; fails unless all five are there."""
         if family == "trees":
             models = load_forests(self.table(family), TREE_FEATURES)
-        elif family == "attentive":
-            models = load_attentive_networks(self.table(family))
-        else:
+        elif _STORED_AS[family] is NETWORK_UNIT_SCHEMA:
             models = load_networks(self.table(family), family)
+        else:
+            models = load_designs(self.table(family), DESIGNS[family])
         if list(models) != list(FOLDS):
             raise ValueError(f"the saved {family} models have folds {list(models)}, not 1 to 5")
         return models

@@ -1,64 +1,46 @@
-"""A factorization machine on stock indicators and normalised features, as an MLlib pipeline."""
+"""A factorization machine (Rendle, ICDM 2010) on stock indicators and normalised features."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import FMRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
-from tickloom.functions.metrics import best_factor
-
-# The fewest and the most rows that a training partition should hold.
-PARTITION_ROWS = (5_000, 200_000)
+from tickloom.models.layers import Step, Weights, dense, indicators, new_output, sigmoid
+from tickloom.models.weight_arrays import FittedDesign
 
 
 @dataclass(frozen=True)
-class FactorizedSettings:
-    """`factors` is the length of the vector that is learned for each input."""
+class FactorizedDesign:
+    """Linear terms, and an interaction of every two inputs by the product of their learned vectors.
+
+    A sigmoid keeps the forecast positive; at the size of a volatility it acts as an exponential.
+    """
 
+    n_stocks: int
+    n_features: int
     factors: int = 16
-    iterations: int = 50
-    learning_rate: float = 0.01
-    weight_decay: float = 0.01
-    seed: int = 5197
 
+    family = "factorized"
 
-def factorized_vectors(rows: DataFrame, n_features: int, n_stocks: int) -> DataFrame:
-    """Normalised rows in the form that a fitted pipeline takes, with their sizes declared."""
-    vector = {"ml_attr": {"num_attrs": n_features}}
-    category = {"ml_attr": {"type": "nominal", "num_vals": max(n_stocks, 2)}}
-    as_vectors = rows.withColumn("features", array_to_vector("features"))
-    return as_vectors.withMetadata("features", vector).withMetadata("stock_id_idx", category)
+    def initial_weights(self, rng: np.random.Generator, level: float) -> Weights:
+        inputs = self.n_stocks + self.n_features
+        vectors = rng.normal(0, 0.01, (inputs, self.factors))
+        return {"vectors": vectors} | new_output(rng, "linear", inputs, level)
 
+    def forward(self, stock_index, matrix, weights: Weights, grads: Weights, rng=None) -> Step:
+        x = np.hstack([indicators(stock_index, self.n_stocks, matrix.dtype), matrix])
+        vectors, squares = weights["vectors"], x * x
+        linear, linear_back = dense(x, "linear", weights, grads)
+        summed = x @ vectors
+        pairs = ((summed * summed).sum(axis=1) - squares @ (vectors * vectors).sum(axis=1)) / 2
+        forecast, sigmoid_back = sigmoid(linear[:, 0] + pairs)
 
-def fit_factorized(vectors: DataFrame, settings: FactorizedSettings) -> PipelineModel:
-    """A pipeline that adds a positive `prediction` with a low relative error.
+        def back(grad: np.ndarray) -> np.ndarray:
+            grad = sigmoid_back(grad)[:, None]
+            grads["vectors"] += x.T @ (grad * summed) - (squares.T @ grad) * vectors
+            return linear_back(grad)
 
-    MLlib's factorization machine ignores row weights, so it is fitted to the logarithm of the
-    target, whose squared error is close to the squared relative error. One last factor then takes
-    the forecasts to the level with the least RMSPE.
-    """
-    level = vectors.agg(F.avg(F.ln("target"))).first()[0]
-    if level is None:
-        raise ValueError("training needs usable rows in at least two folds")
-    steps = [
-        OneHotEncoder(inputCol="stock_id_idx", outputCol="stock", dropLast=False),
-        VectorAssembler(inputCols=["stock", "features"], outputCol="inputs"),
-        FMRegressor(
-            featuresCol="inputs",
-            labelCol="log_ratio",
-            predictionCol="log_forecast",
-            factorSize=settings.factors,
-            maxIter=settings.iterations,
-            stepSize=settings.learning_rate,
-            regParam=settings.weight_decay,
-            seed=settings.seed,
-        ),
-    ]
-    fitted = Pipeline(stages=steps).fit(vectors.withColumn("log_ratio", F.ln("target") - level))
-    factor = fitted.transform(vectors).agg(best_factor("exp(log_forecast)")).first()[0]
-    rescale = f"SELECT *, {factor!r}D * exp(log_forecast) AS prediction FROM __THIS__"
-    return PipelineModel([*fitted.stages, SQLTransformer(statement=rescale)])
+        return forecast, back
+
+    def export(self, weights: Weights) -> pa.Table:
+        return FittedDesign(self, weights).to_arrays()

@@ -39,7 +39,8 @@ ACTIVATIONS = {"identity": identity, "sigmoid": sigmoid, "silu": silu, "selu": s
 
 def new_dense(rng: np.random.Generator, name: str, inputs: int, units: int, gain=1.0) -> Weights:
     """A layer whose outputs start with `gain` times the spread of its inputs."""
-    return {name: rng.normal(0, gain / inputs**0.5, (inputs, units)), f"{name}_bias": np.zeros(units)}
+    matrix = rng.normal(0, gain / inputs**0.5, (inputs, units))
+    return {name: matrix, f"{name}_bias": np.zeros(units)}
 
 
 def new_output(rng: np.random.Generator, name: str, inputs: int, level: float) -> Weights:
@@ -48,7 +49,9 @@ def new_output(rng: np.random.Generator, name: str, inputs: int, level: float) -
     return new_dense(rng, name, inputs, 1, 0.1) | {f"{name}_bias": np.log([level / (1 - level)])}
 
 
-def dense(x: np.ndarray, name: str, weights: Weights, grads: Weights, activation="identity") -> Step:
+def dense(
+    x: np.ndarray, name: str, weights: Weights, grads: Weights, activation: str = "identity"
+) -> Step:
     """A fully connected layer. Going back adds its own gradients to `grads`."""
     y, activation_back = ACTIVATIONS[activation](x @ weights[name] + weights[f"{name}_bias"])
 

@@ -37,7 +37,8 @@ class RelativeMoments:
         gram, moment = self.products[:-1, :-1], self.products[:-1, -1]
         scale = np.sqrt(np.diag(gram))
         scale[scale == 0] = 1.0
-        return np.linalg.lstsq(gram / np.outer(scale, scale), moment / scale, rcond=1e-13)[0] / scale
+        scaled, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), moment / scale, rcond=1e-13)
+        return scaled / scale
 
     def best_mixture(self) -> np.ndarray:
         """The non-negative weights with sum 1 that have the least error.

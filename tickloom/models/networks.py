@@ -24,7 +24,11 @@ HIDDEN_WIDTHS = (128, 64, 32, 16)
 
 
 def _regress(
-    code: np.ndarray, matrix: np.ndarray, activations: Sequence[str], weights: Weights, grads: Weights
+    code: np.ndarray,
+    matrix: np.ndarray,
+    activations: Sequence[str],
+    weights: Weights,
+    grads: Weights,
 ) -> Step:
     """Layers 1 and up. Going back gives the gradient of the stock code."""
     x, backs = np.hstack([code, matrix]), []
@@ -80,7 +84,8 @@ class Network:
         return dense(stock, "layer0", self.weights, {}, self.activations[0])[0]
 
     def predict(self, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        return _regress(self.stock_codes(stock_index), matrix, self.activations, self.weights, {})[0]
+        codes = self.stock_codes(stock_index)
+        return _regress(codes, matrix, self.activations, self.weights, {})[0]
 
 
 def load_networks(units: DataFrame, family: str) -> dict[int, Network]:

@@ -87,7 +87,7 @@ class Forest:
 
 
 def _category_flags(splits: pd.DataFrame) -> np.ndarray:
-    """Whether each index goes right at each split; then a row for higher indexes and one for null."""
+    """Whether each index goes right at each split. Two last rows serve higher indexes and null."""
     highest = max((max(listed, default=0) for listed in splits["left_categories"]), default=0)
     flags = np.ones((highest + 3, len(splits)), dtype=bool)
     for split, listed in enumerate(splits["left_categories"]):

@@ -30,7 +30,9 @@ def partition_count(rows: DataFrame, fewest_rows: int, most_rows: int) -> int:
     return max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
 
 
-def side_by_side(spark: SparkSession, fit: Callable, cases: Iterable, parallelism: int = 10) -> list:
+def side_by_side(
+    spark: SparkSession, fit: Callable, cases: Iterable, parallelism: int = 10
+) -> list:
     """`fit` of every case. Fits are long chains of short jobs, so several share the cluster."""
     with ThreadPoolExecutor(parallelism) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit), case) for case in cases]

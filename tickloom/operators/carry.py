@@ -24,7 +24,9 @@ def _previous(columns: Sequence[str], window: str) -> dict:
     return {name: F.expr(f"last({name}, true) OVER ({frame})") for name in columns}
 
 
-def carry_forward(buckets: DataFrame, columns: Sequence[str], since: int | None = None) -> DataFrame:
+def carry_forward(
+    buckets: DataFrame, columns: Sequence[str], since: int | None = None
+) -> DataFrame:
     """Replace each of `columns` by its last non-null value at a lower time id of the same stock.
 
     A stock's history has no bound, so it is cut into time ranges, none larger than an average

@@ -1,6 +1,7 @@
 """How stocks move together: correlations across time ids, and clusters of alike stocks."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +33,25 @@ def _centred(values: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.nda
     return origin + mean_offset, np.where(shared, offsets - mean_offset, 0.0)
 
 
-def _block_moments(block: pa.Table) -> pa.Table:
-    """The co-moments of a block of time ids, laid out as a time-by-stock matrix."""
+def _block_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The co-moments of a partition's time ids, from their time-by-stock matrix."""
+    if not (held := list(batches)):
+        return
+    block = pa.Table.from_batches(held)
     stocks, column = np.unique(to_vector(block["stock_id"]), return_inverse=True)
     times, row = np.unique(to_vector(block["time_id"]), return_inverse=True)
     panel = np.full((len(times), len(stocks)), np.nan)
     panel[row, column] = to_vector(block["value"])
-    present = ~np.isnan(panel)
-
-    parts = []
-    for a, stock in enumerate(stocks):
-        partners = a + 1 + np.flatnonzero(present[present[:, a], a + 1 :].any(axis=0))
-        shared = present[:, [a]] & present[:, partners]
-        mean_a, x = _centred(panel[:, [a]], shared)
-        mean_b, y = _centred(panel[:, partners], shared)
+
+    for place, stock in enumerate(stocks):
+        own, others = np.hsplit(panel[~np.isnan(panel[:, place]), place:], [1])
+        partners = ~np.isnan(others).all(axis=0)
+        shared = ~np.isnan(others[:, partners])
+        mean_a, x = _centred(own, shared)
+        mean_b, y = _centred(others[:, partners], shared)
         moments = {
-            "stock_a": np.full(len(partners), stock),
-            "stock_b": stocks[partners],
+            "stock_a": np.full(partners.sum(), stock),
+            "stock_b": stocks[place + 1 :][partners],
             "n": shared.sum(axis=0),
             "mean_a": mean_a,
             "mean_b": mean_b,
@@ -56,11 +59,10 @@ def _block_moments(block: pa.Table) -> pa.Table:
             "m2_b": (y * y).sum(axis=0),
             "m_ab": (x * y).sum(axis=0),
         }
-        parts.append(pa.table(moments))
-    return pa.concat_tables(parts).combine_chunks()
+        yield pa.record_batch(moments)
 
 
-def pair_correlations(buckets: DataFrame, value: str, block_rows: int = 500_000) -> DataFrame:
+def pair_correlations(buckets: DataFrame, value: str, block_rows: int = 200_000) -> DataFrame:
     """The Pearson correlation of `value` for each two stocks, over the time ids they share.
 
     Joining the table to itself would make a row per pair of stocks and time id. Instead, time ids
@@ -70,11 +72,9 @@ def pair_correlations(buckets: DataFrame, value: str, block_rows: int = 500_000)
     parallelism = buckets.sparkSession.sparkContext.defaultParallelism
     blocks = max(parallelism, math.ceil(buckets.count() / block_rows))
     moments = (
-        buckets.selectExpr(
-            "stock_id", "time_id", f"{value} AS value", f"pmod(xxhash64(time_id), {blocks}) block"
-        )
-        .groupBy("block")
-        .applyInArrow(_block_moments, _PAIR_MOMENTS)
+        buckets.selectExpr("stock_id", "time_id", f"{value} AS value")
+        .repartition(blocks, "time_id")
+        .mapInArrow(_block_moments, _PAIR_MOMENTS)
     )
     same_pair = "OVER (PARTITION BY stock_a, stock_b)"
     shifts = [

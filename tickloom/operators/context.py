@@ -52,7 +52,7 @@ def with_context(rows: DataFrame) -> DataFrame:
 
 
 def cluster_means(rows: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
-    """Per time id and `cluster`: `n_stocks` and each feature's mean. Unclustered rows are left out."""
+    """Per time id and non-null `cluster`: `n_stocks` and each feature's mean."""
     columns = {"n_stocks": F.count("*")} | {name: F.avg(name) for name in features}
     return aggregate(rows.where("cluster IS NOT NULL"), ["time_id", "cluster"], columns)
 

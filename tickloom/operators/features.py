@@ -57,7 +57,8 @@ def feature_vector(feeds: Sequence[Feed]) -> Column:
 
 def with_feature_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the array `features`, which holds `names`, by one column for each."""
-    return rows.select("*", *unpack("features", names).values()).drop("features")
+    others = [name for name in rows.columns if name not in (*names, "features")]
+    return rows.select(*others, *unpack("features", names))
 
 
 def feed_features(raw: DataFrame, feed: Feed, carry_over: bool = True) -> DataFrame:

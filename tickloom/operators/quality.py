@@ -17,12 +17,13 @@ def rule_violations(raw: DataFrame) -> DataFrame:
     """Per stock: its rows, their extra copies, and how many distinct rows break each rule."""
     values = [name for name in raw.columns if name not in TICK]
     prices = [name for name, kind in raw.dtypes if kind == "double"]
+    is_book = "bid_price1" in values
     distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     rules = {
         "out_of_range": ~in_bucket(),
         "missing": F.expr(" OR ".join(f"{name} IS NULL" for name in values)),
         "non_positive": F.expr(f"(least({', '.join(values)}) <= 0) IS TRUE"),
-        "crossed": F.expr("(bid_price1 > ask_price1) IS TRUE" if "bid_price1" in values else "false"),
+        "crossed": F.expr("(bid_price1 > ask_price1) IS TRUE" if is_book else "false"),
     }
     flagged = distinct.withColumns({name: finite(name) for name in prices}).withColumns(rules)
     counts = {
@@ -36,7 +37,8 @@ def rule_violations(raw: DataFrame) -> DataFrame:
 
 def bucket_coverage(listed: DataFrame, book: DataFrame, trades: DataFrame) -> DataFrame:
     """Per stock: how many buckets are listed, and how many lack a list entry, a book or trades."""
-    sources = {"listed": listed, "book": book.where(in_bucket()), "trades": trades.where(in_bucket())}
+    book, trades = book.where(in_bucket()), trades.where(in_bucket())
+    sources = {"listed": listed, "book": book, "trades": trades}
     in_list, in_book, in_trades = (
         rows.select(*BUCKET, *[F.lit(other == name).alias(other) for other in sources])
         for name, rows in sources.items()

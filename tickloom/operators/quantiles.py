@@ -30,7 +30,9 @@ def round_half_up(values: np.ndarray, decimals: int | None) -> np.ndarray:
     return (whole + np.trunc(2 * fraction)) / scale
 
 
-def approximate_knots(rows: DataFrame, max_knots: int = MAX_KNOTS, error: float = 0.001) -> DataFrame:
+def approximate_knots(
+    rows: DataFrame, max_knots: int = MAX_KNOTS, error: float = 0.001
+) -> DataFrame:
     """Knots from mergeable sketches, each off by at most the share `error` of the rows."""
     steps = min(max_knots, rows.count()) - 1
     levels = f"array({', '.join(f'{k / max(steps, 1)!r}D' for k in range(max(steps, 0) + 1))})"

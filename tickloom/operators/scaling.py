@@ -79,7 +79,7 @@ def fit_normalizers(
 
 
 def knot_levels(values: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    """Where the values fall among ascending knots, from 0 to 1; tied knots share their mean level."""
+    """Where values fall among ascending knots, from 0 to 1. Tied knots share their mean level."""
     last = len(knots) - 1
     below = np.clip(np.searchsorted(knots, values, side="right") - 1, 0, last)
     excess = values - knots[below]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import context
-from tickloom.operators.feature_sets import dense_inputs, tree_inputs
+from tickloom.operators.feature_sets import ALL_FEATURES, dense_inputs, tree_inputs
+from tickloom.operators.features import with_feature_columns
 from tickloom.operators.feeds import VOLATILITY_FEATURES
 from tickloom.operators.joins import lookup_stock
 from tickloom.plans.splits import listed_features, listed_statistics
@@ -34,6 +35,11 @@ def context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*BUCKET, "target", "features")
 
 
+def named_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`context_features` with one column per feature, for SQL users and for outside trainers."""
+    return with_feature_columns(context_features(spark, data_dir), ALL_FEATURES)
+
+
 def tree_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled bucket's stock index and its 103 `TREE_FEATURES`, gaps left as null."""
     data = MarketData(spark, data_dir)

@@ -65,7 +65,8 @@ def with_context(rows: str) -> str:
 
 
 def _zero_filled(rows: str, names: list[str]) -> str:
-    return f"(SELECT * REPLACE ({', '.join(f'coalesce({x}, 0) AS {x}' for x in names)}) FROM {rows})"
+    filled = ", ".join(f"coalesce({x}, 0) AS {x}" for x in names)
+    return f"(SELECT * REPLACE ({filled}) FROM {rows})"
 
 
 def dense(split: str) -> str:
@@ -75,6 +76,8 @@ def dense(split: str) -> str:
 STOCK_CONTEXT_STATS = f"SELECT * FROM {group_statistics(listed('train'), 'stock_id')}"
 TIME_CONTEXT_STATS = f"SELECT * FROM {group_statistics(listed('train'), 'time_id')}"
 CONTEXT_FEATURES = f"SELECT {KEY}, target, {packed(ALL_NAMES)} FROM {with_context(listed('train'))}"
+NAMED_FEATURES = f"""SELECT {KEY}, target, {", ".join(ALL_NAMES)}
+    FROM {with_context(listed("train"))}"""
 TREE_FEATURE_SET = f"""SELECT {KEY}, target, stock_id_idx, {packed(TREE_NAMES)}
     FROM {with_context(listed("train"))} LEFT JOIN stock_dictionary USING (stock_id)"""
 DENSE_FEATURE_SET = f"""SELECT {KEY}, target, coalesce(stock_id_idx, 0) AS stock_id_idx,
@@ -92,4 +95,5 @@ _SIDE_BY_SIDE = ", ".join(
 )
 CLUSTER_FEATURES = f"""SELECT * EXCLUDE (target) FROM {SPINES["train"]}
     LEFT JOIN stock_clusters USING (stock_id)
-    LEFT JOIN (SELECT time_id, {_SIDE_BY_SIDE} FROM ({CLUSTER_MEANS}) GROUP BY ALL) USING (time_id)"""
+    LEFT JOIN (SELECT time_id, {_SIDE_BY_SIDE} FROM ({CLUSTER_MEANS}) GROUP BY ALL)
+        USING (time_id)"""

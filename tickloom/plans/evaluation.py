@@ -24,7 +24,8 @@ from tickloom.sources.storage import local_table, materialize
 
 
 def _labelled_volatility(data: MarketData) -> DataFrame:
-    return data.usable_labels().join(book_volatility(data.book("train")).select(*BUCKET, "rv"), BUCKET)
+    current = book_volatility(data.book("train")).select(*BUCKET, "rv")
+    return data.usable_labels().join(current, BUCKET)
 
 
 def naive_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def cross_validation_report(
 ) -> DataFrame:
     """Cross-validate the forecast `factor` times current volatility; rows go to `out_of_fold`."""
     data = MarketData(spark, data_dir)
-    folder = output_folder(spark, output_dir, inputs=data.fingerprint("train_targets", "book_train"))
+    inputs = data.fingerprint("train_targets", "book_train")
+    folder = output_folder(spark, output_dir, inputs=inputs)
     rows = materialize(_labelled_volatility(data).withColumn("fold", hash_fold()))
     sums = rows.groupBy("fold").agg(
         F.expr("sum(rv / target) AS ratios"), F.expr("sum(pow(rv / target, 2)) AS squares")
@@ -66,7 +68,7 @@ def cross_validation_report(
 def weighted_linear_baseline(
     spark: SparkSession, data_dir: str, output_dir: Folder = None
 ) -> DataFrame:
-    """The linear forecast from the eight volatilities with the least RMSPE; saves `coefficients`."""
+    """The best linear forecast from the eight volatilities, by RMSPE; saves its `coefficients`."""
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
     usable = listed_statistics(data, "train", VOLATILITY_FEATURES).where(usable_target())
@@ -78,7 +80,7 @@ def weighted_linear_baseline(
     return rows.select(*BUCKET, "target", blend(coefficients).alias("prediction"))
 
 
-def _backtest(models: SavedModels, feature_store: Folder, weights: Mapping[str, float]) -> DataFrame:
+def _backtest(models: SavedModels, feature_store: Folder, weights: Mapping) -> DataFrame:
     rows = listed_features(models.data, "train", feature_store)
     return models.blended_forecasts(rows, weights).where(usable_target())
 
@@ -91,7 +93,8 @@ def saved_model_backtest(
     weights: Mapping[str, float] = BLEND_WEIGHTS,
 ) -> DataFrame:
     """The errors that each saved family, and their blend, would have made on the labelled rows."""
-    forecasts = _backtest(SavedModels(MarketData(spark, data_dir), model_dir), feature_store, weights)
+    models = SavedModels(MarketData(spark, data_dir), model_dir)
+    forecasts = _backtest(models, feature_store, weights)
     return model_errors(forecasts, [*weights, "blend"])
 
 
@@ -103,7 +106,8 @@ def forecast_error_by_stock(
     weights: Mapping[str, float] = BLEND_WEIGHTS,
 ) -> DataFrame:
     """The saved blend's error and bias on each stock, and that stock's share in the total error."""
-    forecasts = _backtest(SavedModels(MarketData(spark, data_dir), model_dir), feature_store, weights)
+    models = SavedModels(MarketData(spark, data_dir), model_dir)
+    forecasts = _backtest(models, feature_store, weights)
     errors = {
         "n_rows": F.count("*"),
         "rmspe": rmspe("blend"),

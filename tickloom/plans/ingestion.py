@@ -73,7 +73,7 @@ def ingest_trade_ticks(spark: SparkSession, data_dir: str, output_dir: Folder =
 
 
 def load_bucket_lists(spark: SparkSession, data_dir: str, output_dir: Folder = None) -> DataFrame:
-    """Land both bucket lists as `train.csv` and `test.csv`, and return them as loaded from there."""
+    """Land both bucket lists as `train.csv` and `test.csv`, and return them as read back."""
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*CSV_NAMES))
     for name, file_name in CSV_NAMES.items():
@@ -83,7 +83,7 @@ def load_bucket_lists(spark: SparkSession, data_dir: str, output_dir: Folder = N
         "train": landed.spine("train").withColumn("row_id", row_id()),
         "test": landed.spine("test").withColumn("target", F.lit(None).cast("double")),
     }
-    return stack("split", SPLITS, lambda split: completed[split].select(*BUCKET, "row_id", "target"))
+    return stack("split", SPLITS, completed.get).select("split", *BUCKET, "row_id", "target")
 
 
 def extract_listed_stocks(
@@ -93,10 +93,12 @@ def extract_listed_stocks(
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
     listed = data.table("train_targets")
-    extracts = restrict_to_stocks(listed, data.book("train"), data.trades("train"))
+    raw = data.book("train"), data.trades("train")
+    numbered = [rows.select("*", "_metadata.row_index") for rows in raw]
+    extracts = restrict_to_stocks(listed, *numbered)
     report = distinct_stocks(listed)
     for feed, rows in zip(("book", "trade"), extracts):
-        copied = save_by_stock(rows, folder / f"{feed}_train.parquet")
+        copied = save_by_stock(rows, folder / f"{feed}_train.parquet", salt="row_index")
         counts = {f"{feed}_rows": "count(*)", f"{feed}_buckets": "count(DISTINCT time_id)"}
         report = report.join(_per_stock(copied, **counts), "stock_id", "left")
     return report.fillna(0).select(
@@ -105,7 +107,7 @@ def extract_listed_stocks(
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tick table and stock: copies, stray seconds, gaps, non-positive values, crossed quotes."""
+    """Per tick table and stock: copies, stray seconds, gaps, values up to 0 and crossed quotes."""
     data = MarketData(spark, data_dir)
     return stack("source", TICK_TABLES, lambda name: rule_violations(data.table(name)))
 
@@ -115,10 +117,12 @@ def bucket_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
 
     def coverage(split: str) -> DataFrame:
-        return bucket_coverage(data.table(BUCKET_LISTS[split]), data.book(split), data.trades(split))
+        listed = data.table(BUCKET_LISTS[split])
+        return bucket_coverage(listed, data.book(split), data.trades(split))
 
     return (
         stack("split", SPLITS, coverage)
         .join(data.table("stock_dictionary"), "stock_id", "left")
-        .selectExpr("split", "* EXCEPT (split, stock_id_idx)", "stock_id_idx IS NOT NULL in_dictionary")
+        .withColumn("in_dictionary", F.isnotnull("stock_id_idx"))
+        .selectExpr("split", "* EXCEPT (split, stock_id_idx)")
     )

@@ -17,7 +17,7 @@ def _any(names: tuple, test: str) -> str:
 
 def _ingested(feed: str, prices: tuple, **totals: tuple) -> str:
     sums = ", ".join(
-        f"({' + '.join(f'coalesce(sum({x}) FILTER ({_INSIDE}), 0)' for x in names)})::BIGINT {total}"
+        f"sum(if({_INSIDE}, {' + '.join(f'coalesce({x}, 0)' for x in names)}, 0))::BIGINT {total}"
         for total, names in totals.items()
     )
     return " UNION ALL ".join(
@@ -53,13 +53,15 @@ def _coverage(split: str) -> str:
         count(b) FILTER (l IS NULL) AS book_not_listed,
         stock_id IN (SELECT stock_id FROM stock_dictionary) AS in_dictionary
         FROM (SELECT * FROM (SELECT {KEY}, 1 AS l FROM {SPINES[split]})
-            FULL JOIN (SELECT DISTINCT {KEY}, 1 AS b FROM book_{split} WHERE {_INSIDE}) USING ({KEY})
-            FULL JOIN (SELECT DISTINCT {KEY}, 1 AS t FROM trade_{split} WHERE {_INSIDE}) USING ({KEY}))
+            NATURAL FULL JOIN (SELECT DISTINCT {KEY}, 1 AS b FROM book_{split} WHERE {_INSIDE})
+            NATURAL FULL JOIN (SELECT DISTINCT {KEY}, 1 AS t FROM trade_{split} WHERE {_INSIDE}))
         GROUP BY stock_id"""
 
 
 INGEST_BOOK_TICKS = _ingested("book", PRICES, total_size=SIZES)
-INGEST_TRADE_TICKS = _ingested("trade", ("price",), total_size=("size",), total_orders=("order_count",))
+INGEST_TRADE_TICKS = _ingested(
+    "trade", ("price",), total_size=("size",), total_orders=("order_count",)
+)
 LOAD_BUCKET_LISTS = f"""SELECT 'train' AS split, {KEY}, {ROW_ID}, target FROM {SPINES["train"]}
     UNION ALL SELECT 'test', {KEY}, row_id, NULL FROM {SPINES["test"]}"""
 EXTRACT_LISTED_STOCKS = """SELECT stock_id,

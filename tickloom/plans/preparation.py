@@ -75,7 +75,7 @@ def approx_quantile_knots(
 def normalize_training_features(
     spark: SparkSession, data_dir: str, output_dir: Folder = None
 ) -> DataFrame:
-    """Give every training feature a normal shape from -1 to 1; the fit is saved in `normalizers`."""
+    """Give every training feature a normal shape from -1 to 1, and save the `normalizers`."""
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
     rows = materialize(dense_inputs(listed_features(data, "train"), data.table("stock_dictionary")))

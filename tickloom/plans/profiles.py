@@ -62,11 +62,11 @@ def approx_tick_quantiles(
     error: float = 0.001,
 ) -> DataFrame:
     """Each stock's usual and extreme spread, depth and return, within a rank error of `error`."""
-    levels = [percent / 100 for percent in percents]
+    levels, accuracy = [percent / 100 for percent in percents], math.ceil(2 / error)
     sketches = {
         name: F.struct(
             F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), levels, math.ceil(2 / error)).alias("at"),
+            F.percentile_approx(F.col(name).cast("double"), levels, accuracy).alias("at"),
         )
         for name in measures
     }

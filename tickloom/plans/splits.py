@@ -33,7 +33,7 @@ def read_feature_store(folder: Location) -> DataFrame:
 
 
 def listed_features(data: MarketData, split: str, feature_store: Folder = None) -> DataFrame:
-    """Every listed bucket with its 128 tick features, taken from `feature_store` if one is given."""
+    """Every listed bucket with its 128 tick features, from `feature_store` if one is given."""
     if feature_store is None:
         return feature_table(*listed_ticks(data, split), data.spine(split))
     stored = read_feature_store(Location(data.spark, str(feature_store)))

@@ -15,7 +15,8 @@ from tickloom.plans.tick_features_sql import (
     ticks,
 )
 
-MERGE_LATE_BOOK_TICKS = f"""SELECT {KEY}, seconds_in_bucket, {", ".join(PRICES + SIZES)}, delivery_id
+MERGE_LATE_BOOK_TICKS = f"""
+    SELECT {KEY}, seconds_in_bucket, {", ".join(PRICES + SIZES)}, delivery_id
     FROM ({ticks("book_train")} UNION ALL BY NAME {ticks("book_late")})
     QUALIFY row_number() OVER (PARTITION BY {KEY}, seconds_in_bucket
         ORDER BY received_at DESC NULLS LAST, delivery_id DESC) = 1"""

@@ -1,6 +1,6 @@
-"""The tick features in DuckDB SQL, written from their definitions and sharing no code with the jobs.
+"""The tick features in DuckDB SQL, written from their definitions and not from the jobs' code.
 
-The functions take and return table expressions, so that the other `*_sql` modules can build on them.
+The functions take and return table expressions, so that other `*_sql` modules can build on them.
 """
 
 KEY = "stock_id, time_id"

@@ -4,34 +4,31 @@ Each family has a folder of its own, holding:
 
     models/fold=N   the model that did not see fold N
     normalizers     the fitted feature maps (not for trees)
-    epochs/fold=N   the held-out RMSPE after each epoch (networks)
+    epochs/fold=N   the training and held-out RMSPE of each epoch (not for trees)
     out_of_fold     every usable row's forecast by the model that did not see it
     fold_report     each fold's RMSPE, and their plain mean
 """
 
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.metrics import usable_target
-from tickloom.models import boosting, factorized
-from tickloom.models.attentive import AttentiveDesign
+from tickloom.models import boosting
 from tickloom.models.descent import DescentSettings, train_folds
-from tickloom.models.ensemble import SavedModels
+from tickloom.models.ensemble import DESIGNS, SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
-from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign
 from tickloom.models.validation import cv_report, partition_count, side_by_side, training_layout
 from tickloom.operators.encoding import index_count
 from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
 from tickloom.operators.folds import FOLD_SEEDS, FOLDS, shuffled_folds
 from tickloom.operators.scaling import Normalizer, fit_normalizers, normalize
 from tickloom.plans.splits import listed_features
-from tickloom.schema import BUCKET
+from tickloom.schema import BUCKET, EPOCH_SCHEMA
 from tickloom.sources.inputs import TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, claim, load_or_build, output_folder, save
 from tickloom.sources.storage import Location, cached, materialize
@@ -39,11 +36,13 @@ from tickloom.sources.storage import Location, cached, materialize
 log = logging.getLogger(__name__)
 
 OUT_OF_FOLD = [*BUCKET, "fold", "target", "prediction"]
-DESIGNS = {design.family: design for design in (EmbeddingDesign, AutoencoderDesign, AttentiveDesign)}
 
 
 class TrainingRun:
-    """Trains families on one input folder. Features and normalisers are computed once at most."""
+    """Trains families on one input folder, one after the other or side by side.
+
+    Features and normalisers are computed once at most, by the first family that needs them.
+    """
 
     def __init__(
         self,
@@ -58,6 +57,7 @@ class TrainingRun:
         self.feature_store = feature_store
         self.dictionary = self.data.table("stock_dictionary")
         self.models = SavedModels(self.data, self.root.uri)
+        self._features_lock, self._normalizers_lock = threading.Lock(), threading.Lock()
 
     def folder(self, name: str, settings: object) -> Location:
         """A subfolder, claimed for this run's inputs and the given settings."""
@@ -68,8 +68,13 @@ class TrainingRun:
     def n_stocks(self) -> int:
         return index_count(self.dictionary)
 
-    @cached_property
+    @property
     def features(self) -> DataFrame:
+        with self._features_lock:
+            return self._features
+
+    @cached_property
+    def _features(self) -> DataFrame:
         return listed_features(self.data, "train", self.feature_store)
 
     @cached_property
@@ -89,8 +94,10 @@ class TrainingRun:
         return rows.join(shuffled_folds(self.data.usable_labels().select(*BUCKET), seed), BUCKET)
 
     def _normalized(self, folder: Location, seed: int) -> DataFrame:
-        saved = load_or_build(folder / "normalizers", lambda: self._normalizers)
-        return normalize(self._in_folds(self._dense, seed), Normalizer.load(saved, ALL_FEATURES))
+        with self._normalizers_lock:
+            dense = self._dense
+            saved = load_or_build(folder / "normalizers", lambda: self._normalizers)
+        return normalize(self._in_folds(dense, seed), Normalizer.load(saved, ALL_FEATURES))
 
     @contextmanager
     def tree_rows(self) -> Iterator[DataFrame]:
@@ -118,51 +125,26 @@ class TrainingRun:
         return cross_validated(folder, train)
 
     def network(self, family: str, settings: DescentSettings) -> DataFrame:
-        """Train a family of networks; returns its out-of-fold forecasts."""
+        """Train one of the `DESIGNS`; returns its out-of-fold forecasts."""
         folder = self.folder(family, settings)
 
         def train(destination: str) -> None:
             design = DESIGNS[family](self.n_stocks, len(ALL_FEATURES))
             n_shards = self.partitions(settings.shard_rows)
-            rows = training_layout(self._normalized(folder, FOLD_SEEDS[family]), n_shards)
+            # A stand-in for the networks is tested on the embedding network's folds.
+            seed = FOLD_SEEDS.get(family, FOLD_SEEDS["embedding"])
+            rows = training_layout(self._normalized(folder, seed), n_shards)
             with cached(rows):
-                for fold, weights, errors in train_folds(
-                    rows, n_shards, _unfinished(folder), design, settings
-                ):
-                    epochs = pa.table({"epoch": range(1, len(errors) + 1), "rmspe": errors})
-                    self._save_local(epochs, folder / "epochs" / f"fold={fold}")
-                    self._save_local(design.export(weights), _model_at(folder, fold))
+                finished = train_folds(rows, n_shards, _unfinished(folder), design, settings)
+                for fold, weights, curve in finished:
+                    epochs = local_table(self.spark, curve, EPOCH_SCHEMA)
+                    save(epochs, folder / "epochs" / f"fold={fold}")
+                    model = self.spark.createDataFrame(design.export(weights))
+                    save(model.coalesce(1), _model_at(folder, fold))
                 self._write_out_of_fold(rows, family, destination)
 
         return cross_validated(folder, train)
 
-    def factorized(self, settings: factorized.FactorizedSettings) -> DataFrame:
-        """Train the factorization machines; returns their out-of-fold forecasts."""
-        folder = self.folder("factorized", settings)
-
-        def train(destination: str) -> None:
-            rows = self._normalized(folder, settings.seed)
-            rows = factorized.factorized_vectors(rows, len(ALL_FEATURES), self.n_stocks)
-            rows = training_layout(rows, self.partitions(factorized.PARTITION_ROWS))
-
-            def held_out(fold: int) -> DataFrame:
-                place = _model_at(folder, fold)
-                if place.exists():
-                    model = PipelineModel.load(place.uri)
-                else:
-                    model = factorized.fit_factorized(rows.where(f"fold != {fold}"), settings)
-                    place.publish(model.save)
-                return model.transform(rows.where(f"fold = {fold}")).select(*OUT_OF_FOLD)
-
-            with cached(rows):
-                forecasts = side_by_side(self.spark, held_out, FOLDS)
-                reduce(DataFrame.union, forecasts).write.parquet(destination)
-
-        return cross_validated(folder, train)
-
-    def _save_local(self, table: pa.Table, location: Location) -> None:
-        save(self.spark.createDataFrame(table).coalesce(1), location)
-
     def _write_out_of_fold(self, rows: DataFrame, family: str, destination: str) -> None:
         forecasts = with_held_out_forecast(rows, self.models.load(family))
         forecasts.select(*OUT_OF_FOLD).write.parquet(destination)

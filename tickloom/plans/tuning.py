@@ -79,7 +79,7 @@ def tune_boosted_trees(
     best = grid[means.index(min(means))]
     return local_table(
         spark,
-        [(*one, n_rows, folds, mean, one == best) for one, folds, mean in zip(grid, by_setting, means)],
+        [(*one, n_rows, *scores, one == best) for one, *scores in zip(grid, by_setting, means)],
         struct(
             max_depth=INT,
             feature_percent=INT,
@@ -101,7 +101,7 @@ def leak_free_cross_validation(
     """Out-of-fold tree forecasts for market moments that the model has seen nothing of.
 
     Shuffled folds flatter a model, since it trains on other stocks at the very time ids it is
-    judged on. Here a time id lies in one fold, and per-stock statistics come from training rows.
+    tested on. Here a time id lies in one fold, and per-stock statistics come from training rows.
     The errors are saved in `leak_free/fold_report`.
     """
     run = TrainingRun(spark, data_dir, output_dir, feature_store)
@@ -114,7 +114,8 @@ def leak_free_cross_validation(
 
         def held_out(fold: int) -> DataFrame:
             stock_stats = context_stats(usable.where(f"fold != {fold}"), "stock_id")
-            inputs = select_tree_inputs(attach_context(usable, time_stats, stock_stats), run.dictionary)
+            extended = attach_context(usable, time_stats, stock_stats)
+            inputs = select_tree_inputs(extended, run.dictionary)
             vectors = boosting.tree_vectors(inputs, len(TREE_FEATURES), n_stocks)
             with cached(training_layout(vectors.drop("features"), partitions)) as laid_out:
                 forecasts = boosting.held_out_forecasts(laid_out, fold, settings)

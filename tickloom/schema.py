@@ -73,6 +73,10 @@ NETWORK_UNIT_SCHEMA = struct(
     bias=DOUBLE,
     weights=DOUBLES,
 )
+WEIGHT_ARRAY_SCHEMA = struct(
+    fold=INT, design=STRING, name=STRING, shape=ArrayType(LONG), values=DOUBLES
+)
+EPOCH_SCHEMA = struct(epoch=INT, learning_rate=DOUBLE, train_rmspe=DOUBLE, valid_rmspe=DOUBLE)
 NORMALIZER_SCHEMA = struct(
     feature=STRING, feature_no=INT, knots=DOUBLES, lo=DOUBLE, hi=DOUBLE, decimals=INT
 )

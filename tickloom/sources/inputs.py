@@ -89,7 +89,7 @@ class MarketData:
         return distinct_buckets(self.table(BUCKET_LISTS[split]))
 
     def usable_labels(self) -> DataFrame:
-        """The labelled buckets that a model can be trained or judged on."""
+        """The labelled buckets that a model can be trained or tested on."""
         return self.table("train_targets").where(usable_target()).dropDuplicates(schema.BUCKET)
 
     def fingerprint(self, *names: str) -> dict[str, list[int]]:

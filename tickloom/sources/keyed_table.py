@@ -10,7 +10,7 @@ from tickloom.schema import STRING, struct
 from tickloom.sources.outputs import by_stock
 from tickloom.sources.storage import Location, local_table
 
-_SNAPSHOT = "snapshot"
+_SNAPSHOT, _MERGED = "snapshot", "merged"
 
 
 class KeyedTable:
@@ -18,62 +18,76 @@ class KeyedTable:
 
     An upsert writes only the changed rows, as one new folder that appears whole or not at all, and
     a key's newest row wins on reading. So an update costs what it changes, not what the table
-    holds. The label makes it safe to repeat. The table expects one writer at a time.
+    holds. The label makes it safe to repeat. Beyond `max_updates` folders on top of the first, the
+    base, they are merged into one, which keeps reading cheap. One writer at a time is expected.
     """
 
     def __init__(
-        self, location: Location, schema: StructType, keys: Sequence[str], per_stock: bool = False
+        self,
+        location: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        per_stock: bool = False,
+        max_updates: int = 100,
     ):
         self.location = location
         self.schema = schema
         self.keys = list(keys)
         self.per_stock = per_stock
+        self.max_updates = max_updates
 
-    def _commits(self) -> list[str]:
-        return self.location.children()
+    def upsert(self, label: str, changes: Callable[[], DataFrame]) -> None:
+        """Add or replace the rows of `changes()`, one per key, unless `label` has been applied."""
+        if label in map(_label, self.location.children()):
+            return
+        self._commit(label, changes())
+        _, *updates = _from_last(_SNAPSHOT, self.location.children())
+        if len(_from_last(_MERGED, updates)) > self.max_updates:
+            self._commit(_MERGED, self._newest(_from_last(_MERGED, updates)))
+
+    def compact(self) -> None:
+        """Write the current rows as a new base. The files of older folders may then be retired."""
+        self._commit(_SNAPSHOT, self.read())
+
+    def read(self) -> DataFrame:
+        """The current rows. Only updates are ranked; the base is merely checked against them."""
+        commits = _from_last(_SNAPSHOT, self.location.children())
+        if not commits:
+            return local_table(self.location.spark, [], self.schema)
+        rows, updates = self._scan(commits[:1]), _from_last(_MERGED, commits[1:])
+        if updates:
+            kept = rows.join(self._scan(updates), self.keys, "left_anti")
+            rows = kept.unionByName(self._newest(updates))
+        return rows.selectExpr(*self.schema.names)
 
-    def labels(self) -> list[str]:
-        """The labels of the upserts so far, oldest first."""
-        return [name.partition("-")[2] for name in self._commits()]
+    def read_initial(self) -> DataFrame:
+        """The rows of the first upsert."""
+        return self._scan(self.location.children()[:1]).selectExpr(*self.schema.names)
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         rows = rows.to(self.schema)
         writer = by_stock(rows) if self.per_stock else rows.write
-        (self.location / f"commit={len(self._commits()):09d}-{label}").publish(writer.parquet)
-
-    def upsert(self, label: str, changes: Callable[[], DataFrame]) -> None:
-        """Add or replace the rows of `changes()`, one per key, unless `label` is applied already."""
-        if label not in self.labels():
-            self._commit(label, changes())
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot. Older folders are then unused and may be retired."""
-        self._commit(_SNAPSHOT, self.read())
+        number = len(self.location.children())
+        (self.location / f"commit={number:09d}-{label}").publish(writer.parquet)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         reader = self.location.spark.read.schema(struct(self.schema, commit=STRING))
         paths = [(self.location / name).uri for name in commits]
         return reader.option("basePath", self.location.uri).parquet(*paths)
 
-    def read_upsert(self, label: str) -> DataFrame:
-        """The rows that the upsert with this label wrote."""
-        commit = self._commits()[self.labels().index(label)]
-        return self._scan([commit]).selectExpr(*self.schema.names)
+    def _newest(self, commits: Sequence[str]) -> DataFrame:
+        rows = self._scan(commits)
+        if len(commits) == 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
+        return rows.withColumn("age", age).where("age = 1").drop("age")
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the updates are ranked; the base is merely checked against them."""
-        commits = self._commits()
-        if not commits:
-            return local_table(self.location.spark, [], self.schema)
-        snapshots = [i for i, label in enumerate(self.labels()) if label == _SNAPSHOT]
-        base, *updates = commits[max(snapshots, default=0) :]
-        rows = self._scan([base])
-        if updates:
-            changed = self._scan(updates)
-            rows = rows.join(changed, self.keys, "left_anti")
-            if len(updates) > 1:
-                newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-                ranked = changed.withColumn("age", F.row_number().over(newest_first))
-                changed = ranked.where("age = 1").drop("age")
-            rows = rows.unionByName(changed)
-        return rows.selectExpr(*self.schema.names)
+
+def _label(commit: str) -> str:
+    return commit.partition("-")[2]
+
+
+def _from_last(label: str, commits: Sequence[str]) -> Sequence[str]:
+    """The commits from the last one with this label on, or all if none has it."""
+    places = [place for place, commit in enumerate(commits) if _label(commit) == label]
+    return commits[max(places, default=0) :]

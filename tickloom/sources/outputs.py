@@ -6,6 +6,7 @@ from collections.abc import Callable
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.schema import TICK
 from tickloom.sources.storage import Location, fresh_folder
@@ -54,17 +55,18 @@ def load_or_build(location: Location, build: Callable[[], DataFrame]) -> DataFra
     return location.read() if location.exists() else save(build(), location)
 
 
-def by_stock(rows: DataFrame) -> DataFrameWriter:
-    """A writer of one `stock_id=N` folder per stock, with each file in time order.
+def by_stock(rows: DataFrame, salt: str | None = None) -> DataFrameWriter:
+    """A writer of one `stock_id=N` folder per stock, each file holding a range of time ids.
 
-    Rebalancing lets Spark spread a large stock over many tasks and files and put small stocks
-    together. The order lets readers skip to a range of time ids.
+    Cutting by range spreads a large stock over many tasks, and lets readers skip files by time.
+    If rows may repeat, `salt` names a column that tells copies apart; it is not written.
     """
-    order = [name for name in TICK if name in rows.columns]
-    ordered = rows.hint("rebalance", "stock_id").sortWithinPartitions(*order)
-    return ordered.write.partitionBy("stock_id")
+    order = [name for name in (*TICK, salt) if name in rows.columns]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return (ordered.drop(salt) if salt else ordered).write.partitionBy("stock_id")
 
 
-def save_by_stock(rows: DataFrame, location: Location) -> DataFrame:
+def save_by_stock(rows: DataFrame, location: Location, salt: str | None = None) -> DataFrame:
     """Like `save`, with one folder per stock."""
-    return location.publish(by_stock(rows).parquet).read(rows.schema).select(*rows.columns)
+    schema = StructType([field for field in rows.schema if field.name != salt])
+    return location.publish(by_stock(rows, salt).parquet).read(schema).select(*schema.names)

@@ -153,7 +153,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Location:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = _local_checkpoint_dir()
     return Location(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"

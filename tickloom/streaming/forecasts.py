@@ -40,13 +40,14 @@ def stream_scoring(
     time_stats = save(context_stats(features, "time_id"), folder / "time_context")
     stock_stats = save(context_stats(features, "stock_id"), folder / "stock_context")
     forests = {"trees": models.load("trees").values()}
-    answered = folder / "forecasts"
+    dictionary, answered = data.table("stock_dictionary"), folder / "forecasts"
 
     def answer(requests: DataFrame, label: str) -> None:
         unanswered = not_yet_in(requests, answered, BUCKET)
         rows = attach_features(unanswered, restrict_to_keys(features, requests))
-        rows = attach_context(rows, restrict_to_keys(time_stats, requests, ["time_id"]), stock_stats)
-        scored = with_fold_forecasts(select_tree_inputs(rows, data.table("stock_dictionary")), forests)
+        moments = restrict_to_keys(time_stats, requests, ["time_id"])
+        rows = select_tree_inputs(attach_context(rows, moments, stock_stats), dictionary)
+        scored = with_fold_forecasts(rows, forests)
         forecasts = scored.select(*BUCKET, "row_id", array_mean("trees").alias("target"))
         answered.append(forecasts.write.parquet)
 

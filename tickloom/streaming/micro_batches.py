@@ -46,7 +46,8 @@ def read_stream(data: MarketData, name: str, pace: Pace) -> DataFrame:
     reader = reader.option("maxFileAge", "36500d")
     if location.uri.endswith(".csv"):
         header = data.spark.read.options(**read_options(schema)).csv(location.uri).schema
-        return parse_bucket_list(reader.schema(header).options(**read_options(schema)).csv(path), schema)
+        text = reader.schema(header).options(**read_options(schema)).csv(path)
+        return parse_bucket_list(text, schema)
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 

@@ -158,12 +158,13 @@ def stream_feature_table(
     return table.read().where(HAS_BOOK_TICKS).select(*BUCKET, feature_vector(FEEDS))
 
 
-def _revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+def _revisions(original: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per bucket: how many ticks were replaced or added, and its volatility before and after."""
+    revised = original.join(delivered, TICK, "left_anti").unionByName(delivered)
     return buckets.merge_parts(
-        buckets.book_volatility(before).selectExpr(*BUCKET, "n_ticks n_before", "rv rv_before"),
-        buckets.book_volatility(after).selectExpr(*BUCKET, "n_ticks n_after", "rv rv_after"),
-        buckets.aggregate(after, BUCKET, {"n_late": F.count("delivery_id")}),
+        buckets.book_volatility(original).selectExpr(*BUCKET, "n_ticks n_before", "rv rv_before"),
+        buckets.book_volatility(revised).selectExpr(*BUCKET, "n_ticks n_after", "rv rv_after"),
+        buckets.aggregate(delivered, BUCKET, {"n_late": F.count("*")}),
     ).selectExpr("*", "n_after - coalesce(n_before, 0) AS added", "n_late - added AS replaced")
 
 
@@ -182,10 +183,11 @@ def stream_late_tick_upsert(
 
     def apply(deliveries: DataFrame, label: str) -> None:
         store.upsert(label, lambda: late.newer_deliveries(deliveries, store.read()))
-        before, after = (
-            restrict_to_keys(book, deliveries) for book in (store.read_upsert("initial"), store.read())
-        )
-        revisions.upsert(label, lambda: _revisions(before, after))
+        original = restrict_to_keys(store.read_initial(), deliveries).select(*BEST_QUOTES)
+        standing = store.read().where("delivery_id IS NOT NULL")
+        delivered = restrict_to_keys(standing, deliveries).select(*BEST_QUOTES)
+        with cached(original):
+            revisions.upsert(label, lambda: _revisions(original, delivered))
 
     run_stream(read_stream(data, "book_late", pace).where(in_bucket()), folder, pace, apply)
     return revisions.read()

@@ -16,7 +16,8 @@ STREAM_BOOK_LANDING = f"SELECT * FROM {ticks('book_test')}"
 STREAM_REALIZED_VOLATILITY = f"SELECT * FROM {volatility('book_train')}"
 STREAM_MARKET_VOLATILITY = f"""SELECT time_id, count(*) AS n_stocks,
     {", ".join(f"{formula.format(x='rv')} AS {name}" for name, formula in SHAPE.items())}
-    FROM (SELECT *, avg(rv) OVER (PARTITION BY time_id) AS rv_centre FROM {volatility("book_train")})
+    FROM (SELECT *, avg(rv) OVER (PARTITION BY time_id) AS rv_centre
+        FROM {volatility("book_train")})
     GROUP BY time_id"""
 STREAM_TRADE_STATS = TRADE_BUCKET_STATS
 STREAM_FEATURE_TABLE = f"SELECT {KEY}, {packed(TICK_NAMES)} FROM {market_features('test')}"
