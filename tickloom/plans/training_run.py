@@ -31,7 +31,7 @@ from tickloom.plans.splits import listed_features
 from tickloom.schema import BUCKET, EPOCH_SCHEMA
 from tickloom.sources.inputs import TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, claim, load_or_build, output_folder, save
-from tickloom.sources.storage import Location, cached, materialize
+from tickloom.sources.storage import Location, cached, local_table, materialize
 
 log = logging.getLogger(__name__)
 
