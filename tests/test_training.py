@@ -17,6 +17,7 @@ from tickloom.models.descent import DescentSettings
 from tickloom.models.ensemble import SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
 from tickloom.models.trees import Forest
+from tickloom.models.validation import RmspeEvaluator
 from tickloom.operators.feature_sets import TREE_INPUTS
 from tickloom.plans import context_sql, preparation_sql, stores, tick_features_sql, training, tuning
 from tickloom.schema import DOUBLE, DOUBLES, INT, struct
@@ -183,6 +184,18 @@ def test_exported_nodes_forecast_like_the_fitted_trees(spark):
     assert brute_force.rmspe(got.target, got.prediction) < 0.1
 
 
+def test_trees_grow_on_fewer_rows_than_there_are_stocks(spark):
+    rows = spark.range(60).selectExpr(
+        "int(id % 5 + 1) AS fold",
+        "(id + 30) / 1e4 AS target",
+        "int(id) AS stock_id_idx",
+        "array(double(id)) AS features",
+    )
+    vectors = boosting.tree_vectors(rows, n_features=1, n_stocks=112)
+    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=3)
+    assert RmspeEvaluator().evaluate(boosting.held_out_forecasts(vectors, 2, settings)) < 0.1
+
+
 def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_path):
     settings = BoostingSettings(stages=30, learning_rate=1.0, max_depth=4)
     curve = tuning.boosted_trees_early_stopping(spark, signal_dir, tmp_path, store, settings, 2)

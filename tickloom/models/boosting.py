@@ -12,6 +12,7 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import fill_missing, name_at
 from tickloom.functions.metrics import best_factor, relative_error_weight, rmspe
-from tickloom.models.validation import side_by_side
+from tickloom.session import side_by_side
 from tickloom.sources.storage import Scratch
 
 # MLlib takes no gaps. Filled with this, they lie below every value and go left at every split.
@@ -119,9 +120,13 @@ def grow(
     used until the next stage is asked for.
     """
     training = f"fold != {held_out_fold}"
-    base = vectors.where(training).agg(best_factor("1")).first()[0]
-    if base is None:
+    base, n_rows = vectors.where(training).agg(best_factor("1"), F.count("*")).first()
+    if not n_rows:
         raise ValueError("training needs usable rows in at least two folds")
+    layout = vectors.schema["vector"].metadata["ml_attr"]
+    n_categories = layout["attrs"]["nominal"][0]["num_vals"]
+    if n_rows < n_categories:
+        vectors = _without_stock(vectors, layout["num_attrs"])
     booster = Booster(base, settings.learning_rate)
     rows, checkpoint = vectors.drop("features").withColumn("prediction", F.lit(base)), None
     corrected = F.expr(f"prediction + {float(settings.learning_rate)!r}D * correction")
@@ -142,7 +147,7 @@ def grow(
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=max(settings.max_bins, _category_count(vectors)),
+            maxBins=max(settings.max_bins, n_categories),
             seed=settings.seed + number,
         ).fit(rows.where(training).withColumn("residual", F.expr("target - prediction")))
         booster = replace(booster, stages=(*booster.stages, stage))
@@ -150,8 +155,12 @@ def grow(
         yield booster, rows
 
 
-def _category_count(vectors: DataFrame) -> int:
-    return vectors.schema["vector"].metadata["ml_attr"]["attrs"]["nominal"][0]["num_vals"]
+def _without_stock(vectors: DataFrame, width: int) -> DataFrame:
+    """Blank the stock index. MLlib refuses a category that has more values than there are rows."""
+    blank = ElementwiseProduct(
+        scalingVec=[0.0] + [1.0] * (width - 1), inputCol="vector", outputCol="blanked"
+    )
+    return blank.transform(vectors).drop("vector").withColumnRenamed("blanked", "vector")
 
 
 def fit_boosted_trees(

@@ -1,12 +1,10 @@
-"""Cross-validation: the layout of training rows, fitting side by side, and the error report."""
+"""Cross-validation: the layout of training rows, and reports of the error."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import Evaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import rmse, rmspe
@@ -30,15 +28,6 @@ def partition_count(rows: DataFrame, fewest_rows: int, most_rows: int) -> int:
     return max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
 
 
-def side_by_side(
-    spark: SparkSession, fit: Callable, cases: Iterable, parallelism: int = 10
-) -> list:
-    """`fit` of every case. Fits are long chains of short jobs, so several share the cluster."""
-    with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit), case) for case in cases]
-        return [future.result() for future in running]
-
-
 def cv_report(out_of_fold: DataFrame, *constants: str) -> DataFrame:
     """Each fold's `n_rows` and `rmspe`, and as `mean_rmspe` the plain mean of those errors.
 

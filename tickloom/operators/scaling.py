@@ -26,6 +26,8 @@ def _state_by_feature(state: DataFrame, features: Sequence[str]) -> pa.Table:
     table = fetch_small(wanted, len(features), "saved scalers, one per feature")
     places = {name: place for place, name in enumerate(table["feature"].to_pylist())}
     missing = [name for name in features if name not in places]
+    if not places:
+        raise ValueError("there are no saved normalisers; were they fitted on no rows?")
     if missing:
         raise ValueError(f"no saved normaliser for the features {missing}")
     return table.take([places[name] for name in features])

@@ -10,8 +10,9 @@ from tickloom.operators.buckets import aggregate
 from tickloom.operators.joins import distinct_stocks, restrict_to_stocks
 from tickloom.operators.quality import bucket_coverage, rejected_rows, rule_violations
 from tickloom.operators.ticks import valid_rows
-from tickloom.plans.splits import stack
+from tickloom.plans.splits import both_splits, stack
 from tickloom.schema import BOOK_PRICES, BOOK_SIZES, BUCKET, SPLITS
+from tickloom.session import side_by_side
 from tickloom.sources.csv import write_csv
 from tickloom.sources.inputs import BUCKET_LISTS, CSV_NAMES, TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, claim, output_folder, save, save_by_stock
@@ -42,7 +43,7 @@ def _ingest(data: MarketData, output_dir: Folder, feed: str, **landed_totals: st
             .selectExpr("stock_id", "rows_read", repeated, "rejected_rows", *kept)
         )
 
-    return stack("split", SPLITS, land)
+    return both_splits(data.spark, land)
 
 
 def ingest_book_ticks(spark: SparkSession, data_dir: str, output_dir: Folder = None) -> DataFrame:
@@ -83,7 +84,7 @@ def load_bucket_lists(spark: SparkSession, data_dir: str, output_dir: Folder = N
         "train": landed.spine("train").withColumn("row_id", row_id()),
         "test": landed.spine("test").withColumn("target", F.lit(None).cast("double")),
     }
-    return stack("split", SPLITS, completed.get).select("split", *BUCKET, "row_id", "target")
+    return stack("split", completed).select("split", *BUCKET, "row_id", "target")
 
 
 def extract_listed_stocks(
@@ -93,14 +94,16 @@ def extract_listed_stocks(
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
     listed = data.table("train_targets")
-    raw = data.book("train"), data.trades("train")
-    numbered = [rows.select("*", "_metadata.row_index") for rows in raw]
-    extracts = restrict_to_stocks(listed, *numbered)
-    report = distinct_stocks(listed)
-    for feed, rows in zip(("book", "trade"), extracts):
-        copied = save_by_stock(rows, folder / f"{feed}_train.parquet", salt="row_index")
+
+    def extract(feed: str) -> DataFrame:
+        name = f"{feed}_train"
+        (rows,) = restrict_to_stocks(listed, data.table(name).select("*", "_metadata.row_index"))
+        copied = save_by_stock(rows, folder / f"{name}.parquet", salt="row_index")
         counts = {f"{feed}_rows": "count(*)", f"{feed}_buckets": "count(DISTINCT time_id)"}
-        report = report.join(_per_stock(copied, **counts), "stock_id", "left")
+        return _per_stock(copied, **counts)
+
+    book, trades = side_by_side(spark, extract, ("book", "trade"))
+    report = distinct_stocks(listed).join(book, "stock_id", "left").join(trades, "stock_id", "left")
     return report.fillna(0).select(
         "stock_id", "book_rows", "trade_rows", "book_buckets", "trade_buckets"
     )
@@ -109,7 +112,7 @@ def extract_listed_stocks(
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick table and stock: copies, stray seconds, gaps, values up to 0 and crossed quotes."""
     data = MarketData(spark, data_dir)
-    return stack("source", TICK_TABLES, lambda name: rule_violations(data.table(name)))
+    return stack("source", {name: rule_violations(data.table(name)) for name in TICK_TABLES})
 
 
 def bucket_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def bucket_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return bucket_coverage(listed, data.book(split), data.trades(split))
 
     return (
-        stack("split", SPLITS, coverage)
+        both_splits(spark, coverage)
         .join(data.table("stock_dictionary"), "stock_id", "left")
         .withColumn("in_dictionary", F.isnotnull("stock_id_idx"))
         .selectExpr("split", "* EXCEPT (split, stock_id_idx)")

@@ -13,8 +13,8 @@ from tickloom.operators.feature_sets import ALL_FEATURES, dense_features, dense_
 from tickloom.operators.folds import FOLD_SEEDS, hash_fold, shuffled_folds
 from tickloom.operators.joins import fetch_small
 from tickloom.operators.quantiles import approximate_knots, exact_knots
-from tickloom.plans.splits import listed_features, stack
-from tickloom.schema import BUCKET, DICTIONARY_SCHEMA, SPLITS
+from tickloom.plans.splits import both_splits, listed_features, stack
+from tickloom.schema import BUCKET, DICTIONARY_SCHEMA
 from tickloom.sources.inputs import TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, load_or_build, output_folder, save
 from tickloom.sources.storage import materialize
@@ -80,8 +80,9 @@ def normalize_training_features(
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
     rows = materialize(dense_inputs(listed_features(data, "train"), data.table("stock_dictionary")))
     saved = save(scaling.fit_normalizers(rows, ALL_FEATURES), folder / "normalizers")
-    normalized = scaling.normalize(rows, scaling.Normalizer.load(saved, ALL_FEATURES))
-    return normalized.select(*BUCKET, "stock_id_idx", "features")
+    if not saved.isEmpty():
+        rows = scaling.normalize(rows, scaling.Normalizer.load(saved, ALL_FEATURES))
+    return rows.select(*BUCKET, "stock_id_idx", "features")
 
 
 def normalize_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: Folder = None)
     def features_of(split: str) -> DataFrame:
         return dense_features(listed_features(data, split)).select(*BUCKET, "features")
 
-    rows = stack("split", SPLITS, features_of)
+    rows = both_splits(spark, features_of)
     fitted = scaling.fit_extremes(rows.where("split = 'train'"), ALL_FEATURES)
     return scaling.minmax_scale(rows, save(fitted, folder / "extremes"), ALL_FEATURES)
 
@@ -136,7 +137,8 @@ def assemble_training_matrix(
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five equal, shuffled folds of the usable buckets that each model family trains on."""
     buckets = MarketData(spark, data_dir).usable_labels().select(*BUCKET)
-    return stack("family", FOLD_SEEDS, lambda family: shuffled_folds(buckets, FOLD_SEEDS[family]))
+    folds = {family: shuffled_folds(buckets, seed) for family, seed in FOLD_SEEDS.items()}
+    return stack("family", folds)
 
 
 def assign_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from tickloom.operators.feature_sets import ALL_FEATURES
 from tickloom.operators.feeds import BOOK
 from tickloom.operators.joins import distinct_stocks
 from tickloom.operators.ticks import BEST_QUOTES, distinct_ticks, wap_returns
-from tickloom.plans.splits import listed_features, stack
-from tickloom.schema import BUCKET, CLUSTER_SCHEMA, SPLITS
+from tickloom.plans.splits import both_splits, listed_features
+from tickloom.schema import BUCKET, CLUSTER_SCHEMA
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.outputs import Folder, load_or_build, output_folder, save
 
@@ -102,7 +102,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_value": F.min("x"),
         "max_value": F.max("x"),
     }
-    return stack("split", SPLITS, lambda split: _per_feature(_feature_values(data, split), columns))
+    return both_splits(spark, lambda split: _per_feature(_feature_values(data, split), columns))
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

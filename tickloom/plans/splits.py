@@ -1,15 +1,16 @@
 """The steps that most jobs begin with: from a split's list and ticks to rows with features."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.features import attach_features, feature_table, select_statistics
 from tickloom.operators.feeds import VOLATILITY_FEATURES
 from tickloom.operators.joins import restrict_to_stocks
-from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, STRING, struct
+from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, SPLITS, STRING, struct
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import BUCKET_LISTS, MarketData
 from tickloom.sources.outputs import Folder
 from tickloom.sources.storage import Location
@@ -45,7 +46,12 @@ def listed_statistics(data: MarketData, split: str, names: Sequence[str]) -> Dat
     return select_statistics(*listed_ticks(data, split), data.spine(split), names)
 
 
-def stack(column: str, labels: Iterable[str], build: Callable[[str], DataFrame]) -> DataFrame:
-    """The tables that `build` makes for each label, stacked by name, with the label in front."""
-    parts = [build(label).select(F.lit(label).alias(column), "*") for label in labels]
+def stack(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables one below the other, matched by column name, with their labels in `column`."""
+    parts = [rows.select(F.lit(label).alias(column), "*") for label, rows in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def both_splits(spark: SparkSession, build: Callable[[str], DataFrame]) -> DataFrame:
+    """The tables that `build` makes for the two splits, at the same time, stacked by `split`."""
+    return stack("split", dict(zip(SPLITS, side_by_side(spark, build, SPLITS))))

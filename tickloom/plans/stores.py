@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tickloom.operators.late import (
 )
 from tickloom.plans.splits import listed_statistics, read_feature_store
 from tickloom.schema import BOOK_SCHEMA, BOOLEAN, BUCKET, SPLITS, TICK
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import BUCKET_LISTS, TEST_TABLES, TRAIN_TABLES, MarketData
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.outputs import Folder, by_stock, output_folder
@@ -74,8 +76,9 @@ def refresh_book_features(
     return table.read().select(*BUCKET, "has_late_ticks", feature_vector([BOOK]))
 
 
-def _complete_split(data: MarketData, split: str, place: Location, wave_bytes: int) -> None:
-    """Add the folders of the listed stocks that `place` still lacks, a wave of stocks at a time."""
+def _complete_split(data: MarketData, folder: Location, wave_bytes: int, split: str) -> None:
+    """Add the listed stocks that the feature store still lacks, a wave of stocks at a time."""
+    place = folder / "features" / f"split={split}"
     finished = [int(name.partition("=")[2]) for name in place.children()]
     stocks = distinct_stocks(data.table(BUCKET_LISTS[split]))
     pending = stocks.where(~F.col("stock_id").isin(finished))
@@ -99,8 +102,7 @@ def build_feature_store(
     """
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES, *TEST_TABLES))
-    for split in SPLITS:
-        _complete_split(data, split, folder / "features" / f"split={split}", wave_bytes)
+    side_by_side(spark, partial(_complete_split, data, folder, wave_bytes), SPLITS)
     stored = read_feature_store(folder)
     return stored.select("split", *BUCKET, row_id().alias("row_id"), "features")
 

@@ -22,13 +22,14 @@ from tickloom.models import boosting
 from tickloom.models.descent import DescentSettings, train_folds
 from tickloom.models.ensemble import DESIGNS, SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
-from tickloom.models.validation import cv_report, partition_count, side_by_side, training_layout
+from tickloom.models.validation import cv_report, partition_count, training_layout
 from tickloom.operators.encoding import index_count
 from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
 from tickloom.operators.folds import FOLD_SEEDS, FOLDS, shuffled_folds
 from tickloom.operators.scaling import Normalizer, fit_normalizers, normalize
 from tickloom.plans.splits import listed_features
 from tickloom.schema import BUCKET, EPOCH_SCHEMA
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, claim, load_or_build, output_folder, save
 from tickloom.sources.storage import Location, cached, local_table, materialize

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.metrics import usable_target
 from tickloom.models import boosting
 from tickloom.models.boosting import QUICK, BoostingSettings
-from tickloom.models.validation import RmspeEvaluator, side_by_side, training_layout
+from tickloom.models.validation import RmspeEvaluator, training_layout
 from tickloom.operators.context import attach_context, context_stats
 from tickloom.operators.feature_sets import TREE_FEATURES, select_tree_inputs
 from tickloom.operators.folds import FOLDS, N_FOLDS, hash_fold
 from tickloom.plans.training_run import OUT_OF_FOLD, TrainingRun, cross_validated
 from tickloom.schema import BOOLEAN, DOUBLE, DOUBLES, INT, LONG, struct
+from tickloom.session import side_by_side
 from tickloom.sources.outputs import Folder, load_or_build, save
 from tickloom.sources.storage import cached, local_table, materialize
 

@@ -1,5 +1,9 @@
-"""A Spark session for the command line, the tests and interactive use."""
+"""Starting a Spark session, and sharing it between independent pieces of work."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. The jobs generate more classes than Spark's default cache holds, and
@@ -23,3 +27,15 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable, cases: Iterable, parallelism: int = 10
+) -> list:
+    """The result of `work` for every case, several at a time.
+
+    A fit or a write is a chain of Spark jobs that leaves executors idle between its steps.
+    """
+    with ThreadPoolExecutor(parallelism) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), case) for case in cases]
+        return [future.result() for future in running]
