@@ -6,6 +6,7 @@ from math import log
 from pathlib import Path
 
 import pandas as pd
+import pytest
 from pytest import approx
 
 from tests import markets
@@ -56,8 +57,11 @@ def test_refresh_writes_only_late_buckets_and_their_borrowers(spark, tmp_path):
 def test_feature_store_resumes_and_serves_other_jobs(spark, odd_dir, tmp_path):
     whole, stopped = tmp_path / "whole", tmp_path / "stopped"
     stores.build_feature_store(spark, odd_dir, whole)
-    shutil.copytree(whole, stopped, ignore=shutil.ignore_patterns("stock_id=1*", "stock_id=-4"))
-    finished = set(stopped.rglob("*.parquet"))
+    unfinished = shutil.ignore_patterns("stock_id=1*", "stock_id=-4", "*complete*")
+    shutil.copytree(whole, stopped, ignore=unfinished)
+    finished, data = set(stopped.rglob("*.parquet")), MarketData(spark, odd_dir)
+    with pytest.raises(FileNotFoundError, match="no finished feature store"):
+        splits.listed_features(data, "test", feature_store=stopped)
 
     half_the_book = Path(odd_dir, "book_train.parquet").stat().st_size // 2 + 1
     resumed = stores.build_feature_store(spark, odd_dir, stopped, wave_bytes=half_the_book)
@@ -65,7 +69,6 @@ def test_feature_store_resumes_and_serves_other_jobs(spark, odd_dir, tmp_path):
     rebuilt = {file.parent.name for file in set(stopped.rglob("*.parquet")) - finished}
     assert rebuilt == {"stock_id=1", "stock_id=10", "stock_id=-4"}
 
-    data = MarketData(spark, odd_dir)
     from_store = splits.listed_features(data, "test", feature_store=stopped)
     assert_same_rows(from_store, splits.listed_features(data, "test"))
 

@@ -21,7 +21,7 @@ from tickloom.models.validation import RmspeEvaluator
 from tickloom.operators.feature_sets import TREE_INPUTS
 from tickloom.plans import context_sql, preparation_sql, stores, tick_features_sql, training, tuning
 from tickloom.schema import DOUBLE, DOUBLES, INT, struct
-from tickloom.sources.inputs import MarketData
+from tickloom.sources.inputs import TEST_TABLES, MarketData
 from tickloom.sources.storage import local_table
 
 SMALL_TREES = BoostingSettings(stages=3, trees_per_stage=2, learning_rate=0.7, max_depth=3)
@@ -147,7 +147,9 @@ def test_attentive_networks_train_once_and_score(spark, signal_dir, store, tmp_p
     models = written_at(tmp_path / "attentive")
     out_of_fold = training.train_attentive_network(spark, signal_dir, tmp_path, store, settings)
     assert_learned(out_of_fold.toPandas(), signal_dir)
-    again = training.score_attentive_network(spark, signal_dir, model_dir=tmp_path)
+    market = markets.signal_market()
+    requests_only = markets.write(tmp_path / "in", {name: market[name] for name in TEST_TABLES})
+    again = training.score_attentive_network(spark, requests_only, model_dir=tmp_path)
     assert_same_rows(again, scores)
     assert written_at(tmp_path / "attentive") == models
 

@@ -76,6 +76,9 @@ def job_arguments(job: Callable, assignments: Sequence[str]) -> dict:
         except json.JSONDecodeError:
             value = text
         arguments[name] = _assigned(arguments.get(name, parameters[name].default), path, value)
+    for name, parameter in list(parameters.items())[2:]:
+        if parameter.default is parameter.empty and name not in arguments:
+            raise ValueError(f"{job.__name__} needs --set {name}=...")
     return arguments
 
 

@@ -1,5 +1,6 @@
 """The saved fold models of every family, and their forecasts for a feature table."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,16 +13,24 @@ from tickloom.models.forecasts import Model, with_fold_forecasts
 from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign, load_networks
 from tickloom.models.trees import load_forests
 from tickloom.models.weight_arrays import load_designs
-from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
+from tickloom.operators.feature_sets import (
+    ALL_FEATURES,
+    TREE_FEATURES,
+    dense_features,
+    tree_inputs,
+    with_stock_index,
+)
 from tickloom.operators.folds import FOLDS
 from tickloom.operators.scaling import Normalizer
 from tickloom.schema import (
     BUCKET,
+    DICTIONARY_SCHEMA,
     NETWORK_UNIT_SCHEMA,
     NORMALIZER_SCHEMA,
     TREE_NODE_SCHEMA,
     WEIGHT_ARRAY_SCHEMA,
 )
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.outputs import Folder
 from tickloom.sources.storage import Location
@@ -65,6 +74,12 @@ class SavedModels:
         places = [*map(self._models_at, families), *map(self._normalizers_at, networks)]
         return [place.fingerprint() for place in places]
 
+    def dictionary(self, family: str) -> DataFrame:
+        """The stock indexes that the family was trained with."""
+        if self.folder:
+            return (self.folder / family / "stock_dictionary").read(DICTIONARY_SCHEMA)
+        return self.data.table("stock_dictionary")
+
     def table(self, family: str) -> DataFrame:
         """The family's models as they are stored."""
         return self._models_at(family).read(_STORED_AS[family])
@@ -87,18 +102,18 @@ class SavedModels:
         Trees see the gaps in the features and networks see zeros, so each gets its own context.
         Networks that share their normalisers are served in one pass.
         """
-        dictionary = self.data.table("stock_dictionary")
-        branches, networks_by_normalizer = [], {}
-        for family in families:
-            models = {family: self.load(family).values()}
+        branches, by_normalizer = [], defaultdict(dict)
+        for family, models in zip(families, side_by_side(self.data.spark, self.load, families)):
             if family == "trees":
-                branches.append(with_fold_forecasts(tree_inputs(rows, dictionary), models))
+                inputs = tree_inputs(rows, self.dictionary(family))
+                branches.append(with_fold_forecasts(inputs, {family: models.values()}))
             else:
-                networks_by_normalizer.setdefault(self._normalizers_at(family), {}).update(models)
-        dense = dense_inputs(rows, dictionary) if networks_by_normalizer else None
-        for place, networks in networks_by_normalizer.items():
+                by_normalizer[self._normalizers_at(family)][family] = models.values()
+        dense = dense_features(rows) if by_normalizer else None
+        for place, networks in by_normalizer.items():
+            inputs = with_stock_index(dense, self.dictionary(next(iter(networks))))
             normalizer = Normalizer.load(place.read(NORMALIZER_SCHEMA), ALL_FEATURES)
-            branches.append(with_fold_forecasts(dense, networks, normalizer.network_inputs))
+            branches.append(with_fold_forecasts(inputs, networks, normalizer.network_inputs))
 
         def join_forecasts(left: DataFrame, right: DataFrame) -> DataFrame:
             added = [family for family in families if family in right.columns]

@@ -36,6 +36,11 @@ def dense_features(rows: DataFrame) -> DataFrame:
     return extended.withColumn("features", fill_missing("features"))
 
 
-def dense_inputs(rows: DataFrame, dictionary: DataFrame, unknown_index: int = 0) -> DataFrame:
+def with_stock_index(rows: DataFrame, dictionary: DataFrame, unknown_index: int = 0) -> DataFrame:
+    """Add a `stock_id_idx` that is never null. Existing networks take an unknown stock for 0."""
+    return lookup_stock(rows, dictionary).fillna(unknown_index, "stock_id_idx")
+
+
+def dense_inputs(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The networks' view of a feature table: `dense_features` and a stock index."""
-    return lookup_stock(dense_features(rows), dictionary).fillna(unknown_index, "stock_id_idx")
+    return with_stock_index(dense_features(rows), dictionary)

@@ -16,7 +16,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def rule_violations(raw: DataFrame) -> DataFrame:
     """Per stock: its rows, their extra copies, and how many distinct rows break each rule."""
     values = [name for name in raw.columns if name not in TICK]
-    prices = [name for name, kind in raw.dtypes if kind == "double"]
+    prices = [name for name, kind in raw.dtypes if kind in ("float", "double")]
     is_book = "bid_price1" in values
     distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     rules = {

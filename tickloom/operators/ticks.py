@@ -15,7 +15,7 @@ BEST_QUOTES = [*TICK, "bid_price1", "ask_price1", "bid_size1", "ask_size1"]
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The rows inside their bucket, with null in place of every non-finite price."""
-    prices = [name for name, kind in raw.dtypes if kind == "double"]
+    prices = [name for name, kind in raw.dtypes if kind in ("float", "double")]
     return raw.where(m.in_bucket()).withColumns({name: m.finite(name) for name in prices})
 
 
@@ -36,6 +36,7 @@ def gather_buckets(raw: DataFrame) -> DataFrame:
 def spread_ticks(buckets: DataFrame, column: str = "ticks") -> DataFrame:
     """One row per tick of gathered buckets, with the tick before it in the struct `previous`."""
     in_order = buckets.selectExpr(*BUCKET, f"sort_array({column}) AS ticks")
+    # Zipped with itself one place later, the array ends in an extra pair that has no tick.
     pairs = "arrays_zip(ticks, concat(array(NULL), ticks))"
     steps = in_order.selectExpr(*BUCKET, f"inline_outer({pairs}) AS (tick, previous)")
     return steps.where("tick IS NOT NULL").select(*BUCKET, "tick.*", "previous")

@@ -15,6 +15,7 @@ from tickloom.sources.inputs import BUCKET_LISTS, MarketData
 from tickloom.sources.outputs import Folder
 from tickloom.sources.storage import Location
 
+FEATURE_STORE_COMPLETE = "_features_complete"
 FEATURE_STORE_SCHEMA = struct(
     BUCKET_SCHEMA,
     features=DOUBLES,
@@ -29,7 +30,9 @@ def listed_ticks(data: MarketData, split: str) -> list[DataFrame]:
 
 
 def read_feature_store(folder: Location) -> DataFrame:
-    """The table that `build_feature_store` wrote into its output folder."""
+    """The table that `build_feature_store` wrote into its output folder; fails if unfinished."""
+    if not (folder / FEATURE_STORE_COMPLETE).exists():
+        raise FileNotFoundError(f"{folder.uri} holds no finished feature store")
     return (folder / "features").read(FEATURE_STORE_SCHEMA)
 
 

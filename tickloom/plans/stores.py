@@ -20,7 +20,7 @@ from tickloom.operators.late import (
     open_feature_table,
     restate,
 )
-from tickloom.plans.splits import listed_statistics, read_feature_store
+from tickloom.plans.splits import FEATURE_STORE_COMPLETE, listed_statistics, read_feature_store
 from tickloom.schema import BOOK_SCHEMA, BOOLEAN, BUCKET, SPLITS, TICK
 from tickloom.session import side_by_side
 from tickloom.sources.inputs import BUCKET_LISTS, TEST_TABLES, TRAIN_TABLES, MarketData
@@ -103,6 +103,7 @@ def build_feature_store(
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES, *TEST_TABLES))
     side_by_side(spark, partial(_complete_split, data, folder, wave_bytes), SPLITS)
+    (folder / FEATURE_STORE_COMPLETE).publish_text("")
     stored = read_feature_store(folder)
     return stored.select("split", *BUCKET, row_id().alias("row_id"), "features")
 

@@ -2,11 +2,12 @@
 
 Each family has a folder of its own, holding:
 
-    models/fold=N   the model that did not see fold N
-    normalizers     the fitted feature maps (not for trees)
-    epochs/fold=N   the training and held-out RMSPE of each epoch (not for trees)
-    out_of_fold     every usable row's forecast by the model that did not see it
-    fold_report     each fold's RMSPE, and their plain mean
+    models/fold=N      the model that did not see fold N
+    stock_dictionary   the stock indexes that the models know
+    normalizers        the fitted feature maps (not for trees)
+    epochs/fold=N      the training and held-out RMSPE of each epoch (not for trees)
+    out_of_fold        every usable row's forecast by the model that did not see it
+    fold_report        each fold's RMSPE, and their plain mean
 """
 
 import logging
@@ -65,6 +66,11 @@ class TrainingRun:
         inputs = self.data.fingerprint(*TRAIN_TABLES, "stock_dictionary")
         return claim(self.root / name, inputs=inputs, settings=settings)
 
+    def _family_folder(self, family: str, settings: object) -> Location:
+        folder = self.folder(family, settings)
+        save(self.dictionary, folder / "stock_dictionary")
+        return folder
+
     @cached_property
     def n_stocks(self) -> int:
         return index_count(self.dictionary)
@@ -110,7 +116,7 @@ class TrainingRun:
 
     def trees(self, settings: boosting.BoostingSettings) -> DataFrame:
         """Train the boosted trees; returns their out-of-fold forecasts."""
-        folder = self.folder("trees", settings)
+        folder = self._family_folder("trees", settings)
 
         def train(destination: str) -> None:
             with self.tree_rows() as rows:
@@ -127,7 +133,7 @@ class TrainingRun:
 
     def network(self, family: str, settings: DescentSettings) -> DataFrame:
         """Train one of the `DESIGNS`; returns its out-of-fold forecasts."""
-        folder = self.folder(family, settings)
+        folder = self._family_folder(family, settings)
 
         def train(destination: str) -> None:
             design = DESIGNS[family](self.n_stocks, len(ALL_FEATURES))

@@ -36,9 +36,7 @@ def claim(folder: Location, **made_from) -> Location:
     off old results as new, when they are pointed at the work of a different run.
     """
     record = json.dumps(made_from, sort_keys=True, default=repr)
-    manifest = folder / "_made_from.json"
-    manifest.publish(lambda path: Location(folder.spark, path).write_text(record))
-    if manifest.read_text() != record:
+    if (folder / "_made_from.json").publish_text(record).read_text() != record:
         raise FileExistsError(
             f"{folder.uri} holds results of other inputs or settings; choose a new output folder"
         )

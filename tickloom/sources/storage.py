@@ -91,12 +91,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def publish_text(self, text: str) -> Location:
+        """`publish` a small text file."""
+
+        def write(path: str) -> None:
+            stream = self._fs.create(Location(self.spark, path)._path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        return self.publish(write)
 
     def publish(self, write: Callable[[str], object]) -> Location:
         """Create this location with `write(path)`, unless an earlier run has already done so.

@@ -40,7 +40,7 @@ def stream_scoring(
     time_stats = save(context_stats(features, "time_id"), folder / "time_context")
     stock_stats = save(context_stats(features, "stock_id"), folder / "stock_context")
     forests = {"trees": models.load("trees").values()}
-    dictionary, answered = data.table("stock_dictionary"), folder / "forecasts"
+    dictionary, answered = models.dictionary("trees"), folder / "forecasts"
 
     def answer(requests: DataFrame, label: str) -> None:
         unanswered = not_yet_in(requests, answered, BUCKET)
