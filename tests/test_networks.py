@@ -12,10 +12,9 @@ from tickloom.models.descent import DescentSettings, train_folds
 from tickloom.models.factorized import FactorizedDesign
 from tickloom.models.layers import silu
 from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign, Network
-from tickloom.models.validation import training_layout
 from tickloom.models.weight_arrays import FittedDesign
 from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, INT, struct
-from tickloom.sources.storage import cached, local_table
+from tickloom.sources.storage import local_table
 
 DESIGNS = [
     kind(n_stocks=5, n_features=6)
@@ -79,10 +78,9 @@ def test_training_keeps_the_best_epoch_however_weights_are_averaged(spark):
     design = EmbeddingDesign(1, 6)
     settings = DescentSettings(max_epochs=30, patience=2, learning_rate=0.01)
 
-    with cached(training_layout(local_table(spark, rows, schema), 5)) as shards:
-        ((fold, weights, curve),) = train_folds(shards, 5, [3], design, settings)
-        in_a_tree = replace(settings, fan_in=2, max_epochs=2)
-        ((_, _, tree_curve),) = train_folds(shards, 5, [3], design, in_a_tree)
+    table, in_a_tree = local_table(spark, rows, schema), replace(settings, fan_in=2, max_epochs=2)
+    ((fold, weights, curve),) = train_folds(table, 5, [3], design, settings)
+    ((_, _, tree_curve),) = train_folds(table, 5, [3], design, in_a_tree)
 
     held_out, errors = folds == fold, [line.valid_rmspe for line in curve]
     forecast = design.forward(np.zeros(180, int), matrix[held_out], weights, {})[0]

@@ -25,7 +25,9 @@ from pyspark.sql.types import BinaryType
 from tickloom.functions.matrices import to_matrix, to_vector
 from tickloom.functions.metrics import best_factor
 from tickloom.models.layers import Step, Weights
+from tickloom.models.validation import training_layout
 from tickloom.schema import DOUBLE, LONG, struct
+from tickloom.sources.storage import cached
 
 _TOTALS = {"trained": LONG, "train_squares": DOUBLE, "held_out": LONG, "held_out_squares": DOUBLE}
 _REPORT = struct(fold=LONG, shard=LONG, **_TOTALS, flat=BinaryType())
@@ -120,11 +122,30 @@ class _Progress:
         return stale
 
 
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows as one single-precision block, so that no epoch converts them again."""
+    for batch in batches:
+        columns = [to_vector(batch[name]) for name in ("fold", "stock_id_idx", "target")]
+        block = np.column_stack([*columns, to_matrix(batch["features"])]).astype(np.float32)
+        yield pa.record_batch({"height": [len(block)], "block": [block.tobytes()]})
+
+
 @dataclass(frozen=True)
 class _Rows:
+    fold: np.ndarray
     stock_index: np.ndarray
-    matrix: np.ndarray
     target: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def unpack(cls, blocks: pa.Table) -> _Rows:
+        values = np.concatenate([_floats(block) for block in blocks["block"]])
+        rows = values.reshape(to_vector(blocks["height"]).sum(), -1)
+        return cls(rows[:, 0], rows[:, 1].astype(int), rows[:, 2], rows[:, 3:])
+
+
+def _floats(cell: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(cell.as_buffer(), np.float32)
 
 
 @dataclass(frozen=True)
@@ -169,17 +190,13 @@ class _LocalTrainer:
             flat -= unbiased_rate * drift / (np.sqrt(energy) + 1e-8)
         return flat, total
 
-    def reports(self, table: pa.Table, starts: list, epoch: int) -> Iterator[pa.RecordBatch]:
+    def reports(self, rows: _Rows, starts: list, epoch: int) -> Iterator[pa.RecordBatch]:
         """For each fold: the held-out error of its starting weights, and those after training."""
-        folds, shard = to_vector(table["fold"]), TaskContext.get().partitionId()
-        rows = _Rows(
-            to_vector(table["stock_id_idx"]),
-            to_matrix(table["features"]).astype(np.float32),
-            to_vector(table["target"]).astype(np.float32),
-        )
+        shard = TaskContext.get().partitionId()
         for fold, flat, rate in starts:
             rng = np.random.default_rng([self.settings.seed, epoch, shard, fold])
-            held_out, training = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+            held_out = np.flatnonzero(rows.fold == fold)
+            training = np.flatnonzero(rows.fold != fold)
             improved, train_squares = self.descend(rows, training, flat, rate, rng)
             report = {
                 "fold": fold,
@@ -196,7 +213,7 @@ class _LocalTrainer:
 def _average(reports: pa.Table) -> pa.Table:
     """Reports on one fold as a single one. Weights count by the rows they were trained on."""
     trained = reports["trained"].to_pylist()
-    flats = (np.frombuffer(flat.as_buffer(), np.float32) for flat in reports["flat"])
+    flats = map(_floats, reports["flat"])
     mean = sum(flat * (rows / max(sum(trained), 1)) for flat, rows in zip(flats, trained))
     merged = {
         **{name: reports[name][:1] for name in ("fold", "shard")},
@@ -215,7 +232,8 @@ def _run_epoch(
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
-            yield from trainer.reports(pa.Table.from_batches(held), shared.value, epoch)
+            rows = _Rows.unpack(pa.Table.from_batches(held))
+            yield from trainer.reports(rows, shared.value, epoch)
 
     reports, fan_in = shards.mapInArrow(train_shard, _REPORT), trainer.settings.fan_in
     while n_shards > fan_in:
@@ -230,7 +248,7 @@ def _run_epoch(
 
 
 def train_folds(
-    shards: DataFrame,
+    rows: DataFrame,
     n_shards: int,
     folds: Sequence[int],
     design: Design,
@@ -238,26 +256,27 @@ def train_folds(
 ) -> Iterator[tuple[int, Weights, list[Epoch]]]:
     """Train one model per fold on the other folds' rows, and yield each as soon as it is done.
 
-    `shards` is cached in `n_shards` partitions and has `fold`, `target`, `stock_id_idx` and
-    normalised `features`. Each result is the fold, the weights of its best epoch, and its curve.
+    `rows` is a stored table with the bucket key, `fold`, `target`, `stock_id_idx` and normalised
+    `features`. Each result is the fold, the weights of its best epoch, and its learning curve.
     """
     runs, shapes = [], {}
-    for fold, level in zip(folds, _best_constants(shards, folds)):
+    for fold, level in zip(folds, _best_constants(rows, folds)):
         weights = design.initial_weights(np.random.default_rng([settings.seed, fold]), level)
         shapes = {name: array.shape for name, array in weights.items()}
         flat = np.concatenate([array.ravel() for array in weights.values()], dtype=np.float32)
         runs.append(_Progress(fold, flat, settings.learning_rate))
 
     trainer, epoch = _LocalTrainer(design, shapes, settings), 0
-    inputs = shards.select("fold", "stock_id_idx", "target", "features")
-    while runs:
-        unfinished = []
-        for run, report in zip(runs, _run_epoch(inputs, n_shards, trainer, runs, epoch)):
-            if run.advance(report, settings):
-                unfinished.append(run)
-            else:
-                yield run.fold, trainer.unflatten(run.best), run.curve
-        runs, epoch = unfinished, epoch + 1
+    blocks = training_layout(rows, n_shards).mapInArrow(_pack_blocks, "height long, block binary")
+    with cached(blocks) as shards:
+        while runs:
+            unfinished = []
+            for run, report in zip(runs, _run_epoch(shards, n_shards, trainer, runs, epoch)):
+                if run.advance(report, settings):
+                    unfinished.append(run)
+                else:
+                    yield run.fold, trainer.unflatten(run.best), run.curve
+            runs, epoch = unfinished, epoch + 1
 
 
 def _best_constants(rows: DataFrame, folds: Sequence[int]) -> list[float]:

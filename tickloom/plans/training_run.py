@@ -140,15 +140,14 @@ class TrainingRun:
             n_shards = self.partitions(settings.shard_rows)
             # A stand-in for the networks is tested on the embedding network's folds.
             seed = FOLD_SEEDS.get(family, FOLD_SEEDS["embedding"])
-            rows = training_layout(self._normalized(folder, seed), n_shards)
-            with cached(rows):
-                finished = train_folds(rows, n_shards, _unfinished(folder), design, settings)
-                for fold, weights, curve in finished:
-                    epochs = local_table(self.spark, curve, EPOCH_SCHEMA)
-                    save(epochs, folder / "epochs" / f"fold={fold}")
-                    model = self.spark.createDataFrame(design.export(weights))
-                    save(model.coalesce(1), _model_at(folder, fold))
-                self._write_out_of_fold(rows, family, destination)
+            rows = materialize(self._normalized(folder, seed))
+            finished = train_folds(rows, n_shards, _unfinished(folder), design, settings)
+            for fold, weights, curve in finished:
+                epochs = local_table(self.spark, curve, EPOCH_SCHEMA)
+                save(epochs, folder / "epochs" / f"fold={fold}")
+                model = self.spark.createDataFrame(design.export(weights))
+                save(model.coalesce(1), _model_at(folder, fold))
+            self._write_out_of_fold(rows, family, destination)
 
         return cross_validated(folder, train)
 
