@@ -6,6 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from tests import markets
 from tests.compare import assert_same_rows, run_sql
 from tickloom.cli import jobs
 
@@ -19,7 +20,7 @@ CASES = {name: (job, sql) for name, job in jobs().items() if (sql := _statement(
 
 
 def test_most_jobs_are_stated_in_sql():
-    assert len(CASES) >= 56
+    assert len(CASES) >= 57
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -33,3 +34,12 @@ def test_job_matches_its_sql(spark, sample_dir, odd_dir, name):
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(check, (sample_dir, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    "name", ["score_boosted_trees", "naive_forecast_error", "stream_late_tick_upsert"]
+)
+def test_job_matches_its_sql_on_empty_tables(spark, sample_dir, tmp_path, name):
+    job, sql = CASES[name]
+    empty = markets.write(tmp_path, dict.fromkeys(markets.odd_market(), []), sample_dir)
+    assert_same_rows(job(spark, empty), run_sql(sql, empty))

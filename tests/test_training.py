@@ -154,13 +154,14 @@ def test_attentive_networks_train_once_and_score(spark, signal_dir, store, tmp_p
     assert written_at(tmp_path / "attentive") == models
 
 
-def test_factorization_machines_learn_and_load(spark, signal_dir, store, tmp_path):
-    settings = DescentSettings(max_epochs=15)
-    out_of_fold = training.train_factorized_regressor(spark, signal_dir, tmp_path, store, settings)
+def test_factorization_machines_learn_without_a_dictionary(spark, signal_dir, store, tmp_path):
+    labels = {"train_targets": markets.signal_market()["train_targets"]}
+    data_dir, settings = markets.write(tmp_path / "in", labels), DescentSettings(max_epochs=15)
+    out_of_fold = training.train_factorized_regressor(spark, data_dir, tmp_path, store, settings)
     assert_learned(out_of_fold.toPandas(), signal_dir)
     assert out_of_fold.where("prediction <= 0").isEmpty()
     models = SavedModels(MarketData(spark, signal_dir), tmp_path).load("factorized")
-    assert models[5].weights["vectors"].shape == (11 + 176, 16)
+    assert models[5].weights["vectors"].shape == (12 + 176, 16)
 
 
 def test_exported_nodes_forecast_like_the_fitted_trees(spark):

@@ -78,15 +78,16 @@ class Booster:
 
     def to_nodes(self, spark: SparkSession, features: Sequence[str], n_stocks: int) -> DataFrame:
         """The rows of a node table, without `fold`. The first tree's leaves hold the constant."""
+        numbers = range(len(self.stages))
 
         def save_stages(path: str) -> None:
-            numbers = range(len(self.stages))
             side_by_side(spark, lambda n: self.stages[n].save(f"{path}/stage={n}"), numbers)
 
         per_stage = self.stages[0].getNumTrees
         share = self.learning_rate / per_stage
         stage = "int(regexp_extract(_metadata.file_path, 'stage=([0-9]+)/data/', 1))"
-        saved = (Scratch(spark, save_stages).location / "*" / "data").read()
+        scratch = Scratch(spark, save_stages).location
+        saved = spark.read.parquet(*[f"{scratch.uri}/stage={n}/data" for n in numbers])
         numbered = saved.selectExpr(f"{stage} * {per_stage} + treeID AS tree", "nodeData.*")
         nodes = numbered.selectExpr(
             "*",

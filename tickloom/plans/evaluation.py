@@ -59,7 +59,8 @@ def cross_validation_report(
         F.expr("sum(rv / target) AS ratios"), F.expr("sum(pow(rv / target, 2)) AS squares")
     )
     others = "try_divide(sum(ratios) OVER () - ratios, sum(squares) OVER () - squares) AS factor"
-    forecasts = rows.join(F.broadcast(sums.selectExpr("fold", others)), "fold").selectExpr(
+    five_factors = F.broadcast(sums.selectExpr("fold", others))
+    forecasts = rows.join(five_factors, "fold").selectExpr(
         *BUCKET, "fold", "target", "factor", "factor * rv AS prediction"
     )
     return cv_report(save(forecasts, folder / "out_of_fold"), "factor")

@@ -24,9 +24,10 @@ from tickloom.models.descent import DescentSettings, train_folds
 from tickloom.models.ensemble import DESIGNS, SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
 from tickloom.models.validation import cv_report, partition_count, training_layout
-from tickloom.operators.encoding import index_count
+from tickloom.operators.encoding import index_count, number_stocks
 from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
 from tickloom.operators.folds import FOLD_SEEDS, FOLDS, shuffled_folds
+from tickloom.operators.joins import distinct_stocks
 from tickloom.operators.scaling import Normalizer, fit_normalizers, normalize
 from tickloom.plans.splits import listed_features
 from tickloom.schema import BUCKET, EPOCH_SCHEMA
@@ -57,7 +58,6 @@ class TrainingRun:
         self.data = MarketData(spark, data_dir)
         self.root = output_folder(spark, output_dir)
         self.feature_store = feature_store
-        self.dictionary = self.data.table("stock_dictionary")
         self.models = SavedModels(self.data, self.root.uri)
         self._features_lock, self._normalizers_lock = threading.Lock(), threading.Lock()
 
@@ -71,6 +71,13 @@ class TrainingRun:
         save(self.dictionary, folder / "stock_dictionary")
         return folder
 
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        """The input folder's stock indexes or, if it has none, the labelled stocks numbered."""
+        if self.data.locate("stock_dictionary").exists():
+            return self.data.table("stock_dictionary")
+        return materialize(number_stocks(distinct_stocks(self.data.table("train_targets"))))
+
     @cached_property
     def n_stocks(self) -> int:
         return index_count(self.dictionary)
