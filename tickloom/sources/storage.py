@@ -6,18 +6,20 @@ scratch folders that the same process has just made.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+LOCAL_SCRATCH = "TICKLOOM_LOCAL_SCRATCH"
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held by the application, such as fitted values, as a one-partition DataFrame."""
@@ -111,7 +113,7 @@ class Location:
         """
         if not self.exists():
             with self._staged(write) as staging:
-                staging._move_to(self)
+                staging.move_to(self)
         return self
 
     def append(self, write: Callable[[str], object]) -> None:
@@ -132,7 +134,8 @@ class Location:
         finally:
             self._fs.delete(staging._path, True)
 
-    def _move_to(self, target: Location) -> None:
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. The target must not exist."""
         if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target.uri} was created by another writer")
 
@@ -142,25 +145,21 @@ class Location:
             if name in present:
                 (self / name)._move_into(target / name)
             else:
-                (self / name)._move_to(target / name)
-
-
-@cache
-def _local_checkpoint_dir() -> str:
-    return tempfile.mkdtemp(prefix="tickloom-")
+                (self / name).move_to(target / name)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> Location:
     """A new place in the shared folder that `spark.checkpoint.dir` names.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses the folder that the environment
+    variable `TICKLOOM_LOCAL_SCRATCH` names, or else its SQL warehouse.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = _local_checkpoint_dir()
+        shared = os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")
     return Location(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
 
 
