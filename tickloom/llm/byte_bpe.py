@@ -213,9 +213,9 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, shared_words: int = 2_00
 
     runs = batches.map_texts("text", lambda: _Replacer(split, known), _RUNS)
     all_ids = let(pair_ranks, lambda ranks: F.transform("runs", lambda run: run_ids(run, ranks)))
-    split_docs = docs.select(F.struct("*").alias("row"), runs.alias("runs"))
-    kept = [F.col("row")[name].alias(name) for name in docs.drop("ids").columns]
-    return split_docs.select(*kept, F.flatten(all_ids).alias("ids"))
+    rows = docs.select(F.struct("*").alias("row"), runs.alias("runs"))
+    encoded = F.col("row").withField("ids", F.flatten(all_ids))
+    return rows.select(encoded.alias("row")).select("row.*")
 
 
 def concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
