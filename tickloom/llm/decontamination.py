@@ -106,10 +106,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 10
 
     marks = F.concat(*(scheme.winnowed(F.col("words")) for scheme in schemes))
     first = F.greatest(F.col("position") - (window_words - 1), F.lit(1))
+    # Exploding a plain column keeps this in generated code, where `words` is not copied per mark
+    # and a context is cut only for a match.
     fingerprints = (
         keyed(docs)
         .select(*KEY, _words())
-        .select("*", F.explode(marks).alias("mark"))
+        .withColumn("marks", marks)
+        .withColumn("mark", F.explode_outer("marks"))
         .select(*KEY, "words", *_unpacked("mark"))
         .withColumns({"first": first, "context": F.slice("words", first, 2 * window_words - 1)})
         .drop("words")
