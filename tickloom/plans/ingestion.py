@@ -79,7 +79,7 @@ def load_bucket_lists(spark: SparkSession, data_dir: str, output_dir: Folder = N
     folder = output_folder(spark, output_dir, inputs=data.fingerprint(*CSV_NAMES))
     for name, file_name in CSV_NAMES.items():
         (folder / file_name).publish(partial(write_csv, data.table(name)))
-    landed = MarketData(spark, folder.uri)
+    landed = MarketData(spark, folder.uri, multiline_csv=True)
     completed = {
         "train": landed.spine("train").withColumn("row_id", row_id()),
         "test": landed.spine("test").withColumn("target", F.lit(None).cast("double")),

@@ -14,10 +14,9 @@ _DIALECT = {
 }
 
 
-def read_options(schema: StructType) -> dict:
-    """Reader options for a list. One without text has no line breaks in fields, so it can split."""
-    has_text = any(field.dataType == STRING for field in schema)
-    return _DIALECT | {"multiLine": has_text, "enforceSchema": False}
+def read_options(multiline: bool = False) -> dict:
+    """Reader options for a list. Line breaks inside fields cost the right to split a file."""
+    return _DIALECT | {"multiLine": multiline, "enforceSchema": False}
 
 
 def _typed(field: StructField) -> str:
@@ -42,9 +41,11 @@ def parse_bucket_list(text: DataFrame, schema: StructType) -> DataFrame:
     return text.selectExpr(*map(_typed, schema))
 
 
-def read_bucket_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_bucket_list(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
     """A label or request list from CSV with a header, whatever the order of its columns."""
-    return parse_bucket_list(spark.read.options(**read_options(schema)).csv(path), schema)
+    return parse_bucket_list(spark.read.options(**read_options(multiline)).csv(path), schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

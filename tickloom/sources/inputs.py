@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ TRAIN_TABLES = ("train_targets", "book_train", "trade_train")
 TEST_TABLES = ("test_requests", "book_test", "trade_test")
 CSV_NAMES = {"train_targets": "train.csv", "test_requests": "test.csv"}
 
+# Normalisers that were fitted elsewhere do without this column.
+_OPTIONAL_COLUMNS = {"decimals"}
+
 # Stored types that widen to a declared type without loss.
 _NARROWER = {
     "bigint": ("tinyint", "smallint", "int"),
@@ -43,11 +47,14 @@ class MarketData:
     """An input folder.
 
     Each table is `<name>.parquet`: one file, a flat folder, or one `stock_id=N` folder per stock.
-    The two bucket lists may be `train.csv` and `test.csv` instead.
+    The two bucket lists may be `train.csv` and `test.csv` instead. Their row ids may hold line
+    breaks only with `multiline_csv`, which leaves each file to a single task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike):
+    def __init__(self, spark: SparkSession, folder: str | PathLike, multiline_csv: bool = False):
         self.spark = spark
+        self.multiline_csv = multiline_csv
+        self._stored_types: dict[str, dict[str, str]] = {}
         self.folder = Location(spark, str(folder))
 
     def locate(self, name: str) -> Location:
@@ -57,22 +64,42 @@ class MarketData:
         return parquet
 
     def table(self, name: str, stock_ids: Iterable[int] | None = None) -> DataFrame:
-        """A table as it is stored. With `stock_ids`, other stocks' folders are not opened."""
+        """A table as it is stored; fails if it lacks a column.
+
+        With `stock_ids`, other stocks' folders are not opened.
+        """
         location = self.locate(name)
         if location.uri.endswith(".csv"):
-            rows = read_bucket_list(self.spark, location.uri, TABLES[name])
+            rows = read_bucket_list(self.spark, location.uri, TABLES[name], self.multiline_csv)
         else:
+            self.require_columns(name)
             rows = location.read(TABLES[name]).select(*TABLES[name].names)
         return rows if stock_ids is None else rows.where(F.col("stock_id").isin(list(stock_ids)))
 
+    def require_columns(self, name: str) -> dict[str, str]:
+        """A Parquet table's types by column, after failing if a declared column is missing.
+
+        Spark would read such a column as nulls. A folder that has no files yet lacks nothing.
+        """
+        if name not in self._stored_types:
+            try:
+                stored = dict(self.locate(name).read().dtypes)
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                stored = {field.name: field.dataType.simpleString() for field in TABLES[name]}
+            for column in TABLES[name].names:
+                if column not in stored and column not in _OPTIONAL_COLUMNS:
+                    raise ValueError(f"{name} lacks the column {column}")
+            self._stored_types[name] = stored
+        return self._stored_types[name]
+
     def checked_table(self, name: str) -> DataFrame:
-        """A Parquet table, after failing if a declared column is missing or has another type."""
-        stored = dict(self.locate(name).read().dtypes)
+        """Like `table`, but a column of another type fails at once, not when its rows are read."""
+        stored = self.require_columns(name)
         for field in TABLES[name]:
             declared = field.dataType.simpleString()
-            if field.name not in stored:
-                raise ValueError(f"{name} lacks the column {field.name}")
-            if stored[field.name] not in (declared, *_NARROWER.get(declared, ())):
+            if stored.get(field.name, declared) not in (declared, *_NARROWER.get(declared, ())):
                 raise ValueError(f"{name}.{field.name} is {stored[field.name]}, not {declared}")
         return self.table(name)
 
