@@ -1,60 +1,96 @@
 """Linear forecasts under relative error.
 
-One aggregate reduces any number of rows to the few sums that determine the fit exactly.
+Tasks reduce their rows to small triangular QR factors, which are merged in a tree (Demmel et al.,
+2012). Unlike sums of products, these keep their precision when one tiny target outweighs all other
+rows together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.matrices import from_matrix, to_matrix, to_vector
+
+_FACTORS = "n_rows long, relative array<double>, plain array<double>"
+_MERGING_TASKS = 256
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The square R of a QR decomposition. With the largest rows first, none drowns the others."""
+    ordered = rows[np.argsort(-np.abs(rows).max(axis=1))]
+    return np.linalg.qr(np.vstack([ordered, np.zeros((rows.shape[1],) * 2)]), mode="r")
 
 
 @dataclass(frozen=True)
-class RelativeMoments:
-    """The mean products of the inputs' ratios to the target, with the target as the last input."""
+class RelativeErrors:
+    """Triangular factors of the inputs followed by the target: over the target, and as they are."""
 
     n_rows: int
-    products: np.ndarray
+    relative: np.ndarray
+    plain: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, inputs: Sequence[str]) -> RelativeMoments:
-        ratios = [f"(({name}) / target)" for name in (*inputs, "target")]
-        means = ", ".join(f"coalesce(avg({a} * {b}), 0)" for a in ratios for b in ratios)
-        n_rows, products = rows.selectExpr("count(*)", f"array({means})").first()
-        return cls(n_rows, np.reshape(products, (len(ratios), -1)))
+    def of(cls, rows: DataFrame, inputs: Sequence[str]) -> RelativeErrors:
+        width = len(inputs) + 1
+
+        def merged(parts: pa.Table) -> RelativeErrors:
+            stacks = (to_vector(part.combine_chunks().flatten()) for part in parts.columns[1:3])
+            triangles = (_triangle(stack.reshape(-1, width)) for stack in stacks)
+            return cls(int(to_vector(parts["n_rows"]).sum()), *triangles)
+
+        def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = to_matrix(batch[0])
+                yield cls(len(matrix), _triangle(matrix / matrix[:, -1:]), _triangle(matrix))._row()
+
+        values = rows.select(F.array(*inputs, "target").cast("array<double>"))
+        factors = values.mapInArrow(factorize, _FACTORS)
+        groups = factors.withColumn("task", F.spark_partition_id() % _MERGING_TASKS).groupBy("task")
+        few = groups.applyInArrow(lambda parts: pa.table(merged(parts)._row()), _FACTORS)
+        return merged(few.toArrow())
+
+    def _row(self) -> pa.RecordBatch:
+        relative, plain = (from_matrix(part.reshape(1, -1)) for part in (self.relative, self.plain))
+        return pa.record_batch({"n_rows": [self.n_rows], "relative": relative, "plain": plain})
 
     def rmspe(self, coefficients: Sequence[float]) -> float:
         """The error of the forecast that weighs the inputs by `coefficients`."""
-        residual = np.append(coefficients, -1.0)
-        return float(np.sqrt(max(residual @ self.products @ residual, 0.0)))
+        errors = self.relative @ np.append(coefficients, -1.0)
+        return float(np.linalg.norm(errors) / np.sqrt(max(self.n_rows, 1)))
 
     def best_coefficients(self) -> np.ndarray:
-        """The coefficients with the least error; the smallest such, if inputs are collinear."""
-        gram, moment = self.products[:-1, :-1], self.products[:-1, -1]
-        scale = np.sqrt(np.diag(gram))
-        scale[scale == 0] = 1.0
-        scaled, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), moment / scale, rcond=1e-13)
-        return scaled / scale
+        """The coefficients with the least error; the smallest such, if inputs are collinear.
+
+        Collinearity is judged on the unweighted rows, where extreme weights cannot feign it.
+        """
+        lengths = np.linalg.norm(self.plain[:, :-1], axis=0)
+        lengths[lengths == 0] = 1.0
+        _, strengths, directions = np.linalg.svd(self.plain[:-1, :-1] / lengths)
+        basis = (directions[strengths > 1e-12 * strengths[0]] / lengths).T
+        reduced = _triangle(np.column_stack([self.relative[:, :-1] @ basis, self.relative[:, -1]]))
+        return basis @ np.linalg.solve(reduced[:-1, :-1], reduced[:-1, -1])
 
     def best_mixture(self) -> np.ndarray:
         """The non-negative weights with sum 1 that have the least error.
 
         The optimum is the unconstrained one among the inputs it uses, so every subset is tried.
         """
-        n_inputs = len(self.products) - 1
+        n_inputs = len(self.relative) - 1
         sizes = range(1, n_inputs + 1)
         subsets = [list(used) for size in sizes for used in combinations(range(n_inputs), size)]
         candidates = [self._best_with_sum_one(used) for used in subsets]
         return min((weights for weights in candidates if weights.min() >= 0), key=self.rmspe)
 
     def _best_with_sum_one(self, used: list[int]) -> np.ndarray:
-        unit = np.eye(len(self.products))
+        unit = np.eye(len(self.relative))
         start = unit[used[0]] - unit[-1]
         moves = unit[used[1:]] - unit[used[0]]
-        pull = moves @ self.products
-        steps = np.linalg.pinv(pull @ moves.T, rcond=1e-13) @ (-pull @ start)
+        steps, *_ = np.linalg.lstsq(self.relative @ moves.T, -self.relative @ start)
         return (start + steps @ moves)[:-1]

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import blend, rmse, rmspe, usable_target
 from tickloom.models.ensemble import BLEND_WEIGHTS, SavedModels
-from tickloom.models.linear import RelativeMoments
+from tickloom.models.linear import RelativeErrors
 from tickloom.models.trees import rank_inputs
 from tickloom.models.validation import cv_report, model_errors
 from tickloom.operators.buckets import aggregate, book_volatility
@@ -47,6 +47,12 @@ def naive_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _sum_of_other_folds(column: str) -> Column:
+    by_fold = Window.orderBy("fold")
+    sides = by_fold.rowsBetween(-N_FOLDS, -1), by_fold.rowsBetween(1, N_FOLDS)
+    return sum(F.coalesce(F.sum(column).over(side), F.lit(0.0)) for side in sides)
+
+
 def cross_validation_report(
     spark: SparkSession, data_dir: str, output_dir: Folder = None
 ) -> DataFrame:
@@ -58,8 +64,9 @@ def cross_validation_report(
     sums = rows.groupBy("fold").agg(
         F.expr("sum(rv / target) AS ratios"), F.expr("sum(pow(rv / target, 2)) AS squares")
     )
-    others = "try_divide(sum(ratios) OVER () - ratios, sum(squares) OVER () - squares) AS factor"
-    five_factors = F.broadcast(sums.selectExpr("fold", others))
+    # Taking a fold's own sum off the total would cancel, if one tiny target dominates both.
+    ratios, squares = (_sum_of_other_folds(name) for name in ("ratios", "squares"))
+    five_factors = F.broadcast(sums.select("fold", F.try_divide(ratios, squares).alias("factor")))
     forecasts = rows.join(five_factors, "fold").selectExpr(
         *BUCKET, "fold", "target", "factor", "factor * rv AS prediction"
     )
@@ -75,7 +82,7 @@ def weighted_linear_baseline(
     usable = listed_statistics(data, "train", VOLATILITY_FEATURES).where(usable_target())
     rows = materialize(usable.fillna(0, VOLATILITY_FEATURES)).withColumn("intercept", F.lit(1.0))
     terms = ["intercept", *VOLATILITY_FEATURES]
-    coefficients = dict(zip(terms, RelativeMoments.of(rows, terms).best_coefficients().tolist()))
+    coefficients = dict(zip(terms, RelativeErrors.of(rows, terms).best_coefficients().tolist()))
     table = local_table(spark, coefficients.items(), struct(term=STRING, coefficient=DOUBLE))
     save(table, folder / "coefficients")
     return rows.select(*BUCKET, "target", blend(coefficients).alias("prediction"))
@@ -138,11 +145,11 @@ def fit_blend_weights(
     columns = [*(f"w_{family}" for family in families), "rmspe", "default_rmspe"]
 
     def fit() -> DataFrame:
-        moments = RelativeMoments.of(_backtest(models, feature_store, BLEND_WEIGHTS), families)
+        errors = RelativeErrors.of(_backtest(models, feature_store, BLEND_WEIGHTS), families)
         default = list(BLEND_WEIGHTS.values())
-        best = min(moments.best_mixture().tolist(), default, key=moments.rmspe)
-        values = [*best, moments.rmspe(best), moments.rmspe(default)]
-        row = [moments.n_rows, *(value if moments.n_rows else None for value in values)]
+        best = min(errors.best_mixture().tolist(), default, key=errors.rmspe)
+        values = [*best, errors.rmspe(best), errors.rmspe(default)]
+        row = [errors.n_rows, *(value if errors.n_rows else None for value in values)]
         return local_table(spark, [row], struct(n_rows=LONG, **dict.fromkeys(columns, DOUBLE)))
 
     return load_or_build(folder / "blend_weights", fit)
