@@ -1,6 +1,7 @@
 """Scoring and backtests with the saved models, against forecasts worked out row by row."""
 
 import csv
+from fractions import Fraction
 from functools import partial
 from itertools import product
 from pathlib import Path
@@ -10,14 +11,17 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests import brute_force
+from tests import brute_force, markets
 from tests.brute_force import by_bucket
 from tests.compare import assert_same_rows
-from tickloom.models.ensemble import BLEND_WEIGHTS
-from tickloom.models.linear import RelativeMoments
+from tickloom.models.ensemble import BLEND_WEIGHTS, SavedModels
+from tickloom.models.linear import RelativeErrors
 from tickloom.models.trees import Forest
 from tickloom.plans import context_sql, evaluation, scoring
+from tickloom.plans.splits import listed_features
 from tickloom.schema import TREE_NODE_SCHEMA
+from tickloom.sources.inputs import MarketData
+from tickloom.sources.storage import materialize
 
 FAMILIES = list(BLEND_WEIGHTS)
 
@@ -146,9 +150,57 @@ def test_linear_baseline_is_the_least_squares_fit(spark, odd_dir):
 
 def test_collinear_and_empty_inputs_still_fit(spark):
     rows = spark.range(1, 9).selectExpr("id / 2 a", "id / 2 b", "0D c", "double(id) target")
-    moments = RelativeMoments.of(rows, ["a", "b", "c"])
-    assert moments.best_coefficients() == approx([1, 1, 0])
-    assert moments.rmspe(moments.best_mixture()) == approx(0.5)
+    errors = RelativeErrors.of(rows, ["a", "b", "c"])
+    assert errors.best_coefficients() == approx([1, 1, 0])
+    assert errors.rmspe(errors.best_mixture()) == approx(0.5)
+    assert list(RelativeErrors.of(rows.limit(0), ["a", "b"]).best_coefficients()) == [0, 0]
+
+
+@pytest.fixture(scope="module")
+def tiny_target_dir(tmp_path_factory) -> str:
+    """A market in which one label, 1e-11, outweighs all the others together."""
+    market = markets.signal_market()
+    market["train_targets"][20] = (*market["train_targets"][20][:2], 1e-11)
+    return markets.write(tmp_path_factory.mktemp("tiny"), market)
+
+
+def exact_least_squares(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The coefficients with the least relative error, by elimination in rational numbers."""
+    exact = np.vectorize(Fraction)
+    ratios = exact(inputs / targets[:, None])
+    system = np.column_stack([ratios.T @ ratios, ratios.sum(axis=0)])
+    for pivot in range(len(system)):
+        row = system[pivot] / system[pivot, pivot]
+        system -= np.outer(system[:, pivot], row)
+        system[pivot] = row
+    return system[:, -1].astype(float)
+
+
+def test_one_tiny_target_does_not_upset_the_linear_fit(spark, tiny_target_dir):
+    usable = f"{context_sql.listed('train')} WHERE target > 0"
+    rows = pd.DataFrame(brute_force.rows_of(usable, tiny_target_dir))
+    inputs = rows[context_sql.VOLATILITIES].fillna(0).assign(one=1).to_numpy()
+    expected = inputs @ exact_least_squares(inputs, rows.target.to_numpy())
+    got = by_bucket(evaluation.weighted_linear_baseline(spark, tiny_target_dir).collect())
+    fitted = [got[key].prediction for key in zip(rows.stock_id, rows.time_id)]
+    assert fitted == approx(expected, rel=1e-5)
+
+
+def test_one_tiny_target_does_not_upset_the_other_folds_factors(spark, tiny_target_dir, tmp_path):
+    report = evaluation.cross_validation_report(spark, tiny_target_dir, tmp_path).collect()
+    rows = pd.read_parquet(tmp_path / "out_of_fold")
+    ratios = rows.prediction / rows.factor / rows.target
+    for line in report:
+        others = ratios[rows.fold != line.fold]
+        assert line.factor == approx(others.sum() / (others**2).sum(), rel=1e-9, abs=0)
+
+
+def test_all_families_are_scored_in_one_pass_after_one_join(spark, odd_dir):
+    data = MarketData(spark, odd_dir)
+    rows = materialize(listed_features(data, "test"))
+    forecasts = SavedModels(data).fold_forecasts(rows, FAMILIES)
+    plan = forecasts._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("ArrowEvalPython"), plan.count("Join [time_id")) == (1, 1)
 
 
 def nodes(*splits) -> pd.DataFrame:

@@ -2,28 +2,24 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tickloom.functions.metrics import array_mean, blend
 from tickloom.models.attentive import AttentiveDesign
 from tickloom.models.factorized import FactorizedDesign
-from tickloom.models.forecasts import Model, with_fold_forecasts
+from tickloom.models.forecasts import Model, View, with_fold_forecasts
 from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign, load_networks
 from tickloom.models.trees import load_forests
 from tickloom.models.weight_arrays import load_designs
-from tickloom.operators.feature_sets import (
-    ALL_FEATURES,
-    TREE_FEATURES,
-    dense_features,
-    tree_inputs,
-    with_stock_index,
-)
+from tickloom.operators.context import with_contexts
+from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, with_stock_index
 from tickloom.operators.folds import FOLDS
+from tickloom.operators.joins import lookup_stock
 from tickloom.operators.scaling import Normalizer
 from tickloom.schema import (
-    BUCKET,
     DICTIONARY_SCHEMA,
     NETWORK_UNIT_SCHEMA,
     NORMALIZER_SCHEMA,
@@ -51,6 +47,15 @@ _STORED_AS = {
 }
 
 
+def _tree_matrix(places: list[int], features: np.ndarray) -> np.ndarray:
+    return features.take([places[ALL_FEATURES.index(name)] for name in TREE_FEATURES], axis=1)
+
+
+def _network_matrix(places: list[int], normalizer: Normalizer, features: np.ndarray) -> np.ndarray:
+    matrix = features.take(places, axis=1)
+    return normalizer.network_inputs(np.where(np.isnan(matrix), 0.0, matrix))
+
+
 class SavedModels:
     """The models in a training job's output folder or, without one, an input folder's `saved_*`."""
 
@@ -100,26 +105,27 @@ class SavedModels:
         """A feature table's rows with one array of five forecasts per family.
 
         Trees see the gaps in the features and networks see zeros, so each gets its own context.
-        Networks that share their normalisers are served in one pass.
+        Both contexts arrive in one join, and all families are scored in one pass.
         """
-        branches, by_normalizer = [], defaultdict(dict)
+        by_normalizer = defaultdict(dict)
         for family, models in zip(families, side_by_side(self.data.spark, self.load, families)):
-            if family == "trees":
-                inputs = tree_inputs(rows, self.dictionary(family))
-                branches.append(with_fold_forecasts(inputs, {family: models.values()}))
+            place = None if family == "trees" else self._normalizers_at(family)
+            by_normalizer[place][family] = list(models.values())
+        fills = {place: 0.0 if place else None for place in by_normalizer}
+        inputs, places = with_contexts(rows, list(dict.fromkeys(fills.values())))
+
+        views = []
+        for place, members in by_normalizer.items():
+            first, own = next(iter(members)), places[fills[place]]
+            if place:
+                normalizer = Normalizer.load(place.read(NORMALIZER_SCHEMA), ALL_FEATURES)
+                add_index, prepare = with_stock_index, partial(_network_matrix, own, normalizer)
             else:
-                by_normalizer[self._normalizers_at(family)][family] = models.values()
-        dense = dense_features(rows) if by_normalizer else None
-        for place, networks in by_normalizer.items():
-            inputs = with_stock_index(dense, self.dictionary(next(iter(networks))))
-            normalizer = Normalizer.load(place.read(NORMALIZER_SCHEMA), ALL_FEATURES)
-            branches.append(with_fold_forecasts(inputs, networks, normalizer.network_inputs))
-
-        def join_forecasts(left: DataFrame, right: DataFrame) -> DataFrame:
-            added = [family for family in families if family in right.columns]
-            return left.join(right.select(*BUCKET, *added), BUCKET)
-
-        return reduce(join_forecasts, branches)
+                add_index, prepare = lookup_stock, partial(_tree_matrix, own)
+            views.append(View(members, prepare, index=f"{first}_index"))
+            indexed = add_index(inputs, self.dictionary(first))
+            inputs = indexed.withColumnRenamed("stock_id_idx", views[-1].index)
+        return with_fold_forecasts(inputs, views)
 
     def blended_forecasts(self, rows: DataFrame, weights: Mapping[str, float]) -> DataFrame:
         """The rows with each family's mean over its folds, and their weighted sum as `blend`."""

@@ -4,8 +4,8 @@ Models, whose size is checked on loading, travel with the tasks. Rows reach them
 without a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from typing import Protocol
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +22,30 @@ class Model(Protocol):
         """One forecast for each row of `matrix`. Missing inputs are NaN."""
 
 
-def with_fold_forecasts(
-    rows: DataFrame,
-    families: Mapping[str, Iterable[Model]],
-    prepare: Callable[[np.ndarray], np.ndarray] | None = None,
-) -> DataFrame:
-    """Replace the inputs by one array column per family, with each of its models' forecasts.
+class View(NamedTuple):
+    """Families that read the same inputs: the column `index`, and the features after `prepare`."""
 
-    `prepare`, such as a normaliser, is applied to the features once for all models.
-    """
-    models = {family: list(members) for family, members in families.items()}
-
-    @F.arrow_udf(", ".join(f"{family} array<double>" for family in models))
-    def forecast(stock_index: pa.Array, features: pa.Array) -> pa.Array:
-        index, matrix = to_vector(stock_index), to_matrix(features)
-        if prepare:
-            matrix = prepare(matrix)
-        columns = [
-            from_matrix(np.column_stack([model.predict(index, matrix) for model in members]))
-            for members in models.values()
-        ]
-        return pa.StructArray.from_arrays(columns, list(models))
-
-    scored = rows.withColumn("forecasts", forecast("stock_id_idx", "features"))
-    return scored.select("*", "forecasts.*").drop("forecasts", "stock_id_idx", "features")
+    families: Mapping[str, Sequence[Model]]
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
+    index: str = "stock_id_idx"
+
+
+def with_fold_forecasts(rows: DataFrame, views: Sequence[View]) -> DataFrame:
+    """Replace the inputs by one array column per family, with each of its models' forecasts."""
+    families, indexes = [name for view in views for name in view.families], [v.index for v in views]
+
+    @F.arrow_udf(", ".join(f"{family} array<double>" for family in families))
+    def forecast(stock_indexes: pa.Array, features: pa.Array) -> pa.Array:
+        whole, columns = to_matrix(features), []
+        for view, index in zip(views, to_matrix(stock_indexes).T):
+            matrix = view.prepare(whole)
+            index = index if np.isnan(index).any() else index.astype(int)
+            for models in view.families.values():
+                columns.append(np.column_stack([model.predict(index, matrix) for model in models]))
+        return pa.StructArray.from_arrays(map(from_matrix, columns), families)
+
+    scored = rows.withColumn("forecasts", forecast(F.array(*indexes), "features"))
+    return scored.select("*", "forecasts.*").drop("forecasts", "features", *indexes)
 
 
 def with_held_out_forecast(rows: DataFrame, models: Mapping[int, Model]) -> DataFrame:

@@ -1,17 +1,20 @@
 """Context features: how volatile a bucket's stock, its moment and each stock cluster are."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import concat_blocks
-from tickloom.functions.statistics import aggregates, statistic_names
+from tickloom.functions.statistics import Spec, aggregates, statistic_names
 from tickloom.operators.buckets import aggregate
 from tickloom.operators.feeds import TICK_FEATURES, VOLATILITY_FEATURES
 from tickloom.operators.joins import lookup_stock
 
-CONTEXT_STATISTICS = dict.fromkeys(VOLATILITY_FEATURES, ("mean", "std", "skew"))
+_KEYS = ("time_id", "stock_id")
+_MOMENTS = ("mean", "std", "skew")
+
+CONTEXT_STATISTICS = dict.fromkeys(VOLATILITY_FEATURES, _MOMENTS)
 TIME_CONTEXT = statistic_names(CONTEXT_STATISTICS, "time_id")
 STOCK_CONTEXT = statistic_names(CONTEXT_STATISTICS, "stock_id")
 
@@ -34,11 +37,17 @@ def context_stats(rows: DataFrame, key: str) -> DataFrame:
     return aggregate(rows, [key], {"n_buckets": F.count("*")} | aggregates(CONTEXT_STATISTICS, key))
 
 
-def attach_context(rows: DataFrame, time_stats: DataFrame, stock_stats: DataFrame) -> DataFrame:
+def attach_context(
+    rows: DataFrame,
+    time_stats: DataFrame,
+    stock_stats: DataFrame,
+    spec: Spec = CONTEXT_STATISTICS,
+) -> DataFrame:
     """Extend each row's 128 `features` by the given statistics of its time id and of its stock."""
-    of_time = time_stats.selectExpr("time_id", f"array({', '.join(TIME_CONTEXT)}) AS of_time")
-    of_stock = stock_stats.selectExpr("stock_id", f"array({', '.join(STOCK_CONTEXT)}) AS of_stock")
-    blocks = {"features": TICK_FEATURES, "of_time": TIME_CONTEXT, "of_stock": STOCK_CONTEXT}
+    by_time, by_stock = statistic_names(spec, "time_id"), statistic_names(spec, "stock_id")
+    of_time = time_stats.selectExpr("time_id", f"array({', '.join(by_time)}) AS of_time")
+    of_stock = stock_stats.selectExpr("stock_id", f"array({', '.join(by_stock)}) AS of_stock")
+    blocks = {"features": TICK_FEATURES, "of_time": by_time, "of_stock": by_stock}
     return (
         lookup_stock(rows.join(of_time, "time_id", "left"), of_stock)
         .withColumn("features", concat_blocks(blocks))
@@ -51,6 +60,30 @@ def with_context(rows: DataFrame) -> DataFrame:
     return attach_context(rows, context_stats(rows, "time_id"), context_stats(rows, "stock_id"))
 
 
+def with_contexts(rows: DataFrame, fills: Sequence[float | None]) -> tuple[DataFrame, dict]:
+    """`with_context` for each of several ways to fill missing volatilities, all in one join.
+
+    Also returns, for each of `fills`, the places in `features` of the 176 values that go with it.
+    """
+    copies = [{f"{name}_{n}": name for name in VOLATILITY_FEATURES} for n in range(len(fills))]
+    filled = {
+        copy: F.coalesce(name, F.lit(fill))
+        for fill, names in zip(fills, copies)
+        for copy, name in names.items()
+    }
+
+    def spec_of(names: Iterable[str]) -> Spec:
+        return dict.fromkeys(names, _MOMENTS)
+
+    def feature_names(names: Iterable[str]) -> list[str]:
+        return TICK_FEATURES + [x for key in _KEYS for x in statistic_names(spec_of(names), key)]
+
+    values, spec, names = rows.withColumns(filled), spec_of(filled), feature_names(filled)
+    stats = [aggregate(values, [key], aggregates(spec, key)) for key in _KEYS]
+    places = [list(map(names.index, feature_names(own))) for own in copies]
+    return attach_context(rows, *stats, spec), dict(zip(fills, places))
+
+
 def cluster_means(rows: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
     """Per time id and non-null `cluster`: `n_stocks` and each feature's mean."""
     columns = {"n_stocks": F.count("*")} | {name: F.avg(name) for name in features}
