@@ -136,7 +136,7 @@ def test_a_tick_that_makes_up_most_rows_counts_once(spark):
     assert (row.n_ticks, row.rv) == (2, approx(log(2)))
 
 
-@pytest.mark.parametrize("since", [None, 0, 2**62])
+@pytest.mark.parametrize("since", [-50, 0, 2**62])
 def test_carry_forward_across_time_ranges(spark, since):
     rng = np.random.default_rng(3)
     times = np.unique(np.r_[rng.integers(-50, 50, 60), 2**60 + rng.integers(0, 99, 60)]).tolist()
@@ -147,11 +147,12 @@ def test_carry_forward_across_time_ranges(spark, since):
     ]
     expected, last = {}, {}
     for stock, time, value in rows:
-        if since is None or time >= since:
+        if time >= since:
             expected[stock, time] = last.get(stock)
         if value is not None:
             last[stock] = value
-    carried = carry_forward(local_table(spark, rows, struct(BUCKET_SCHEMA, x=DOUBLE)), ["x"], since)
+    table = local_table(spark, rows, struct(BUCKET_SCHEMA, x=DOUBLE))
+    carried = carry_forward(table, ["x"], F.col("time_id") >= since)
     assert {(row.stock_id, row.time_id): row.x for row in carried.collect()} == expected
 
 
@@ -168,6 +169,15 @@ def test_volatility_reads_only_the_best_level(spark, sample_dir, capsys):
     assert "GreaterThanOrEqual(seconds_in_bucket,0)" in plan
 
 
+def test_feature_jobs_take_a_split_stocks_and_tails(spark, odd_dir):
+    scope = tick_features.Scope("test", stock_ids=[55, 77])
+    table = tick_features.feature_table(spark, odd_dir, scope).collect()
+    longer = tick_features.book_features(spark, odd_dir, [300, 100], scope).collect()
+    assert {row.stock_id for row in table} == {55, 77}
+    assert {len(row.features) for row in longer} == {82 + 39}
+    assert {r.row_id: r.features[:82] for r in longer} == {r.row_id: r.features[:82] for r in table}
+
+
 def test_only_a_small_table_is_broadcast(spark):
     def is_hinted(rows) -> bool:
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()

@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.schema import BUCKET
 from tickloom.session import shuffle_partitions
 
 
@@ -24,33 +25,29 @@ def _previous(columns: Sequence[str], window: str) -> dict:
     return {name: F.expr(f"last({name}, true) OVER ({frame})") for name in columns}
 
 
-def carry_forward(
-    buckets: DataFrame, columns: Sequence[str], since: int | None = None
-) -> DataFrame:
-    """Replace each of `columns` by its last non-null value at a lower time id of the same stock.
+def carry_forward(buckets: DataFrame, columns: Sequence[str], borrows: Column) -> DataFrame:
+    """The buckets where `borrows` holds, with their stock's last earlier value of each column.
 
     A stock's history has no bound, so it is cut into time ranges, none larger than an average
     shuffle partition. Each range is reduced to its closing values; these open the following ranges
     as one extra row, and a window within each range does the rest. The cuts affect only the balance
     of work, never the result.
 
-    With `since`, only buckets from that time id on are shuffled and returned. `buckets` is read
-    more than once, so it should be a stored table.
+    Of the other buckets, only those columns are shuffled. `buckets` is read more than once, so it
+    should be a stored table.
     """
-    wanted = buckets if since is None else buckets.where(f"time_id >= {since}L")
-    history = ranged = _with_time_range(wanted)
-    if since is not None:
-        earlier = buckets.where(f"time_id < {since}L").withColumn("time_range", F.lit(-1.0))
-        history = ranged.unionByName(earlier)
-
-    closings = history.groupBy("stock_id", "time_range").agg(
+    ranged = _with_time_range(buckets).withColumn("borrows", borrows)
+    lenders = ranged.where("NOT borrows").select(*BUCKET, "time_range", *columns)
+    closings = ranged.groupBy("stock_id", "time_range").agg(
         *[F.expr(f"max_by({c}, if({c} IS NULL, NULL, time_id)) AS {c}") for c in columns]
     )
     openings = closings.withColumns(_previous(columns, "PARTITION BY stock_id ORDER BY time_range"))
     within_range = "PARTITION BY stock_id, time_range ORDER BY time_id NULLS FIRST"
     return (
-        ranged.unionByName(openings, allowMissingColumns=True)
+        ranged.where("borrows")
+        .unionByName(lenders, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
         .withColumns(_previous(columns, within_range))
-        .where("time_id IS NOT NULL")
-        .drop("time_range")
+        .where("borrows")
+        .drop("time_range", "borrows")
     )

@@ -9,7 +9,7 @@ from tickloom.functions.matrices import concat_blocks, unpack
 from tickloom.operators.buckets import bucket_summary, merge_parts, summary_parts
 from tickloom.operators.carry import carry_forward
 from tickloom.operators.feeds import BOOK, FEEDS, TICK_FEATURES, TRADE, VOLATILITY_FEATURES, Feed
-from tickloom.schema import BUCKET
+from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, DOUBLES, struct
 from tickloom.sources.storage import materialize
 
 # Keeps the relative change finite when the first half did not move.
@@ -17,24 +17,29 @@ CHANGE_EPSILON = 1e-6
 
 HAS_BOOK_TICKS = f"{BOOK.block()} IS NOT NULL"
 
+FEATURE_TABLE_SCHEMA = struct(
+    BUCKET_SCHEMA, features=DOUBLES, **dict.fromkeys(VOLATILITY_FEATURES, DOUBLE)
+)
+
 
 def volatility_change(
     halves: DataFrame,
     feeds: Sequence[Feed],
     carry_over: bool = True,
     eps: float = CHANGE_EPSILON,
-    since: int | None = None,
 ) -> DataFrame:
     """Add the absolute and relative change in each volatility from the first half to the second.
 
     With `carry_over`, a bucket without first-half ticks is compared with the last half that has
     ticks in the same stock's earlier buckets, as existing models expect. Without it the change is
-    null there, and no bucket depends on another. `since` is that of `carry_forward`.
+    null there, and no bucket depends on another.
     """
     volatilities = [name for feed in feeds for name in feed.volatilities]
     closings = {f"{rv}_carried": F.coalesce(f"{rv}_half1", f"{rv}_half0") for rv in volatilities}
     if carry_over:
-        halves = carry_forward(halves.withColumns(closings), list(closings), since)
+        lacking = [f"{rv}_half0 IS NULL AND {rv}_half1 IS NOT NULL" for rv in volatilities]
+        closed, borrows = halves.withColumns(closings), F.expr(" OR ".join(lacking))
+        halves = closed.where(~borrows).unionByName(carry_forward(closed, list(closings), borrows))
     changes = {}
     for rv in volatilities:
         before = f"coalesce({rv}_half0, {rv}_carried)" if carry_over else f"{rv}_half0"

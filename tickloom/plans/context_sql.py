@@ -36,11 +36,17 @@ TREE_NAMES = [
     if name in VOLATILITIES
     or not (name.endswith("_skew") or name.startswith(("book_last_300_", "trade_last_300_")))
 ]
-_CLUSTERED = (
-    "book_log_return_wap1_rv book_total_volume_mean trade_size_sum trade_order_count_sum"
-    " book_price_spread1_mean book_bid_spread_mean book_ask_spread_mean"
-    " book_volume_imbalance_mean book_bid_ask_spread_mean"
-).split()
+_CLUSTERED = [
+    "book_log_return_wap1_rv",
+    "book_total_volume_mean",
+    "trade_size_sum",
+    "trade_order_count_sum",
+    "book_price_spread1_mean",
+    "book_bid_spread_mean",
+    "book_ask_spread_mean",
+    "book_volume_imbalance_mean",
+    "book_bid_ask_spread_mean",
+]
 
 
 def listed(split: str) -> str:

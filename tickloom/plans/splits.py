@@ -6,22 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.features import attach_features, feature_table, select_statistics
-from tickloom.operators.feeds import VOLATILITY_FEATURES
+from tickloom.operators.features import (
+    FEATURE_TABLE_SCHEMA,
+    attach_features,
+    feature_table,
+    select_statistics,
+)
 from tickloom.operators.joins import restrict_to_stocks
-from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, SPLITS, STRING, struct
+from tickloom.schema import SPLITS, STRING, struct
 from tickloom.session import side_by_side
 from tickloom.sources.inputs import BUCKET_LISTS, MarketData
 from tickloom.sources.outputs import Folder
 from tickloom.sources.storage import Location
 
 FEATURE_STORE_COMPLETE = "_features_complete"
-FEATURE_STORE_SCHEMA = struct(
-    BUCKET_SCHEMA,
-    features=DOUBLES,
-    **dict.fromkeys(VOLATILITY_FEATURES, DOUBLE),
-    split=STRING,
-)
+FEATURE_STORE_SCHEMA = struct(FEATURE_TABLE_SCHEMA, split=STRING)
 
 
 def listed_ticks(data: MarketData, split: str) -> list[DataFrame]:

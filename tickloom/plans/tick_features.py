@@ -1,6 +1,10 @@
-"""From the training ticks to measures, bucket statistics and the 128 tick features."""
+"""From ticks to measures, bucket statistics and the 128 tick features.
+
+Every job reads the ticks that its `scope` names: by default, all stocks of the training split.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,109 +16,144 @@ from tickloom.schema import BUCKET, TICK
 from tickloom.sources.inputs import MarketData
 
 
-def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return MarketData(spark, data_dir).table(f"{feed.name}_train")
+@dataclass(frozen=True)
+class Scope:
+    """The ticks of the `train` or `test` split; of all stocks, or only of `stock_ids`."""
+
+    split: str = "train"
+    stock_ids: Sequence[int] | None = None
+
 
+def _raw(spark: SparkSession, data_dir: str, scope: Scope, feed: Feed) -> DataFrame:
+    return MarketData(spark, data_dir).table(f"{feed.name}_{scope.split}", scope.stock_ids)
 
-def _measured(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return feed.measure(_raw(spark, data_dir, feed))
+
+def _measured(spark: SparkSession, data_dir: str, scope: Scope, feed: Feed) -> DataFrame:
+    return feed.measure(_raw(spark, data_dir, scope, feed))
 
 
 def _named(rows: DataFrame, *columns) -> DataFrame:
     return rows.select(*BUCKET, row_id().alias("row_id"), *columns)
 
 
-def book_tick_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_tick_measures(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Weighted prices, log returns, spreads and volumes of every order-book snapshot."""
     measures = [name for name in BOOK.statistics if name not in TICK]
-    return _measured(spark, data_dir, BOOK).select(*TICK, *measures)
+    return _measured(spark, data_dir, scope, BOOK).select(*TICK, *measures)
 
 
-def trade_tick_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_tick_measures(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Amount, price per order, log return and waiting time of every trade."""
     measures = ["amount", "size_div_order_count", "log_return", "seconds_diff"]
-    return _measured(spark, data_dir, TRADE).select(*TICK, *measures)
+    return _measured(spark, data_dir, scope, TRADE).select(*TICK, *measures)
 
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How much each stock's best weighted price moved in each bucket."""
-    return _named(buckets.book_volatility(_raw(spark, data_dir, BOOK)), "n_ticks", "rv")
+    return _named(buckets.book_volatility(_raw(spark, data_dir, scope, BOOK)), "n_ticks", "rv")
 
 
-def book_bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_bucket_stats(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The 39 order-book statistics of each bucket. Those that lack values are null."""
-    return buckets.bucket_stats(_measured(spark, data_dir, BOOK), BOOK)
+    return buckets.bucket_stats(_measured(spark, data_dir, scope, BOOK), BOOK)
 
 
-def trade_bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_bucket_stats(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The 22 trade statistics of each bucket. Those that lack values are 0."""
-    return buckets.bucket_stats(_measured(spark, data_dir, TRADE), TRADE)
+    return buckets.bucket_stats(_measured(spark, data_dir, scope, TRADE), TRADE)
 
 
-def book_tail_stats(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+def book_tail_stats(
+    spark: SparkSession, data_dir: str, seconds: int = 300, scope: Scope = Scope()
+) -> DataFrame:
     """The order-book statistics over each bucket's ending, the part nearest to the forecast."""
-    return buckets.tail_stats(_measured(spark, data_dir, BOOK), BOOK, seconds)
+    return buckets.tail_stats(_measured(spark, data_dir, scope, BOOK), BOOK, seconds)
 
 
-def trade_tail_stats(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+def trade_tail_stats(
+    spark: SparkSession, data_dir: str, seconds: int = 300, scope: Scope = Scope()
+) -> DataFrame:
     """The trade statistics over each bucket's ending, the part nearest to the forecast."""
-    return buckets.tail_stats(_measured(spark, data_dir, TRADE), TRADE, seconds)
+    return buckets.tail_stats(_measured(spark, data_dir, scope, TRADE), TRADE, seconds)
 
 
-def half_bucket_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def half_bucket_volatility(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The volatility of both book levels and of the trades in each half of each bucket."""
     book, trades = (
-        buckets.slice_volatility(_measured(spark, data_dir, feed), feed) for feed in (BOOK, TRADE)
+        buckets.slice_volatility(_measured(spark, data_dir, scope, feed), feed) for feed in (BOOK, TRADE)
     )
     return book.unionByName(trades).withColumnRenamed("slice_no", "half")
 
 
 def tail_volatility_ladder(
-    spark: SparkSession, data_dir: str, starts: Sequence[int] = (100, 200, 300, 400, 500)
+    spark: SparkSession,
+    data_dir: str,
+    starts: Sequence[int] = (100, 200, 300, 400, 500),
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Volatility over ever shorter endings of each bucket, for choosing a tail length."""
     book, trades = (
-        buckets.tail_volatility(_measured(spark, data_dir, feed), feed, starts)
+        buckets.tail_volatility(_measured(spark, data_dir, scope, feed), feed, starts)
         for feed in (BOOK, TRADE)
     )
     return book.unionByName(trades)
 
 
-def _volatility_change(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    halves = buckets.half_volatilities(_measured(spark, data_dir, feed), feed)
+def _volatility_change(spark: SparkSession, data_dir: str, scope: Scope, feed: Feed) -> DataFrame:
+    halves = buckets.half_volatilities(_measured(spark, data_dir, scope, feed), feed)
     changes = features.with_changes(halves, [feed])
     has_second_half = f"{feed.half_names[-1]} IS NOT NULL"
     return changes.where(has_second_half).select(*BUCKET, *feed.change_names)
 
 
-def book_volatility_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_volatility_change(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Whether the book calms down or heats up from a bucket's first half to its second."""
-    return _volatility_change(spark, data_dir, BOOK)
+    return _volatility_change(spark, data_dir, scope, BOOK)
 
 
-def trade_volatility_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_volatility_change(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> DataFrame:
     """Whether trading calms down or heats up from a bucket's first half to its second."""
-    return _volatility_change(spark, data_dir, TRADE)
+    return _volatility_change(spark, data_dir, scope, TRADE)
+
 
+def book_features(
+    spark: SparkSession, data_dir: str, tails: Sequence[int] = (300,), scope: Scope = Scope()
+) -> DataFrame:
+    """The 82 order-book features of each bucket, as an array in `BOOK.feature_names` order.
 
-def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 82 order-book features of each bucket, as an array in `BOOK.feature_names` order."""
-    return _named(features.feed_features(_raw(spark, data_dir, BOOK), BOOK), "features")
+    Each of `tails`, a length in seconds, adds the 39 statistics of that ending of the bucket.
+    """
+    feed = replace(BOOK, tails=tuple(tails))
+    return _named(features.feed_features(_raw(spark, data_dir, scope, feed), feed), "features")
 
 
-def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_features(
+    spark: SparkSession, data_dir: str, tails: Sequence[int] = (300,), scope: Scope = Scope()
+) -> DataFrame:
     """The 46 trade features of each bucket, as existing models expect them."""
-    table = features.feed_features(_raw(spark, data_dir, TRADE), TRADE)
-    return features.with_feature_columns(_named(table, "features"), TRADE.feature_names)
+    feed = replace(TRADE, tails=tuple(tails))
+    table = features.feed_features(_raw(spark, data_dir, scope, feed), feed)
+    return features.with_feature_columns(_named(table, "features"), feed.feature_names)
 
 
-def corrected_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrected_trade_features(
+    spark: SparkSession, data_dir: str, tails: Sequence[int] = (300,), scope: Scope = Scope()
+) -> DataFrame:
     """The 46 trade features for new models: shares per order, and nothing from other buckets."""
-    table = features.feed_features(_raw(spark, data_dir, TRADE), TRADE_BY_SIZE, carry_over=False)
-    return features.with_feature_columns(_named(table, "features"), TRADE.feature_names)
+    feed = replace(TRADE_BY_SIZE, tails=tuple(tails))
+    table = features.feed_features(_raw(spark, data_dir, scope, feed), feed, carry_over=False)
+    return features.with_feature_columns(_named(table, "features"), feed.feature_names)
+
 
+def feature_table(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """The 128 book and trade features of the listed stocks' buckets, in `TICK_FEATURES` order.
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 128 book and trade features of the labelled stocks' buckets, in `TICK_FEATURES` order."""
-    table = features.feature_table(*listed_ticks(MarketData(spark, data_dir), "train"))
-    return _named(table, "features")
+    A `scope` that names stocks needs no list.
+    """
+    if scope.stock_ids is None:
+        ticks = listed_ticks(MarketData(spark, data_dir), scope.split)
+    else:
+        ticks = [_raw(spark, data_dir, scope, feed) for feed in (BOOK, TRADE)]
+    return _named(features.feature_table(*ticks), "features")

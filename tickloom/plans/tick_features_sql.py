@@ -19,23 +19,23 @@ _FORMULAS = {
 }
 _STATISTICS = {
     "book": (
-        ("time_id", "count"),
-        ("wap1 wap2", "mean std max_sub_min"),
-        ("log_return_wap1 log_return_wap2", "mean std abs_sum rv"),
-        ("wap_balance", "mean std abs_sum"),
-        ("price_spread1 price_spread2 bid_spread ask_spread", "sum mean std"),
-        ("bid_ask_spread", "mean std abs_sum"),
-        ("total_volume", "sum mean std"),
-        ("volume_imbalance", "mean std abs_sum"),
+        (["time_id"], ["count"]),
+        (["wap1", "wap2"], ["mean", "std", "max_sub_min"]),
+        (["log_return_wap1", "log_return_wap2"], ["mean", "std", "abs_sum", "rv"]),
+        (["wap_balance"], ["mean", "std", "abs_sum"]),
+        (["price_spread1", "price_spread2", "bid_spread", "ask_spread"], ["sum", "mean", "std"]),
+        (["bid_ask_spread"], ["mean", "std", "abs_sum"]),
+        (["total_volume"], ["sum", "mean", "std"]),
+        (["volume_imbalance"], ["mean", "std", "abs_sum"]),
     ),
     "trade": (
-        ("time_id", "count"),
-        ("price", "mean std max_sub_min"),
-        ("log_return", "mean std abs_sum rv"),
-        ("size order_count", "sum max_sub_min"),
-        ("amount", "sum mean std max_sub_min"),
-        ("size_div_order_count", "mean std"),
-        ("seconds_diff", "mean std abs_sum rv"),
+        (["time_id"], ["count"]),
+        (["price"], ["mean", "std", "max_sub_min"]),
+        (["log_return"], ["mean", "std", "abs_sum", "rv"]),
+        (["size", "order_count"], ["sum", "max_sub_min"]),
+        (["amount"], ["sum", "mean", "std", "max_sub_min"]),
+        (["size_div_order_count"], ["mean", "std"]),
+        (["seconds_diff"], ["mean", "std", "abs_sum", "rv"]),
     ),
 }
 _RETURNS = {"book": ("log_return_wap1", "log_return_wap2"), "trade": ("log_return",)}
@@ -88,8 +88,8 @@ def _formulas(feed: str, prefix: str) -> dict[str, str]:
     return {
         f"{prefix}_{measure}_{statistic}": fill.format(_FORMULAS[statistic].format(x=measure))
         for measures, statistics in _STATISTICS[feed]
-        for measure in measures.split()
-        for statistic in statistics.split()
+        for measure in measures
+        for statistic in statistics
     }
 
 
