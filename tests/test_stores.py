@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, datetime
+from functools import partial
 from math import log
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tests.markets import quote
 from tickloom.operators.feeds import BOOK
 from tickloom.plans import splits, stores, stores_sql
 from tickloom.sources.inputs import MarketData
+from tickloom.sources.partitioned import Layout
 
 
 def delivery(snapshot: tuple, number: int, hour: int) -> tuple:
@@ -37,21 +39,31 @@ def test_a_later_merge_of_older_deliveries_changes_nothing(spark, tmp_path):
     assert list(output.glob("book/*initial/stock_id=1"))
 
 
-def test_refresh_writes_only_late_buckets_and_their_borrowers(spark, tmp_path):
+def test_refresh_rewrites_only_the_folders_of_late_buckets_and_borrowers(spark, tmp_path):
     def bucket(stock: int, time: int, first: int) -> list[tuple]:
         return [quote(stock, time, first), quote(stock, time, 500, 2.0)]
 
     book = bucket(1, 10, 0) + bucket(1, 30, 400) + bucket(1, 40, 400) + bucket(2, 30, 400)
     late = [delivery(quote(1, 20, 1), 1, 0), delivery(quote(1, 20, 2, 8.0), 2, 0)]
     data_dir = markets.write(tmp_path / "in", {"book_train": book, "book_late": late})
-    table = stores.refresh_book_features(spark, data_dir, tmp_path / "out")
+    refresh = partial(stores.refresh_book_features, spark, data_dir, tmp_path / "out", Layout(3))
+    table = refresh()
 
     _, update = sorted((tmp_path / "out" / "book_features").iterdir())
-    assert sorted(pd.read_parquet(update).time_id) == [20, 30]
+    assert set(pd.read_parquet(update).time_id) == {20, 30}
     borrower = table.where("stock_id = 1 AND time_id = 30").first()
     change = borrower.features[BOOK.feature_names.index("book_log_return_wap1_rv_diff")]
     assert (borrower.has_late_ticks, change) == (False, approx(log(2) - log(8)))
-    assert_same_rows(stores.refresh_book_features(spark, data_dir, tmp_path / "out"), table)
+    assert_same_rows(refresh(), table)
+
+
+def test_late_files_one_after_the_other_give_what_their_union_gives(spark, odd_dir, tmp_path):
+    market, folder = markets.odd_market(), tmp_path / "in"
+    markets.write(folder, {"book_train": market["book_train"]})
+    for piece in range(2):
+        data_dir = markets.write(folder, {"book_late": market["book_late"][piece::2]})
+        table = stores.refresh_book_features(spark, data_dir, tmp_path / "out", Layout(2))
+    assert_same_rows(table, run_sql(stores_sql.REFRESH_BOOK_FEATURES, odd_dir))
 
 
 def test_feature_store_resumes_and_serves_other_jobs(spark, odd_dir, tmp_path):
@@ -83,3 +95,10 @@ def test_stock_context_takes_each_batch_once_and_needs_no_old_ticks(spark, odd_d
     later = stores.update_stock_context(spark, only_new, tmp_path / "out", "tuesday").toPandas()
     added = later.n_buckets.sum() - first.to_pandas().n_buckets.sum()
     assert added == len(set(market["test_requests"]))
+
+
+def test_a_batch_that_is_uploaded_again_changes_nothing(spark, odd_dir, tmp_path):
+    first = stores.update_stock_context(spark, odd_dir, tmp_path / "out").toArrow()
+    reordered = {name: rows[::-1] + rows[:1] for name, rows in markets.odd_market().items()}
+    uploaded = markets.write(tmp_path / "in", reordered)
+    assert_same_rows(stores.update_stock_context(spark, uploaded, tmp_path / "out"), first)

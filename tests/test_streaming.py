@@ -1,13 +1,16 @@
 """Streams give the batch result when input comes in pieces, across a restart and a replay."""
 
+import threading
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests import markets
 from tests.compare import assert_same_rows, run_sql
+from tickloom.sources.partitioned import Layout, PartitionedTable
 from tickloom.streaming import forecasts, forecasts_sql, ticks, ticks_sql
 from tickloom.streaming.micro_batches import Pace
 
@@ -22,6 +25,9 @@ CASES = [
     (forecasts.stream_forecast_error, forecasts_sql.STREAM_FORECAST_ERROR, ["train_targets"]),
 ]
 
+# So narrow that buckets borrow their first halves from several folders away.
+NARROW = Layout(time_ids=2)
+
 
 def deliver(folder: Path, name: str, rows: list[tuple], piece: int) -> None:
     """Add every third row as a new file. Rows are shuffled, so copies land in different files."""
@@ -44,13 +50,13 @@ def test_stream_ends_at_the_batch_result(spark, odd_dir, tmp_path, job, sql, str
 
     for name in streams:
         deliver(folder, name, market[name], 0)
-    assert not job(spark, str(folder), output).isEmpty()
+    assert not job(spark, str(folder), output, layout=NARROW).isEmpty()
 
     forget_last_commit(output)
     for piece in (1, 2):
         for name in streams:
             deliver(folder, name, market[name], piece)
-    result = job(spark, str(folder), output, pace=Pace(files_per_batch=1))
+    result = job(spark, str(folder), output, pace=Pace(files_per_batch=1), layout=NARROW)
     assert len(list((output / "checkpoint" / "commits").glob("[0-9]*"))) == 3
     assert_same_rows(result, run_sql(sql, odd_dir))
 
@@ -58,7 +64,7 @@ def test_stream_ends_at_the_batch_result(spark, odd_dir, tmp_path, job, sql, str
 def test_landing_completes_a_half_landed_batch(spark, odd_dir, tmp_path):
     ticks.stream_book_landing(spark, odd_dir, tmp_path)
     strays = len(pd.read_parquet(tmp_path / "quarantine"))
-    for file in (tmp_path / "book_test.parquet" / "stock_id=2").iterdir():
+    for file in (tmp_path / "book_test.parquet" / "stock_id=2").glob("*/*"):
         file.unlink()
     forget_last_commit(tmp_path)
 
@@ -74,4 +80,30 @@ def test_labels_may_stream_from_csv(spark, tmp_path):
     markets.write(tmp_path, {"book_train": [markets.quote(1, 2, 0)]})
     (tmp_path / "train.csv").write_text("target,time_id,stock_id\n0.5,2,1\n0.5,2,1\n")
     assert forecasts.stream_forecast_error(spark, str(tmp_path)).collect() == [(1, 1, 1.0, 0.5)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("job", [ticks.stream_market_volatility, ticks.stream_feature_table])
+def test_a_batch_reads_no_more_files_after_history_grows(spark, tmp_path, monkeypatch, job):
+    scan, opened = PartitionedTable._scan, set()
+
+    def recorded(table: PartitionedTable, places: list) -> DataFrame:
+        rows = scan(table, places)
+        # Batches run in the stream's threads. The main one only reads the whole result back.
+        if threading.current_thread() is not threading.main_thread():
+            opened.update(rows.inputFiles())
+        return rows
+
+    def files_read(n_times: int) -> int:
+        folder, output = tmp_path / f"in{n_times}", tmp_path / f"out{n_times}"
+        markets.write(folder, {"trade_train": []})
+        history = [markets.quote(1, time, 400) for time in range(n_times)]
+        old_and_new = [markets.quote(1, 0, 5), markets.quote(1, n_times, 5)]
+        for piece, rows in enumerate([history, old_and_new]):
+            deliver(folder, "book_train", [row for row in rows for _ in range(3)], piece)
+            opened.clear()
+            job(spark, str(folder), output, split="train", layout=NARROW)
+        assert not (output / "checkpoint" / "state").exists()
+        return len(opened)
+
+    monkeypatch.setattr(PartitionedTable, "_scan", recorded)
+    assert 0 < files_read(60) == files_read(6)

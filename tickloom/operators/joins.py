@@ -46,6 +46,15 @@ def distinct_stocks(rows: DataFrame) -> DataFrame:
     return rows.select("stock_id").distinct()
 
 
+def _one_of(listed: DataFrame, key: str, max_values: int) -> str | None:
+    """A condition that `key` has one of its values in `listed`, unless those are too many."""
+    few = fetch_at_most(listed.select(key).distinct(), max_values)
+    if few is None:
+        return None
+    ids = ", ".join(f"{value}L" for value in sorted(few[key].to_pylist()))
+    return f"{key} IN ({ids})" if ids else "false"
+
+
 def restrict_to_stocks(
     listed: DataFrame, *tables: DataFrame, max_values: int = MAX_FILTER_VALUES
 ) -> list[DataFrame]:
@@ -53,27 +62,16 @@ def restrict_to_stocks(
 
     A short list of stocks becomes a filter, so that other stocks' folders are never opened.
     """
-    stocks = distinct_stocks(listed)
-    few = fetch_at_most(stocks, max_values)
-    if few is None:
-        return [table.join(stocks, "stock_id", "left_semi") for table in tables]
-    ids = ", ".join(f"{stock}L" for stock in sorted(few["stock_id"].to_pylist()))
-    return [table.where(f"stock_id IN ({ids})" if ids else "false") for table in tables]
+    if condition := _one_of(listed, "stock_id", max_values):
+        return [table.where(condition) for table in tables]
+    return [table.join(distinct_stocks(listed), "stock_id", "left_semi") for table in tables]
 
 
-def within_span(table: DataFrame, wanted: DataFrame, keys: list[str] = BUCKET) -> DataFrame:
-    """The rows of `table` whose keys lie between the lowest and highest keys of `wanted`.
+def restrict_to_buckets(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of an input table, whatever its layout, whose buckets occur in `wanted`.
 
-    The bounds reach the scan, which then skips the folders and row groups outside them.
+    Short lists of stocks and time ids reach the scan, which skips folders and row groups by them.
     """
-    span = wanted.selectExpr(*[f"array(min({key}), max({key})) AS {key}" for key in keys]).first()
-    if span[0][0] is None:
-        return table.where("false")
-    return table.where(
-        " AND ".join(f"{key} >= {span[key][0]}L AND {key} <= {span[key][1]}L" for key in keys)
-    )
-
-
-def restrict_to_keys(table: DataFrame, wanted: DataFrame, keys: list[str] = BUCKET) -> DataFrame:
-    """The rows of a stored table whose keys occur in `wanted`."""
-    return within_span(table, wanted, keys).join(wanted.select(*keys).distinct(), keys, "left_semi")
+    for key in BUCKET:
+        table = table.where(_one_of(wanted, key, MAX_FILTER_VALUES) or "true")
+    return table.join(wanted.select(*BUCKET).distinct(), BUCKET, "left_semi")

@@ -1,6 +1,6 @@
 """Late and corrected ticks: which version stands, and which stored features it changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,31 +8,34 @@ from pyspark.sql.types import DataType
 
 from tickloom.operators.features import volatility_change
 from tickloom.operators.feeds import Feed
-from tickloom.operators.joins import within_span
 from tickloom.operators.ticks import valid_rows
-from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, DOUBLES, LATE_BOOK_SCHEMA, TICK, struct
+from tickloom.schema import (
+    BUCKET,
+    BUCKET_SCHEMA,
+    DOUBLE,
+    DOUBLES,
+    LATE_BOOK_SCHEMA,
+    LONG,
+    STRING,
+    TICK,
+    struct,
+)
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.storage import Location
+from tickloom.sources.partitioned import ONE_FOLDER, Layout
+from tickloom.sources.storage import Location, materialized
 
+_OCCUPIED = struct(stock_id=LONG, feed=STRING, occupied=LONG)
 
-def open_book_store(location: Location, book: DataFrame) -> KeyedTable:
-    """The stored order book, one folder per stock; filled from the raw `book` on first use."""
-    store = KeyedTable(location, LATE_BOOK_SCHEMA, TICK, per_stock=True)
+
+def open_book_store(location: Location, book: DataFrame, layout: Layout) -> KeyedTable:
+    """The stored order book; filled from the raw `book` on first use."""
+    store = KeyedTable(location, LATE_BOOK_SCHEMA, TICK, layout)
     ticks = valid_rows(book).dropDuplicates(TICK)
     never_late = ("bigint(NULL) AS delivery_id", "timestamp(NULL) AS received_at")
     store.upsert("initial", lambda: ticks.selectExpr("*", *never_late))
     return store
 
 
-def open_feature_table(location: Location, feeds: Sequence[Feed], **extra: DataType) -> KeyedTable:
-    """A stored table of bucket summaries with changes; `feature_vector` gives their features."""
-    blocks = [feed.block(start) for feed in feeds for start in feed.starts]
-    scalars = [name for feed in feeds for name in feed.half_names + feed.change_names]
-    columns = dict.fromkeys(blocks, DOUBLES) | dict.fromkeys(scalars, DOUBLE)
-    schema = struct(BUCKET_SCHEMA, **extra, **columns)
-    return KeyedTable(location, schema, BUCKET)
-
-
 def latest_deliveries(late: DataFrame) -> DataFrame:
     """Each tick's last version: the latest `received_at`, then the greatest `delivery_id`."""
     newest_first = Window.partitionBy(*TICK).orderBy(F.desc("received_at"), F.desc("delivery_id"))
@@ -40,10 +43,10 @@ def latest_deliveries(late: DataFrame) -> DataFrame:
     return ranked.where("age = 1").drop("age")
 
 
-def newer_deliveries(late: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_deliveries(late: DataFrame, store: KeyedTable) -> DataFrame:
     """The `latest_deliveries` that are newer than what a stored book holds for their tick."""
     version = "struct(received_at, delivery_id)"
-    held = within_span(stored.where("delivery_id IS NOT NULL"), late)
+    held = store.near(late).where("delivery_id IS NOT NULL")
     return (
         latest_deliveries(late)
         .join(held.selectExpr(*TICK, f"{version} AS held"), TICK, "left")
@@ -52,24 +55,66 @@ def newer_deliveries(late: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def restate(stored: DataFrame, fresh: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The rows to upsert into a feature table once the buckets in `fresh` have new summaries.
+class FeatureTable:
+    """Stored bucket summaries with their changes; `feature_vector` gives their features.
 
-    These are the fresh buckets, and the stored ones whose volatility change moves because they
-    borrow their first half from a fresh one. Finding those takes only the stored half volatilities;
-    no other bucket's ticks are read. `fresh` is read several times, so it should be a stored table.
+    A bucket may borrow a half from its stock's previous one, however far back that is. So a small
+    table beside this one lists the time ranges in which each stock has ticks of each feed, and an
+    upsert reads only the ranges that it touches and their nearest such neighbours.
     """
-    halves = [name for feed in feeds for name in feed.half_names]
-    changes = [name for feed in feeds for name in feed.change_names]
-    since = fresh.agg(F.min("time_id")).first()[0]
-    if since is None:
-        return stored.limit(0)
-
-    kept = stored.join(fresh, BUCKET, "left_anti").withColumn("stored_changes", F.array(*changes))
-    current = kept.drop(*changes).unionByName(fresh, allowMissingColumns=True)
-    moved = (
-        volatility_change(current.select(*BUCKET, *halves, "stored_changes"), feeds, since=since)
-        .where(~F.array(*changes).eqNullSafe(F.col("stored_changes")))
-        .select(*BUCKET, *changes)
-    )
-    return current.where(f"time_id >= {since}L").join(moved, BUCKET).drop("stored_changes")
+
+    def __init__(self, place: Location, feeds: Sequence[Feed], layout: Layout, **extra: DataType):
+        blocks = [feed.block(start) for feed in feeds for start in feed.starts]
+        scalars = [name for feed in feeds for name in feed.half_names + feed.change_names]
+        columns = dict.fromkeys(blocks, DOUBLES) | dict.fromkeys(scalars, DOUBLE)
+        self.feeds, self.layout = feeds, layout
+        self._rows = KeyedTable(place, struct(BUCKET_SCHEMA, **extra, **columns), BUCKET, layout)
+        beside = Location(place.spark, f"{place.uri}_ranges")
+        self._ranges = KeyedTable(beside, _OCCUPIED, _OCCUPIED.names, ONE_FOLDER)
+
+    def read(self) -> DataFrame:
+        return self._rows.read()
+
+    def upsert(self, label: str, summaries: Callable[[], DataFrame]) -> None:
+        """Store new `summaries()` of some buckets, and mend the buckets that borrow from them."""
+        if self._rows.has_applied(label):
+            return
+        with materialized(summaries()) as fresh:
+            feeds = [f"if({feed.block()} IS NULL, NULL, '{feed.name}')" for feed in self.feeds]
+            listed = f"explode(array_compact(array({', '.join(feeds)}))) AS feed"
+            ranged = self.layout.with_range(fresh)
+            touched = ranged.selectExpr("stock_id", listed, "time_range AS occupied").distinct()
+            self._ranges.upsert(label, lambda: touched)
+            self._rows.upsert(label, lambda: self._restated(fresh, touched))
+
+    def _restated(self, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+        """The fresh buckets, and the stored ones whose volatility change moves because of them."""
+        if not self._rows.location.exists():
+            return volatility_change(fresh, self.feeds)
+        order = "OVER (PARTITION BY stock_id, feed ORDER BY occupied)"
+        beside = f"array(lag(occupied) {order}, occupied, lead(occupied) {order}) AS beside"
+        neighbours = (
+            self._ranges.read()
+            .selectExpr("*", beside)
+            .join(touched, _OCCUPIED.names)
+            .selectExpr("stock_id", "feed", "posexplode(beside) AS (side, time_range)")
+            .dropna()
+        )
+        # The range before a touched one only lends. Its own lender may not have been read.
+        borrowing = neighbours.where("side > 0").groupBy("stock_id", "time_range")
+        renewed = borrowing.agg(F.collect_set("feed").alias("renewed"))
+
+        changes = {name: feed.name for feed in self.feeds for name in feed.change_names}
+        stored = self._rows.near(neighbours).join(fresh, BUCKET, "left_anti")
+        kept = stored.withColumn("before", F.array(*changes)).drop(*changes)
+        rows = volatility_change(kept.unionByName(fresh, allowMissingColumns=True), self.feeds)
+        chosen = {
+            name: F.expr(f"if(array_contains(renewed, '{feed}'), {name}, before[{place}])")
+            for place, (name, feed) in enumerate(changes.items())
+        }
+        return (
+            self.layout.with_range(rows)
+            .join(renewed, ["stock_id", "time_range"], "left")
+            .withColumns(chosen)
+            .where(~F.array(*changes).eqNullSafe(F.col("before")))
+        )

@@ -10,69 +10,73 @@ from pyspark.sql import functions as F
 from tickloom.functions.measures import in_bucket, row_id
 from tickloom.operators import moments
 from tickloom.operators.buckets import bucket_summary
-from tickloom.operators.features import feature_table, feature_vector, with_changes
+from tickloom.operators.features import feature_table, feature_vector
 from tickloom.operators.feeds import BOOK, VOLATILITY_FEATURES
-from tickloom.operators.joins import distinct_stocks, restrict_to_keys, restrict_to_stocks
-from tickloom.operators.late import (
-    latest_deliveries,
-    newer_deliveries,
-    open_book_store,
-    open_feature_table,
-    restate,
-)
+from tickloom.operators.joins import distinct_stocks, restrict_to_buckets, restrict_to_stocks
+from tickloom.operators.late import FeatureTable, newer_deliveries, open_book_store
 from tickloom.plans.splits import FEATURE_STORE_COMPLETE, listed_statistics, read_feature_store
-from tickloom.schema import BOOK_SCHEMA, BOOLEAN, BUCKET, SPLITS, TICK
+from tickloom.schema import BOOK_SCHEMA, BOOLEAN, BUCKET, LATE_BOOK_SCHEMA, SPLITS, TICK
 from tickloom.session import side_by_side
 from tickloom.sources.inputs import BUCKET_LISTS, TEST_TABLES, TRAIN_TABLES, MarketData
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.outputs import Folder, by_stock, output_folder
-from tickloom.sources.storage import Location, materialize
+from tickloom.sources.partitioned import BY_STOCK, BY_TIME, ONE_FOLDER, Layout
+from tickloom.sources.storage import Location
 
 
-def _batch_label(data: MarketData, *names: str) -> str:
-    """A label that stays the same for as long as the named input tables do."""
-    return hashlib.sha256(repr(data.fingerprint(*names)).encode()).hexdigest()[:16]
+def _delivery_label(data: MarketData) -> str:
+    """A label for the present `book_late`. It only saves work: merging a file twice is harmless."""
+    return hashlib.sha256(repr(data.fingerprint("book_late")).encode()).hexdigest()[:16]
+
+
+def _content_label(listed: DataFrame) -> str:
+    """A label for a set of buckets, whatever their order, their repeats and their files."""
+    keys = listed.select(*BUCKET).distinct()
+    return "{}x{}".format(*keys.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*BUCKET)))).first())
 
 
 def merge_late_book_ticks(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None
+    spark: SparkSession, data_dir: str, output_dir: Folder = None, layout: Layout = BY_STOCK
 ) -> DataFrame:
     """Keep the training book in `book`, and upsert the late and corrected snapshots into it.
 
     A snapshot replaces a stored one only if it was received later, so deliveries may be merged in
-    any order and any number of times. Stored snapshots are not rewritten.
+    any order and any number of times. Only the folders that gain a snapshot are rewritten.
     """
     data = MarketData(spark, data_dir)
-    folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"))
-    store = open_book_store(folder / "book", data.book("train"))
     late = data.table("book_late")
-    store.upsert(_batch_label(data, "book_late"), lambda: newer_deliveries(late, store.read()))
+    folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
+    store = open_book_store(folder / "book", data.book("train"), layout)
+    store.upsert(_delivery_label(data), lambda: newer_deliveries(late, store))
     return store.read().drop("received_at")
 
 
 def refresh_book_features(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None
+    spark: SparkSession, data_dir: str, output_dir: Folder = None, layout: Layout = BY_TIME
 ) -> DataFrame:
     """Keep the book features in `book_features`, and update those that late snapshots affect.
 
-    `book_late` holds all deliveries so far. Only its buckets are summarised again, and only they
-    and the buckets that borrow a half from them are written.
+    The late snapshots that stand are kept in `late_ticks`, so `book_late` may hold all deliveries
+    so far or only new ones. Only its buckets are summarised again.
     """
     data = MarketData(spark, data_dir)
-    folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"))
-    table = open_feature_table(folder / "book_features", [BOOK], has_late_ticks=BOOLEAN)
-
-    def summary(raw: DataFrame, late: bool) -> DataFrame:
-        return bucket_summary(raw, BOOK).withColumn("has_late_ticks", F.lit(late))
-
-    def affected_rows() -> DataFrame:
-        late = data.table("book_late").where(in_bucket())
-        untouched = restrict_to_keys(data.book("train"), late).join(late, TICK, "left_anti")
-        merged = untouched.unionByName(latest_deliveries(late).select(*BOOK_SCHEMA.names))
-        return restate(table.read(), materialize(summary(merged, late=True)), [BOOK])
-
-    table.upsert("initial", lambda: with_changes(summary(data.book("train"), late=False), [BOOK]))
-    table.upsert(_batch_label(data, "book_late"), affected_rows)
+    book, late = data.book("train"), data.table("book_late").where(in_bucket())
+    folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
+    table = FeatureTable(folder / "book_features", [BOOK], layout, has_late_ticks=BOOLEAN)
+    standing = KeyedTable(folder / "late_ticks", LATE_BOOK_SCHEMA, TICK, layout)
+
+    def summary(raw: DataFrame, is_late: bool) -> DataFrame:
+        return bucket_summary(raw, BOOK).withColumn("has_late_ticks", F.lit(is_late))
+
+    def late_buckets() -> DataFrame:
+        delivered = standing.matching(late).select(*BOOK_SCHEMA.names)
+        untouched = restrict_to_buckets(book, late).join(delivered, TICK, "left_anti")
+        return summary(untouched.unionByName(delivered), is_late=True)
+
+    label = _delivery_label(data)
+    table.upsert("initial", lambda: summary(book, is_late=False))
+    standing.upsert(label, lambda: newer_deliveries(late, standing))
+    table.upsert(label, late_buckets)
     return table.read().select(*BUCKET, "has_late_ticks", feature_vector([BOOK]))
 
 
@@ -92,7 +96,7 @@ def _complete_split(data: MarketData, folder: Location, wave_bytes: int, split:
 
 
 def build_feature_store(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None, wave_bytes: int = 2**40
+    spark: SparkSession, data_dir: str, output_dir: Folder = None, wave_bytes: int = 2**35
 ) -> DataFrame:
     """Store both splits' 128 tick features by split and stock, for trainers and scorers to share.
 
@@ -114,18 +118,18 @@ def update_stock_context(
     """Keep per-stock statistics in `stock_moments`, and fold the requested buckets into them.
 
     The store starts from the training split, whose ticks are never read again. A batch is applied
-    once: it is known by the name `batch`, or else by the size and age of its files.
+    once: it is known by the name `batch`, or else by the set of buckets that it requests.
     """
     data = MarketData(spark, data_dir)
     location = output_folder(spark, output_dir) / "stock_moments"
-    store = KeyedTable(location, moments.MOMENT_SCHEMA, moments.MOMENT_KEY)
+    store = KeyedTable(location, moments.MOMENT_SCHEMA, moments.MOMENT_KEY, ONE_FOLDER)
 
     def moments_of(split: str) -> DataFrame:
         return moments.stock_moments(listed_statistics(data, split, VOLATILITY_FEATURES))
 
     store.upsert("initial", lambda: moments_of("train"))
     store.upsert(
-        f"batch-{batch or _batch_label(data, *TEST_TABLES)}",
+        f"batch-{batch or _content_label(data.table('test_requests'))}",
         lambda: moments.merge_moments(store.read(), moments_of("test")),
     )
     return moments.context_from_moments(store.read())

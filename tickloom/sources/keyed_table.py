@@ -1,93 +1,72 @@
 """Upserts on plain Parquet."""
 
+import json
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from tickloom.schema import STRING, struct
-from tickloom.sources.outputs import by_stock
-from tickloom.sources.storage import Location, local_table
+from tickloom.sources.partitioned import PartitionedTable
+from tickloom.sources.storage import Location, cached
 
-_SNAPSHOT, _MERGED = "snapshot", "merged"
+_CURRENT_FOLDERS = "_current.json"
 
 
-class KeyedTable:
-    """A table with one row per key, kept as a series of `commit=<number>-<label>` folders.
+class KeyedTable(PartitionedTable):
+    """A table whose rows can be replaced, kept as a series of `commit=<number>-<label>` folders.
 
-    An upsert writes only the changed rows, as one new folder that appears whole or not at all, and
-    a key's newest row wins on reading. So an update costs what it changes, not what the table
-    holds. The label makes it safe to repeat. Beyond `max_updates` folders on top of the first, the
-    base, they are merged into one, which keeps reading cheap. One writer at a time is expected.
+    An upsert rewrites the partition folders that it touches, and no others, in one new commit that
+    appears whole or not at all. The commit also notes where every folder's current version lies, so
+    reading is a plain scan. The label makes it safe to repeat. One writer at a time is expected.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        schema: StructType,
-        keys: Sequence[str],
-        per_stock: bool = False,
-        max_updates: int = 100,
-    ):
-        self.location = location
-        self.schema = schema
-        self.keys = list(keys)
-        self.per_stock = per_stock
-        self.max_updates = max_updates
+    @cached_property
+    def _commits(self) -> dict[str, str]:
+        """The commits' folder names by label, oldest first."""
+        return {name.partition("-")[2]: name for name in self.location.children()}
 
-    def upsert(self, label: str, changes: Callable[[], DataFrame]) -> None:
-        """Add or replace the rows of `changes()`, one per key, unless `label` has been applied."""
-        if label in map(_label, self.location.children()):
-            return
-        self._commit(label, changes())
-        _, *updates = _from_last(_SNAPSHOT, self.location.children())
-        if len(_from_last(_MERGED, updates)) > self.max_updates:
-            self._commit(_MERGED, self._newest(_from_last(_MERGED, updates)))
+    @cached_property
+    def _current(self) -> dict[str, str]:
+        """For each partition folder, the commit that holds its rows."""
+        last = next(reversed(self._commits.values()), None)
+        return json.loads((self.location / last / _CURRENT_FOLDERS).read_text()) if last else {}
 
-    def compact(self) -> None:
-        """Write the current rows as a new base. The files of older folders may then be retired."""
-        self._commit(_SNAPSHOT, self.read())
+    def _places(self, folders: Sequence[str]) -> list[Location]:
+        current = self._current
+        return [self.location / current[name] / name for name in folders if name in current]
 
     def read(self) -> DataFrame:
-        """The current rows. Only updates are ranked; the base is merely checked against them."""
-        commits = _from_last(_SNAPSHOT, self.location.children())
-        if not commits:
-            return local_table(self.location.spark, [], self.schema)
-        rows, updates = self._scan(commits[:1]), _from_last(_MERGED, commits[1:])
-        if updates:
-            kept = rows.join(self._scan(updates), self.keys, "left_anti")
-            rows = kept.unionByName(self._newest(updates))
-        return rows.selectExpr(*self.schema.names)
-
-    def read_initial(self) -> DataFrame:
-        """The rows of the first upsert."""
-        return self._scan(self.location.children()[:1]).selectExpr(*self.schema.names)
-
-    def _commit(self, label: str, rows: DataFrame) -> None:
-        rows = rows.to(self.schema)
-        writer = by_stock(rows) if self.per_stock else rows.write
-        number = len(self.location.children())
-        (self.location / f"commit={number:09d}-{label}").publish(writer.parquet)
+        """The current rows."""
+        return self._scan(self._places(list(self._current)))
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        reader = self.location.spark.read.schema(struct(self.schema, commit=STRING))
-        paths = [(self.location / name).uri for name in commits]
-        return reader.option("basePath", self.location.uri).parquet(*paths)
+    def initial(self) -> PartitionedTable:
+        """The table as its first upsert left it."""
+        first = self.location / next(iter(self._commits.values()))
+        return PartitionedTable(first, self.schema, self.keys, self.layout)
 
-    def _newest(self, commits: Sequence[str]) -> DataFrame:
-        rows = self._scan(commits)
-        if len(commits) == 1:
-            return rows
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
-        return rows.withColumn("age", age).where("age = 1").drop("age")
+    def has_applied(self, label: str) -> bool:
+        return label in self._commits
 
+    def upsert(self, label: str, changes: Callable[[], DataFrame]) -> None:
+        """Add or replace the rows of `changes()`, one per key, unless `label` has been applied."""
+        if self.has_applied(label):
+            return
+        rows = changes().to(self.schema)
+        if not self._current:
+            self._commit(label, rows)
+            return
+        with cached(rows):
+            kept = self.near(rows).join(rows, self.keys, "left_anti")
+            self._commit(label, kept.unionByName(rows))
 
-def _label(commit: str) -> str:
-    return commit.partition("-")[2]
+    def _commit(self, label: str, rows: DataFrame) -> None:
+        name, current = f"commit={len(self._commits):09d}-{label}", dict(self._current)
 
+        def write(path: str) -> None:
+            staging = Location(self.location.spark, path)
+            self.layout.writer(rows, self.keys).parquet(path)
+            current.update(dict.fromkeys(self.layout.folders_in(staging), name))
+            (staging / _CURRENT_FOLDERS).publish_text(json.dumps(current))
 
-def _from_last(label: str, commits: Sequence[str]) -> Sequence[str]:
-    """The commits from the last one with this label on, or all if none has it."""
-    places = [place for place, commit in enumerate(commits) if _label(commit) == label]
-    return commits[max(places, default=0) :]
+        (self.location / name).publish(write)
+        self._commits[label], self._current = name, current

@@ -176,14 +176,27 @@ class Scratch:
         self.location._fs.delete(self.location._path, True)
 
 
+def _scratch_table(rows: DataFrame) -> Scratch:
+    # Computed features rarely repeat, so no time is spent on dictionary encoding.
+    return Scratch(rows.sparkSession, rows.write.option("parquet.enable.dictionary", False).parquet)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared Parquet table and continue from there.
 
     Later steps read only the columns they need, and a lost executor costs none of the work so far.
-    Computed features rarely repeat, so no time is spent on dictionary encoding.
     """
-    writer = rows.write.option("parquet.enable.dictionary", False)
-    return Scratch(rows.sparkSession, writer.parquet).location.read(rows.schema)
+    return _scratch_table(rows).location.read(rows.schema)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a `with` block."""
+    scratch = _scratch_table(rows)
+    try:
+        yield scratch.location.read(rows.schema)
+    finally:
+        scratch.discard()
 
 
 @contextmanager

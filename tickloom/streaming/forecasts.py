@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.metrics import array_mean, rmse, rmspe, usable_target
+from tickloom.functions.metrics import array_mean, usable_target
 from tickloom.models.ensemble import SavedModels
-from tickloom.models.forecasts import with_fold_forecasts
+from tickloom.models.forecasts import View, with_fold_forecasts
 from tickloom.operators.buckets import aggregate, book_volatility
-from tickloom.operators.context import attach_context, context_stats
+from tickloom.operators.context import TIME_CONTEXT, attach_context, context_stats
 from tickloom.operators.feature_sets import select_tree_inputs
-from tickloom.operators.features import attach_features, feature_table
-from tickloom.operators.joins import restrict_to_keys
-from tickloom.schema import BUCKET, DOUBLE, LONG, REQUEST_SCHEMA, struct
+from tickloom.operators.features import FEATURE_TABLE_SCHEMA, attach_features, feature_table
+from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, LONG, REQUEST_SCHEMA, STRING, struct
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.outputs import Folder, load_or_build, output_folder, save
-from tickloom.streaming.micro_batches import CATCH_UP, Pace, not_yet_in, read_stream, run_stream
+from tickloom.sources.outputs import Folder, output_folder, save
+from tickloom.sources.partitioned import BY_TIME, ONE_FOLDER, GrowingTable, Layout, lookup_table
+from tickloom.streaming.micro_batches import CATCH_UP, Pace, read_stream, run_stream
+
+_TIME_CONTEXT_SCHEMA = struct(time_id=LONG, **dict.fromkeys(TIME_CONTEXT, DOUBLE))
+_ERROR_SCHEMA = struct(stock_id=LONG, n_rows=LONG, rmspe=DOUBLE, rmse=DOUBLE)
 
 
 def stream_scoring(
@@ -24,6 +27,7 @@ def stream_scoring(
     output_dir: Folder = None,
     model_dir: Folder = None,
     pace: Pace = CATCH_UP,
+    layout: Layout = BY_TIME,
 ) -> DataFrame:
     """Answer each arriving request once with the saved trees, appending to `forecasts`.
 
@@ -33,43 +37,80 @@ def stream_scoring(
     data = MarketData(spark, data_dir)
     models = SavedModels(data, model_dir)
     inputs = data.fingerprint("book_test", "trade_test", "stock_dictionary")
-    folder = output_folder(spark, output_dir, inputs=inputs, models=models.fingerprint(["trees"]))
-    features = load_or_build(
-        folder / "features", lambda: feature_table(data.book("test"), data.trades("test"))
+    trees = models.fingerprint(["trees"])
+    folder = output_folder(spark, output_dir, inputs=inputs, models=trees, layout=layout)
+    features = lookup_table(
+        folder / "features",
+        FEATURE_TABLE_SCHEMA,
+        BUCKET,
+        layout,
+        lambda: feature_table(data.book("test"), data.trades("test")),
+    )
+    time_stats = lookup_table(
+        folder / "time_context",
+        _TIME_CONTEXT_SCHEMA,
+        ["time_id"],
+        layout,
+        lambda: context_stats(features.read(), "time_id"),
     )
-    time_stats = save(context_stats(features, "time_id"), folder / "time_context")
-    stock_stats = save(context_stats(features, "stock_id"), folder / "stock_context")
-    forests = {"trees": models.load("trees").values()}
-    dictionary, answered = models.dictionary("trees"), folder / "forecasts"
+    stock_stats = save(context_stats(features.read(), "stock_id"), folder / "stock_context")
+    forests, dictionary = {"trees": list(models.load("trees").values())}, models.dictionary("trees")
+    schema = struct(REQUEST_SCHEMA, target=DOUBLE)
+    answered = GrowingTable(folder / "forecasts", schema, BUCKET, layout)
 
     def answer(requests: DataFrame, label: str) -> None:
-        unanswered = not_yet_in(requests, answered, BUCKET)
-        rows = attach_features(unanswered, restrict_to_keys(features, requests))
-        moments = restrict_to_keys(time_stats, requests, ["time_id"])
-        rows = select_tree_inputs(attach_context(rows, moments, stock_stats), dictionary)
-        scored = with_fold_forecasts(rows, forests)
-        forecasts = scored.select(*BUCKET, "row_id", array_mean("trees").alias("target"))
-        answered.append(forecasts.write.parquet)
+        rows = attach_features(answered.unseen(requests), features.near(requests))
+        rows = attach_context(rows, time_stats.near(requests), stock_stats)
+        scored = with_fold_forecasts(select_tree_inputs(rows, dictionary), [View(forests)])
+        answered.append(scored.withColumn("target", array_mean("trees")))
 
     run_stream(read_stream(data, "test_requests", pace), folder, pace, answer)
-    return answered.read_or_empty(struct(REQUEST_SCHEMA, target=DOUBLE))
+    return answered.read()
+
+
+def _pooled_errors(parts: DataFrame) -> DataFrame:
+    """Each stock's errors over all its `parts`, which are rows of `_ERROR_SCHEMA`."""
+    pooled = {
+        name: F.expr(f"sqrt(sum(n_rows * {name} * {name}) / sum(n_rows))")
+        for name in ("rmspe", "rmse")
+    }
+    return aggregate(parts, ["stock_id"], {"n_rows": F.sum("n_rows")} | pooled)
 
 
 def stream_forecast_error(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: Folder = None,
+    pace: Pace = CATCH_UP,
+    layout: Layout = BY_TIME,
 ) -> DataFrame:
-    """Keep in `stock_errors` how well current volatility has forecast each stock's labels."""
+    """Keep in `stock_errors` how well current volatility has forecast each stock's labels.
+
+    `labels` notes the batch in which each label first came, so it is counted in that one alone.
+    """
     data = MarketData(spark, data_dir)
     inputs = data.fingerprint("book_train")
-    folder = output_folder(spark, output_dir, tracks="stock_errors", inputs=inputs)
-    current = book_volatility(data.book("train")).select(*BUCKET, "rv")
-    labels = read_stream(data, "train_targets", pace).where(usable_target()).dropDuplicates(BUCKET)
-    errors = aggregate(
-        labels.join(save(current, folder / "bucket_volatility"), BUCKET),
-        ["stock_id"],
-        {"n_rows": F.count("*"), "rmspe": rmspe("rv"), "rmse": rmse("rv")},
+    folder = output_folder(spark, output_dir, tracks="stock_errors", inputs=inputs, layout=layout)
+    current = lookup_table(
+        folder / "bucket_volatility",
+        struct(BUCKET_SCHEMA, rv=DOUBLE),
+        BUCKET,
+        layout,
+        lambda: book_volatility(data.book("train")).select(*BUCKET, "rv"),
     )
-    schema = struct(stock_id=LONG, n_rows=LONG, rmspe=DOUBLE, rmse=DOUBLE)
-    table = KeyedTable(folder / "stock_errors", schema, ["stock_id"])
-    run_stream(errors, folder, pace, lambda changed, label: table.upsert(label, lambda: changed))
-    return table.read()
+    schema = struct(BUCKET_SCHEMA, target=DOUBLE, batch=STRING)
+    labels = KeyedTable(folder / "labels", schema, BUCKET, layout)
+    errors = KeyedTable(folder / "stock_errors", _ERROR_SCHEMA, ["stock_id"], ONE_FOLDER)
+
+    def count_in(arrived: DataFrame, batch: str) -> None:
+        unseen = arrived.dropDuplicates(BUCKET).join(labels.near(arrived), BUCKET, "left_anti")
+        labels.upsert(batch, lambda: unseen.withColumn("batch", F.lit(batch)))
+        first_seen = labels.near(arrived).where(F.col("batch") == batch)
+        added = first_seen.join(current.near(arrived), BUCKET).selectExpr(
+            "stock_id", "1L AS n_rows", "(target - rv) / target AS rmspe", "target - rv AS rmse"
+        )
+        errors.upsert(batch, lambda: _pooled_errors(errors.read().union(added)))
+
+    stream = read_stream(data, "train_targets", pace).where(usable_target())
+    run_stream(stream, folder, pace, count_in)
+    return errors.read()

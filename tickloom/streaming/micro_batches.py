@@ -1,25 +1,14 @@
 """Reading input tables as streams, and handing each micro-batch to a sink that may be replayed."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickloom.operators.joins import within_span
 from tickloom.sources.csv import parse_bucket_list, read_options
 from tickloom.sources.inputs import TABLES, MarketData
 from tickloom.sources.storage import Location, cached
 
-# A time id is no clock, so no watermark can tell when a bucket is complete and state never
-# expires. It is kept on disk, and a batch checkpoints only what it changed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,57 +34,33 @@ def read_stream(data: MarketData, name: str, pace: Pace) -> DataFrame:
     reader = data.spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     reader = reader.option("maxFileAge", "36500d")
     if location.uri.endswith(".csv"):
-        header = data.spark.read.options(**read_options(schema)).csv(location.uri).schema
-        text = reader.schema(header).options(**read_options(schema)).csv(path)
-        return parse_bucket_list(text, schema)
+        options = read_options(data.multiline_csv)
+        header = data.spark.read.options(**options).csv(location.uri).schema
+        return parse_bucket_list(reader.schema(header).options(**options).csv(path), schema)
+    data.require_columns(name)
     return reader.schema(schema).parquet(path).select(*schema.names)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of a `with` block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def run_stream(
     stream: DataFrame, folder: Location, pace: Pace, apply: Callable[[DataFrame, str], None]
 ) -> None:
-    """Call `apply(rows, label)` with each micro-batch's new or changed rows.
+    """Call `apply(rows, label)` with each micro-batch's rows.
 
     Progress is kept in `folder/checkpoint`. After a stop, the last batch may come again with the
     same rows and label, so `apply` has to be safe to repeat.
+
+    A time id is no clock, so no watermark could ever expire a bucket's state. The streams
+    therefore have none: what they must remember is in their tables.
     """
 
     def each_batch(batch: DataFrame, number: int) -> None:
-        # Computing every row also commits the state, even if `apply` finds nothing left to do.
         with cached(batch) as rows:
             apply(rows, f"batch-{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", (folder / "checkpoint").uri).start()
+    writer = stream.writeStream.foreachBatch(each_batch).trigger(**trigger)
+    query = writer.option("checkpointLocation", (folder / "checkpoint").uri).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def not_yet_in(rows: DataFrame, location: Location, keys: Sequence[str]) -> DataFrame:
-    """One row for each key that the table at `location` lacks.
-
-    The table itself is the memory of what has been seen, so copies are caught however far apart
-    they arrive, and a batch that stopped halfway adds only its other half.
-    """
-    distinct = rows.dropDuplicates(list(keys))
-    if not location.exists():
-        return distinct
-    seen = within_span(location.read(rows.select(*keys).schema), rows)
-    return distinct.join(seen, list(keys), "left_anti")

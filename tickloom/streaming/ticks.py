@@ -1,9 +1,12 @@
 """Jobs on streams of ticks.
 
-Spark's state store holds each bucket's distinct ticks, 600 at most. A micro-batch emits the
-buckets it touched, whole, and the batch operators restate just those.
+Distinct ticks are landed in tables that are cut by time id. A micro-batch opens the folders that
+it touches, and the batch operators restate just its buckets from there, so its cost does not grow
+with the history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +14,16 @@ from tickloom.functions.measures import in_bucket
 from tickloom.functions.statistics import sample_skew
 from tickloom.operators import buckets, late
 from tickloom.operators.features import HAS_BOOK_TICKS, feature_vector
-from tickloom.operators.feeds import FEEDS, TRADE
-from tickloom.operators.joins import restrict_to_keys
-from tickloom.operators.ticks import (
-    BEST_QUOTES,
-    gather_buckets,
-    keyed_ticks,
-    spread_ticks,
-    valid_rows,
-)
+from tickloom.operators.feeds import FEEDS, TRADE, Feed
+from tickloom.operators.ticks import BEST_QUOTES, valid_rows
 from tickloom.schema import BOOK_SCHEMA, BUCKET, BUCKET_SCHEMA, DOUBLE, INT, LONG, TICK, struct
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.outputs import Folder, by_stock, output_folder
+from tickloom.sources.outputs import Folder, output_folder
+from tickloom.sources.partitioned import BY_STOCK, BY_TIME, GrowingTable, Layout
 from tickloom.sources.storage import Location, cached
-from tickloom.streaming.micro_batches import CATCH_UP, Pace, not_yet_in, read_stream, run_stream
+from tickloom.streaming.micro_batches import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_book_landing(
@@ -34,28 +32,45 @@ def stream_book_landing(
     output_dir: Folder = None,
     split: str = "test",
     pace: Pace = CATCH_UP,
+    layout: Layout = BY_STOCK,
 ) -> DataFrame:
     """Land each arriving snapshot exactly once, one folder per stock; strays go to `quarantine`."""
     name = f"book_{split}"
-    folder = output_folder(spark, output_dir, lands=name)
-    landed, quarantine = folder / f"{name}.parquet", folder / "quarantine"
+    book = read_stream(MarketData(spark, data_dir), name, pace)
+    folder = output_folder(spark, output_dir, lands=name, layout=layout)
+    landed = GrowingTable(folder / f"{name}.parquet", BOOK_SCHEMA, TICK, layout)
+    quarantine = GrowingTable(folder / "quarantine", BOOK_SCHEMA, TICK, Layout(layout.time_ids))
 
     def land(rows: DataFrame, label: str) -> None:
-        landed.append(by_stock(not_yet_in(valid_rows(rows), landed, TICK)).parquet)
-        quarantine.append(not_yet_in(rows.where(~in_bucket()), quarantine, TICK).write.parquet)
+        landed.add_new(valid_rows(rows))
+        quarantine.add_new(rows.where(~in_bucket()))
+
+    run_stream(book, folder, pace, land)
+    return landed.read()
+
 
-    run_stream(read_stream(MarketData(spark, data_dir), name, pace), folder, pace, land)
-    return landed.read_or_empty(BOOK_SCHEMA).select(*BOOK_SCHEMA.names)
+def _whole_buckets(arrived: DataFrame, location: Location, layout: Layout) -> DataFrame:
+    """Land a batch's ticks at `location`, and return all ticks so far of the buckets it touches."""
+    ticks = GrowingTable(location, arrived.schema, TICK, layout)
+    earlier = ticks.matching(arrived)
+    ticks.append(valid_rows(arrived).dropDuplicates(TICK).join(earlier, TICK, "left_anti"))
+    return earlier.unionByName(arrived)
 
 
 def _best_quotes(spark: SparkSession, data_dir: str, split: str, pace: Pace) -> DataFrame:
-    book = read_stream(MarketData(spark, data_dir), f"book_{split}", pace)
-    return gather_buckets(book.select(*BEST_QUOTES))
+    return read_stream(MarketData(spark, data_dir), f"book_{split}", pace).select(*BEST_QUOTES)
 
 
-def _volatility_table(folder: Location) -> KeyedTable:
+def _volatility_table(folder: Location, layout: Layout) -> KeyedTable:
     schema = struct(BUCKET_SCHEMA, n_ticks=LONG, last_second=INT, rv=DOUBLE)
-    return KeyedTable(folder / "bucket_volatility", schema, BUCKET)
+    return KeyedTable(folder / "bucket_volatility", schema, BUCKET, layout)
+
+
+def _restate_volatility(table: KeyedTable, quotes: DataFrame, label: str) -> None:
+    landed = table.location.parent / "quotes"
+    table.upsert(
+        label, lambda: buckets.book_volatility(_whole_buckets(quotes, landed, table.layout))
+    )
 
 
 def stream_realized_volatility(
@@ -64,15 +79,13 @@ def stream_realized_volatility(
     output_dir: Folder = None,
     split: str = "train",
     pace: Pace = CATCH_UP,
+    layout: Layout = BY_TIME,
 ) -> DataFrame:
     """Keep each bucket's realized volatility current in `bucket_volatility`."""
-    folder = output_folder(spark, output_dir, tracks="bucket_volatility", split=split)
-    table = _volatility_table(folder)
-
-    def restate(touched: DataFrame, label: str) -> None:
-        table.upsert(label, lambda: buckets.bucket_volatility(spread_ticks(touched)))
-
-    run_stream(_best_quotes(spark, data_dir, split, pace), folder, pace, restate)
+    quotes = _best_quotes(spark, data_dir, split, pace)
+    folder = output_folder(spark, output_dir, tracks="volatility", split=split, layout=layout)
+    table = _volatility_table(folder, layout)
+    run_stream(quotes, folder, pace, partial(_restate_volatility, table))
     return table.read()
 
 
@@ -82,12 +95,14 @@ def stream_market_volatility(
     output_dir: Folder = None,
     split: str = "train",
     pace: Pace = CATCH_UP,
+    layout: Layout = BY_TIME,
 ) -> DataFrame:
     """Keep the mean, deviation and skew of volatility across stocks in `market_volatility`."""
-    folder = output_folder(spark, output_dir, tracks="market_volatility", split=split)
-    per_bucket = _volatility_table(folder)
+    quotes = _best_quotes(spark, data_dir, split, pace)
+    folder = output_folder(spark, output_dir, tracks="market", split=split, layout=layout)
+    per_bucket = _volatility_table(folder, layout)
     schema = struct(time_id=LONG, n_stocks=LONG, mean=DOUBLE, std=DOUBLE, skew=DOUBLE)
-    per_time = KeyedTable(folder / "market_volatility", schema, ["time_id"])
+    per_time = KeyedTable(folder / "market_volatility", schema, ["time_id"], layout)
     statistics = {
         "n_stocks": F.count("*"),
         "mean": F.avg("rv"),
@@ -95,12 +110,12 @@ def stream_market_volatility(
         "skew": sample_skew("rv"),
     }
 
-    def restate(touched: DataFrame, label: str) -> None:
-        per_bucket.upsert(label, lambda: buckets.bucket_volatility(spread_ticks(touched)))
-        market = restrict_to_keys(per_bucket.read(), touched, ["time_id"])
+    def restate(arrived: DataFrame, label: str) -> None:
+        _restate_volatility(per_bucket, arrived, label)
+        market = per_bucket.matching(arrived, ["time_id"])
         per_time.upsert(label, lambda: buckets.aggregate(market, ["time_id"], statistics))
 
-    run_stream(_best_quotes(spark, data_dir, split, pace), folder, pace, restate)
+    run_stream(quotes, folder, pace, restate)
     return per_time.read()
 
 
@@ -110,19 +125,20 @@ def stream_trade_stats(
     output_dir: Folder = None,
     split: str = "train",
     pace: Pace = CATCH_UP,
+    layout: Layout = BY_TIME,
 ) -> DataFrame:
     """Keep each bucket's 22 trade statistics current in `trade_stats`."""
-    folder = output_folder(spark, output_dir, tracks="trade_stats", split=split)
+    trades = read_stream(MarketData(spark, data_dir), f"trade_{split}", pace)
+    folder = output_folder(spark, output_dir, tracks="trade_stats", split=split, layout=layout)
     count, *others = TRADE.statistic_names()
     schema = struct(BUCKET_SCHEMA, **{count: LONG}, **dict.fromkeys(others, DOUBLE))
-    table = KeyedTable(folder / "trade_stats", schema, BUCKET)
+    table = KeyedTable(folder / "trade_stats", schema, BUCKET, layout)
 
-    def restate(touched: DataFrame, label: str) -> None:
-        measured = TRADE.add_measures(spread_ticks(touched))
+    def restate(arrived: DataFrame, label: str) -> None:
+        measured = TRADE.measure(_whole_buckets(arrived, folder / "trades", layout))
         table.upsert(label, lambda: buckets.bucket_stats(measured, TRADE))
 
-    trades = read_stream(MarketData(spark, data_dir), f"trade_{split}", pace)
-    run_stream(gather_buckets(trades), folder, pace, restate)
+    run_stream(trades, folder, pace, restate)
     return table.read()
 
 
@@ -132,29 +148,33 @@ def stream_feature_table(
     output_dir: Folder = None,
     split: str = "test",
     pace: Pace = CATCH_UP,
+    layout: Layout = BY_TIME,
 ) -> DataFrame:
     """Keep the 128 tick features current in `features`, from a book and a trade stream.
 
-    The two streams share one state per bucket, so neither has to wait for the other.
+    A bucket is restated whichever feed touches it, so neither has to wait for the other.
     """
     data = MarketData(spark, data_dir)
-    folder = output_folder(spark, output_dir, tracks="features", split=split)
-    table = late.open_feature_table(folder / "features", FEEDS)
     book, trades = (
-        keyed_ticks(read_stream(data, f"{feed.name}_{split}", pace), feed.name) for feed in FEEDS
+        read_stream(data, f"{feed.name}_{split}", pace).select(
+            *BUCKET, F.struct("*").alias(feed.name)
+        )
+        for feed in FEEDS
     )
-    both = book.unionByName(trades, allowMissingColumns=True)
-    gathered = buckets.aggregate(both, BUCKET, {f.name: F.collect_set(f.name) for f in FEEDS})
-
-    def restate(touched: DataFrame, label: str) -> None:
-        parts = [
-            buckets.summary_parts(feed.add_measures(spread_ticks(touched, feed.name)), feed)
-            for feed in FEEDS
-        ]
-        with cached(buckets.merge_parts(*parts)) as fresh:
-            table.upsert(label, lambda: late.restate(table.read(), fresh, FEEDS))
-
-    run_stream(gathered, folder, pace, restate)
+    folder = output_folder(spark, output_dir, tracks="features", split=split, layout=layout)
+    table = late.FeatureTable(folder / "features", FEEDS, layout)
+
+    def summary_parts(both: DataFrame, feed: Feed) -> DataFrame:
+        arrived = valid_rows(both.select(f"{feed.name}.*"))
+        ticks = GrowingTable(folder / f"{feed.name}_ticks", arrived.schema, TICK, layout)
+        ticks.add_new(arrived)
+        return buckets.summary_parts(feed.measure(ticks.matching(both)), feed)
+
+    def restate(both: DataFrame, label: str) -> None:
+        parts = side_by_side(spark, partial(summary_parts, both), FEEDS)
+        table.upsert(label, lambda: buckets.merge_parts(*parts))
+
+    run_stream(book.unionByName(trades, allowMissingColumns=True), folder, pace, restate)
     return table.read().where(HAS_BOOK_TICKS).select(*BUCKET, feature_vector(FEEDS))
 
 
@@ -169,23 +189,26 @@ def _revisions(original: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def stream_late_tick_upsert(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: Folder = None,
+    pace: Pace = CATCH_UP,
+    layout: Layout = BY_STOCK,
 ) -> DataFrame:
     """Upsert late snapshots into the stored `book`, and keep their effect in `revisions`.
 
     The version received last stands, even if an older one arrives after it.
     """
     data = MarketData(spark, data_dir)
-    folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"))
-    store = late.open_book_store(folder / "book", data.book("train"))
+    folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
+    store = late.open_book_store(folder / "book", data.book("train"), layout)
     schema = struct(BUCKET_SCHEMA, replaced=LONG, added=LONG, rv_before=DOUBLE, rv_after=DOUBLE)
-    revisions = KeyedTable(folder / "revisions", schema, BUCKET)
+    revisions = KeyedTable(folder / "revisions", schema, BUCKET, Layout(layout.time_ids))
 
     def apply(deliveries: DataFrame, label: str) -> None:
-        store.upsert(label, lambda: late.newer_deliveries(deliveries, store.read()))
-        original = restrict_to_keys(store.read_initial(), deliveries).select(*BEST_QUOTES)
-        standing = store.read().where("delivery_id IS NOT NULL")
-        delivered = restrict_to_keys(standing, deliveries).select(*BEST_QUOTES)
+        store.upsert(label, lambda: late.newer_deliveries(deliveries, store))
+        original = store.initial().matching(deliveries).select(*BEST_QUOTES)
+        delivered = store.matching(deliveries).where("delivery_id IS NOT NULL").select(*BEST_QUOTES)
         with cached(original):
             revisions.upsert(label, lambda: _revisions(original, delivered))
 
