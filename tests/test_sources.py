@@ -11,12 +11,23 @@ import pytest
 from tests import markets
 from tests.compare import assert_same_rows, run_sql
 from tickloom import cli
-from tickloom.plans import ingestion, scoring_sql, training
-from tickloom.schema import DOUBLE, LABEL_SCHEMA, LONG, REQUEST_SCHEMA, struct
+from tickloom.plans import ingestion, scoring_sql, tick_features, training
+from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, LABEL_SCHEMA, REQUEST_SCHEMA, struct
 from tickloom.sources.csv import read_bucket_list
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.storage import Location, fresh_folder, local_table
+from tickloom.sources.partitioned import Layout
+from tickloom.sources.storage import LOCAL_SCRATCH, Location, fresh_folder, local_table
+from tickloom.streaming import ticks
+
+
+@pytest.fixture(scope="module")
+def odd_dir(odd_dir, tmp_path_factory) -> str:
+    """The odd market with row ids on one line each, as jobs expect them in CSV."""
+    market = markets.odd_market()
+    requests = [(*key, "/".join(name.splitlines())) for *key, name in market["test_requests"]]
+    folder = tmp_path_factory.mktemp("odd")
+    return markets.write(folder, market | {"test_requests": requests}, models_from=odd_dir)
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +52,9 @@ def test_the_command_line_scores_a_landed_folder(spark, odd_dir, landed, tmp_pat
 
 def test_the_command_line_sets_nested_parameters():
     job = training.train_and_score_ensemble
-    given = ["settings.trees.stages=9", "weights.trees=0.5", "feature_store=hdfs:///store"]
+    given = ["settings.trees.trees=9", "weights.trees=0.5", "feature_store=hdfs:///store"]
     arguments = cli.job_arguments(job, given)
-    assert arguments["settings"]["trees"].stages == 9
+    assert arguments["settings"]["trees"].trees == 9
     assert arguments["weights"] == {"trees": 0.5, "embedding": 0.4, "autoencoder": 0.4}
     assert arguments["feature_store"] == "hdfs:///store"
     for wrong in ("depth=3", "settings.trees.depth=3"):
@@ -82,6 +93,24 @@ def test_ingestion_refuses_a_wrong_schema_before_writing(spark, tmp_path, change
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "job", [tick_features.realized_volatility, ticks.stream_realized_volatility]
+)
+def test_a_missing_column_fails_batch_and_streaming_jobs(spark, tmp_path, job):
+    book = markets.to_arrow("book_train", [markets.quote(1, 1, 0)])
+    pq.write_table(book.drop_columns("ask_size1"), tmp_path / "book_train.parquet")
+    with pytest.raises(ValueError, match="book_train lacks the column ask_size1"):
+        job(spark, tmp_path)
+
+
+def test_a_large_request_list_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f"1,{time},{'x' * 100}\n" for time in range(100_000))
+    (tmp_path / "test.csv").write_text("stock_id,time_id,row_id\n" + "".join(lines))
+    requests = MarketData(spark, tmp_path).table("test_requests")
+    per_task = requests.selectExpr("spark_partition_id() task").groupBy("task").count().collect()
+    assert len(per_task) > 1 and sum(count for _, count in per_task) == 100_000
+
+
 def test_narrow_stored_types_are_widened(spark, tmp_path):
     narrow = {"time_id": "int16", "seconds_in_bucket": "int16", "price": "float32", "size": "int32"}
     narrow["order_count"] = "int8"
@@ -125,7 +154,10 @@ def test_a_failed_write_leaves_nothing_and_a_finished_one_is_kept(spark, tmp_pat
     assert place.publish(spark.range(3).write.parquet).publish(fail_halfway).read().count() == 3
 
 
-def test_scratch_goes_to_the_shared_folder(spark):
+def test_scratch_goes_to_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setenv(LOCAL_SCRATCH, "/scratch")
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert fresh_folder(SimpleNamespace(conf={}, sparkContext=local), "x").uri[:9] == "/scratch/"
     assert fresh_folder(spark, "x").uri.startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -134,21 +166,24 @@ def test_scratch_goes_to_the_shared_folder(spark):
 
 @pytest.mark.parametrize("per_stock", [False, True])
 def test_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path, per_stock):
-    schema = struct(stock_id=LONG, x=DOUBLE)
-    location = Location(spark, str(tmp_path)) / "table"
-    table = KeyedTable(location, schema, ["stock_id"], per_stock, max_updates=2)
+    schema, location = struct(BUCKET_SCHEMA, x=DOUBLE), Location(spark, str(tmp_path)) / "table"
+
+    def opened() -> KeyedTable:
+        return KeyedTable(location, schema, BUCKET, Layout(2, per_stock))
 
     def upsert(label: str, rows: dict) -> dict:
-        table.upsert(label, lambda: local_table(spark, rows.items(), schema))
-        return dict(table.read().collect())
+        table = opened()
+        table.upsert(label, lambda: local_table(spark, [(7, *row) for row in rows.items()], schema))
+        return dict(table.read().drop("stock_id").collect())
 
-    assert table.read().isEmpty()
+    assert opened().read().isEmpty()
     assert upsert("a", {1: 1.0, 2: 2.0}) == {1: 1.0, 2: 2.0}
     assert upsert("b", {2: None, 3: 3.0}) == {1: 1.0, 2: None, 3: 3.0}
     assert upsert("c", {3: 4.0}) == upsert("b", {1: 9.0}) == {1: 1.0, 2: None, 3: 4.0}
     assert upsert("d", {}) == {1: 1.0, 2: None, 3: 4.0}
-    assert all("-a/" in file or "merged" in file for file in table.read().inputFiles())
-    table.compact()
-    assert upsert("c", {3: 9.0}) == {1: 1.0, 2: None, 3: 4.0}
-    assert all("snapshot" in file for file in table.read().inputFiles())
+    current = opened().read()
+    untouched, rewritten = sorted(current.inputFiles())
+    assert "-a/" in untouched and "-c/" in rewritten
+    assert "Join" not in current._jdf.queryExecution().executedPlan().toString()
     assert upsert("e", {1: 5.0}) == {1: 5.0, 2: None, 3: 4.0}
+    assert opened().initial().read().count() == 2

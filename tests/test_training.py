@@ -11,8 +11,7 @@ from pytest import approx
 
 from tests import brute_force, markets
 from tests.compare import assert_same_rows, run_sql
-from tickloom.models import boosting
-from tickloom.models.boosting import BoostingSettings
+from tickloom.models.boosting import BoostingSettings, FoldFit, tree_rows
 from tickloom.models.descent import DescentSettings
 from tickloom.models.ensemble import SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
@@ -24,7 +23,7 @@ from tickloom.schema import DOUBLE, DOUBLES, INT, struct
 from tickloom.sources.inputs import TEST_TABLES, MarketData
 from tickloom.sources.storage import local_table
 
-SMALL_TREES = BoostingSettings(stages=3, trees_per_stage=2, learning_rate=0.7, max_depth=3)
+SMALL_TREES = BoostingSettings(trees=3, opening_trees=3, learning_rate=0.5, max_depth=3)
 SETTINGS = {
     "trees": SMALL_TREES,
     "embedding": DescentSettings(max_epochs=8, patience=3, learning_rate=0.003),
@@ -171,36 +170,45 @@ def test_exported_nodes_forecast_like_the_fitted_trees(spark):
         stock, x = rng.choice([0, 1, 2, None]), rng.choice([rng.normal(), None], p=[0.8, 0.2])
         target = (1 + (stock in (1, None)) + (3 if x is None else x > 0)) * rng.lognormal(-6, 0.05)
         rows.append((number % 5 + 1, target, stock, [rng.normal(), x]))
+    rows.append((1, 0.002, 4, [0.0, -1.0]))
     schema = struct(fold=INT, target=DOUBLE, stock_id_idx=INT, features=DOUBLES)
     inputs = local_table(spark, rows, schema)
-    settings = replace(SMALL_TREES, feature_share=1, checkpoint_stages=1, min_leaf_rows=5)
+    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=5)
 
-    *_, (booster, fitted) = boosting.grow(boosting.tree_vectors(inputs, 2, 3), 1, settings)
-    nodes = booster.to_nodes(spark, ["noise", "x"], 3).toPandas()
+    fit = FoldFit(tree_rows(inputs), 2, 1, settings)
+    booster = fit.model()
+    fitted = fit.held_out_forecasts(booster)
+    nodes = booster.to_nodes(spark, ["noise", "x"], 5).toPandas()
     assert set(nodes.tree) == set(range(6)) and set(nodes.kind) == {"numeric", "category", "leaf"}
     forest = Forest.from_nodes(nodes, ["noise", "x"])
-    walked = with_held_out_forecast(inputs, dict.fromkeys(range(1, 6), forest))
+    walked = with_held_out_forecast(inputs.where("fold = 1"), {1: forest})
     got, expected = (
         rows.select("target", "prediction").sort("target").toPandas() for rows in (walked, fitted)
     )
     assert list(got.prediction) == approx(list(expected.prediction), rel=1e-9)
-    assert brute_force.rmspe(got.target, got.prediction) < 0.1
+    known = got[got.target != 0.002]
+    assert brute_force.rmspe(known.target, known.prediction) < 0.1
 
 
-def test_trees_grow_on_fewer_rows_than_there_are_stocks(spark):
+def test_a_stock_effect_is_learned_from_fewer_rows_than_there_are_stocks(spark):
     rows = spark.range(60).selectExpr(
         "int(id % 5 + 1) AS fold",
-        "(id + 30) / 1e4 AS target",
-        "int(id) AS stock_id_idx",
-        "array(double(id)) AS features",
+        "array(1, 5, 2)[id % 3] / 1e3 AS target",
+        "int(id % 3 * 55) AS stock_id_idx",
+        "array(0D) AS features",
     )
-    vectors = boosting.tree_vectors(rows, n_features=1, n_stocks=112)
-    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=3)
-    assert RmspeEvaluator().evaluate(boosting.held_out_forecasts(vectors, 2, settings)) < 0.1
+    fit = FoldFit(tree_rows(rows), 1, 2, replace(SMALL_TREES, feature_share=1, min_leaf_rows=3))
+    forest = Forest.from_nodes(fit.model().to_nodes(spark, ["x"], n_stocks=112).toPandas(), ["x"])
+    assert RmspeEvaluator().evaluate(with_held_out_forecast(rows, {2: forest})) < 1e-6
+
+
+def test_models_too_large_to_load_are_refused_before_training():
+    with pytest.raises(ValueError, match="nodes"):
+        BoostingSettings(max_depth=12)
 
 
 def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_path):
-    settings = BoostingSettings(stages=30, learning_rate=1.0, max_depth=4)
+    settings = BoostingSettings(trees=30, learning_rate=1.0, max_depth=4, opening_trees=0)
     curve = tuning.boosted_trees_early_stopping(spark, signal_dir, tmp_path, store, settings, 2)
     curve = curve.toPandas().sort_values("round_no", ignore_index=True)
     best = curve.valid_rmspe.idxmin() + 1
@@ -210,7 +218,7 @@ def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_pat
 
 
 def test_tuning_marks_the_lowest_mean_error(spark, signal_dir, store):
-    settings = replace(SMALL_TREES, stages=1, learning_rate=1.0)
+    settings = replace(SMALL_TREES, trees=1, opening_trees=0)
     rows = tuning.tune_boosted_trees(spark, signal_dir, store, settings, (1, 3), (60,)).collect()
     assert [(row.max_depth, row.is_best) for row in rows] == [(1, False), (3, True)]
     assert {row.n_rows for row in rows} == {721}

@@ -5,7 +5,10 @@ import dataclasses
 import inspect
 import json
 import logging
+import os
+import tempfile
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from tickloom.plans import (
     context,
@@ -17,9 +20,11 @@ from tickloom.plans import (
     stores,
     tick_features,
     training,
+    trials,
     tuning,
 )
 from tickloom.session import build_session
+from tickloom.sources.storage import LOCAL_SCRATCH
 from tickloom.streaming import forecasts, ticks
 
 _JOB_MODULES = (
@@ -31,6 +36,7 @@ _JOB_MODULES = (
     stores,
     training,
     tuning,
+    trials,
     scoring,
     evaluation,
     ticks,
@@ -38,11 +44,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """Every public function that takes a session and an input folder, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -101,8 +107,8 @@ def _parser(known: Mapping[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    known = jobs(modules)
     parser = _parser(known)
     options = parser.parse_args(argv)
     output = [f"output_dir={json.dumps(options.output)}"] if options.output else []
@@ -113,6 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
+    os.environ.setdefault(LOCAL_SCRATCH, os.path.join(tempfile.gettempdir(), "tickloom"))
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     result = known[options.job](spark, options.input, **arguments)
     if options.result:

@@ -1,197 +1,247 @@
 """Gradient-boosted trees under relative error. MLlib grows the trees; they are stored as nodes.
 
-MLlib's own `GBTRegressor` is not used. It takes its first tree at full weight, which overfits
-noisy labels in a way that later trees do not repair, and it cannot wait out a bad tree before it
-stops. Here the forecast starts at the best constant, and every stage is shrunk alike.
+One `GBTRegressor` fit grows all boosted trees, so the rows are binned once and their running
+forecasts stay on the executors. It takes its first tree at full weight, though, which overfits
+noisy labels in a way that later trees do not repair. Boosting therefore starts from an *opening*:
+the best constant plus the shrunk mean of a few trees, which leaves that first tree little to do.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import fill_missing, name_at
-from tickloom.functions.metrics import best_factor, relative_error_weight, rmspe
-from tickloom.session import side_by_side
-from tickloom.sources.storage import Scratch
+from tickloom.functions.metrics import best_factor, relative_error_weight
+from tickloom.models.trees import MAX_NODES
+from tickloom.operators.folds import N_FOLDS
+from tickloom.operators.joins import MAX_BROADCAST_ROWS, fetch_small
+from tickloom.sources.storage import Scratch, fresh_folder
 
 # MLlib takes no gaps. Filled with this, they lie below every value and go left at every split.
 MISSING = -1e300
 
-# The fewest and the most rows that a training partition should hold.
-PARTITION_ROWS = (10_000, 250_000)
+_UNKNOWN_STOCK = -1
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. The defaults are for a long production fit; see `QUICK`.
+    """How trees are grown. The defaults are those of a full production fit.
 
-    A stage fits `trees_per_stage` trees to the residuals, in the same passes over the data, and
-    adds their mean times `learning_rate`. Each tree sees `row_share` of the rows, and each split
-    `feature_share` of the inputs. Running forecasts are stored every `checkpoint_stages` stages.
+    The mean of `opening_trees` counts with `opening_rate`, and `trees` are boosted from there. Each
+    tree sees `row_share` of the rows, and each split `feature_share` of the inputs. Rows are
+    sampled in partitions of `partition_rows`, so a model does not depend on the cluster.
     """
 
-    stages: int = 2500
-    trees_per_stage: int = 1
+    trees: int = 2500
     learning_rate: float = 0.01
     max_depth: int = 7
     row_share: float = 0.6
     feature_share: float = 0.3
     min_leaf_rows: int = 20
     max_bins: int = 64
-    checkpoint_stages: int = 10
+    opening_trees: int = 8
+    opening_rate: float = 0.9
+    partition_rows: int = 250_000
     seed: int = 55384
 
+    def __post_init__(self):
+        nodes = N_FOLDS * (self.opening_trees + self.trees) * (2 ** (self.max_depth + 1) - 1)
+        if nodes > MAX_NODES:
+            raise ValueError(f"the models could have {nodes:,} nodes; at most {MAX_NODES:,} load")
 
-# Few stages at a high rate: most of the accuracy for a tiny share of the passes over the data.
-QUICK = BoostingSettings(stages=4, trees_per_stage=4, learning_rate=0.6)
 
+def tree_rows(inputs: DataFrame) -> DataFrame:
+    """Tree inputs ready for fitting: without gaps, and with each row's relative-error `weight`."""
+    filled = fill_missing("features", MISSING)
+    return inputs.withColumns({"features": filled, "weight": relative_error_weight()})
 
-def tree_vectors(inputs: DataFrame, n_features: int, n_stocks: int) -> DataFrame:
-    """Add the tree inputs as an MLlib `vector`, and the row's relative-error `weight`.
 
-    A vector starts with the stock index as a category. Unknown stocks share category `n_stocks`.
-    """
-    stock = F.expr(f"array(double(coalesce(stock_id_idx, {n_stocks})))")
-    vector = array_to_vector(F.concat(stock, fill_missing("features", MISSING)))
-    category = {"idx": 0, "name": "stock_id_idx", "num_vals": n_stocks + 1}
-    layout = {"ml_attr": {"num_attrs": 1 + n_features, "attrs": {"nominal": [category]}}}
-    weight = relative_error_weight().alias("weight")
-    return inputs.select("*", weight, vector.alias("vector", metadata=layout))
+def _stock() -> Column:
+    return F.coalesce("stock_id_idx", F.lit(_UNKNOWN_STOCK))
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A constant forecast, and the stages that correct it."""
+    """A constant, the opening and the first `n_trees` boosted trees.
+
+    The stock indexes met in training, `stocks`, are the categories that MLlib knows, so there are
+    never more of those than rows. Any other stock goes the way of the first.
+    """
 
+    stocks: list[int]
     base: float
-    learning_rate: float
-    stages: tuple[RandomForestRegressionModel, ...] = ()
+    settings: BoostingSettings
+    opening: RandomForestRegressionModel | None = None
+    boosted: GBTRegressionModel | None = None
+    n_trees: int = 0
+
+    def residuals(self, rows: DataFrame, n_features: int) -> DataFrame:
+        """Add MLlib's input `vector`, the forecast before boosting as `start`, and `residual`."""
+        listed = F.expr(f"array({', '.join(map(str, self.stocks))})")
+        category = F.greatest(F.array_position(listed, _stock()) - 1, F.lit(0)).cast("double")
+        nominal = {"idx": 0, "name": "stock_id_idx", "num_vals": len(self.stocks)}
+        attributes = {"nominal": [nominal]} if len(self.stocks) > 1 else {}
+        layout = {"ml_attr": {"num_attrs": 1 + n_features, "attrs": attributes}}
+        vector = array_to_vector(F.concat(F.array(category), "features"))
+        rows, start = rows.select("*", vector.alias("vector", metadata=layout)), F.lit(self.base)
+        if self.opening is not None:
+            rows = self.opening.transform(rows)
+            start += self.settings.opening_rate * F.col("opening")
+        return rows.withColumns({"start": start, "residual": F.col("target") - start})
 
     def to_nodes(self, spark: SparkSession, features: Sequence[str], n_stocks: int) -> DataFrame:
         """The rows of a node table, without `fold`. The first tree's leaves hold the constant."""
-        numbers = range(len(self.stages))
-
-        def save_stages(path: str) -> None:
-            side_by_side(spark, lambda n: self.stages[n].save(f"{path}/stage={n}"), numbers)
-
-        per_stage = self.stages[0].getNumTrees
-        share = self.learning_rate / per_stage
-        stage = "int(regexp_extract(_metadata.file_path, 'stage=([0-9]+)/data/', 1))"
-        scratch = Scratch(spark, save_stages).location
-        saved = spark.read.parquet(*[f"{scratch.uri}/stage={n}/data" for n in numbers])
-        numbered = saved.selectExpr(f"{stage} * {per_stage} + treeID AS tree", "nodeData.*")
-        nodes = numbered.selectExpr(
+        n_opening, rate = self.settings.opening_trees, float(self.settings.learning_rate)
+        # After its first tree, MLlib fits twice the residual, so gains are four times as large.
+        parts = [
+            _saved_nodes(spark, self.boosted)
+            .where(F.col("tree") < self.n_trees)
+            .withColumn("share", F.expr(f"if(tree = 0, 1D, {rate / 2!r}D)"))
+            .withColumn("gain", F.expr("if(tree = 0, gain, gain / 4)"))
+            .withColumn("tree", F.col("tree") + n_opening)
+        ]
+        if self.opening is not None:
+            share = F.lit(self.settings.opening_rate / n_opening)
+            parts.append(_saved_nodes(spark, self.opening).withColumn("share", share))
+
+        stocks = f"array({', '.join(map(str, self.stocks))})"
+        category = f"double(greatest(array_position({stocks}, stock) - 1, 0))"
+        goes_left = f"kind = 'category' AND array_contains(rule, {category})"
+        nodes = reduce(DataFrame.unionByName, parts).selectExpr(
             "*",
-            "leftChild < 0 AS leaf",
-            "NOT leaf AND split.numCategories < 0 AS numeric",
-            "CAST(if(numeric, array(), split.leftCategoriesOrThreshold) AS array<int>) AS listed",
+            "split.leftCategoriesOrThreshold AS rule",
+            "if(leftChild < 0, 'leaf', if(split.numCategories < 0, 'numeric', 'category')) AS kind",
         )
+        left = F.expr(f"filter(sequence({_UNKNOWN_STOCK}, {n_stocks - 1}), stock -> {goes_left})")
         inputs = name_at(["", "stock_id_idx", *features], "split.featureIndex + 1")
-        return nodes.withColumn("feature", inputs).selectExpr(
+        constant = f"if(tree = 0, {self.base!r}D, 0D)"
+        return nodes.withColumns({"feature": inputs, "left_stocks": left}).selectExpr(
             "tree",
             "id AS node",
-            "CASE WHEN leaf THEN 'leaf' WHEN numeric THEN 'numeric' ELSE 'category' END AS kind",
+            "kind",
             "feature",
-            "if(numeric, split.leftCategoriesOrThreshold[0], 0D) AS threshold",
-            f"array_remove(listed, {n_stocks}) AS left_categories",
-            f"numeric OR array_contains(listed, {n_stocks}) AS missing_left",
+            "if(kind = 'numeric', rule[0], 0D) AS threshold",
+            f"array_remove(left_stocks, {_UNKNOWN_STOCK}) AS left_categories",
+            f"kind = 'numeric' OR array_contains(left_stocks, {_UNKNOWN_STOCK}) AS missing_left",
             "leftChild AS left_node",
             "rightChild AS right_node",
             # MLlib states the gain per unit of the weight that reaches the node.
-            "if(leaf, 0D, gain * impurityStats[0]) AS gain",
-            f"if(leaf, prediction * {share!r}D + if(tree = 0, {self.base!r}D, 0D), 0D) leaf_value",
+            "if(kind = 'leaf', 0D, gain * impurityStats[0]) AS gain",
+            f"if(kind = 'leaf', prediction * share + {constant}, 0D) AS leaf_value",
         )
 
 
-def grow(
-    vectors: DataFrame, held_out_fold: int, settings: BoostingSettings
-) -> Iterator[tuple[Booster, DataFrame]]:
-    """Boost on the other folds' rows of cached `tree_vectors`.
-
-    After each stage, yields the model so far and all rows with its `prediction`. Those rows can be
-    used until the next stage is asked for.
-    """
-    training = f"fold != {held_out_fold}"
-    base, n_rows = vectors.where(training).agg(best_factor("1"), F.count("*")).first()
-    if not n_rows:
-        raise ValueError("training needs usable rows in at least two folds")
-    layout = vectors.schema["vector"].metadata["ml_attr"]
-    n_categories = layout["attrs"]["nominal"][0]["num_vals"]
-    if n_rows < n_categories:
-        vectors = _without_stock(vectors, layout["num_attrs"])
-    booster = Booster(base, settings.learning_rate)
-    rows, checkpoint = vectors.drop("features").withColumn("prediction", F.lit(base)), None
-    corrected = F.expr(f"prediction + {float(settings.learning_rate)!r}D * correction")
-    for number in range(settings.stages):
-        if number and number % settings.checkpoint_stages == 0:
-            outdated, checkpoint = checkpoint, Scratch(rows.sparkSession, rows.write.parquet)
-            rows = checkpoint.location.read(rows.schema)
-            if outdated:
-                outdated.discard()
-        stage = RandomForestRegressor(
-            featuresCol="vector",
-            labelCol="residual",
-            weightCol="weight",
-            predictionCol="correction",
-            numTrees=settings.trees_per_stage,
-            maxDepth=settings.max_depth,
-            bootstrap=False,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=max(settings.max_bins, n_categories),
-            seed=settings.seed + number,
-        ).fit(rows.where(training).withColumn("residual", F.expr("target - prediction")))
-        booster = replace(booster, stages=(*booster.stages, stage))
-        rows = stage.transform(rows).withColumn("prediction", corrected).drop("correction")
-        yield booster, rows
-
-
-def _without_stock(vectors: DataFrame, width: int) -> DataFrame:
-    """Blank the stock index. MLlib refuses a category that has more values than there are rows."""
-    blank = ElementwiseProduct(
-        scalingVec=[0.0] + [1.0] * (width - 1), inputCol="vector", outputCol="blanked"
-    )
-    return blank.transform(vectors).drop("vector").withColumnRenamed("blanked", "vector")
+def _saved_nodes(
+    spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel
+) -> DataFrame:
+    saved = Scratch(spark, model.save).location / "data"
+    return saved.read().selectExpr("treeID AS tree", "nodeData.*")
 
 
-def fit_boosted_trees(
-    vectors: DataFrame, held_out_fold: int, settings: BoostingSettings
-) -> Booster:
-    """The model after all stages."""
-    booster, _ = deque(grow(vectors, held_out_fold, settings), maxlen=1)[0]
-    return booster
+def _tree_parameters(booster: Booster) -> dict:
+    settings = booster.settings
+    return {
+        "featuresCol": "vector",
+        "labelCol": "residual",
+        "weightCol": "weight",
+        "maxDepth": settings.max_depth,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": str(float(settings.feature_share)),
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "maxBins": max(settings.max_bins, len(booster.stocks)),
+    }
 
 
-def held_out_forecasts(vectors: DataFrame, fold: int, settings: BoostingSettings) -> DataFrame:
-    """The fold's rows, with the `prediction` of a model that is fitted without them."""
-    _, rows = deque(grow(vectors, fold, settings), maxlen=1)[0]
-    return rows.where(f"fold = {fold}")
-
-
-def fit_with_early_stopping(
-    vectors: DataFrame, held_out_fold: int, settings: BoostingSettings, patience: int
-) -> tuple[Booster, list[tuple[float, float]]]:
-    """Boost until `patience` stages in a row bring no new lowest held-out error.
-
-    Returns the model as of its best stage, and the training and held-out RMSPE after every stage.
-    """
-    parts = [rmspe(f"if(fold {test} {held_out_fold}, prediction, NULL)") for test in ("!=", "=")]
-    best, lowest, curve = None, math.inf, []
-    for booster, rows in grow(vectors, held_out_fold, settings):
-        train_error, held_out_error = rows.agg(*parts).first()
-        curve.append((train_error, held_out_error))
-        if held_out_error < lowest:
-            best, lowest = booster, held_out_error
-        elif len(booster.stages) - len(best.stages) >= patience:
-            break
-    return best, curve
+@dataclass(frozen=True)
+class FoldFit:
+    """Fits on cached `tree_rows` with `n_features` features each, leaving out those of `fold`."""
+
+    rows: DataFrame
+    n_features: int
+    fold: int
+    settings: BoostingSettings
+
+    def _training(self, booster: Booster) -> DataFrame:
+        return booster.residuals(self.rows.where(F.col("fold") != self.fold), self.n_features)
+
+    def _held_out(self, booster: Booster) -> DataFrame:
+        return booster.residuals(self.rows.where(F.col("fold") == self.fold), self.n_features)
+
+    def _opened(self) -> Booster:
+        training = self.rows.where(F.col("fold") != self.fold)
+        stocks = fetch_small(training.select(_stock()).distinct(), MAX_BROADCAST_ROWS, "stocks")
+        if not stocks.num_rows:
+            raise ValueError("training needs usable rows in at least two folds")
+        base = training.agg(best_factor("1")).first()[0]
+        booster = Booster(sorted(stocks[0].to_pylist()), base, self.settings)
+        if not self.settings.opening_trees:
+            return booster
+        forest = RandomForestRegressor(
+            predictionCol="opening",
+            numTrees=self.settings.opening_trees,
+            bootstrap=False,
+            seed=self.settings.seed - 1,
+            **_tree_parameters(booster),
+        )
+        return replace(booster, opening=forest.fit(self._training(booster)))
+
+    def _boosted(self, opened: Booster, n_trees: int) -> Booster:
+        spark = self.rows.sparkSession
+        # MLlib cuts the lineage of its running forecasts only if it has a folder for that.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(fresh_folder(spark, "checkpoints").uri)
+        boosting = GBTRegressor(
+            predictionCol="correction",
+            maxIter=n_trees,
+            stepSize=self.settings.learning_rate / 2,
+            seed=self.settings.seed,
+            **_tree_parameters(opened),
+        )
+        return replace(opened, boosted=boosting.fit(self._training(opened)), n_trees=n_trees)
+
+    def model(self) -> Booster:
+        """The model with all its trees."""
+        return self._boosted(self._opened(), self.settings.trees)
+
+    def held_out_forecasts(self, model: Booster | None = None) -> DataFrame:
+        """The fold's rows with the `prediction` of the whole model, fitted now unless given."""
+        model = model or self.model()
+        rows = model.boosted.transform(self._held_out(model))
+        return rows.withColumn("prediction", F.expr("start + correction"))
+
+    def stopped_early(self, patience: int) -> tuple[Booster, list[tuple[float, float]]]:
+        """Boost until `patience` trees in a row bring no new lowest held-out error.
+
+        Returns the model as of its best tree, and the training and held-out RMSPE after each one.
+        MLlib has no patience of its own, so ever longer fits are tried. They share their first
+        trees, and the earlier ones together cost less than the last.
+        """
+        opened, n_trees = self._opened(), patience
+        while True:
+            n_trees = min(3 * n_trees, self.settings.trees)
+            model = self._boosted(opened, n_trees)
+            parts = self._training(model), self._held_out(model)
+            curve, best = list(zip(*(_error_curve(model.boosted, part) for part in parts))), 0
+            for number, (_, error) in enumerate(curve):
+                best = number if error < curve[best][1] else best
+                if number - best >= patience or number + 1 == self.settings.trees:
+                    return replace(model, n_trees=best + 1), curve[: number + 1]
+
+
+def _error_curve(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    """The RMSPE after each tree. MLlib divides squared errors by the weights, not by the rows."""
+    mean_weight = rows.agg(F.avg("weight")).first()[0]
+    return [math.sqrt(mean * mean_weight) for mean in model.evaluateEachIteration(rows, "squared")]

@@ -55,8 +55,7 @@ class DescentSettings:
     patience: training stops after this many epochs without a better held-out error.
     plateau: after every so many such epochs, the learning rate is multiplied by `decay`.
     momentum: the share of one epoch's change in the weights that is added to the next one's.
-    min_steps: batches shrink below `batch_size` to give a partition this many steps per epoch.
-    shard_rows: the fewest and the most rows that a partition should hold.
+    shard_rows: the rows that a partition holds. The cluster's size has no bearing on the model.
     fan_in: how many partitions' weights one task, or the application itself, averages at most.
     """
 
@@ -67,9 +66,8 @@ class DescentSettings:
     decay: float = 0.2
     min_learning_rate: float = 1e-6
     momentum: float = 0.5
-    batch_size: int = 512
-    min_steps: int = 8
-    shard_rows: tuple[int, int] = (500, 200_000)
+    batch_size: int = 256
+    shard_rows: int = 50_000
     fan_in: int = 32
     seed: int = 42
 
@@ -176,7 +174,7 @@ class _LocalTrainer:
         flat, total = start.copy(), 0.0
         grad, drift, energy = np.zeros((3, len(flat)), flat.dtype)
         weights, grads = self.unflatten(flat), self.unflatten(grad)
-        steps = max(math.ceil(len(chosen) / self.settings.batch_size), self.settings.min_steps)
+        steps = max(math.ceil(len(chosen) / self.settings.batch_size), 1)
         batches = filter(len, np.array_split(rng.permutation(chosen), steps))
         for step, batch in enumerate(batches, start=1):
             errors, back = self._errors(rows, batch, weights, grads, rng)

@@ -1,6 +1,5 @@
 """Cross-validation: the layout of training rows, and reports of the error."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import Evaluator
@@ -22,12 +21,6 @@ def training_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions, *BUCKET).sortWithinPartitions(*BUCKET)
 
 
-def partition_count(rows: DataFrame, fewest_rows: int, most_rows: int) -> int:
-    """Enough partitions to use every core, as long as each keeps a size within the given bounds."""
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
-
-
 def cv_report(out_of_fold: DataFrame, *constants: str) -> DataFrame:
     """Each fold's `n_rows` and `rmspe`, and as `mean_rmspe` the plain mean of those errors.
 

@@ -11,6 +11,7 @@ Each family has a folder of its own, holding:
 """
 
 import logging
+import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,12 +19,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.metrics import usable_target
 from tickloom.models import boosting
 from tickloom.models.descent import DescentSettings, train_folds
 from tickloom.models.ensemble import DESIGNS, SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
-from tickloom.models.validation import cv_report, partition_count, training_layout
+from tickloom.models.validation import cv_report, training_layout
 from tickloom.operators.encoding import index_count, number_stocks
 from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
 from tickloom.operators.folds import FOLD_SEEDS, FOLDS, shuffled_folds
@@ -99,9 +99,9 @@ class TrainingRun:
     def _normalizers(self) -> DataFrame:
         return materialize(fit_normalizers(self._dense, ALL_FEATURES))
 
-    def partitions(self, bounds: tuple[int, int]) -> int:
-        """How many partitions the usable rows need, given the fewest and most rows for each."""
-        return partition_count(self.data.table("train_targets").where(usable_target()), *bounds)
+    def partitions(self, rows_each: int) -> int:
+        """How many partitions the usable rows need."""
+        return max(1, math.ceil(self.data.usable_labels().count() / rows_each))
 
     def _in_folds(self, rows: DataFrame, seed: int) -> DataFrame:
         """The usable rows, with their `fold`."""
@@ -114,11 +114,11 @@ class TrainingRun:
         return normalize(self._in_folds(dense, seed), Normalizer.load(saved, ALL_FEATURES))
 
     @contextmanager
-    def tree_rows(self) -> Iterator[DataFrame]:
+    def tree_rows(self, settings: boosting.BoostingSettings) -> Iterator[DataFrame]:
         """The usable rows' tree inputs and folds, cached for fitting."""
         rows = self._in_folds(tree_inputs(self.features, self.dictionary), FOLD_SEEDS["trees"])
-        vectors = boosting.tree_vectors(rows, len(TREE_FEATURES), self.n_stocks)
-        with cached(training_layout(vectors, self.partitions(boosting.PARTITION_ROWS))) as laid_out:
+        partitions = self.partitions(settings.partition_rows)
+        with cached(training_layout(boosting.tree_rows(rows), partitions)) as laid_out:
             yield laid_out
 
     def trees(self, settings: boosting.BoostingSettings) -> DataFrame:
@@ -126,10 +126,10 @@ class TrainingRun:
         folder = self._family_folder("trees", settings)
 
         def train(destination: str) -> None:
-            with self.tree_rows() as rows:
+            with self.tree_rows(settings) as rows:
 
                 def fit(fold: int) -> None:
-                    booster = boosting.fit_boosted_trees(rows, fold, settings)
+                    booster = boosting.FoldFit(rows, len(TREE_FEATURES), fold, settings).model()
                     nodes = booster.to_nodes(self.spark, TREE_FEATURES, self.n_stocks)
                     save(nodes.coalesce(1), _model_at(folder, fold))
 

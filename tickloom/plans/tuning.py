@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import usable_target
-from tickloom.models import boosting
-from tickloom.models.boosting import QUICK, BoostingSettings
+from tickloom.models.boosting import BoostingSettings, FoldFit, tree_rows
 from tickloom.models.validation import RmspeEvaluator, training_layout
 from tickloom.operators.context import attach_context, context_stats
 from tickloom.operators.feature_sets import TREE_FEATURES, select_tree_inputs
@@ -22,7 +21,7 @@ from tickloom.session import side_by_side
 from tickloom.sources.outputs import Folder, load_or_build, save
 from tickloom.sources.storage import cached, local_table, materialize
 
-EARLY_STOPPING = BoostingSettings(stages=100, learning_rate=0.35)
+EARLY_STOPPING = BoostingSettings(trees=100, learning_rate=0.35, opening_trees=0)
 
 
 def boosted_trees_early_stopping(
@@ -41,13 +40,14 @@ def boosted_trees_early_stopping(
     folder = run.folder("early_stopping", (settings, patience))
 
     def errors() -> DataFrame:
-        with run.tree_rows() as rows:
-            best, curve = boosting.fit_with_early_stopping(rows, FOLDS[0], settings, patience)
+        with run.tree_rows(settings) as rows:
+            fit = FoldFit(rows, len(TREE_FEATURES), FOLDS[0], settings)
+            best, curve = fit.stopped_early(patience)
         nodes = best.to_nodes(spark, TREE_FEATURES, run.n_stocks)
         save(nodes.withColumn("fold", F.lit(FOLDS[0])).coalesce(1), folder / "model")
         return local_table(
             spark,
-            [(number, *pair, number == len(best.stages)) for number, pair in enumerate(curve, 1)],
+            [(number, *pair, number == best.n_trees) for number, pair in enumerate(curve, 1)],
             struct(round_no=INT, train_rmspe=DOUBLE, valid_rmspe=DOUBLE, is_best=BOOLEAN),
         )
 
@@ -58,19 +58,20 @@ def tune_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     feature_store: Folder = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BoostingSettings(),
     depths: Sequence[int] = (3, 5, 7),
     feature_percents: Sequence[int] = (30, 60),
 ) -> DataFrame:
     """Cross-validate every tree depth with every feature share, and mark the best setting."""
     run = TrainingRun(spark, data_dir, feature_store=feature_store)
     grid = sorted(product(depths, feature_percents))
-    with run.tree_rows() as rows:
+    with run.tree_rows(settings) as rows:
 
         def held_out_error(case: tuple[tuple[int, int], int]) -> float | None:
             (depth, percent), fold = case
             tried = replace(settings, max_depth=depth, feature_share=percent / 100)
-            return RmspeEvaluator().evaluate(boosting.held_out_forecasts(rows, fold, tried))
+            fit = FoldFit(rows, len(TREE_FEATURES), fold, tried)
+            return RmspeEvaluator().evaluate(fit.held_out_forecasts())
 
         n_rows = rows.count()
         errors = side_by_side(spark, held_out_error, product(grid, FOLDS))
@@ -97,7 +98,7 @@ def leak_free_cross_validation(
     data_dir: str,
     output_dir: Folder = None,
     feature_store: Folder = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Out-of-fold tree forecasts for market moments that the model has seen nothing of.
 
@@ -111,15 +112,14 @@ def leak_free_cross_validation(
         rows = materialize(run.features.withColumn("fold", hash_fold(["time_id"])))
         time_stats = materialize(context_stats(rows, "time_id"))
         usable = rows.where(usable_target())
-        n_stocks, partitions = run.n_stocks, run.partitions(boosting.PARTITION_ROWS)
+        dictionary, partitions = run.dictionary, run.partitions(settings.partition_rows)
 
         def held_out(fold: int) -> DataFrame:
             stock_stats = context_stats(usable.where(f"fold != {fold}"), "stock_id")
             extended = attach_context(usable, time_stats, stock_stats)
-            inputs = select_tree_inputs(extended, run.dictionary)
-            vectors = boosting.tree_vectors(inputs, len(TREE_FEATURES), n_stocks)
-            with cached(training_layout(vectors.drop("features"), partitions)) as laid_out:
-                forecasts = boosting.held_out_forecasts(laid_out, fold, settings)
+            inputs = tree_rows(select_tree_inputs(extended, dictionary))
+            with cached(training_layout(inputs, partitions)) as ready:
+                forecasts = FoldFit(ready, len(TREE_FEATURES), fold, settings).held_out_forecasts()
                 return materialize(forecasts.select(*OUT_OF_FOLD))
 
         folds = [row.fold for row in usable.select("fold").distinct().take(N_FOLDS)]
