@@ -5,14 +5,13 @@ that it resembles, or for nothing. Viterbi decoding finds the reading with the l
 channel's costs and those of a character language model. All costs are in nats.
 """
 
-from __future__ import annotations
-
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,31 +48,31 @@ _BEAM = 15.0
 _BOUNDARY = " " * (ORDER - 1)
 
 
+def count_grams(docs: DataFrame, max_grams: int) -> pa.Table:
+    """The commonest n-grams within the words of `text`. A word weighs the log of its frequency."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    words = docs.select(F.explode(found).alias("word")).groupBy("word").count()
+    padded = F.concat(F.lit(_BOUNDARY), "word", F.lit(" "))
+    grams = words.select(
+        F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"))).alias("gram"),
+        (F.floor(F.log2("count")) + 1).alias("weight"),
+    )
+    totals = grams.groupBy("gram").agg(F.sum("weight").alias("count"))
+    return totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
+
+
 class CharacterModel:
-    """Character n-grams within words, smoothed after Witten and Bell. A space ends a word."""
+    """The n-grams of `count_grams`, smoothed after Witten and Bell. A space ends a word."""
 
-    def __init__(self, grams: Mapping[str, float]):
-        self.counts, self.totals, self.followers = Counter(), Counter(), Counter()
-        for gram, count in grams.items():
+    def __init__(self, grams: pa.Table):
+        self.counts, self.totals, self.followers = (defaultdict(int) for _ in range(3))
+        for gram, count in zip(grams["gram"].to_pylist(), grams["count"].to_pylist()):
             for start in range(ORDER):
                 self.counts[gram[start:]] += count
         for gram, count in self.counts.items():
             self.totals[gram[:-1]] += count
             self.followers[gram[:-1]] += 1
 
-    @classmethod
-    def fit(cls, docs: DataFrame, max_grams: int) -> CharacterModel:
-        """Learn the commonest n-grams of `text`. A word weighs the logarithm of its frequency."""
-        found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
-        words = docs.select(F.explode(found).alias("word")).groupBy("word").count()
-        padded = F.concat(F.lit(_BOUNDARY), "word", F.lit(" "))
-        grams = words.select(
-            F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"))).alias("gram"),
-            (F.floor(F.log2("count")) + 1).alias("weight"),
-        )
-        totals = grams.groupBy("gram").agg(F.sum("weight").alias("count"))
-        return cls(dict(totals.orderBy(F.desc("count"), "gram").limit(max_grams).collect()))
-
     def cost(self, history: str, character: str) -> float:
         chance = 1 / (self.followers[""] + 100)
         for start in range(len(history), -1, -1):
@@ -107,10 +106,10 @@ def _member_table(characters: str) -> np.ndarray:
 class Restorer:
     """Restores one task's texts, and remembers the stretches that it has decoded."""
 
-    def __init__(self, model: CharacterModel):
+    def __init__(self, grams: pa.Table):
         self.is_letter = letter_table()
         self.is_sign, self.is_spacer = _member_table("".join(LOOK_ALIKES)), _member_table(SPACERS)
-        self.cost = lru_cache(1 << 18)(model.cost)
+        self.cost = lru_cache(1 << 18)(CharacterModel(grams).cost)
         self.decode = lru_cache(1 << 17)(self._viterbi)
 
     def _viterbi(self, written: str) -> str:
