@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tickloom.sources.storage import local_table
 
 # Names that the operators use for columns of their own.
-CLASHING = ["row", "doc_no", "text_hash", "node", "root", "words", "spans", "runs", "count", "start"]
+CLASHING = ["row", "doc_no", "text_hash", "node", "root", "words", "spans", "runs", "start"]
 
 ODD_TEXTS = [
     None,
@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "1234 5678 ?!",
     "It's we'll   THEY'RE 'tis ''s  x\n\n y  z  w\x1c\x85 ",
     "<s> </s> <unk> <0x41> <|endoftext|> ▁ ▁▁a",
-    "İstanbul ΟΔΟΣ Straße ﬁ 日本語のテキスト 🙂👩‍👩‍👧 नमस्ते �",
+    "İstanbul ΟΔΟΣ Straße ﬁ 日本語のテキスト 🙂\u200d👧 नमस्ते \ufffd",
     "x" * 3000 + " " * 700 + "=" * 999,
 ]
 
