@@ -23,7 +23,9 @@ from tickloom.schema import DOUBLE, DOUBLES, INT, struct
 from tickloom.sources.inputs import TEST_TABLES, MarketData
 from tickloom.sources.storage import local_table
 
-SMALL_TREES = BoostingSettings(trees=3, opening_trees=3, learning_rate=0.5, max_depth=3)
+SMALL_TREES = BoostingSettings(
+    trees=2, opening_stages=2, stage_trees=2, learning_rate=0.5, max_depth=3
+)
 SETTINGS = {
     "trees": SMALL_TREES,
     "embedding": DescentSettings(max_epochs=8, patience=3, learning_rate=0.003),
@@ -173,7 +175,7 @@ def test_exported_nodes_forecast_like_the_fitted_trees(spark):
     rows.append((1, 0.002, 4, [0.0, -1.0]))
     schema = struct(fold=INT, target=DOUBLE, stock_id_idx=INT, features=DOUBLES)
     inputs = local_table(spark, rows, schema)
-    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=5)
+    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=5, opening_leaf_rows=5)
 
     fit = FoldFit(tree_rows(inputs), 2, 1, settings)
     booster = fit.model()
@@ -197,7 +199,8 @@ def test_a_stock_effect_is_learned_from_fewer_rows_than_there_are_stocks(spark):
         "int(id % 3 * 55) AS stock_id_idx",
         "array(0D) AS features",
     )
-    fit = FoldFit(tree_rows(rows), 1, 2, replace(SMALL_TREES, feature_share=1, min_leaf_rows=3))
+    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=3, opening_leaf_rows=3)
+    fit = FoldFit(tree_rows(rows), 1, 2, settings)
     forest = Forest.from_nodes(fit.model().to_nodes(spark, ["x"], n_stocks=112).toPandas(), ["x"])
     assert RmspeEvaluator().evaluate(with_held_out_forecast(rows, {2: forest})) < 1e-6
 
@@ -208,7 +211,7 @@ def test_models_too_large_to_load_are_refused_before_training():
 
 
 def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_path):
-    settings = BoostingSettings(trees=30, learning_rate=1.0, max_depth=4, opening_trees=0)
+    settings = BoostingSettings(trees=30, learning_rate=1.0, max_depth=4, opening_stages=0)
     curve = tuning.boosted_trees_early_stopping(spark, signal_dir, tmp_path, store, settings, 2)
     curve = curve.toPandas().sort_values("round_no", ignore_index=True)
     best = curve.valid_rmspe.idxmin() + 1
@@ -218,7 +221,7 @@ def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_pat
 
 
 def test_tuning_marks_the_lowest_mean_error(spark, signal_dir, store):
-    settings = replace(SMALL_TREES, trees=1, opening_trees=0)
+    settings = replace(SMALL_TREES, trees=1, opening_stages=0)
     rows = tuning.tune_boosted_trees(spark, signal_dir, store, settings, (1, 3), (60,)).collect()
     assert [(row.max_depth, row.is_best) for row in rows] == [(1, False), (3, True)]
     assert {row.n_rows for row in rows} == {721}

@@ -3,7 +3,7 @@
 One `GBTRegressor` fit grows all boosted trees, so the rows are binned once and their running
 forecasts stay on the executors. It takes its first tree at full weight, though, which overfits
 noisy labels in a way that later trees do not repair. Boosting therefore starts from an *opening*:
-the best constant plus the shrunk mean of a few trees, which leaves that first tree little to do.
+the best constant and a few shrunk stages of bagged trees, which leave that first tree little to do.
 """
 
 from __future__ import annotations
@@ -40,9 +40,9 @@ _UNKNOWN_STOCK = -1
 class BoostingSettings:
     """How trees are grown. The defaults are those of a full production fit.
 
-    The mean of `opening_trees` counts with `opening_rate`, and `trees` are boosted from there. Each
-    tree sees `row_share` of the rows, and each split `feature_share` of the inputs. Rows are
-    sampled in partitions of `partition_rows`, so a model does not depend on the cluster.
+    Each of `opening_stages` adds `opening_rate` times the mean of `stage_trees`, and `trees` are
+    boosted from there. A tree sees `row_share` of the rows, and a split `feature_share` of the
+    inputs. Rows are sampled in partitions of `partition_rows`, whatever the size of the cluster.
     """
 
     trees: int = 2500
@@ -50,15 +50,18 @@ class BoostingSettings:
     max_depth: int = 7
     row_share: float = 0.6
     feature_share: float = 0.3
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 50
     max_bins: int = 64
-    opening_trees: int = 8
-    opening_rate: float = 0.9
+    opening_stages: int = 2
+    stage_trees: int = 6
+    opening_rate: float = 0.8
+    opening_leaf_rows: int = 20
     partition_rows: int = 250_000
     seed: int = 55384
 
     def __post_init__(self):
-        nodes = N_FOLDS * (self.opening_trees + self.trees) * (2 ** (self.max_depth + 1) - 1)
+        n_trees = self.opening_stages * self.stage_trees + self.trees
+        nodes = N_FOLDS * n_trees * (2 ** (self.max_depth + 1) - 1)
         if nodes > MAX_NODES:
             raise ValueError(f"the models could have {nodes:,} nodes; at most {MAX_NODES:,} load")
 
@@ -84,7 +87,7 @@ class Booster:
     stocks: list[int]
     base: float
     settings: BoostingSettings
-    opening: RandomForestRegressionModel | None = None
+    opening: tuple[RandomForestRegressionModel, ...] = ()
     boosted: GBTRegressionModel | None = None
     n_trees: int = 0
 
@@ -97,25 +100,26 @@ class Booster:
         layout = {"ml_attr": {"num_attrs": 1 + n_features, "attrs": attributes}}
         vector = array_to_vector(F.concat(F.array(category), "features"))
         rows, start = rows.select("*", vector.alias("vector", metadata=layout)), F.lit(self.base)
-        if self.opening is not None:
-            rows = self.opening.transform(rows)
-            start += self.settings.opening_rate * F.col("opening")
+        for stage in self.opening:
+            rows = stage.transform(rows)
+            start += self.settings.opening_rate * F.col(stage.getPredictionCol())
         return rows.withColumns({"start": start, "residual": F.col("target") - start})
 
     def to_nodes(self, spark: SparkSession, features: Sequence[str], n_stocks: int) -> DataFrame:
         """The rows of a node table, without `fold`. The first tree's leaves hold the constant."""
-        n_opening, rate = self.settings.opening_trees, float(self.settings.learning_rate)
+        per_stage, rate = self.settings.stage_trees, float(self.settings.learning_rate)
         # After its first tree, MLlib fits twice the residual, so gains are four times as large.
         parts = [
             _saved_nodes(spark, self.boosted)
             .where(F.col("tree") < self.n_trees)
             .withColumn("share", F.expr(f"if(tree = 0, 1D, {rate / 2!r}D)"))
             .withColumn("gain", F.expr("if(tree = 0, gain, gain / 4)"))
-            .withColumn("tree", F.col("tree") + n_opening)
+            .withColumn("tree", F.col("tree") + len(self.opening) * per_stage)
         ]
-        if self.opening is not None:
-            share = F.lit(self.settings.opening_rate / n_opening)
-            parts.append(_saved_nodes(spark, self.opening).withColumn("share", share))
+        for number, stage in enumerate(self.opening):
+            tree, share = F.col("tree") + number * per_stage, self.settings.opening_rate / per_stage
+            saved = _saved_nodes(spark, stage)
+            parts.append(saved.withColumns({"tree": tree, "share": F.lit(share)}))
 
         stocks = f"array({', '.join(map(str, self.stocks))})"
         category = f"double(greatest(array_position({stocks}, stock) - 1, 0))"
@@ -160,7 +164,6 @@ def _tree_parameters(booster: Booster) -> dict:
         "maxDepth": settings.max_depth,
         "subsamplingRate": settings.row_share,
         "featureSubsetStrategy": str(float(settings.feature_share)),
-        "minInstancesPerNode": settings.min_leaf_rows,
         "maxBins": max(settings.max_bins, len(booster.stocks)),
     }
 
@@ -187,16 +190,17 @@ class FoldFit:
             raise ValueError("training needs usable rows in at least two folds")
         base = training.agg(best_factor("1")).first()[0]
         booster = Booster(sorted(stocks[0].to_pylist()), base, self.settings)
-        if not self.settings.opening_trees:
-            return booster
-        forest = RandomForestRegressor(
-            predictionCol="opening",
-            numTrees=self.settings.opening_trees,
-            bootstrap=False,
-            seed=self.settings.seed - 1,
-            **_tree_parameters(booster),
-        )
-        return replace(booster, opening=forest.fit(self._training(booster)))
+        for number in range(1, self.settings.opening_stages + 1):
+            stage = RandomForestRegressor(
+                predictionCol=f"opening_{number}",
+                numTrees=self.settings.stage_trees,
+                minInstancesPerNode=self.settings.opening_leaf_rows,
+                bootstrap=False,
+                seed=self.settings.seed - number,
+                **_tree_parameters(booster),
+            ).fit(self._training(booster))
+            booster = replace(booster, opening=(*booster.opening, stage))
+        return booster
 
     def _boosted(self, opened: Booster, n_trees: int) -> Booster:
         spark = self.rows.sparkSession
@@ -206,6 +210,7 @@ class FoldFit:
         boosting = GBTRegressor(
             predictionCol="correction",
             maxIter=n_trees,
+            minInstancesPerNode=self.settings.min_leaf_rows,
             stepSize=self.settings.learning_rate / 2,
             seed=self.settings.seed,
             **_tree_parameters(opened),

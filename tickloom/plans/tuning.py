@@ -21,7 +21,7 @@ from tickloom.session import side_by_side
 from tickloom.sources.outputs import Folder, load_or_build, save
 from tickloom.sources.storage import cached, local_table, materialize
 
-EARLY_STOPPING = BoostingSettings(trees=100, learning_rate=0.35, opening_trees=0)
+EARLY_STOPPING = BoostingSettings(trees=100, learning_rate=0.35, opening_stages=0)
 
 
 def boosted_trees_early_stopping(
