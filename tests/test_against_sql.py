@@ -1,6 +1,7 @@
 """Every job that SQL can state returns what DuckDB returns, on given and on very dirty data."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -23,17 +24,28 @@ def test_most_jobs_are_stated_in_sql():
     assert len(CASES) >= 57
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_job_matches_its_sql(spark, sample_dir, odd_dir, name):
-    job, sql = CASES[name]
+@pytest.fixture(scope="module")
+def comparisons(spark, sample_dir, odd_dir, request) -> Iterator[dict[str, list[Future]]]:
+    """The selected jobs' comparisons, run several at a time since each leaves most cores idle."""
 
-    def check(data_dir: str) -> None:
+    def check(name: str, data_dir: str) -> None:
+        job, sql = CASES[name]
         expected = run_sql(sql, data_dir)
         assert expected.num_rows
         assert_same_rows(job(spark, data_dir), expected)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, (sample_dir, odd_dir)))
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            name: [pool.submit(check, name, data_dir) for data_dir in (sample_dir, odd_dir)]
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 @pytest.mark.parametrize(
