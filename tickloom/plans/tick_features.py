@@ -80,7 +80,8 @@ def trade_tail_stats(
 def half_bucket_volatility(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The volatility of both book levels and of the trades in each half of each bucket."""
     book, trades = (
-        buckets.slice_volatility(_measured(spark, data_dir, scope, feed), feed) for feed in (BOOK, TRADE)
+        buckets.slice_volatility(_measured(spark, data_dir, scope, feed), feed)
+        for feed in (BOOK, TRADE)
     )
     return book.unionByName(trades).withColumnRenamed("slice_no", "half")
 
