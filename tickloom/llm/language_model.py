@@ -105,12 +105,12 @@ def _shard_rows(part: pa.Array, shard: pa.Array, sums: np.ndarray) -> pa.RecordB
 def _task_counts(
     maxent: MaxEnt, common: pd.Index, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, *maxent.weights.swapaxes(1, 2).shape), np.float32)
+    counts = np.zeros((2, *maxent.weights.swapaxes(1, 2).shape))
     for piece in pieces(rows, _PIECE_BYTES):
         tokens = Tokens.of(piece["text"])
         maxent.add_counts(tokens, common.get_indexer(tokens.hashes), counts)
-    shards = np.arange(_SHARDS)
-    yield _shard_rows(pa.array(0 * shards), pa.array(shards), counts.reshape(_SHARDS, -1))
+    shards, sums = np.arange(_SHARDS), counts.astype(np.float32).reshape(_SHARDS, -1)
+    yield _shard_rows(pa.array(0 * shards), pa.array(shards), sums)
 
 
 def _add_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:

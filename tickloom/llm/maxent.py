@@ -127,13 +127,13 @@ class MaxEnt:
     def add_counts(self, tokens: Tokens, ranks: np.ndarray, counts: np.ndarray) -> None:
         """Add each weight's observed and expected count, whose difference is the gradient.
 
-        `counts` is indexed by those two, the softmax, the choice and the row.
+        The doubles `counts` are indexed by those two, the softmax, the choice and the row.
         """
         slots = slots_of(ranks, tokens.initials, self.n_own, len(self.slot_masses))
         for level, (rows, chances, choices) in enumerate(self._softmaxes(tokens, ranks, slots)):
             observed, expected = counts[:, level]
             cells = (rows + (choices << self.shape.row_bits)).ravel()
-            np.add.at(observed.reshape(-1), cells, np.float32(1))
-            for totals, column in zip(expected, np.ascontiguousarray(chances.T)):
+            np.add.at(observed.reshape(-1), cells, 1.0)
+            for totals, column in zip(expected, np.ascontiguousarray(chances.T, np.float64)):
                 for feature_rows in rows:
                     np.add.at(totals, feature_rows, column)
