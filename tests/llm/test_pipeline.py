@@ -35,9 +35,10 @@ def test_planted_faults_go_and_everything_else_is_encoded(spark, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
 
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == [*docs.drop("text").columns, "ids", "n_tokens"]
-    text = decode("ids", ByteVocabulary.load(tokenizer_file(BYTE_RANKS))).cast("string")
-    assert bag(result.select("doc_id", text, "n_chars")) == bag(
+    assert result.columns == [*docs.drop("text").columns, "ids", "n_tokens", "round_trips"]
+    assert result.selectExpr("every(round_trips)").first()[0]
+    decoded = decode(result, ByteVocabulary.load(tokenizer_file(BYTE_RANKS)))
+    assert bag(decoded.selectExpr("doc_id", "string(decoded)", "n_chars")) == bag(
         (doc_id, text or "", None if text is None else len(text))
         for doc_id, text in [*clean, planted[2], (203, "second ends")]
     )

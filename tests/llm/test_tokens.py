@@ -70,11 +70,14 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, shared_words)
     library, docs = library_encoding(vocabulary.ranks), documents(spark, rows)
     encoded = byte_bpe.encode(docs.selectExpr("*", "'stale' AS ids"), vocabulary, shared_words)
     assert encoded.columns == [*docs.columns, "ids"]
-    result = encoded.select("doc_id", "runs", "ids", byte_bpe.decode("ids", vocabulary))
+    result = byte_bpe.decode(encoded, vocabulary).select("doc_id", "runs", "ids", "decoded")
     assert bag(result) == bag(
         (doc_id, "runs", library.encode_ordinary(text or ""), (text or "").encode())
         for doc_id, text in rows
     )
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array(scalar-subquery") == 2, "the vocabulary is copied into every row"
+    assert plan.count("aggregate(") == 1 and len(plan) < 100_000
 
 
 def test_ranks_need_not_follow_the_order_of_merging(spark):

@@ -8,30 +8,36 @@ by their ids and folds the rare words where they stand. Only distinct words are
 from __future__ import annotations
 
 import base64
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches
 from tickloom.llm.batches import Words, binary_array, list_array, offsets_of, ranges
 from tickloom.llm.merging import merge_pairs
-from tickloom.llm.tables import let, most_frequent, stored_briefly, whole_text
+from tickloom.llm.tables import (
+    let,
+    limit_arrow_batches,
+    most_frequent,
+    stored_briefly,
+    whole_text,
+    with_literal,
+)
 from tickloom.llm.word_splitting import character_kinds, split_words
 
 # The fold takes time quadratic in a word's length. Longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 256
 
 _WORDS_PER_FOLD_TASK = 50_000
-_COUNTING_PIECE_BYTES = 1 << 20
+_COUNTED_BYTES = 1 << 21
 _RUNS = "array<struct<rare_word: binary, known_ids: array<int>>>"
 
 
@@ -55,19 +61,21 @@ class ByteVocabulary:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
 
-    def pair_ranks(self) -> Column:
+    def pair_ranks(self) -> pa.MapArray:
         """The literal rank map: `[left XOR right][left]` is the rank of the two tokens joined.
 
         Spark searches a map from its first entry on, so one large map is dealt into many tiny ones.
         """
-        maps = [{} for _ in range(1 << max(self.ranks.values()).bit_length())]
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    maps[left ^ right][left] = rank
-        text = json.dumps([entries or None for entries in maps], separators=(",", ":"))
-        return F.from_json(F.lit(text), "array<map<string,int>>").cast("array<map<int,int>>")
+        halves = (
+            (self.ranks.get(token[:cut], -1), self.ranks.get(token[cut:], -1), rank)
+            for token, rank in self.ranks.items()
+            for cut in range(1, len(token))
+        )
+        pairs = np.fromiter((pair for pair in halves if min(pair) >= 0), (np.int32, 3))
+        left, right, rank = pairs[np.argsort(pairs[:, 0] ^ pairs[:, 1], kind="stable")].T.copy()
+        n_maps = 1 << max(self.ranks.values()).bit_length()
+        offsets = (left ^ right).searchsorted(np.arange(n_maps + 1)).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, left, rank)
 
     def fold_merges(self, word: Column, pair_ranks: Column) -> Column:
         """The ids of a non-empty binary `word`, after merging pairs by rank, leftmost first.
@@ -133,52 +141,60 @@ class _Splitter:
         return np.flatnonzero([1] if word in self.ranks else merge_pairs(word, self.ranks)[1])
 
     def count_words(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            parts = []
-            for words in map(self, batches.pieces([batch["text"]], _COUNTING_PIECE_BYTES)):
-                counts = binary_array(words.symbols, np.append(0, words.ends)).value_counts()
-                parts.append(pa.RecordBatch.from_struct_array(counts))
-            groups = pa.Table.from_batches(parts).group_by("values", use_threads=False)
-            totals = groups.aggregate([("counts", "sum")])
-            yield from totals.rename_columns(["word", "count"]).to_batches()
+        for batch in batches.pieces(rows, _COUNTED_BYTES):
+            split = map(self, batches.pieces([batch["text"]]))
+            words = pa.chunked_array(binary_array(w.symbols, np.append(0, w.ends)) for w in split)
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
-@dataclass(frozen=True)
-class _EncodedWords:
-    """Words, known by their 64-bit hashes, with their ids."""
+def _packed_types(vocabulary: ByteVocabulary) -> dict[str, type]:
+    """Encoded words travel as their 64-bit hashes, how many ids each has, and all those ids."""
+    id_type = np.min_scalar_type(max(vocabulary.ranks.values())).type
+    return {"hashes": np.uint64, "lengths": np.uint16, "ids": id_type}
 
-    hashes: np.ndarray
-    offsets: np.ndarray
-    ids: np.ndarray
 
-    @classmethod
-    def of(cls, vocabulary: ByteVocabulary, folded: pa.Table) -> _EncodedWords:
-        """The folded words, and the tokens: a word that is a token is not merged at all."""
-        tokens = {"word": list(vocabulary.ranks), "ids": [[i] for i in vocabulary.ranks.values()]}
-        table = pa.concat_tables([pa.table(tokens, schema=folded.schema), folded])
-        hashes = []
-        for words in batches.pieces(table["word"].chunks):
-            data, offsets = batches.flat_bytes(words)
-            hashes.append(batches.span_hashes(data, offsets[:-1], offsets[1:]))
-        hashes, first = np.unique(np.concatenate(hashes), return_index=True)
-        ids = table["ids"].take(first).combine_chunks()
-        values = ids.values.to_numpy()
-        return cls(hashes, ids.offsets.to_numpy(), values.astype(np.min_scalar_type(values.max())))
+def _pack(types: dict[str, type], rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        data, offsets = batches.flat_bytes(batch["word"])
+        hashes = batches.span_hashes(data, offsets[:-1], offsets[1:])
+        parts = zip(types, (hashes, batch["ids"].value_lengths(), batch["ids"].flatten()))
+        yield pa.record_batch({name: [np.asarray(v, types[name]).tobytes()] for name, v in parts})
+
+
+def _share(vocabulary: ByteVocabulary, folded: DataFrame) -> Broadcast:
+    """The tokens, as a word that is a token is not merged at all, then the `folded` words."""
+    types = _packed_types(vocabulary)
+    tokens = {"word": list(vocabulary.ranks), "ids": [[id_] for id_ in vocabulary.ranks.values()]}
+    parts = next(_pack(types, [pa.record_batch(tokens)])).to_pylist()
+    packed = folded.mapInArrow(partial(_pack, types), ", ".join(f"{name} binary" for name in types))
+    parts += [row.asDict() for row in packed.collect()]
+    return folded.sparkSession.sparkContext.broadcast(parts)
 
 
 class _Replacer:
     """Turns one task's texts into runs: a rare word or none, then the ids of known words."""
 
-    def __init__(self, split: _Splitter, known: _EncodedWords):
-        self.split, self.known, self.index = split, known, pd.Index(known.hashes)
+    def __init__(self, split: _Splitter, types: dict[str, type], known: Broadcast):
+        hashes, lengths, self.ids = (
+            np.frombuffer(b"".join(part[name] for part in known.value), dtype)
+            for name, dtype in types.items()
+        )
+        order = hashes.argsort(kind="stable")
+        self.split, self.hashes, self.lengths = split, hashes[order], lengths[order]
+        self.first_ids = offsets_of(lengths).astype(np.int32)[order]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The first entry of each hash, or -1."""
+        distinct, inverse = np.unique(hashes, return_inverse=True)
+        entries = self.hashes.searchsorted(distinct) % len(self.hashes)
+        return np.where(self.hashes[entries] == distinct, entries, -1)[inverse]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = self.split(texts)
-        entries = self.index.get_indexer(words.hashes())
+        entries = self._find(words.hashes())
         is_rare = entries < 0
-        first_ids = self.known.offsets[entries]
-        n_ids = np.where(is_rare, 0, self.known.offsets[entries + 1] - first_ids)
-        ids = self.known.ids[ranges(first_ids, n_ids)].astype(np.int32)
+        n_ids = np.where(is_rare, 0, self.lengths[entries]).astype(np.int64)
+        ids = self.ids[ranges(self.first_ids[entries], n_ids)].astype(np.int32)
 
         runs = np.union1d(np.flatnonzero(is_rare), words.offsets)
         heads = runs[:-1]
@@ -199,36 +215,47 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, shared_words: int = 2_00
     A null or empty text has no ids, and equal pairs merge from the left. An existing column `ids`
     is replaced.
     """
+    limit_arrow_batches(docs.sparkSession)
     split, pair_ranks = _Splitter(vocabulary.ranks, character_kinds()), vocabulary.pair_ranks()
     counted = docs.select(whole_text()).mapInArrow(split.count_words, "word binary, count long")
     with stored_briefly(counted.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
         frequent = most_frequent(counts, shared_words).select("word")
-        ids = let(pair_ranks, partial(vocabulary.fold_merges, F.col("word"))).alias("ids")
         spread = frequent.repartition(1 + frequent.count() // _WORDS_PER_FOLD_TASK)
-        known = _EncodedWords.of(vocabulary, spread.select("word", ids).toArrow())
+        fold = partial(vocabulary.fold_merges, F.col("word"))
+        known = _share(vocabulary, with_literal(spread, "ids", pair_ranks, fold))
+
+    def all_ids(ranks: Column) -> Column:
+        def of_run(run: Column) -> Column:
+            with_rare = F.concat(vocabulary.fold_merges(run.rare_word, ranks), run.known_ids)
+            return F.when(F.length(run.rare_word) > 0, with_rare).otherwise(run.known_ids)
+
+        return F.flatten(F.transform("ids", of_run))
 
-    def run_ids(run: Column, ranks: Column) -> Column:
-        with_rare = F.concat(vocabulary.fold_merges(run.rare_word, ranks), run.known_ids)
-        return F.when(F.length(run.rare_word) > 0, with_rare).otherwise(run.known_ids)
+    replacer = partial(_Replacer, split, _packed_types(vocabulary), known)
+    runs = batches.map_texts("text", replacer, _RUNS)
+    return with_literal(docs.withColumn("ids", runs), "ids", pair_ranks, all_ids)
 
-    runs = batches.map_texts("text", lambda: _Replacer(split, known), _RUNS)
-    all_ids = let(pair_ranks, lambda ranks: F.transform("runs", lambda run: run_ids(run, ranks)))
-    rows = docs.select(F.struct("*").alias("row"), runs.alias("runs"))
-    encoded = F.col("row").withField("ids", F.flatten(all_ids))
-    return rows.select(encoded.alias("row")).select("row.*")
 
+def concatenate(rows: DataFrame, pieces: Sequence[bytes], into: str) -> DataFrame:
+    """`rows` with a column `into`: the binary `pieces` that their `ids` name, joined.
+
+    It is null where `ids` is null, and an id out of range is an error.
+    """
+
+    def joined(table: Column) -> Column:
+        # Spark joins only strings, but neither the casts nor the join touch their bytes.
+        parts = F.transform("ids", lambda id_: table[id_].cast("string"))
+        return F.array_join(parts, "").cast("binary")
 
-def concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """The binary `pieces` that an array of `ids` names, joined. An id out of range is an error."""
-    table = F.split(F.lit(",".join(piece.hex() for piece in pieces)), ",")
-    return F.unhex(F.array_join(F.transform(ids, lambda id_: table[id_]), ""))
+    return with_literal(rows, into, pa.array(pieces), joined)
 
 
-def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
-    """The bytes that an array of `ids` stands for; null for null."""
-    return concatenate(ids, vocabulary.pieces())
+def decode(rows: DataFrame, vocabulary: ByteVocabulary, into: str = "decoded") -> DataFrame:
+    """`rows` with the bytes that their `ids` stand for."""
+    return concatenate(rows, vocabulary.pieces(), into)
 
 
-def little_endian(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
-    """An array of `ids` as unsigned 32-bit integers, the form in which trainers read them."""
-    return concatenate(ids, [i.to_bytes(4, "little") for i in range(len(vocabulary.pieces()))])
+def pack_ids(rows: DataFrame, vocabulary: ByteVocabulary, into: str = "packed") -> DataFrame:
+    """`rows` with their `ids` as little-endian unsigned 32-bit integers, as trainers read them."""
+    pieces = [id_.to_bytes(4, "little") for id_ in range(max(vocabulary.ranks.values()) + 1)]
+    return concatenate(rows, pieces, into)

@@ -153,11 +153,12 @@ def byte_bpe_round_trip(
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     vocabulary = ByteVocabulary.load(tokenizer_file(rank_file))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return byte_bpe.encode(docs, vocabulary).select(
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    return byte_bpe.pack_ids(decoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.little_endian("ids", vocabulary), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,8 +1,9 @@
 """What the corpus operators share on the DataFrame side: document keys and intermediate tables."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from tickloom.sources.storage import Scratch
 KEY = ["doc_no", "text_hash"]
 
 _LAST_ID = 2**63 - 1
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUBQUERY_ARGUMENTS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 
 
 def whole_text() -> Column:
@@ -42,15 +45,41 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 4 MB at a time, unless its user has chosen a size.
+
+    The default is 64 MB, of which each task keeps several copies outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(setting, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free the shuffle files of each action in the block as soon as it has ended."""
+    return _enabled(spark, _SHUFFLE_CLEANUP)
+
+
+def with_literal(
+    rows: DataFrame, name: str, values: pa.Array, body: Callable[[Column], Column]
+) -> DataFrame:
+    """`rows` with a column `name`, which `body` computes from a large literal array of `values`.
+
+    Written into the plan, its megabytes would be in every description of the plan that Spark keeps.
+    So it comes as a one-row subquery, which Spark turns into a literal when the plan runs.
+    """
+    one_row = pa.table({"all": pa.ListArray.from_arrays([0, len(values)], values)})
+    with _enabled(rows.sparkSession, _SUBQUERY_ARGUMENTS):
+        return rows.withColumn(name, let(rows.sparkSession.createDataFrame(one_row).scalar(), body))
 
 
 def _write(rows: DataFrame) -> Scratch:
