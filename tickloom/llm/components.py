@@ -21,12 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each step, a node takes its smallest neighbour as parent, skips to its grandparent and hands
     its other links up (Liu and Tarjan, 2019), so even long chains take few steps. A node's many
-    neighbours are never gathered, and every step is stored.
+    neighbours are never gathered: they are joined with a stored table, so that join can be split.
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = links.where("node != root").select(*ends)
     while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = stored(links.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.selectExpr("node AS root", "parent AS above")
         moved = (
             links.join(parents, "node")
@@ -61,7 +61,7 @@ def spanning_links(members: DataFrame, contents: DataFrame, link_test: LinkTest)
 
     sizes = members.groupBy("group").agg(F.expr("min(node) leader"), F.expr("ceil(sum(load)) n"))
     everywhere, own = F.expr("sequence(0L, n - 1)"), F.array(block_of("n"))
-    blocks = members.join(sizes, "group").select(
+    blocks = members.join(stored(sizes), "group").select(
         "*",
         F.explode(F.when(F.expr("node = leader"), everywhere).otherwise(own)).alias("tile"),
         F.col("node").alias("root"),
@@ -85,7 +85,7 @@ def _remaining_tiles(dealt: DataFrame) -> DataFrame:
     tiles = F.when(F.col("settled"), tiles_of(n_open + block_of(n_settled), n_open)).otherwise(
         tiles_of(block_of(n_open), n_open + n_settled)
     )
-    placed = members.join(sizes.where(n_open > 0), "group")
+    placed = members.join(stored(sizes.where(n_open > 0)), "group")
     return placed.select("group", "node", "root", "settled", F.explode(tiles).alias("tile"))
 
 

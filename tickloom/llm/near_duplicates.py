@@ -103,7 +103,7 @@ def _candidate_clusters(
     sketches: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
     """The nodes that bands and estimates connect with some other, each with its `group`."""
-    distinct = sketches.join(broadcast_if_small(nodes.select("node")), "node")
+    distinct = sketches.join(nodes, "node", "left_semi")
     entries = distinct.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
