@@ -26,7 +26,6 @@ from tickloom.llm.groups import map_groups
 from tickloom.llm.maxent import MaxEnt, Shape, Tokens, slots_of
 from tickloom.llm.tables import most_frequent, releasing_shuffles, stored, whole_text
 
-_PIECE_BYTES = 1 << 16
 _SHARDS = 64
 _FAN_IN = 64
 _SHARD_SUMS = "part long, shard long, counts binary"
@@ -41,8 +40,8 @@ class LanguageModelSettings:
     """Each of `epochs` passes over all documents is cut into `steps` gradient steps.
 
     A weight moves by `rate` times its gradient over its recent count, which fades by `memory` per
-    step and to which `damping` is added. A task sums the gradient of about `task_tokens` tokens,
-    and holds the counts of at most `shared_words` words.
+    step and to which `damping` is added. A task sums the gradient of about `task_tokens` tokens, or
+    half as many while cores are idle, and holds the counts of at most `shared_words` words.
     """
 
     shape: Shape = Shape()
@@ -106,7 +105,7 @@ def _task_counts(
     maxent: MaxEnt, common: pd.Index, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, *maxent.weights.swapaxes(1, 2).shape))
-    for piece in pieces(rows, _PIECE_BYTES):
+    for piece in pieces(rows):
         tokens = Tokens.of(piece["text"])
         maxent.add_counts(tokens, common.get_indexer(tokens.hashes), counts)
     shards, sums = np.arange(_SHARDS), counts.astype(np.float32).reshape(_SHARDS, -1)
@@ -149,7 +148,9 @@ def fit_language_model(
     texts = docs.select("doc_id", whole_text())
     model = _unigram_model(texts, settings)
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(settings.steps))
-    n_tasks = 1 + model.n_tokens // (settings.steps * settings.task_tokens)
+    full_tasks = model.n_tokens / (settings.steps * settings.task_tokens)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, math.ceil(full_tasks), min(cores, math.ceil(2 * full_tasks)))
     recent = np.zeros_like(model.maxent.weights)
     for step in range(settings.epochs * settings.steps):
         part = texts.where(share == step % settings.steps).select("text")
@@ -165,7 +166,7 @@ def _partial_scores(
     maxent: MaxEnt, common: pd.Series, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     log_counts = np.append(np.log10(common.to_numpy() + 1), 0.0)
-    for piece in pieces(rows, _PIECE_BYTES):
+    for piece in pieces(rows):
         tokens = Tokens.of(piece["text"])
         ranks = common.index.get_indexer(tokens.hashes)
         rare = np.flatnonzero(ranks < 0)
