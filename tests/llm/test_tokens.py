@@ -76,7 +76,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, shared_words)
         for doc_id, text in rows
     )
     plan = result._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("array(scalar-subquery") == 2, "the vocabulary is copied into every row"
+    assert plan.count("scalar-subquery") == 2
+    assert not regex.search(r"scalar-subquery#\d+ \[\] AS", plan), "it is copied into every row"
     assert plan.count("aggregate(") == 1 and len(plan) < 100_000
 
 

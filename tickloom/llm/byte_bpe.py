@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from os import PathLike
 from pathlib import Path
 
@@ -36,6 +36,8 @@ from tickloom.llm.word_splitting import character_kinds, split_words
 # The fold takes time quadratic in a word's length. Longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 256
 
+_PLACE_BITS = LONGEST_FOLDED_WORD.bit_length()
+_SLOT_SHIFT = 7
 _WORDS_PER_FOLD_TASK = 50_000
 _COUNTED_BYTES = 1 << 21
 _RUNS = "array<struct<rare_word: binary, known_ids: array<int>>>"
@@ -61,8 +63,13 @@ class ByteVocabulary:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
 
+    @cached_property
+    def _slot_mask(self) -> int:
+        """Covers all bits of an id, so that a slot and a left id leave one choice of right id."""
+        return (1 << max(self.ranks.values()).bit_length()) - 1
+
     def pair_ranks(self) -> pa.MapArray:
-        """The literal rank map: `[left XOR right][left]` is the rank of the two tokens joined.
+        """The literal rank map: `[slot][left]` is the rank of `left` and `right` joined.
 
         Spark searches a map from its first entry on, so one large map is dealt into many tiny ones.
         """
@@ -72,10 +79,10 @@ class ByteVocabulary:
             for cut in range(1, len(token))
         )
         pairs = np.fromiter((pair for pair in halves if min(pair) >= 0), (np.int32, 3))
-        left, right, rank = pairs[np.argsort(pairs[:, 0] ^ pairs[:, 1], kind="stable")].T.copy()
-        n_maps = 1 << max(self.ranks.values()).bit_length()
-        offsets = (left ^ right).searchsorted(np.arange(n_maps + 1)).astype(np.int32)
-        return pa.MapArray.from_arrays(offsets, left, rank)
+        slots = (pairs[:, 0] << _SLOT_SHIFT ^ pairs[:, 1]) & self._slot_mask
+        order = slots.argsort(kind="stable")
+        offsets = slots[order].searchsorted(np.arange(self._slot_mask + 2)).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, pairs[order, 0], pairs[order, 2])
 
     def fold_merges(self, word: Column, pair_ranks: Column) -> Column:
         """The ids of a non-empty binary `word`, after merging pairs by rank, leftmost first.
@@ -85,7 +92,8 @@ class ByteVocabulary:
         """
 
         def rank(left: Column, right: Column) -> Column:
-            return pair_ranks[left.bitwiseXOR(right)][left]
+            slot = F.shiftleft(left, _SLOT_SHIFT).bitwiseXOR(right).bitwiseAND(self._slot_mask)
+            return pair_ranks[slot][left]
 
         def splice(values: Column, before: Column, after: Column, *new: Column) -> Column:
             rest = F.slice(values, after, LONGEST_FOLDED_WORD)
@@ -95,19 +103,20 @@ class ByteVocabulary:
             ranks = F.transform(F.slice(ids, 2, F.size(ids)), lambda id_, i: rank(ids[i], id_))
             return F.struct(ids.alias("ids"), ranks.alias("ranks"))
 
-        def merge(ids: Column, ranks: Column, at: Column) -> Column:
-            merged = F.element_at(ranks, at)
-            new_pairs = rank(ids[at - 2], merged), rank(merged, ids[at + 1])
+        def merge(ids: Column, ranks: Column, best: Column) -> Column:
+            merged, at = F.shiftright(best, _PLACE_BITS), best.bitwiseAND((1 << _PLACE_BITS) - 1)
+            new_pairs = rank(ids[at - 1], merged), rank(merged, ids[at + 2])
             return F.struct(
-                splice(ids, at - 1, at + 2, merged).alias("ids"),
-                splice(ranks, at - 2, at + 2, *new_pairs).alias("ranks"),
+                splice(ids, at, at + 3, merged).alias("ids"),
+                splice(ranks, at - 1, at + 3, *new_pairs).alias("ranks"),
             )
 
         def step(state: Column, _: Column) -> Column:
-            lowest = F.array_min(state.ranks)
-            at = F.array_position(state.ranks, lowest).cast("int")
-            merged = let(at, partial(merge, state.ids, state.ranks))
-            return F.when(lowest.isNull(), state).otherwise(merged)
+            def after(best: Column) -> Column:
+                return F.when(best.isNull(), state).otherwise(merge(state.ids, state.ranks, best))
+
+            placed = F.transform(state.ranks, lambda r, i: F.shiftleft(r, _PLACE_BITS).bitwiseOR(i))
+            return let(F.array_min(placed), after)
 
         byte_ids = F.expr(f"array({', '.join(str(self.ranks[bytes([b])]) for b in range(256))})")
         ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: byte_ids[F.ascii(c)])
@@ -222,18 +231,19 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, shared_words: int = 2_00
         frequent = most_frequent(counts, shared_words).select("word")
         spread = frequent.repartition(1 + frequent.count() // _WORDS_PER_FOLD_TASK)
         fold = partial(vocabulary.fold_merges, F.col("word"))
-        known = _share(vocabulary, with_literal(spread, "ids", pair_ranks, fold))
+        folded = with_literal(spread, "ids", pair_ranks, lambda ranks: let(ranks, fold))
+        known = _share(vocabulary, folded)
 
-    def all_ids(ranks: Column) -> Column:
+    def by_run(ranks: Column) -> Column:
         def of_run(run: Column) -> Column:
             with_rare = F.concat(vocabulary.fold_merges(run.rare_word, ranks), run.known_ids)
             return F.when(F.length(run.rare_word) > 0, with_rare).otherwise(run.known_ids)
 
-        return F.flatten(F.transform("ids", of_run))
+        return F.transform("ids", of_run)
 
     replacer = partial(_Replacer, split, _packed_types(vocabulary), known)
-    runs = batches.map_texts("text", replacer, _RUNS)
-    return with_literal(docs.withColumn("ids", runs), "ids", pair_ranks, all_ids)
+    runs = docs.withColumn("ids", batches.map_texts("text", replacer, _RUNS))
+    return with_literal(runs, "ids", pair_ranks, lambda ranks: F.flatten(let(ranks, by_run)))
 
 
 def concatenate(rows: DataFrame, pieces: Sequence[bytes], into: str) -> DataFrame:
@@ -243,11 +253,11 @@ def concatenate(rows: DataFrame, pieces: Sequence[bytes], into: str) -> DataFram
     """
 
     def joined(table: Column) -> Column:
-        # Spark joins only strings, but neither the casts nor the join touch their bytes.
-        parts = F.transform("ids", lambda id_: table[id_].cast("string"))
+        parts = F.transform("ids", lambda id_: table[id_])
         return F.array_join(parts, "").cast("binary")
 
-    return with_literal(rows, into, pa.array(pieces), joined)
+    # Spark joins only strings, but it neither checks nor changes their bytes.
+    return with_literal(rows, into, pa.array(pieces).view(pa.string()), joined)
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary, into: str = "decoded") -> DataFrame:

@@ -75,11 +75,12 @@ def with_literal(
     """`rows` with a column `name`, which `body` computes from a large literal array of `values`.
 
     Written into the plan, its megabytes would be in every description of the plan that Spark keeps.
-    So it comes as a one-row subquery, which Spark turns into a literal when the plan runs.
+    So it comes as a one-row subquery, which Spark turns into a literal when the plan runs. `body`
+    should use it once, or through `let`.
     """
     one_row = pa.table({"all": pa.ListArray.from_arrays([0, len(values)], values)})
     with _enabled(rows.sparkSession, _SUBQUERY_ARGUMENTS):
-        return rows.withColumn(name, let(rows.sparkSession.createDataFrame(one_row).scalar(), body))
+        return rows.withColumn(name, body(rows.sparkSession.createDataFrame(one_row).scalar()))
 
 
 def _write(rows: DataFrame) -> Scratch:
