@@ -13,6 +13,7 @@ from types import ModuleType
 from tickloom.plans import (
     context,
     evaluation,
+    explanations,
     ingestion,
     preparation,
     profiles,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     trials,
     scoring,
     evaluation,
+    explanations,
     ticks,
     forecasts,
 )

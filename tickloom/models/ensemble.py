@@ -85,6 +85,17 @@ class SavedModels:
             return (self.folder / family / "stock_dictionary").read(DICTIONARY_SCHEMA)
         return self.data.table("stock_dictionary")
 
+    def normalizer(self, family: str) -> Normalizer:
+        """The normalisers that a network family was trained with, for all 176 features."""
+        return Normalizer.load(self._normalizers_at(family).read(NORMALIZER_SCHEMA), ALL_FEATURES)
+
+    def by_inputs(self, families: Sequence[str]) -> list[list[str]]:
+        """The families in groups whose members read the same inputs."""
+        groups = defaultdict(list)
+        for family in families:
+            groups[None if family == "trees" else self._normalizers_at(family)].append(family)
+        return list(groups.values())
+
     def table(self, family: str) -> DataFrame:
         """The family's models as they are stored."""
         return self._models_at(family).read(_STORED_AS[family])
@@ -107,21 +118,19 @@ class SavedModels:
         Trees see the gaps in the features and networks see zeros, so each gets its own context.
         Both contexts arrive in one join, and all families are scored in one pass.
         """
-        by_normalizer = defaultdict(dict)
-        for family, models in zip(families, side_by_side(self.data.spark, self.load, families)):
-            place = None if family == "trees" else self._normalizers_at(family)
-            by_normalizer[place][family] = list(models.values())
-        fills = {place: 0.0 if place else None for place in by_normalizer}
+        loaded = dict(zip(families, side_by_side(self.data.spark, self.load, families)))
+        fills = {family: None if family == "trees" else 0.0 for family in families}
         inputs, places = with_contexts(rows, list(dict.fromkeys(fills.values())))
 
         views = []
-        for place, members in by_normalizer.items():
-            first, own = next(iter(members)), places[fills[place]]
-            if place:
-                normalizer = Normalizer.load(place.read(NORMALIZER_SCHEMA), ALL_FEATURES)
-                add_index, prepare = with_stock_index, partial(_network_matrix, own, normalizer)
-            else:
+        for group in self.by_inputs(families):
+            first, own = group[0], places[fills[group[0]]]
+            if first == "trees":
                 add_index, prepare = lookup_stock, partial(_tree_matrix, own)
+            else:
+                normalizer = self.normalizer(first)
+                add_index, prepare = with_stock_index, partial(_network_matrix, own, normalizer)
+            members = {family: list(loaded[family].values()) for family in group}
             views.append(View(members, prepare, index=f"{first}_index"))
             indexed = add_index(inputs, self.dictionary(first))
             inputs = indexed.withColumnRenamed("stock_id_idx", views[-1].index)

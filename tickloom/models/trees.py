@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,7 +61,7 @@ class Forest:
             depth=_depth(roots, children, leaf.to_numpy()),
         )
 
-    def _leaf_values(self, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    def _descend(self, stock_index: np.ndarray, matrix: np.ndarray) -> list[np.ndarray]:
         unlisted = len(self.category_flags) - 2
         flag_rows = np.where(np.isnan(stock_index), -1, np.minimum(stock_index, unlisted))
         gaps = np.isnan(matrix)
@@ -73,17 +73,34 @@ class Forest:
             ]
         )
         row_starts = np.arange(len(table))[:, None] * table.shape[1]
-        at = np.tile(self.roots, (len(table), 1))
+        levels = [np.tile(self.roots, (len(table), 1))]
         for _ in range(self.depth):
+            at = levels[-1]
             goes_right = table.take(row_starts + self.columns.take(at)) > self.thresholds.take(at)
-            at = self.children.take(2 * at + goes_right)
-        return self.values.take(at)
+            levels.append(self.children.take(2 * at + goes_right))
+        return levels
 
-    def predict(self, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    def paths(self, stock_index: np.ndarray, matrix: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For one run of rows after another: each row's node in each tree, level by level."""
         step = max(1, _WALKS_AT_ONCE // len(self.roots))
-        parts = [slice(start, start + step) for start in range(0, len(matrix), step)]
-        sums = [self._leaf_values(stock_index[part], matrix[part]).sum(axis=1) for part in parts]
-        return np.concatenate(sums)
+        for start in range(0, len(matrix), step):
+            yield self._descend(stock_index[start : start + step], matrix[start : start + step])
+
+    def predict(self, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        leaves = (levels[-1] for levels in self.paths(stock_index, matrix))
+        return np.concatenate([self.values.take(reached).sum(axis=1) for reached in leaves])
+
+    def tested_inputs(self, n_features: int) -> np.ndarray:
+        """The input that each split tests: 0 for the stock index, and the features from 1."""
+        return np.where(self.columns < 2 * n_features, self.columns % n_features + 1, 0)
+
+    def subtree_sums(self, per_leaf: np.ndarray) -> np.ndarray:
+        """For each node, the sum of `per_leaf` over the leaves that it leads to."""
+        left, right = self.children.reshape(-1, 2).T
+        is_leaf, sums = left == np.arange(len(left)), per_leaf
+        for _ in range(self.depth):
+            sums = np.where(is_leaf, per_leaf, sums[left] + sums[right])
+        return sums
 
 
 def _category_flags(splits: pd.DataFrame) -> np.ndarray:

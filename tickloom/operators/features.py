@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.matrices import concat_blocks, unpack
 from tickloom.operators.buckets import bucket_summary, merge_parts, summary_parts
 from tickloom.operators.carry import carry_forward
-from tickloom.operators.feeds import BOOK, FEEDS, TICK_FEATURES, TRADE, VOLATILITY_FEATURES, Feed
+from tickloom.operators.feeds import (
+    BOOK,
+    FEEDS,
+    TICK_FEATURES,
+    VOLATILITY_FEATURES,
+    Feed,
+    volatility_names,
+)
 from tickloom.schema import BUCKET, BUCKET_SCHEMA, DOUBLE, DOUBLES, struct
 from tickloom.sources.storage import materialize
 
@@ -102,21 +109,27 @@ def _if_book_ticks(value: str) -> Column:
 
 
 def feature_table(
-    book: DataFrame, trades: DataFrame, spine: DataFrame | None = None, carry_over: bool = True
+    book: DataFrame,
+    trades: DataFrame,
+    spine: DataFrame | None = None,
+    carry_over: bool = True,
+    feeds: Sequence[Feed] = FEEDS,
 ) -> DataFrame:
     """The 128 `features` of each bucket, and its eight volatilities again as columns of their own.
 
     There is a row for every bucket with book ticks or, given a `spine` of distinct buckets, for
     every row of that. Trade features are null without trades, and all are null without book ticks.
+    `feeds` may be variants of the book feed and the trade feed, such as with other tails.
     """
-    summary = _market_summary(book, trades, spine, FEEDS, VOLATILITY_FEATURES)
-    from_trades = [*map(TRADE.block, TRADE.starts), *TRADE.change_names]
+    (_, trade_feed), volatilities = feeds, volatility_names(feeds)
+    summary = _market_summary(book, trades, spine, feeds, volatilities)
+    from_trades = [*map(trade_feed.block, trade_feed.starts), *trade_feed.change_names]
     keys = BUCKET if spine is None else spine.columns
     return (
-        with_changes(summary, FEEDS, carry_over)
+        with_changes(summary, feeds, carry_over)
         .where("wanted")
         .withColumns({name: _if_book_ticks(name) for name in from_trades})
-        .select(*keys, feature_vector(FEEDS), *VOLATILITY_FEATURES)
+        .select(*keys, feature_vector(feeds), *volatilities)
     )
 
 

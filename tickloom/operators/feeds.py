@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -32,6 +32,12 @@ class Feed:
     zero_fill: bool = False
     tails: tuple[int, ...] = (300,)
 
+    def __post_init__(self) -> None:
+        if len(set(self.tails) & set(range(1, BUCKET_SECONDS))) < len(self.tails):
+            raise ValueError(
+                f"tails must be distinct lengths of 1 to {BUCKET_SECONDS - 1} seconds: {self.tails}"
+            )
+
     def measure(self, raw: DataFrame) -> DataFrame:
         """The ticks of a raw table, with their measures."""
         return self.add_measures(distinct_ticks(raw))
@@ -131,7 +137,18 @@ TRADE = Feed(
 TRADE_BY_SIZE = replace(TRADE, add_measures=partial(trade_measures, numerator="size"))
 
 FEEDS = (BOOK, TRADE)
-TICK_FEATURES = BOOK.feature_names + TRADE.feature_names
-VOLATILITY_FEATURES = sorted(
-    (name for name in TICK_FEATURES if name.endswith("_rv")), key=lambda name: "_last_" in name
-)
+
+
+def feature_names(feeds: Sequence[Feed]) -> list[str]:
+    """The names of the feeds' features, in the order of a feature table's array."""
+    return [name for feed in feeds for name in feed.feature_names]
+
+
+def volatility_names(feeds: Sequence[Feed]) -> list[str]:
+    """The realized volatilities among the feeds' features, those of the whole bucket first."""
+    names = (name for name in feature_names(feeds) if name.endswith("_rv"))
+    return sorted(names, key=lambda name: "_last_" in name)
+
+
+TICK_FEATURES = feature_names(FEEDS)
+VOLATILITY_FEATURES = volatility_names(FEEDS)

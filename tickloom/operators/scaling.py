@@ -129,9 +129,14 @@ class Normalizer:
         columns = np.ascontiguousarray(matrix.T)
         return np.array([apply(column) for apply, column in zip(self.maps, columns)]).T
 
+    @property
+    def network_order(self) -> np.ndarray:
+        """For each input of the saved networks, the place of its feature in the arrays."""
+        return np.argsort([one.feature_no for one in self.maps])
+
     def network_inputs(self, matrix: np.ndarray) -> np.ndarray:
         """The normalised matrix in the column order that the saved networks were trained on."""
-        return self(matrix)[:, np.argsort([one.feature_no for one in self.maps])]
+        return self(matrix)[:, self.network_order]
 
 
 def normalize(rows: DataFrame, normalizer: Normalizer, network_order: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ from tickloom.plans.profiles_sql import feature_values
 from tickloom.plans.tick_features_sql import KEY
 
 
-def tree_forecasts(requests_with_features: str) -> str:
+def tree_walks(requests_with_features: str) -> str:
+    """A WITH clause that defines `walk`: each request with every node that it passes."""
     return f"""WITH RECURSIVE numbers AS MATERIALIZED
         {feature_values(requests_with_features, f"{KEY}, row_id")},
     inputs AS MATERIALIZED (
@@ -21,7 +22,11 @@ def tree_forecasts(requests_with_features: str) -> str:
         SELECT {KEY}, row_id, fold, tree, if(
             CASE WHEN x IS NULL THEN missing_left WHEN kind = 'numeric' THEN x <= threshold
                 ELSE list_contains(left_categories, x) END, left_node, right_node)
-        FROM walk JOIN saved_trees USING (fold, tree, node) JOIN inputs USING ({KEY}, feature))
+        FROM walk JOIN saved_trees USING (fold, tree, node) JOIN inputs USING ({KEY}, feature))"""
+
+
+def tree_forecasts(requests_with_features: str) -> str:
+    return f"""{tree_walks(requests_with_features)}
     SELECT {KEY}, row_id, sum(leaf_value) / 5 AS target
     FROM walk JOIN saved_trees USING (fold, tree, node) WHERE kind = 'leaf' GROUP BY ALL"""
 

@@ -1,7 +1,10 @@
 """Tables that are built once and then kept up to date. Each job can be stopped and run again."""
 
 import hashlib
+import json
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +14,21 @@ from tickloom.functions.measures import in_bucket, row_id
 from tickloom.operators import moments
 from tickloom.operators.buckets import bucket_summary
 from tickloom.operators.features import feature_table, feature_vector
-from tickloom.operators.feeds import BOOK, VOLATILITY_FEATURES
+from tickloom.operators.feeds import BOOK, FEEDS, VOLATILITY_FEATURES, feature_names
 from tickloom.operators.joins import distinct_stocks, restrict_to_buckets, restrict_to_stocks
 from tickloom.operators.late import FeatureTable, newer_deliveries, open_book_store
 from tickloom.plans.splits import FEATURE_STORE_COMPLETE, listed_statistics, read_feature_store
-from tickloom.schema import BOOK_SCHEMA, BOOLEAN, BUCKET, LATE_BOOK_SCHEMA, SPLITS, TICK
+from tickloom.schema import (
+    BOOK_SCHEMA,
+    BOOLEAN,
+    BUCKET,
+    DOUBLES,
+    LATE_BOOK_SCHEMA,
+    REQUEST_SCHEMA,
+    SPLITS,
+    TICK,
+    struct,
+)
 from tickloom.session import side_by_side
 from tickloom.sources.inputs import BUCKET_LISTS, TEST_TABLES, TRAIN_TABLES, MarketData
 from tickloom.sources.keyed_table import KeyedTable
@@ -23,6 +36,8 @@ from tickloom.sources.outputs import Folder, by_stock, output_folder
 from tickloom.sources.partitioned import BY_STOCK, BY_TIME, ONE_FOLDER, Layout
 from tickloom.sources.storage import Location
 
+_CHOSEN_SCHEMA = struct(REQUEST_SCHEMA, features=DOUBLES)
+
 
 def _delivery_label(data: MarketData) -> str:
     """A label for the present `book_late`. It only saves work: merging a file twice is harmless."""
@@ -112,6 +127,39 @@ def build_feature_store(
     return stored.select("split", *BUCKET, row_id().alias("row_id"), "features")
 
 
+def build_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: Folder = None,
+    split: str = "test",
+    stock_ids: Sequence[int] | None = None,
+    tails: Sequence[int] = (100, 200, 300),
+) -> DataFrame:
+    """Store the tick features of a chosen split, stocks and tail lengths; no bucket list is read.
+
+    Without `stock_ids`, the stocks are those of the stock dictionary. Every bucket with book ticks
+    gets the 67 features of its whole length, and 61 for each of `tails`. The table is kept in
+    `features`, a folder per stock, and `feature_names.json` names the array's elements in order.
+    """
+    data = MarketData(spark, data_dir)
+    feeds = [replace(feed, tails=tuple(tails)) for feed in FEEDS]
+    tables = [f"{feed.name}_{split}" for feed in feeds]
+    stocks = data.fingerprint("stock_dictionary") if stock_ids is None else sorted(set(stock_ids))
+    folder = output_folder(
+        spark, output_dir, inputs=data.fingerprint(*tables), stocks=stocks, tails=list(tails)
+    )
+
+    def write(path: str) -> None:
+        ticks = [data.table(name, stock_ids) for name in tables]
+        if stock_ids is None:
+            ticks = restrict_to_stocks(data.table("stock_dictionary"), *ticks)
+        rows = feature_table(*ticks, feeds=feeds).withColumn("row_id", row_id())
+        by_stock(rows.select(*_CHOSEN_SCHEMA.names)).parquet(path)
+
+    (folder / "feature_names.json").publish_text(json.dumps(feature_names(feeds), indent=2))
+    return (folder / "features").publish(write).read(_CHOSEN_SCHEMA).select(*_CHOSEN_SCHEMA.names)
+
+
 def update_stock_context(
     spark: SparkSession, data_dir: str, output_dir: Folder = None, batch: str | None = None
 ) -> DataFrame:

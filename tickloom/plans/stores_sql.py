@@ -9,6 +9,7 @@ from tickloom.plans.tick_features_sql import (
     SIZES,
     TICK_NAMES,
     book_measures,
+    feature_names,
     feed_features,
     market_features,
     packed,
@@ -28,5 +29,10 @@ BUILD_FEATURE_STORE = " UNION ALL ".join(
     FROM {market_features(split)} WHERE stock_id IN (SELECT stock_id FROM {spine})"""
     for split, spine in SPINES.items()
 )
+_TAIL_STARTS = (500, 400, 300)
+_CHOSEN_NAMES = feature_names("book", _TAIL_STARTS) + feature_names("trade", _TAIL_STARTS)
+BUILD_CHOSEN_FEATURES = f"""SELECT {KEY}, {ROW_ID}, {packed(_CHOSEN_NAMES)}
+    FROM {market_features("test", _TAIL_STARTS)}
+    WHERE stock_id IN (SELECT stock_id FROM stock_dictionary)"""
 _BOTH_BATCHES = f"({listed('train')} UNION ALL BY NAME {listed('test')})"
 UPDATE_STOCK_CONTEXT = f"SELECT * FROM {group_statistics(_BOTH_BATCHES, 'stock_id')}"

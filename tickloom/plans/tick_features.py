@@ -9,8 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.measures import row_id
-from tickloom.operators import buckets, features
-from tickloom.operators.feeds import BOOK, TRADE, TRADE_BY_SIZE, Feed
+from tickloom.operators import buckets, features, order_flow
+from tickloom.operators.feeds import BOOK, FEEDS, TRADE, TRADE_BY_SIZE, Feed
 from tickloom.plans.splits import listed_ticks
 from tickloom.schema import BUCKET, TICK
 from tickloom.sources.inputs import MarketData
@@ -158,3 +158,9 @@ def feature_table(spark: SparkSession, data_dir: str, scope: Scope = Scope()) ->
     else:
         ticks = [_raw(spark, data_dir, scope, feed) for feed in (BOOK, TRADE)]
     return _named(features.feature_table(*ticks), "features")
+
+
+def order_flow_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Each bucket's buying pressure and effective spread, from the quote in force at each trade."""
+    book, trades = (_raw(spark, data_dir, scope, feed) for feed in FEEDS)
+    return order_flow.bucket_flow(order_flow.match_quotes(book, trades))

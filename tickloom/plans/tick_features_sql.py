@@ -119,29 +119,33 @@ def _changes(feed: str, measured: str, within: str = "stock_id") -> str:
         WINDOW halves AS (PARTITION BY {within} ORDER BY time_id, half) QUALIFY half = 1)"""
 
 
-def feed_features(feed: str, measured: str, within: str = "stock_id") -> str:
+def feed_features(
+    feed: str, measured: str, within: str = "stock_id", starts: tuple = (300,)
+) -> str:
+    tails = [f"LEFT JOIN {statistics(feed, 'measured', start)} USING ({KEY})" for start in starts]
     return f"""(WITH measured AS MATERIALIZED {measured}
         SELECT * FROM {statistics(feed, "measured")}
-        LEFT JOIN {_changes(feed, "measured", within)} USING ({KEY})
-        LEFT JOIN {statistics(feed, "measured", 300)} USING ({KEY}))"""
+        LEFT JOIN {_changes(feed, "measured", within)} USING ({KEY}) {" ".join(tails)})"""
 
 
-def _feature_names(feed: str) -> list[str]:
+def feature_names(feed: str, starts: tuple = (300,)) -> list[str]:
     changes = [f"{feed}_{x}_rv_{kind}" for x in _RETURNS[feed] for kind in ("diff", "pct_change")]
-    return [*_formulas(feed, feed), *changes, *_formulas(feed, f"{feed}_last_300")]
+    tails = [name for start in starts for name in _formulas(feed, f"{feed}_last_{start}")]
+    return [*_formulas(feed, feed), *changes, *tails]
 
 
-BOOK_NAMES = _feature_names("book")
-TICK_NAMES = BOOK_NAMES + _feature_names("trade")
+BOOK_NAMES = feature_names("book")
+TICK_NAMES = BOOK_NAMES + feature_names("trade")
 
 
 def packed(names: list[str]) -> str:
     return f"[{', '.join(f'{name}::DOUBLE' for name in names)}] AS features"
 
 
-def market_features(split: str) -> str:
-    return f"""(SELECT * FROM {feed_features("book", book_measures(f"book_{split}"))}
-        LEFT JOIN {feed_features("trade", trade_measures(f"trade_{split}"))} USING ({KEY}))"""
+def market_features(split: str, starts: tuple = (300,)) -> str:
+    book = feed_features("book", book_measures(f"book_{split}"), starts=starts)
+    trades = feed_features("trade", trade_measures(f"trade_{split}"), starts=starts)
+    return f"(SELECT * FROM {book} LEFT JOIN {trades} USING ({KEY}))"
 
 
 _BOOK, _TRADES = book_measures("book_train"), trade_measures("trade_train")
@@ -172,3 +176,14 @@ CORRECTED_TRADE_FEATURES = f"""SELECT {KEY}, {ROW_ID}, * EXCLUDE ({KEY})
     FROM {feed_features("trade", trade_measures("trade_train", "size"), within=KEY)}"""
 FEATURE_TABLE = f"""SELECT {KEY}, {ROW_ID}, {packed(TICK_NAMES)} FROM {market_features("train")}
     WHERE stock_id IN (SELECT stock_id FROM train_targets)"""
+ORDER_FLOW_FEATURES = f"""WITH quotes AS (
+        SELECT {KEY}, seconds_in_bucket, (bid_price1 + ask_price1) / 2 AS mid
+        FROM {ticks("book_train")} WHERE bid_price1 > 0 AND bid_price1 <= ask_price1
+    ), trades AS (SELECT * FROM {ticks("trade_train", ("price",))} WHERE price > 0 AND size > 0)
+    SELECT {KEY}, count(*) AS n_trades, count(mid) AS n_matched,
+        coalesce(sum(size) FILTER (price > mid), 0)::BIGINT AS buy_size,
+        coalesce(sum(size) FILTER (price < mid), 0)::BIGINT AS sell_size,
+        (buy_size - sell_size) / nullif(buy_size + sell_size, 0) AS flow_imbalance,
+        sum(2 * abs(price - mid) / mid * size)
+            / sum(size) FILTER (mid IS NOT NULL) AS effective_spread
+    FROM trades ASOF LEFT JOIN quotes USING ({KEY}, seconds_in_bucket) GROUP BY {KEY}"""
