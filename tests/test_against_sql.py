@@ -21,7 +21,7 @@ CASES = {name: (job, sql) for name, job in jobs().items() if (sql := _statement(
 
 
 def test_most_jobs_are_stated_in_sql():
-    assert len(CASES) >= 57
+    assert len(CASES) >= 60
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """Stored tables: updates touch only what they must, and running a job again does no harm."""
 
+import json
 import shutil
 from datetime import UTC, datetime
 from functools import partial
@@ -102,3 +103,32 @@ def test_a_batch_that_is_uploaded_again_changes_nothing(spark, odd_dir, tmp_path
     reordered = {name: rows[::-1] + rows[:1] for name, rows in markets.odd_market().items()}
     uploaded = markets.write(tmp_path / "in", reordered)
     assert_same_rows(stores.update_stock_context(spark, uploaded, tmp_path / "out"), first)
+
+
+def test_more_stocks_and_tails_change_no_chosen_feature(spark, tmp_path):
+    market = markets.odd_market()
+    ticks = markets.write(tmp_path / "in", {n: market[n] for n in ("book_train", "trade_train")})
+
+    def build(name: str, stock_ids: list[int], tails: list[int]) -> pd.DataFrame:
+        output = tmp_path / name
+        rows = stores.build_chosen_features(spark, ticks, output, "train", stock_ids, tails)
+        names = json.loads((output / "feature_names.json").read_text())
+        features = {row.row_id: row.features for row in rows.collect()}
+        return pd.DataFrame.from_dict(features, "index", float, names)
+
+    many = build("many", [-4, 1, 2, 55], [450, 100])
+    assert many.shape[1] == 67 + 2 * 61
+    assert many.columns[43] == "book_last_150_time_id_count"
+    assert len(list((tmp_path / "many" / "features").glob("stock_id=*"))) == 4
+    for few in (build("one", [2], [100]), build("none", [2, 55], [])):
+        assert len(few)
+        pd.testing.assert_frame_equal(few, many.loc[few.index, few.columns], check_exact=True)
+    assert build("no stocks", [], [100]).empty
+    with pytest.raises(FileExistsError, match="other inputs or settings"):
+        build("one", [2], [200])
+
+
+@pytest.mark.parametrize("tails", [[0], [600], [-5], [100, 100], [1.5]])
+def test_impossible_tails_are_refused(spark, odd_dir, tails):
+    with pytest.raises(ValueError, match="distinct lengths"):
+        stores.build_chosen_features(spark, odd_dir, tails=tails)
