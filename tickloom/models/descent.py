@@ -1,6 +1,6 @@
 """Data-parallel training: local descent in every partition, averaged after each epoch.
 
-An epoch is one Spark job for all folds together. The current weights are broadcast; every
+An epoch is one pass over the rows for all folds. The current weights are broadcast; every
 partition scores its held-out rows with them, improves them on its own training rows, and sends
 back the result. The results are averaged in a tree, so only model-sized data ever moves, and
 momentum across epochs makes up for what averaging loses (Chen and Huo, ICASSP 2016). A task
@@ -27,6 +27,7 @@ from tickloom.functions.metrics import best_factor
 from tickloom.models.layers import Step, Weights
 from tickloom.models.validation import training_layout
 from tickloom.schema import DOUBLE, LONG, struct
+from tickloom.session import side_by_side
 from tickloom.sources.storage import cached
 
 _TOTALS = {"trained": LONG, "train_squares": DOUBLE, "held_out": LONG, "held_out_squares": DOUBLE}
@@ -245,6 +246,20 @@ def _run_epoch(
     return [_average(last.filter(pc.equal(last["fold"], run.fold))).to_pylist()[0] for run in runs]
 
 
+def _epoch_reports(
+    shards: DataFrame, n_shards: int, trainer: _LocalTrainer, runs: list[_Progress], epoch: int
+) -> dict[int, dict]:
+    """Each fold's report. Cores that the shards leave idle take folds over; no result changes."""
+    spark = shards.sparkSession
+    n_jobs = min(len(runs), max(1, spark.sparkContext.defaultParallelism // n_shards))
+
+    def run_share(job: int) -> list[dict]:
+        return _run_epoch(shards, n_shards, trainer, runs[job::n_jobs], epoch)
+
+    shares = side_by_side(spark, run_share, range(n_jobs))
+    return {report["fold"]: report for share in shares for report in share}
+
+
 def train_folds(
     rows: DataFrame,
     n_shards: int,
@@ -268,9 +283,9 @@ def train_folds(
     blocks = training_layout(rows, n_shards).mapInArrow(_pack_blocks, "height long, block binary")
     with cached(blocks) as shards:
         while runs:
-            unfinished = []
-            for run, report in zip(runs, _run_epoch(shards, n_shards, trainer, runs, epoch)):
-                if run.advance(report, settings):
+            reports, unfinished = _epoch_reports(shards, n_shards, trainer, runs, epoch), []
+            for run in runs:
+                if run.advance(reports[run.fold], settings):
                     unfinished.append(run)
                 else:
                     yield run.fold, trainer.unflatten(run.best), run.curve
