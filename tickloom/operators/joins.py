@@ -1,19 +1,29 @@
 """Joins between ticks, bucket lists and per-stock tables.
 
 One stock may hold a large share of all rows, so shuffling by stock is avoided: a per-stock table
-is broadcast once its size has been checked. Beyond that size the join is left to adaptive
-execution, which splits skewed partitions.
+is broadcast once its size has been checked. A longer one is joined by a shuffle that splits the
+heavy stocks, and a Bloom filter keeps unlisted stocks' folders closed.
 """
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.schema import BUCKET
+from tickloom.session import shuffle_partitions
+from tickloom.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_FILTER_VALUES = 10_000
 
+_MAX_BLOOM_WORDS = 1 << 21
+_BLOOM_BITS_PER_STOCK = 8
+_SHARES_PER_PARTITION = 4
+
 
 def fetch_at_most(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of `rows` as an Arrow table, or None if there are more than `max_rows`."""
@@ -37,9 +47,41 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
-def lookup_stock(rows: DataFrame, per_stock: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per stock; they are null for a stock it lacks."""
-    return rows.join(broadcast_if_small(per_stock), "stock_id", "left")
+def split_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a `table` of any length, without giving one task all rows of a heavy key.
+
+    A key with more than a quarter of an average partition's rows is dealt into parts of that size,
+    by the value of `spread`, and its row of `table` is copied to each part. There can be only four
+    such keys per partition, so their list is broadcast. The keys of `rows` are read twice.
+    """
+    keys = list(keys)
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_size")))
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    share = math.ceil((sizes.agg(F.sum("_size")).first()[0] or 1) / shares)
+    parts = F.ceil(F.col("_size") / share).alias("_part")
+    heavy = F.broadcast(sizes.where(F.col("_size") > share).select(*keys, parts))
+
+    n_parts = F.coalesce("_part", F.lit(1))
+    dealt = rows.join(heavy, keys, "left").withColumn("_part", F.pmod(F.xxhash64(spread), n_parts))
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    copies = table.join(heavy, keys, "left").withColumn("_part", every_part)
+    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+
+
+def lookup_stock(
+    rows: DataFrame, per_stock: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Add to buckets or ticks the columns of a table with one row per stock; null if it has none.
+
+    No result depends on `max_rows`, up to which that table is broadcast.
+    """
+    table = fetch_at_most(per_stock, max_rows)
+    if table is None:
+        return split_join(rows, per_stock, ["stock_id"], "time_id", "left")
+    small = rows.sparkSession.createDataFrame(table, per_stock.schema)
+    return rows.join(F.broadcast(small), "stock_id", "left")
 
 
 def distinct_stocks(rows: DataFrame) -> DataFrame:
@@ -55,16 +97,43 @@ def _one_of(listed: DataFrame, key: str, max_values: int) -> str | None:
     return f"{key} IN ({ids})" if ids else "false"
 
 
+def may_be_listed(stocks: DataFrame) -> Column:
+    """A Bloom filter on `stock_id` that every one of a stored table of distinct `stocks` passes.
+
+    Each stock sets eight bits in one 64-bit word. With a word per stock, about one other stock in
+    20,000 passes too; beyond two million stocks the filter stops growing and lets more through.
+    Spark evaluates it on folder names where it can, and on rows before any shuffle otherwise.
+    """
+    n_words = min(stocks.count() + 1, _MAX_BLOOM_WORDS)
+    stock = F.col("stock_id").cast("long")
+    place, draws = F.pmod(F.hash(stock), F.lit(n_words)), F.xxhash64(stock)
+    places = (F.shiftright(draws, 6 * n).bitwiseAND(63) for n in range(_BLOOM_BITS_PER_STOCK))
+    one = F.lit(1).cast("long")
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, bit) for bit in places))
+
+    blank = stocks.sparkSession.range(n_words).selectExpr("id AS place", "0L AS bits")
+    marks = blank.union(stocks.select(place, mask))
+    words = marks.groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.expr("sort_array(collect_list(struct(place, bits))).bits"))
+    return in_order.scalar()[place].bitwiseAND(mask) == mask
+
+
 def restrict_to_stocks(
     listed: DataFrame, *tables: DataFrame, max_values: int = MAX_FILTER_VALUES
 ) -> list[DataFrame]:
     """Each table cut down to the stocks that occur in `listed`.
 
-    A short list of stocks becomes a filter, so that other stocks' folders are never opened.
+    The list becomes a filter, so that other stocks' folders are not opened. Above `max_values`
+    stocks that is a Bloom filter, and a join removes the few that pass it by chance.
     """
     if condition := _one_of(listed, "stock_id", max_values):
         return [table.where(condition) for table in tables]
-    return [table.join(distinct_stocks(listed), "stock_id", "left_semi") for table in tables]
+    stocks = materialize(distinct_stocks(listed))
+    likely = may_be_listed(stocks)
+    return [
+        split_join(table.where(likely), stocks, ["stock_id"], "time_id", "left_semi")
+        for table in tables
+    ]
 
 
 def restrict_to_buckets(table: DataFrame, wanted: DataFrame) -> DataFrame:
