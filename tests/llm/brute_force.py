@@ -1,12 +1,15 @@
 """The operators' definitions, written as plainly as possible."""
 
+import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from itertools import combinations, groupby
 
 import numpy as np
+import regex
+import xxhash
 
 
 def ascii_lower(text: str | None) -> str:
@@ -103,3 +106,87 @@ def unigram_scores(training: Sequence[str | None], texts: Sequence[str | None])
     total = counts.total() + len(counts) + 1
     seen = [[counts[token] for token in [*spaced_words(text), None]] for text in texts]
     return [(len(c), sum(map(bool, c)), sum(math.log10((n + 1) / total) for n in c)) for c in seen]
+
+
+def terms(text: str | None) -> set[str]:
+    return set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
+
+
+def lexicon(texts: Sequence[str | None], settings) -> set[str]:
+    frequencies = Counter(term for text in texts for term in terms(text))
+    idfs = {term: math.log10(len(texts) / count) for term, count in frequencies.items()}
+    return {term for term, idf in idfs.items() if settings.min_idf <= idf <= settings.max_idf}
+
+
+def fingerprint(text: str | None, in_band: set[str], settings) -> str:
+    seed, subsets = xxhash.xxh64_intdigest(str(settings.seed).encode(), 42), defaultdict(list)
+    for term in sorted(terms(text) & in_band or terms(text) or {text or ""}):
+        draw = ((xxhash.xxh64_intdigest(term.encode(), seed) >> 11) + 1) / 2**53
+        subset = math.floor(-math.log2(draw) * settings.halving) % settings.subsets
+        subsets[subset].append(chr(subset) + term)
+    members = [" ".join(subsets[subset]) for subset in sorted(subsets)]
+    whole, *others = (hashlib.sha1(x.encode()).hexdigest() for x in [" ".join(members), *members])
+    return "-".join([whole, *(digest[:12] for digest in others)])
+
+
+def likeness(one: str, other: str) -> float:
+    ours, theirs = set(one.split("-")), set(other.split("-"))
+    return len(ours & theirs) / max(len(ours), len(theirs))
+
+
+def vector_codes(rows: Sequence[tuple], settings) -> tuple[list[tuple], np.ndarray]:
+    """Plain k-means on `(vec_id, vector, ...)`: the rows with code and error, and the codebooks."""
+    usable = [row for row in rows if row[1] is not None and np.isfinite(np.float64(row[1])).all()]
+    usable.sort(key=lambda row: (row[0] is None, row[0], list(row[1])))
+    width = math.ceil(max(len(row[1]) for row in usable) / settings.parts)
+    points = np.zeros((len(usable), settings.parts * width), np.int64)
+    for point, row in zip(points, usable):
+        point[: len(row[1])] = [math.floor(settings.scale * float(x)) for x in row[1]]
+
+    codebooks, codes, errors = [], [], 0
+    for part in np.split(points, settings.parts, axis=1):
+        entries = part[: settings.entries].copy()
+        for step in range(settings.steps + 1):
+            distances = ((part[:, None] - entries) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            for entry in set(nearest) if step < settings.steps else ():
+                entries[entry] = part[nearest == entry].sum(axis=0) // (nearest == entry).sum()
+        codebooks.append(entries)
+        codes.append(nearest.tolist())
+        errors += distances.min(axis=1)
+    coded = zip(usable, map(bytes, zip(*codes)), errors.tolist())
+    return [(row[0], *row[2:], code, error) for row, code, error in coded], np.array(codebooks)
+
+
+def phrase_counts(rows: Sequence[tuple], max_words: int) -> dict[str, Counter]:
+    """For each language of `(lang, text)`, how often every tuple of words occurs."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            counts["und" if lang is None else lang].update(
+                tuple(words[start:end])
+                for start in range(len(words))
+                for end in range(start, min(start + max_words, len(words)) + 1)
+            )
+    return counts
+
+
+def collocations(rows: Sequence[tuple], settings) -> list[tuple]:
+    result, least = [], settings.phrases.min_count
+    for lang, f in phrase_counts(rows, settings.phrases.max_words).items():
+        candidates = [phrase for phrase, count in f.items() if len(phrase) > 1 and count >= least]
+        absorbed = {
+            inner
+            for longer in candidates
+            for inner in (longer[i:j] for i, j in combinations(range(len(longer) + 1), 2))
+            if inner != longer and 100 * f[longer] >= settings.absorbed_percent * f[inner]
+        }
+        scored = []
+        for phrase in set(candidates) - absorbed:
+            a, cuts = f[phrase], [(k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            score, _, left, right = min((10**6 * a * a // (x * y), k, x, y) for k, x, y in cuts)
+            scored.append((" ".join(phrase), a, left, right, f[()], score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored[: settings.top], 1)]
+    return result

@@ -12,6 +12,10 @@ from tickloom.sources.storage import local_table
 
 # Names that the operators use for columns of their own.
 CLASHING = ["row", "doc_no", "text_hash", "node", "root", "words", "spans", "runs", "start"]
+CLASHING += ["term", "slot", "group", "phrase", "points", "bounds", "_part"]
+
+# Two words to which `span_hashes` gives the same value.
+COLLIDING = ["cegaaaacaaaaabacfc", "aaafgdaacadabaaaaa"]
 
 ODD_TEXTS = [
     None,

@@ -69,6 +69,17 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return _enabled(spark, _SHUFFLE_CLEANUP)
 
 
+def with_scalar(
+    rows: DataFrame, name: str, one_value: DataFrame, body: Callable[[Column], Column]
+) -> DataFrame:
+    """`rows` with a column `name`, which `body` computes from a table's only value.
+
+    The value, whose size the caller has bounded, goes to every task. Lambdas may use it.
+    """
+    with _enabled(rows.sparkSession, _SUBQUERY_ARGUMENTS):
+        return rows.withColumn(name, body(one_value.scalar()))
+
+
 def with_literal(
     rows: DataFrame, name: str, values: pa.Array, body: Callable[[Column], Column]
 ) -> DataFrame:
@@ -79,8 +90,7 @@ def with_literal(
     should use it once, or through `let`.
     """
     one_row = pa.table({"all": pa.ListArray.from_arrays([0, len(values)], values)})
-    with _enabled(rows.sparkSession, _SUBQUERY_ARGUMENTS):
-        return rows.withColumn(name, body(rows.sparkSession.createDataFrame(one_row).scalar()))
+    return with_scalar(rows, name, rows.sparkSession.createDataFrame(one_row), body)
 
 
 def _write(rows: DataFrame) -> Scratch:
@@ -104,6 +114,20 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         scratch.discard()
 
 
+class Generations:
+    """Stores the successive tables of a loop, and frees each when the next one is complete."""
+
+    def __init__(self) -> None:
+        self._last: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `stored`. The table of the call before can no longer be read."""
+        before, self._last = self._last, _write(rows)
+        if before:
+            before.discard()
+        return self._last.location.read(rows.schema)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if a count shows that it is small.
 
