@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,15 @@ from tests.llm.corpora import bag
 from tests.llm.test_tokens import library_encoding
 from tickloom.llm import queries, queries_sql
 from tickloom.llm.byte_bpe import ByteVocabulary
+from tickloom.llm.fingerprints import IMatchSettings
+from tickloom.llm.vector_codes import CodeSettings
 
 WITH_SQL = {
     queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.embedding_duplicates: queries_sql.EMBEDDING_DUPLICATES,
     queries.warc_round_trip: queries_sql.WARC_ROUND_TRIP,
+    queries.collocations: queries_sql.COLLOCATIONS,
 }
 WITHOUT_SQL = [
     queries.token_counts,
@@ -28,6 +32,8 @@ WITHOUT_SQL = [
     queries.language_model_scores,
     queries.byte_bpe_round_trip,
     queries.document_languages,
+    queries.document_fingerprints,
+    queries.vector_codes,
 ]
 
 
@@ -90,3 +96,25 @@ def test_held_out_languages_are_predicted(spark, larger_dir):
 def test_the_model_beats_unigram_counts_on_held_out_text(spark, larger_dir):
     held = queries.language_model_scores(spark, larger_dir).where("held_out").toPandas()
     assert (held.score > held.base_score).mean() > 0.9
+
+
+def test_fingerprints_follow_their_definition(spark, sample_dir):
+    docs, settings = read(sample_dir, "documents"), IMatchSettings()
+    lexicon = brute_force.lexicon(list(docs.text), settings)
+    assert bag(queries.document_fingerprints(spark, sample_dir)) == bag(
+        (doc_id, brute_force.fingerprint(text, lexicon, settings))
+        for doc_id, text in zip(docs.doc_id, docs.text)
+    )
+
+
+def test_vector_codes_are_summed_up_by_label(spark, sample_dir, tmp_path):
+    vectors = queries.read_table(spark, sample_dir, "embeddings")
+    unlabelled = vectors.selectExpr("vec_id", "embedding", "if(label < 4, NULL, label) AS label")
+    unlabelled.write.parquet(str(tmp_path / "embeddings.parquet"))
+    coded, codebooks = brute_force.vector_codes(unlabelled.collect(), CodeSettings())
+    digest, totals = sha256(",".join(map(str, codebooks.flat)).encode()), Counter()
+    for _, label, _, error in coded:
+        totals[label] += error
+    assert bag(queries.vector_codes(spark, str(tmp_path))) == bag(
+        (vec_id, code.hex(), error, totals[label], digest) for vec_id, label, code, error in coded
+    )

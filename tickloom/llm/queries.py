@@ -4,6 +4,7 @@ The tables are `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benc
 text), `embeddings` (vec_id, embedding, label) and `pages` (page_id, url, html).
 """
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import byte_bpe
 from tickloom.llm.byte_bpe import ByteVocabulary
+from tickloom.llm.collocations import CollocationSettings, mine_collocations
 from tickloom.llm.decontamination import contamination
 from tickloom.llm.embedding_duplicates import PigeonholeSettings, embedding_classes
+from tickloom.llm.fingerprints import IMatchSettings, fit_lexicon, with_fingerprint
 from tickloom.llm.language_id import fit_language_identifier
 from tickloom.llm.language_model import LanguageModelSettings, fit_language_model, score_documents
 from tickloom.llm.near_duplicates import NearDuplicateSettings, near_duplicate_classes
@@ -21,7 +24,9 @@ from tickloom.llm.repeated_spans import RepeatSettings, cut_repeats
 from tickloom.llm.tables import whole_text
 from tickloom.llm.token_counts import PieceVocabulary, count_tokens
 from tickloom.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity
+from tickloom.llm.vector_codes import CodeSettings, compress_vectors
 from tickloom.llm.warc import read_archives, write_archives
+from tickloom.operators.joins import split_join
 from tickloom.sources.outputs import Folder, output_folder
 from tickloom.sources.storage import Location
 
@@ -169,3 +174,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out(), found.alias("found")).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "size(found.spans) n_spans"
     )
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, settings: IMatchSettings = IMatchSettings()
+) -> DataFrame:
+    """Each document's I-Match fingerprint, under the lexicon of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fingerprint(docs, fit_lexicon(docs, settings), settings).drop("text")
+
+
+def vector_codes(
+    spark: SparkSession, data_dir: str, settings: CodeSettings = CodeSettings()
+) -> DataFrame:
+    """Each vector's short code and its error, with its label's error and the codebooks' digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codes, codebooks = compress_vectors(vectors, settings)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    # Inside a struct, null labels join each other.
+    labelled = codes.withColumn("label", F.struct("label"))
+    errors = labelled.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return split_join(labelled, errors, ["label"], "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def collocations(
+    spark: SparkSession, data_dir: str, settings: CollocationSettings = CollocationSettings()
+) -> DataFrame:
+    """Each language's phrases whose words belong together most, for vocabularies and search."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), settings)

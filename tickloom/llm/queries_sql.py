@@ -93,3 +93,42 @@ SELECT page_id, payload_bytes, payload_digest,
     if(revisits, 'revisit', 'response') AS record_type, if(revisits, original, NULL) AS refers_to
 FROM records
 """
+
+COLLOCATIONS = rf"""
+WITH
+pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array({_ASCII_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS size
+    FROM pieces
+),
+f AS MATERIALIZED (
+    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM worded) GROUP BY ALL
+),
+candidates AS (SELECT lang, words, f AS a FROM f WHERE len(words) > 1 AND f >= 10),
+absorbed AS (
+    SELECT lang, words FROM candidates JOIN (
+        SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a AS longer
+        FROM candidates WHERE len(candidates.words) = 3
+    ) USING (lang, words) WHERE 100 * longer >= 50 * a
+),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates ANTI JOIN absorbed USING (lang, words)
+),
+scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+        (1000000 * a::HUGEINT * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN f x ON x.lang = cuts.lang AND x.words = cuts.words[1:k]
+        JOIN f y ON y.lang = cuts.lang AND y.words = cuts.words[k + 1:3]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM f WHERE len(words) = 1 GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
