@@ -1,24 +1,33 @@
 """Evenly spaced quantiles, called knots, of every element of a gap-free `features` array.
 
-Both fits return one row per `feature_no` with its ascending `knots`. There are as many knots as
+All fits return one row per `feature_no` with its ascending `knots`. There are as many knots as
 rows, up to a maximum; the first is the feature's minimum and the last its maximum.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.matrices import to_matrix, to_vector
+from tickloom.operators.folds import FOLDS
 
 MAX_KNOTS = 2000
 
 _CHUNK_ROWS = 65_536
 _MAX_CELLS = 8192
 _SAMPLE_ROWS_PER_CELL = 200
+_CELL_ROWS = 4_000_000
+_PIECE = "fold int, feature_no int, cell int, below long, values array<double>, counts array<int>"
+_PICKED = pa.schema(
+    dict.fromkeys(["fold", "feature_no", "cell"], pa.int32())
+    | dict.fromkeys(["lower", "upper"], pa.list_(pa.float64()))
+)
 
 
 def round_half_up(values: np.ndarray, decimals: int | None) -> np.ndarray:
@@ -53,7 +62,7 @@ def exact_knots(
     rows: DataFrame,
     max_knots: int = MAX_KNOTS,
     decimals: int | None = None,
-    cell_rows: int = 4_000_000,
+    cell_rows: int = _CELL_ROWS,
 ) -> DataFrame:
     """Exact knots, interpolated linearly, of the values rounded to `decimals`.
 
@@ -63,49 +72,78 @@ def exact_knots(
     its values lie below the cell. A cell thus knows which ranks it holds, after a single shuffle.
     `rows` is read more than once, so it should be a stored table.
     """
-    n_rows = rows.count()
-    n_knots = min(max_knots, n_rows)
-    steps = max(n_knots - 1, 1)
-    cuts = _cell_cuts(rows, n_rows, min(math.ceil(n_rows / cell_rows), _MAX_CELLS))
-    lower_ranks = np.arange(n_knots) * (n_rows - 1) // steps
-    upper_ranks = np.minimum(lower_ranks + 1, n_rows - 1)
+    no_folds = rows.select(F.lit(0).alias("fold"), "features")
+    return _knots(no_folds, {-1: rows.count()}, max_knots, decimals, cell_rows).drop("fold")
+
+
+def knots_without_each_fold(
+    rows: DataFrame,
+    max_knots: int = MAX_KNOTS,
+    decimals: int | None = None,
+    cell_rows: int = _CELL_ROWS,
+) -> DataFrame:
+    """For each `fold`, the `exact_knots` of all other folds' rows, if there are any.
+
+    The fits share one shuffle and one sort. Counts are kept by fold, and a cell leaves out one
+    fold's after the other.
+    """
+    outside = rows.agg(*(F.count_if(F.col("fold") != fold) for fold in FOLDS)).first()
+    return _knots(rows, dict(zip(FOLDS, outside)), max_knots, decimals, cell_rows)
+
+
+def _knots(
+    rows: DataFrame, fits: Mapping[int, int], max_knots: int, decimals: int | None, cell_rows: int
+) -> DataFrame:
+    """`fits` names each fold to leave out, with the number of rows that then remain."""
+    largest = max(fits.values())
+    cuts = _cell_cuts(rows, largest, min(math.ceil(largest / cell_rows), _MAX_CELLS))
 
     def split_into_cells(batches):
-        for chunk in _chunks(batches):
+        for fold, chunk in _chunks(batches):
             for feature_no, values in enumerate(chunk.T):
                 feature_cuts = cuts[feature_no] if len(cuts) else []
-                yield _cell_pieces(feature_no, round_half_up(values, decimals), feature_cuts)
+                yield _cell_pieces(fold, feature_no, round_half_up(values, decimals), feature_cuts)
 
     def pick_ranks(pieces: pa.Table) -> pa.Table:
-        values = to_vector(pieces["values"].combine_chunks().flatten())
-        counts = to_vector(pieces["counts"].combine_chunks().flatten())
-        order = np.argsort(values, kind="stable")
-        start = to_vector(pieces["below"]).sum()
-        ends = start + np.cumsum(counts[order], dtype=np.int64)
-
-        def at(ranks: np.ndarray) -> pa.Array:
-            held = ranks[(ranks >= start) & (ranks < start + counts.sum())]
-            found = values[order[np.searchsorted(ends, held, side="right")]]
-            return pa.array([found], pa.list_(pa.float64()))
-
-        cell = pieces.select(["feature_no", "cell"]).slice(0, 1)
-        return cell.append_column("lower", at(lower_ranks)).append_column("upper", at(upper_ranks))
-
-    piece = "feature_no int, cell int, below long, values array<double>, counts array<int>"
-    picked = "feature_no int, cell int, lower array<double>, upper array<double>"
-    between = f"x.lower + (x.upper - x.lower) * ((k * {n_rows - 1}L % {steps}) / {steps})"
+        return pa.Table.from_pylist(list(_cell_knots(pieces, fits, max_knots)), _PICKED)
+
+    last = f"(map({', '.join(f'{fold}, {n_rows}L' for fold, n_rows in fits.items())})[fold] - 1)"
+    steps = f"greatest(least({max_knots - 1}, {last}), 1)"
+    between = f"x.lower + (x.upper - x.lower) * ((k * {last} % {steps}) / {steps})"
+    keys = ["fold", "feature_no"]
     return (
-        rows.select("features")
-        .mapInArrow(split_into_cells, piece)
+        rows.select("fold", "features")
+        .mapInArrow(split_into_cells, _PIECE)
         .groupBy("feature_no", "cell")
-        .applyInArrow(pick_ranks, picked)
-        .groupBy("feature_no")
+        .applyInArrow(pick_ranks, from_arrow_schema(_PICKED))
+        .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(cell, lower, upper))) AS cells"))
-        .selectExpr("feature_no", "flatten(cells.lower) AS lower", "flatten(cells.upper) AS upper")
-        .selectExpr("feature_no", f"transform(arrays_zip(lower, upper), (x, k) -> {between}) knots")
+        .selectExpr(*keys, "flatten(cells.lower) AS lower", "flatten(cells.upper) AS upper")
+        .selectExpr(*keys, f"transform(arrays_zip(lower, upper), (x, k) -> {between}) AS knots")
     )
 
 
+def _cell_knots(pieces: pa.Table, fits: Mapping[int, int], max_knots: int) -> Iterator[dict]:
+    """For each fit, this cell's values among those just below and just above the knots."""
+    listed, folds = pieces["values"].combine_chunks(), to_vector(pieces["fold"])
+    values = to_vector(listed.flatten())
+    order = np.argsort(values, kind="stable")
+    counts = to_vector(pieces["counts"].combine_chunks().flatten())[order]
+    value_folds = folds.repeat(to_vector(listed.value_lengths()))[order]
+    (cell,) = pieces.select(["feature_no", "cell"]).slice(0, 1).to_pylist()
+    for fold, n_rows in fits.items():
+        n_knots = min(max_knots, n_rows)
+        lower = np.arange(n_knots) * (n_rows - 1) // max(n_knots - 1, 1)
+        below = to_vector(pieces["below"])[folds != fold].sum()
+        starts = np.cumsum(np.r_[below, counts * (value_folds != fold)])
+        sides = {}
+        for side, ranks in (("lower", lower), ("upper", np.minimum(lower + 1, n_rows - 1))):
+            held = ranks[(ranks >= starts[0]) & (ranks < starts[-1])]
+            sides[side] = values[order[starts.searchsorted(held, side="right") - 1]]
+        if n_rows:
+            yield {"fold": fold} | cell | sides
+
+
 def _cell_cuts(rows: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
     """For each feature, the values that part its cells; empty if one cell is enough."""
     if n_cells <= 1:
@@ -115,23 +153,28 @@ def _cell_cuts(rows: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
     return to_matrix(knots.sort_by("feature_no")["knots"])[:, 1:-1]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    pending = []
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Runs of one fold's rows."""
+    pending, held = defaultdict(list), 0
     for batch in batches:
-        pending.append(to_matrix(batch["features"]))
-        if sum(map(len, pending)) >= _CHUNK_ROWS:
-            yield np.concatenate(pending)
-            pending = []
-    if pending:
-        yield np.concatenate(pending)
-
-
-def _cell_pieces(feature_no: int, values: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
+        folds, matrix = to_vector(batch["fold"]), to_matrix(batch["features"])
+        for fold in np.unique(folds):
+            pending[fold].append(matrix[folds == fold])
+        if (held := held + len(batch)) >= _CHUNK_ROWS:
+            yield from ((fold, np.concatenate(pending.pop(fold))) for fold in list(pending))
+            held = 0
+    yield from ((fold, np.concatenate(parts)) for fold, parts in pending.items())
+
+
+def _cell_pieces(
+    fold: int, feature_no: int, values: np.ndarray, cuts: np.ndarray
+) -> pa.RecordBatch:
     distinct, counts = np.unique(values, return_counts=True)
     edges = np.r_[0, np.searchsorted(distinct, cuts, side="right"), len(distinct)].astype(np.int32)
     cells = np.arange(len(edges) - 1, dtype=np.int32)
     return pa.record_batch(
         {
+            "fold": np.full_like(cells, fold),
             "feature_no": np.full_like(cells, feature_no),
             "cell": cells,
             "below": np.r_[0, np.cumsum(counts)][edges[:-1]],

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import from_matrix, name_at, to_matrix
@@ -33,14 +33,24 @@ def _state_by_feature(state: DataFrame, features: Sequence[str]) -> pa.Table:
     return table.take([places[name] for name in features])
 
 
+def element_extremes(rows: DataFrame) -> DataFrame:
+    """The lowest and highest value, `lo` and `hi`, at each `feature_no` of the arrays."""
+    elements = rows.selectExpr("posexplode(features) AS (feature_no, x)")
+    return elements.groupBy("feature_no").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+
+
 def fit_extremes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each `feature`'s lowest and highest value, as `lo` and `hi`."""
-    return (
-        rows.selectExpr("posexplode(features) AS (feature_no, x)")
-        .groupBy("feature_no")
-        .agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-        .select(name_at(features, "feature_no").alias("feature"), "feature_no", "lo", "hi")
-    )
+    """The `element_extremes`, each with the name of its `feature`."""
+    return element_extremes(rows).select(name_at(features, "feature_no").alias("feature"), "*")
+
+
+def range_scaled(array: str, extremes: pa.Table, bounds: Sequence[float]) -> Column:
+    """An array with each element's `lo` and `hi`, a row of `extremes` each, mapped to `bounds`."""
+    (low, high), state = map(float, bounds), extremes.to_pylist()
+    lows = F.expr(f"array({', '.join(f'{one['lo']!r}D' for one in state)})")
+    spans = F.expr(f"array({', '.join(f'{(one['hi'] - one['lo']) or 1.0!r}D' for one in state)})")
+    shifted = F.zip_with(array, lows, lambda x, lo: x - lo)
+    return F.zip_with(shifted, spans, lambda x, span: (high - low) * x / span + low)
 
 
 def minmax_scale(
@@ -53,13 +63,8 @@ def minmax_scale(
 
     A feature that was constant in the fit is only shifted, so that value lands on the lower bound.
     """
-    low, high = map(float, bounds)
-    state = _state_by_feature(extremes, features).to_pylist()
-    lows = ", ".join(f"{one['lo']!r}D" for one in state)
-    spans = ", ".join(f"{(one['hi'] - one['lo']) or 1.0!r}D" for one in state)
-    shifted = f"zip_with(features, array({lows}), (x, lo) -> x - lo)"
-    scaled = f"zip_with({shifted}, array({spans}), (x, span) -> {high - low}D * x / span + {low}D)"
-    return rows.withColumn("features", F.expr(scaled))
+    state = _state_by_feature(extremes, features)
+    return rows.withColumn("features", range_scaled("features", state, bounds))
 
 
 def fit_normalizers(
@@ -94,6 +99,12 @@ def knot_levels(values: np.ndarray, knots: np.ndarray) -> np.ndarray:
     return levels
 
 
+def normal_scores(values: np.ndarray, knots: np.ndarray, decimals: int | None = None) -> np.ndarray:
+    """The standard normal quantiles of the `knot_levels` of values rounded to `decimals`."""
+    levels = knot_levels(round_half_up(values, decimals), knots)
+    return normal_quantile(np.clip(levels, LEVEL_MARGIN, 1 - LEVEL_MARGIN))
+
+
 @dataclass(frozen=True)
 class FeatureMap:
     """One feature's way to a normal score, and from there to the range -1 to 1."""
@@ -107,8 +118,7 @@ class FeatureMap:
     def __call__(self, values: np.ndarray) -> np.ndarray:
         if self.lo == self.hi:
             return np.full(len(values), -1.0)
-        levels = knot_levels(round_half_up(values, self.decimals), self.knots)
-        scores = normal_quantile(np.clip(levels, LEVEL_MARGIN, 1 - LEVEL_MARGIN))
+        scores = normal_scores(values, self.knots, self.decimals)
         return 2 * (scores - self.lo) / (self.hi - self.lo) - 1
 
 

@@ -1,20 +1,25 @@
 """From feature tables to what a trainer needs: indexes, scales, vectors, weights and folds."""
 
+from collections import Counter
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import name_at
 from tickloom.functions.metrics import relative_error_weight, usable_target
+from tickloom.models.stages import fold_pipelines
 from tickloom.operators import scaling
 from tickloom.operators.encoding import number_stocks, one_hot_stock
 from tickloom.operators.feature_sets import ALL_FEATURES, dense_features, dense_inputs
-from tickloom.operators.folds import FOLD_SEEDS, hash_fold, shuffled_folds
+from tickloom.operators.folds import FOLD_SEEDS, FOLDS, hash_fold, shuffled_folds
 from tickloom.operators.joins import fetch_small
 from tickloom.operators.quantiles import approximate_knots, exact_knots
 from tickloom.plans.splits import both_splits, listed_features, stack
-from tickloom.schema import BUCKET, DICTIONARY_SCHEMA
+from tickloom.schema import BUCKET, DICTIONARY_SCHEMA, DOUBLES
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, load_or_build, output_folder, save
 from tickloom.sources.storage import materialize
@@ -85,6 +90,38 @@ def normalize_training_features(
     return rows.select(*BUCKET, "stock_id_idx", "features")
 
 
+def normalize_within_folds(
+    spark: SparkSession, data_dir: str, output_dir: Folder = None, feature_store: Folder = None
+) -> DataFrame:
+    """Each usable row's features, normalised by a fit on the `n_fit_rows` of the other time folds.
+
+    A fold's normalisers are saved in `normalizers/fold=N`, which `PipelineModel.load` opens. The
+    features are null if no other fold has rows.
+    """
+    data = MarketData(spark, data_dir)
+    folder = output_folder(spark, output_dir, inputs=data.fingerprint(*TRAIN_TABLES))
+    usable = dense_features(listed_features(data, "train", feature_store)).where(usable_target())
+    rows = materialize(usable.select(*BUCKET, hash_fold(["time_id"]).alias("fold"), "features"))
+    sizes = Counter(dict(rows.groupBy("fold").count().collect()))
+
+    def fit(path: str) -> None:
+        fitted = fold_pipelines(rows)
+        side_by_side(spark, lambda fold: fitted[fold].save(f"{path}/fold={fold}"), fitted)
+
+    def held_out(fold: int) -> DataFrame:
+        n_fit_rows = sizes.total() - sizes[fold]
+        own = rows.where(f"fold = {fold}").selectExpr(
+            *BUCKET, "fold", f"{n_fit_rows}L AS n_fit_rows", "features"
+        )
+        if not n_fit_rows:
+            return own.withColumn("features", F.lit(None).cast(DOUBLES))
+        return PipelineModel.load((folder / "normalizers" / f"fold={fold}").uri).transform(own)
+
+    if sizes:
+        (folder / "normalizers").publish(fit)
+    return reduce(DataFrame.union, side_by_side(spark, held_out, FOLDS))
+
+
 def normalize_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests' features as the saved networks see them, by the saved normalisers."""
     data = MarketData(spark, data_dir)
