@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from math import exp
+from operator import itemgetter
 from statistics import NormalDist
 
 import numpy as np
@@ -54,7 +55,15 @@ def normalized(row: dict, normalizers: list[dict]) -> dict[str, float]:
     return {one["feature"]: scaled(one) for one in normalizers}
 
 
-def _walk(nodes: dict[int, dict], row: dict) -> float:
+def trees_of(nodes: list[dict]) -> dict[int, list[dict]]:
+    """Each fold's trees in order, each as its nodes by number."""
+    folds = defaultdict(lambda: defaultdict(dict))
+    for node in sorted(nodes, key=itemgetter("fold", "tree", "node")):
+        folds[node["fold"]][node["tree"]][node["node"]] = node
+    return {fold: list(trees.values()) for fold, trees in folds.items()}
+
+
+def leaf_of(nodes: dict[int, dict], row: dict) -> dict:
     node = nodes[0]
     while node["kind"] != "leaf":
         value = row[node["feature"]]
@@ -65,7 +74,33 @@ def _walk(nodes: dict[int, dict], row: dict) -> float:
         else:
             left = value in node["left_categories"]
         node = nodes[node["left_node"] if left else node["right_node"]]
-    return node["leaf_value"]
+    return node
+
+
+def pruned(tree: dict[int, dict], max_leaves: int) -> dict[int, dict]:
+    leaves, splits = {0}, set()
+    while len(leaves) < max_leaves and (cut := [n for n in leaves if tree[n]["kind"] != "leaf"]):
+        best = max(cut, key=lambda number: (tree[number]["gain"], -number))
+        leaves ^= {best, tree[best]["left_node"], tree[best]["right_node"]}
+        splits.add(best)
+    return {n: tree[n] | ({"kind": "leaf"} if n in leaves else {}) for n in sorted(leaves | splits)}
+
+
+def refitted(trees: list[dict], rows: list[dict], rate: float, l2_penalty: float) -> list[tuple]:
+    """Each leaf's fold, tree, node, rows and value, after boosting the trees in turn."""
+    target, leaves = np.array([row["target"] for row in rows]), []
+    weight = 1 / target**2
+    base = np.average(target, weights=weight)
+    residual = target - base
+    for tree in trees:
+        reached = np.array([leaf_of(tree, row)["node"] for row in rows])
+        for leaf in (node for node in tree.values() if node["kind"] == "leaf"):
+            own = reached == leaf["node"]
+            value = rate * weight[own] @ residual[own] / (weight[own].sum() + l2_penalty)
+            residual[own] -= value
+            saved = value + base * (leaf["tree"] == 0)
+            leaves.append((leaf["fold"], leaf["tree"], leaf["node"], own.sum(), saved))
+    return leaves
 
 
 def _network(layers: dict[int, list[dict]], stock: list[float], features: list[float]) -> float:
@@ -78,9 +113,7 @@ def _network(layers: dict[int, list[dict]], stock: list[float], features: list[f
 
 def fold_forecasts(data_dir: str, split: str) -> dict[tuple, dict[str, list[float]]]:
     """Per listed bucket and family, the five saved models' forecasts."""
-    trees = defaultdict(lambda: defaultdict(dict))
-    for node in rows_of("saved_trees ORDER BY fold", data_dir):
-        trees[node["fold"]][node["tree"]][node["node"]] = node
+    trees = trees_of(rows_of("saved_trees", data_dir))
     networks = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
     for unit in rows_of("saved_networks ORDER BY fold, layer, unit", data_dir):
         unit["weights"] = np.array(unit["weights"])
@@ -93,9 +126,8 @@ def fold_forecasts(data_dir: str, split: str) -> dict[tuple, dict[str, list[floa
     for key, row in indexed_rows(context_sql.dense(split), data_dir).items():
         index, features = row["stock_id_idx"] or 0, list(normalized(row, normalizers).values())
         stocks = {"embedding": [float(i == index) for i in range(112)], "autoencoder": [index]}
-        forecasts[key] = {
-            "trees": [sum(_walk(t, gappy[key]) for t in fold.values()) for fold in trees.values()]
-        }
+        leaves = [[leaf_of(tree, gappy[key]) for tree in fold] for fold in trees.values()]
+        forecasts[key] = {"trees": [sum(leaf["leaf_value"] for leaf in own) for own in leaves]}
         for family, stock in stocks.items():
             folds = networks[family].values()
             forecasts[key][family] = [_network(layers, stock, features) for layers in folds]

@@ -11,21 +11,14 @@ from pytest import approx
 
 from tests import brute_force, markets
 from tests.compare import assert_same_rows, run_sql
-from tickloom.models.boosting import BoostingSettings, FoldFit, tree_rows
+from tickloom.models.boosting import BoostingSettings
 from tickloom.models.descent import DescentSettings
 from tickloom.models.ensemble import SavedModels
-from tickloom.models.forecasts import with_held_out_forecast
-from tickloom.models.trees import Forest
-from tickloom.models.validation import RmspeEvaluator
 from tickloom.operators.feature_sets import TREE_INPUTS
 from tickloom.plans import context_sql, preparation_sql, stores, tick_features_sql, training, tuning
-from tickloom.schema import DOUBLE, DOUBLES, INT, struct
 from tickloom.sources.inputs import TEST_TABLES, MarketData
-from tickloom.sources.storage import local_table
 
-SMALL_TREES = BoostingSettings(
-    trees=2, opening_stages=2, stage_trees=2, learning_rate=0.5, max_depth=3
-)
+SMALL_TREES = BoostingSettings(trees=3, learning_rate=0.7, max_depth=3)
 SETTINGS = {
     "trees": SMALL_TREES,
     "embedding": DescentSettings(max_epochs=8, patience=3, learning_rate=0.003),
@@ -90,7 +83,7 @@ def test_each_family_learns_and_reports(spark, signal_dir, trained, family):
 
 
 def test_a_stopped_run_refits_only_its_missing_folds(spark, signal_dir, trained, tmp_path):
-    unfinished = ("fold=4", "out_of_fold", "fold_report", "scores", "forecasts.csv", "blend")
+    unfinished = ("fold=4", "progress", "out_of_fold", "fold_report")
     for family in ("trees", "embedding", "autoencoder"):
         copy_without(unfinished, trained / family, tmp_path / family)
     finished = written_at(tmp_path)
@@ -165,53 +158,8 @@ def test_factorization_machines_learn_without_a_dictionary(spark, signal_dir, st
     assert models[5].weights["vectors"].shape == (12 + 176, 16)
 
 
-def test_exported_nodes_forecast_like_the_fitted_trees(spark):
-    rng = np.random.default_rng(5)
-    rows = []
-    for number in range(600):
-        stock, x = rng.choice([0, 1, 2, None]), rng.choice([rng.normal(), None], p=[0.8, 0.2])
-        target = (1 + (stock in (1, None)) + (3 if x is None else x > 0)) * rng.lognormal(-6, 0.05)
-        rows.append((number % 5 + 1, target, stock, [rng.normal(), x]))
-    rows.append((1, 0.002, 4, [0.0, -1.0]))
-    schema = struct(fold=INT, target=DOUBLE, stock_id_idx=INT, features=DOUBLES)
-    inputs = local_table(spark, rows, schema)
-    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=5, opening_leaf_rows=5)
-
-    fit = FoldFit(tree_rows(inputs), 2, 1, settings)
-    booster = fit.model()
-    fitted = fit.held_out_forecasts(booster)
-    nodes = booster.to_nodes(spark, ["noise", "x"], 5).toPandas()
-    assert set(nodes.tree) == set(range(6)) and set(nodes.kind) == {"numeric", "category", "leaf"}
-    forest = Forest.from_nodes(nodes, ["noise", "x"])
-    walked = with_held_out_forecast(inputs.where("fold = 1"), {1: forest})
-    got, expected = (
-        rows.select("target", "prediction").sort("target").toPandas() for rows in (walked, fitted)
-    )
-    assert list(got.prediction) == approx(list(expected.prediction), rel=1e-9)
-    known = got[got.target != 0.002]
-    assert brute_force.rmspe(known.target, known.prediction) < 0.1
-
-
-def test_a_stock_effect_is_learned_from_fewer_rows_than_there_are_stocks(spark):
-    rows = spark.range(60).selectExpr(
-        "int(id % 5 + 1) AS fold",
-        "array(1, 5, 2)[id % 3] / 1e3 AS target",
-        "int(id % 3 * 55) AS stock_id_idx",
-        "array(0D) AS features",
-    )
-    settings = replace(SMALL_TREES, feature_share=1, min_leaf_rows=3, opening_leaf_rows=3)
-    fit = FoldFit(tree_rows(rows), 1, 2, settings)
-    forest = Forest.from_nodes(fit.model().to_nodes(spark, ["x"], n_stocks=112).toPandas(), ["x"])
-    assert RmspeEvaluator().evaluate(with_held_out_forecast(rows, {2: forest})) < 1e-6
-
-
-def test_models_too_large_to_load_are_refused_before_training():
-    with pytest.raises(ValueError, match="nodes"):
-        BoostingSettings(max_depth=12)
-
-
 def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_path):
-    settings = BoostingSettings(trees=30, learning_rate=1.0, max_depth=4, opening_stages=0)
+    settings = BoostingSettings(trees=30, learning_rate=1.0, max_depth=4)
     curve = tuning.boosted_trees_early_stopping(spark, signal_dir, tmp_path, store, settings, 2)
     curve = curve.toPandas().sort_values("round_no", ignore_index=True)
     best = curve.valid_rmspe.idxmin() + 1
@@ -221,7 +169,7 @@ def test_early_stopping_waits_out_its_patience(spark, signal_dir, store, tmp_pat
 
 
 def test_tuning_marks_the_lowest_mean_error(spark, signal_dir, store):
-    settings = replace(SMALL_TREES, trees=1, opening_stages=0)
+    settings = replace(SMALL_TREES, trees=1)
     rows = tuning.tune_boosted_trees(spark, signal_dir, store, settings, (1, 3), (60,)).collect()
     assert [(row.max_depth, row.is_best) for row in rows] == [(1, False), (3, True)]
     assert {row.n_rows for row in rows} == {721}

@@ -1,252 +1,298 @@
-"""Gradient-boosted trees under relative error. MLlib grows the trees; they are stored as nodes.
+"""Gradient-boosted trees under relative error, grown one at a time from a running forecast.
 
-One `GBTRegressor` fit grows all boosted trees, so the rows are binned once and their running
-forecasts stay on the executors. It takes its first tree at full weight, though, which overfits
-noisy labels in a way that later trees do not repair. Boosting therefore starts from an *opening*:
-the best constant and a few shrunk stages of bagged trees, which leave that first tree little to do.
+For each tree, MLlib finds the splits that best explain what the forecast still misses. One
+aggregate then sums the weights and residuals per leaf. Those sums give every split's gain, and so
+the best splits within the leaf limit, each leaf's value under the L2 penalty, and the errors.
+
+The running forecast is stored in the shared folder after every stage of trees. Boosting can
+therefore go on from any model, stop after any tree, and lose an executor without starting over.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count, islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.functions.matrices import fill_missing, name_at
-from tickloom.functions.metrics import best_factor, relative_error_weight
-from tickloom.models.trees import MAX_NODES
+from tickloom.functions.matrices import from_matrix, to_matrix, to_vector
+from tickloom.functions.metrics import relative_error_weight
+from tickloom.models.binning import MAX_BINS, Bins
+from tickloom.models.pruning import NODES, Node, best_splits, node_table
+from tickloom.models.splits import OfferedInputs
+from tickloom.models.trees import MAX_NODES, Forest
+from tickloom.models.validation import training_layout
 from tickloom.operators.folds import N_FOLDS
-from tickloom.operators.joins import MAX_BROADCAST_ROWS, fetch_small
-from tickloom.sources.storage import Scratch, fresh_folder
-
-# MLlib takes no gaps. Filled with this, they lie below every value and go left at every split.
-MISSING = -1e300
+from tickloom.operators.joins import fetch_small
+from tickloom.schema import BUCKET, TREE_NODE_SCHEMA
+from tickloom.sources.storage import Location, cached, materialize, materialized
 
-_UNKNOWN_STOCK = -1
+NO_TREES = NODES.empty_table()
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown. The defaults are those of a full production fit.
 
-    Each of `opening_stages` adds `opening_rate` times the mean of `stage_trees`, and `trees` are
-    boosted from there. A tree sees `row_share` of the rows, and a split `feature_share` of the
-    inputs. Rows are sampled in partitions of `partition_rows`, whatever the size of the cluster.
+    A tree's splits are found on `row_share` of the training rows, with `min_leaf_rows` of them on
+    each side, and on `feature_share` of the inputs. Its leaves are fitted on all training rows:
+    each is `learning_rate * sum(weight * residual) / (sum(weight) + l2_penalty)`.
+
+    Progress is stored every `stage_trees` trees. Rows are sampled in partitions of
+    `partition_rows`, whatever the size of the cluster.
     """
 
     trees: int = 2500
     learning_rate: float = 0.01
     max_depth: int = 7
+    max_leaves: int = 80
+    l2_penalty: float = 1.0
     row_share: float = 0.6
     feature_share: float = 0.3
-    min_leaf_rows: int = 50
+    min_leaf_rows: int = 20
     max_bins: int = 64
-    opening_stages: int = 2
-    stage_trees: int = 6
-    opening_rate: float = 0.8
-    opening_leaf_rows: int = 20
+    stage_trees: int = 25
     partition_rows: int = 250_000
     seed: int = 55384
 
     def __post_init__(self):
-        n_trees = self.opening_stages * self.stage_trees + self.trees
-        nodes = N_FOLDS * n_trees * (2 ** (self.max_depth + 1) - 1)
+        nodes = N_FOLDS * self.trees * (2 * min(self.max_leaves, 2**self.max_depth) - 1)
         if nodes > MAX_NODES:
             raise ValueError(f"the models could have {nodes:,} nodes; at most {MAX_NODES:,} load")
+        if not 2 <= self.max_bins <= MAX_BINS:
+            raise ValueError(f"there can be 2 to {MAX_BINS} bins, not {self.max_bins}")
 
 
-def tree_rows(inputs: DataFrame) -> DataFrame:
-    """Tree inputs ready for fitting: without gaps, and with each row's relative-error `weight`."""
-    filled = fill_missing("features", MISSING)
-    return inputs.withColumns({"features": filled, "weight": relative_error_weight()})
+@dataclass(frozen=True)
+class TreeRows:
+    """Stored usable `rows` with the bucket key, `fold`, `target`, `stock_id_idx` and `features`."""
 
+    rows: DataFrame
+    names: Sequence[str]
+    bins: Bins
+    fold_totals: Sequence[Row]
 
-def _stock() -> Column:
-    return F.coalesce("stock_id_idx", F.lit(_UNKNOWN_STOCK))
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str], settings: BoostingSettings) -> TreeRows:
+        """Store `rows`, whose features are called `names`, and choose their bins."""
+        rows = materialize(rows.select(*BUCKET, "fold", "target", "stock_id_idx", "features"))
+        sums = ("count(*) n_rows", "sum(1 / target) ratios", "sum(1 / target / target) squares")
+        totals = sorted(rows.groupBy("fold").agg(*map(F.expr, sums)).collect())
+        return cls(rows, names, Bins.fit(rows, len(names), settings.max_bins), totals)
 
+    def forest(self, nodes: pa.Table) -> Forest:
+        return Forest.from_nodes(nodes.to_pandas(), self.names)
 
-@dataclass(frozen=True)
-class Booster:
-    """A constant, the opening and the first `n_trees` boosted trees.
 
-    The stock indexes met in training, `stocks`, are the categories that MLlib knows, so there are
-    never more of those than rows. Any other stock goes the way of the first.
-    """
+class Step(NamedTuple):
+    """A new tree, and the RMSPE of the model up to it; None on a side without rows."""
 
-    stocks: list[int]
-    base: float
-    settings: BoostingSettings
-    opening: tuple[RandomForestRegressionModel, ...] = ()
-    boosted: GBTRegressionModel | None = None
-    n_trees: int = 0
-
-    def residuals(self, rows: DataFrame, n_features: int) -> DataFrame:
-        """Add MLlib's input `vector`, the forecast before boosting as `start`, and `residual`."""
-        listed = F.expr(f"array({', '.join(map(str, self.stocks))})")
-        category = F.greatest(F.array_position(listed, _stock()) - 1, F.lit(0)).cast("double")
-        nominal = {"idx": 0, "name": "stock_id_idx", "num_vals": len(self.stocks)}
-        attributes = {"nominal": [nominal]} if len(self.stocks) > 1 else {}
-        layout = {"ml_attr": {"num_attrs": 1 + n_features, "attrs": attributes}}
-        vector = array_to_vector(F.concat(F.array(category), "features"))
-        rows, start = rows.select("*", vector.alias("vector", metadata=layout)), F.lit(self.base)
-        for stage in self.opening:
-            rows = stage.transform(rows)
-            start += self.settings.opening_rate * F.col(stage.getPredictionCol())
-        return rows.withColumns({"start": start, "residual": F.col("target") - start})
-
-    def to_nodes(self, spark: SparkSession, features: Sequence[str], n_stocks: int) -> DataFrame:
-        """The rows of a node table, without `fold`. The first tree's leaves hold the constant."""
-        per_stage, rate = self.settings.stage_trees, float(self.settings.learning_rate)
-        # After its first tree, MLlib fits twice the residual, so gains are four times as large.
-        parts = [
-            _saved_nodes(spark, self.boosted)
-            .where(F.col("tree") < self.n_trees)
-            .withColumn("share", F.expr(f"if(tree = 0, 1D, {rate / 2!r}D)"))
-            .withColumn("gain", F.expr("if(tree = 0, gain, gain / 4)"))
-            .withColumn("tree", F.col("tree") + len(self.opening) * per_stage)
-        ]
-        for number, stage in enumerate(self.opening):
-            tree, share = F.col("tree") + number * per_stage, self.settings.opening_rate / per_stage
-            saved = _saved_nodes(spark, stage)
-            parts.append(saved.withColumns({"tree": tree, "share": F.lit(share)}))
-
-        stocks = f"array({', '.join(map(str, self.stocks))})"
-        category = f"double(greatest(array_position({stocks}, stock) - 1, 0))"
-        goes_left = f"kind = 'category' AND array_contains(rule, {category})"
-        nodes = reduce(DataFrame.unionByName, parts).selectExpr(
-            "*",
-            "split.leftCategoriesOrThreshold AS rule",
-            "if(leftChild < 0, 'leaf', if(split.numCategories < 0, 'numeric', 'category')) AS kind",
-        )
-        left = F.expr(f"filter(sequence({_UNKNOWN_STOCK}, {n_stocks - 1}), stock -> {goes_left})")
-        inputs = name_at(["", "stock_id_idx", *features], "split.featureIndex + 1")
-        constant = f"if(tree = 0, {self.base!r}D, 0D)"
-        return nodes.withColumns({"feature": inputs, "left_stocks": left}).selectExpr(
-            "tree",
-            "id AS node",
-            "kind",
-            "feature",
-            "if(kind = 'numeric', rule[0], 0D) AS threshold",
-            f"array_remove(left_stocks, {_UNKNOWN_STOCK}) AS left_categories",
-            f"kind = 'numeric' OR array_contains(left_stocks, {_UNKNOWN_STOCK}) AS missing_left",
-            "leftChild AS left_node",
-            "rightChild AS right_node",
-            # MLlib states the gain per unit of the weight that reaches the node.
-            "if(kind = 'leaf', 0D, gain * impurityStats[0]) AS gain",
-            f"if(kind = 'leaf', prediction * share + {constant}, 0D) AS leaf_value",
-        )
+    nodes: pa.Table
+    train_rmspe: float | None
+    valid_rmspe: float | None
+
+
+def count_trees(nodes: pa.Table) -> int:
+    return pc.max(nodes["tree"]).as_py() + 1 if len(nodes) else 0
 
 
-def _saved_nodes(
-    spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel
-) -> DataFrame:
-    saved = Scratch(spark, model.save).location / "data"
-    return saved.read().selectExpr("treeID AS tree", "nodeData.*")
+def fetch_nodes(nodes: DataFrame) -> pa.Table:
+    """A node table in the application's memory; fails if it is too large for that."""
+    return fetch_small(nodes.select(*NODES.names), MAX_NODES, "tree nodes").cast(NODES)
 
 
-def _tree_parameters(booster: Booster) -> dict:
-    settings = booster.settings
-    return {
-        "featuresCol": "vector",
-        "labelCol": "residual",
-        "weightCol": "weight",
-        "maxDepth": settings.max_depth,
-        "subsamplingRate": settings.row_share,
-        "featureSubsetStrategy": str(float(settings.feature_share)),
-        "maxBins": max(settings.max_bins, len(booster.stocks)),
-    }
+def model_of(steps: Sequence[Step]) -> pa.Table:
+    return pa.concat_tables([NO_TREES, *(step.nodes for step in steps)]).combine_chunks()
 
 
 @dataclass(frozen=True)
 class FoldFit:
-    """Fits on cached `tree_rows` with `n_features` features each, leaving out those of `fold`."""
+    """Boosting on the rows that are not in `fold`, tested on those that are."""
 
-    rows: DataFrame
-    n_features: int
+    data: TreeRows
     fold: int
     settings: BoostingSettings
 
-    def _training(self, booster: Booster) -> DataFrame:
-        return booster.residuals(self.rows.where(F.col("fold") != self.fold), self.n_features)
-
-    def _held_out(self, booster: Booster) -> DataFrame:
-        return booster.residuals(self.rows.where(F.col("fold") == self.fold), self.n_features)
-
-    def _opened(self) -> Booster:
-        training = self.rows.where(F.col("fold") != self.fold)
-        stocks = fetch_small(training.select(_stock()).distinct(), MAX_BROADCAST_ROWS, "stocks")
-        if not stocks.num_rows:
-            raise ValueError("training needs usable rows in at least two folds")
-        base = training.agg(best_factor("1")).first()[0]
-        booster = Booster(sorted(stocks[0].to_pylist()), base, self.settings)
-        for number in range(1, self.settings.opening_stages + 1):
-            stage = RandomForestRegressor(
-                predictionCol=f"opening_{number}",
-                numTrees=self.settings.stage_trees,
-                minInstancesPerNode=self.settings.opening_leaf_rows,
-                bootstrap=False,
-                seed=self.settings.seed - number,
-                **_tree_parameters(booster),
-            ).fit(self._training(booster))
-            booster = replace(booster, opening=(*booster.opening, stage))
-        return booster
-
-    def _boosted(self, opened: Booster, n_trees: int) -> Booster:
-        spark = self.rows.sparkSession
-        # MLlib cuts the lineage of its running forecasts only if it has a folder for that.
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(fresh_folder(spark, "checkpoints").uri)
-        boosting = GBTRegressor(
-            predictionCol="correction",
-            maxIter=n_trees,
-            minInstancesPerNode=self.settings.min_leaf_rows,
-            stepSize=self.settings.learning_rate / 2,
-            seed=self.settings.seed,
-            **_tree_parameters(opened),
-        )
-        return replace(opened, boosted=boosting.fit(self._training(opened)), n_trees=n_trees)
-
-    def model(self) -> Booster:
-        """The model with all its trees."""
-        return self._boosted(self._opened(), self.settings.trees)
+    def steps(self, start: pa.Table = NO_TREES) -> Iterator[Step]:
+        """Tree after tree, for as long as they are asked for. Close it to free its tables.
 
-    def held_out_forecasts(self, model: Booster | None = None) -> DataFrame:
-        """The fold's rows with the `prediction` of the whole model, fitted now unless given."""
-        model = model or self.model()
-        rows = model.boosted.transform(self._held_out(model))
-        return rows.withColumn("prediction", F.expr("start + correction"))
-
-    def stopped_early(self, patience: int) -> tuple[Booster, list[tuple[float, float]]]:
+        They add to the model `start` or, without one, to the best constant, which the first
+        tree's leaves then hold.
+        """
+        constant = 0.0 if len(start) else self._best_constant()
+        forecast = _forecast_by(self.data.forest(start)) if len(start) else F.lit(constant)
+        state = self.data.rows.withColumn("forecast", forecast)
+        state = state.withColumn("bins", self.data.bins.of_features()).drop("features")
+        n_rows = sum(total.n_rows for total in self.data.fold_totals)
+        partitions = max(1, math.ceil(n_rows / self.settings.partition_rows))
+        numbers = count(count_trees(start))
+
+        with ExitStack() as stored:
+            while True:
+                with cached(training_layout(state, partitions)) as rows:
+                    stage = []
+                    for number in islice(numbers, self.settings.stage_trees):
+                        stage.append(self._step(self._advanced(rows, stage), number))
+                        yield _raised_by(stage[-1], constant) if number == 0 else stage[-1]
+                    with stored.pop_all():
+                        state = stored.enter_context(materialized(self._advanced(rows, stage)))
+
+    def all_steps(self) -> list[Step]:
+        """As many trees as the settings ask for."""
+        with closing(self.steps()) as steps:
+            return list(islice(steps, self.settings.trees))
+
+    def stopped_early(self, patience: int) -> tuple[list[Step], int]:
         """Boost until `patience` trees in a row bring no new lowest held-out error.
 
-        Returns the model as of its best tree, and the training and held-out RMSPE after each one.
-        MLlib has no patience of its own, so ever longer fits are tried. They share their first
-        trees, and the earlier ones together cost less than the last.
+        Returns all trees grown, and how many of them make the best model.
+        """
+        grown, best = [], 0
+        with closing(self.steps()) as steps:
+            while len(grown) < min(best + patience, self.settings.trees):
+                grown.append(next(steps))
+                if not best or grown[-1].valid_rmspe < grown[best - 1].valid_rmspe:
+                    best = len(grown)
+        return grown, best
+
+    def grown_to(
+        self, sizes: Sequence[int], progress: Location, start: pa.Table = NO_TREES
+    ) -> Iterator[pa.Table]:
+        """The model `start`, boosted until it has each of the ascending `sizes` in trees.
+
+        New trees are saved in `progress` stage by stage, and those found there are not grown again.
         """
-        opened, n_trees = self._opened(), patience
-        while True:
-            n_trees = min(3 * n_trees, self.settings.trees)
-            model = self._boosted(opened, n_trees)
-            parts = self._training(model), self._held_out(model)
-            curve, best = list(zip(*(_error_curve(model.boosted, part) for part in parts))), 0
-            for number, (_, error) in enumerate(curve):
-                best = number if error < curve[best][1] else best
-                if number - best >= patience or number + 1 == self.settings.trees:
-                    return replace(model, n_trees=best + 1), curve[: number + 1]
-
-
-def _error_curve(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The RMSPE after each tree. MLlib divides squared errors by the weights, not by the rows."""
-    mean_weight = rows.agg(F.avg("weight")).first()[0]
-    return [math.sqrt(mean * mean_weight) for mean in model.evaluateEachIteration(rows, "squared")]
+        saved = fetch_nodes(progress.read(TREE_NODE_SCHEMA)) if progress.children() else NO_TREES
+        model = pa.concat_tables([start, saved])
+        with closing(self.steps(model)) as steps:
+            for size in sizes:
+                while (lacking := size - count_trees(model)) > 0:
+                    new = model_of(list(islice(steps, min(lacking, self.settings.stage_trees))))
+                    rows = progress.spark.createDataFrame(new).coalesce(1)
+                    (progress / f"up_to={count_trees(new)}").publish(rows.write.parquet)
+                    model = pa.concat_tables([model, new])
+                yield model.filter(pc.less(model["tree"], size))
+
+    @cached_property
+    def _training_totals(self) -> list[Row]:
+        return [total for total in self.data.fold_totals if total.fold != self.fold]
+
+    def _best_constant(self) -> float:
+        if not (totals := self._training_totals):
+            raise ValueError("training needs usable rows in at least two folds")
+        return sum(total.ratios for total in totals) / sum(total.squares for total in totals)
+
+    def _advanced(self, rows: DataFrame, stage: Sequence[Step]) -> DataFrame:
+        """The rows with the trees of the present stage added to their forecast."""
+        if not stage:
+            return rows
+        added = _forecast_by(self.data.forest(model_of(stage)), self.data.bins)
+        return rows.withColumn("forecast", F.col("forecast") + added)
+
+    def _offered(self, number: int) -> OfferedInputs:
+        """The inputs of tree `number`. The stock needs at least as many rows as it has values."""
+        bins, stock = self.data.bins, len(self.data.names)
+        n_inputs = stock + (1 < len(bins.stocks) <= sum(t.n_rows for t in self._training_totals))
+        shuffled = np.random.default_rng([self.settings.seed, number]).permutation(n_inputs)
+        drawn = set(shuffled[: max(1, round(self.settings.feature_share * n_inputs))].tolist())
+        return OfferedInputs(bins, self.data.names, sorted(drawn - {stock}), stock in drawn)
+
+    def _step(self, rows: DataFrame, number: int) -> Step:
+        if not self._training_totals:
+            return Step(node_table(self.fold, number, [Node(0)]), None, None)
+        inputs, settings = self._offered(number), self.settings
+        learner = RandomForestRegressor(
+            featuresCol="vector",
+            labelCol="residual",
+            weightCol="weight",
+            leafCol="leaf",
+            numTrees=1,
+            bootstrap=False,
+            featureSubsetStrategy="all",
+            subsamplingRate=settings.row_share,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=max(settings.max_bins + 1, len(inputs.bins.stocks) * inputs.with_stock),
+            seed=int(np.random.default_rng([number, settings.seed]).integers(2**62)),
+        )
+        examples = rows.select(
+            inputs.vector(_offered_matrix(inputs)),
+            F.expr("target - forecast AS residual"),
+            relative_error_weight().alias("weight"),
+            F.expr(f"int(fold = {self.fold}) AS held_out"),
+        ).persist()
+        try:
+            model = learner.fit(examples.where("held_out = 0"))
+            per_leaf = _leaf_sums(model.transform(examples))
+        finally:
+            examples.unpersist()
+        kept, errors = _settled(inputs.nodes_of(model), per_leaf, settings)
+        return Step(node_table(self.fold, number, kept), *errors)
+
+
+def _forecast_by(forest: Forest, bins: Bins | None = None) -> Column:
+    """The forest's forecast from `features`, or from the `bins` on which it was grown."""
+
+    @F.arrow_udf("double")
+    def forecast(stock_index: pa.Array, inputs: pa.Array) -> pa.Array:
+        matrix = bins.values(to_matrix(inputs).view(np.uint8)) if bins else to_matrix(inputs)
+        return pa.array(forest.predict(to_vector(stock_index), matrix))
+
+    return forecast("stock_id_idx", "bins" if bins else "features")
+
+
+def _offered_matrix(inputs: OfferedInputs) -> Column:
+    @F.arrow_udf("array<double>")
+    def offered(stock_index: pa.Array, bins: pa.Array) -> pa.Array:
+        return from_matrix(inputs.matrix(to_vector(stock_index), to_matrix(bins).view(np.uint8)))
+
+    return offered("stock_id_idx", "bins")
+
+
+def _leaf_sums(placed: DataFrame) -> list[Row]:
+    sums = ["count(*)", "sum(weight)", "sum(weight * residual)", "sum(weight * pow(residual, 2))"]
+    by_leaf = placed.groupBy(vector_to_array(F.col("leaf"))[0].cast("int"), "held_out")
+    return by_leaf.agg(F.expr(f"array({', '.join(sums)})")).collect()
+
+
+def _settled(
+    nodes: list[Node], per_leaf: list[Row], settings: BoostingSettings
+) -> tuple[list[Node], list[float | None]]:
+    """The tree with gains, leaf limit and leaf values, and the RMSPE that remains on both sides."""
+    leaves = [node.node for node in nodes if node.kind == "leaf"]
+    splits = [node for node in nodes if node.kind != "leaf"]
+    sums = np.zeros((len(nodes), 2, 4))
+    for leaf, held_out, found in per_leaf:
+        sums[leaves[leaf], held_out] = found
+    for split in reversed(splits):
+        sums[split.node] = sums[split.left_node] + sums[split.right_node]
+
+    n_rows, weights, residuals, squares = sums.T
+    best_values = residuals[0] / (weights[0] + settings.l2_penalty)
+    saved = best_values * residuals[0]
+    for split in splits:
+        gain = saved[split.left_node] + saved[split.right_node] - saved[split.node]
+        nodes[split.node] = split._replace(gain=gain) if gain > 0 else Node(split.node)
+
+    kept = best_splits(dict(enumerate(nodes)), settings.max_leaves)
+    values, ends = settings.learning_rate * best_values, [n.node for n in kept if n.kind == "leaf"]
+    remaining = (squares - 2 * values * residuals + values**2 * weights)[:, ends].sum(axis=1)
+    errors = [math.sqrt(max(x, 0) / n) if n else None for x, n in zip(remaining, n_rows[:, 0])]
+    return [n._replace(leaf_value=values[n.node]) if n.kind == "leaf" else n for n in kept], errors
+
+
+def _raised_by(step: Step, constant: float) -> Step:
+    nodes = step.nodes
+    values = pc.add(nodes["leaf_value"], pc.if_else(pc.equal(nodes["kind"], "leaf"), constant, 0.0))
+    return step._replace(nodes=nodes.drop(["leaf_value"]).append_column("leaf_value", values))

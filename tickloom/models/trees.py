@@ -90,6 +90,15 @@ class Forest:
         leaves = (levels[-1] for levels in self.paths(stock_index, matrix))
         return np.concatenate([self.values.take(reached).sum(axis=1) for reached in leaves])
 
+    @property
+    def is_leaf(self) -> np.ndarray:
+        return self.children[::2] == np.arange(len(self.values))
+
+    def leaf_numbers(self, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """Each row's leaf in each tree. Leaves are numbered through, by tree and node."""
+        reached = np.concatenate([levels[-1] for levels in self.paths(stock_index, matrix)])
+        return (self.is_leaf.cumsum() - 1).take(reached)
+
     def tested_inputs(self, n_features: int) -> np.ndarray:
         """The input that each split tests: 0 for the stock index, and the features from 1."""
         return np.where(self.columns < 2 * n_features, self.columns % n_features + 1, 0)
@@ -97,7 +106,7 @@ class Forest:
     def subtree_sums(self, per_leaf: np.ndarray) -> np.ndarray:
         """For each node, the sum of `per_leaf` over the leaves that it leads to."""
         left, right = self.children.reshape(-1, 2).T
-        is_leaf, sums = left == np.arange(len(left)), per_leaf
+        is_leaf, sums = self.is_leaf, per_leaf
         for _ in range(self.depth):
             sums = np.where(is_leaf, per_leaf, sums[left] + sums[right])
         return sums

@@ -6,6 +6,7 @@ Each family has a folder of its own, holding:
     stock_dictionary   the stock indexes that the models know
     normalizers        the fitted feature maps (not for trees)
     epochs/fold=N      the training and held-out RMSPE of each epoch (not for trees)
+    progress/N         the trees of each finished stage, from which a stopped fit goes on
     out_of_fold        every usable row's forecast by the model that did not see it
     fold_report        each fold's RMSPE, and their plain mean
 """
@@ -13,17 +14,17 @@ Each family has a folder of its own, holding:
 import logging
 import math
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import boosting
+from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows
 from tickloom.models.descent import DescentSettings, train_folds
 from tickloom.models.ensemble import DESIGNS, SavedModels
 from tickloom.models.forecasts import with_held_out_forecast
-from tickloom.models.validation import cv_report, training_layout
+from tickloom.models.validation import cv_report
 from tickloom.operators.encoding import index_count, number_stocks
 from tickloom.operators.feature_sets import ALL_FEATURES, TREE_FEATURES, dense_inputs, tree_inputs
 from tickloom.operators.folds import FOLD_SEEDS, FOLDS, shuffled_folds
@@ -34,7 +35,7 @@ from tickloom.schema import BUCKET, EPOCH_SCHEMA
 from tickloom.session import side_by_side
 from tickloom.sources.inputs import TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, claim, load_or_build, output_folder, save
-from tickloom.sources.storage import Location, cached, local_table, materialize
+from tickloom.sources.storage import Location, local_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -113,28 +114,25 @@ class TrainingRun:
             saved = load_or_build(folder / "normalizers", lambda: self._normalizers)
         return normalize(self._in_folds(dense, seed), Normalizer.load(saved, ALL_FEATURES))
 
-    @contextmanager
-    def tree_rows(self, settings: boosting.BoostingSettings) -> Iterator[DataFrame]:
-        """The usable rows' tree inputs and folds, cached for fitting."""
+    def tree_rows(self, settings: BoostingSettings) -> TreeRows:
+        """The usable rows' tree inputs and folds."""
         rows = self._in_folds(tree_inputs(self.features, self.dictionary), FOLD_SEEDS["trees"])
-        partitions = self.partitions(settings.partition_rows)
-        with cached(training_layout(boosting.tree_rows(rows), partitions)) as laid_out:
-            yield laid_out
+        return TreeRows.of(rows, TREE_FEATURES, settings)
 
-    def trees(self, settings: boosting.BoostingSettings) -> DataFrame:
+    def trees(self, settings: BoostingSettings) -> DataFrame:
         """Train the boosted trees; returns their out-of-fold forecasts."""
         folder = self._family_folder("trees", settings)
 
         def train(destination: str) -> None:
-            with self.tree_rows(settings) as rows:
+            data = self.tree_rows(settings)
 
-                def fit(fold: int) -> None:
-                    booster = boosting.FoldFit(rows, len(TREE_FEATURES), fold, settings).model()
-                    nodes = booster.to_nodes(self.spark, TREE_FEATURES, self.n_stocks)
-                    save(nodes.coalesce(1), _model_at(folder, fold))
+            def fit(fold: int) -> None:
+                progress = folder / "progress" / str(fold)
+                (nodes,) = FoldFit(data, fold, settings).grown_to([settings.trees], progress)
+                save_trees(nodes, folder, fold)
 
-                side_by_side(self.spark, fit, _unfinished(folder))
-                self._write_out_of_fold(rows, "trees", destination)
+            side_by_side(self.spark, fit, _unfinished(folder))
+            self._write_out_of_fold(data.rows, "trees", destination)
 
         return cross_validated(folder, train)
 
@@ -167,6 +165,12 @@ def _model_at(folder: Location, fold: int) -> Location:
     return folder / "models" / f"fold={fold}"
 
 
+def save_trees(nodes: pa.Table, folder: Location, fold: int) -> None:
+    """Store one fold's node table in a family's folder, where `SavedModels` finds it."""
+    rows = folder.spark.createDataFrame(nodes.drop(["fold"]).combine_chunks())
+    _model_at(folder, fold).publish(rows.coalesce(1).write.parquet)
+
+
 def _unfinished(folder: Location) -> list[int]:
     return [fold for fold in FOLDS if not _model_at(folder, fold).exists()]
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import usable_target
-from tickloom.models.boosting import BoostingSettings, FoldFit, tree_rows
-from tickloom.models.validation import RmspeEvaluator, training_layout
+from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows, model_of
+from tickloom.models.forecasts import with_held_out_forecast
 from tickloom.operators.context import attach_context, context_stats
 from tickloom.operators.feature_sets import TREE_FEATURES, select_tree_inputs
 from tickloom.operators.folds import FOLDS, N_FOLDS, hash_fold
@@ -19,9 +19,9 @@ from tickloom.plans.training_run import OUT_OF_FOLD, TrainingRun, cross_validate
 from tickloom.schema import BOOLEAN, DOUBLE, DOUBLES, INT, LONG, struct
 from tickloom.session import side_by_side
 from tickloom.sources.outputs import Folder, load_or_build, save
-from tickloom.sources.storage import cached, local_table, materialize
+from tickloom.sources.storage import local_table, materialize
 
-EARLY_STOPPING = BoostingSettings(trees=100, learning_rate=0.35, opening_stages=0)
+EARLY_STOPPING = BoostingSettings(trees=100, learning_rate=0.15)
 
 
 def boosted_trees_early_stopping(
@@ -40,14 +40,11 @@ def boosted_trees_early_stopping(
     folder = run.folder("early_stopping", (settings, patience))
 
     def errors() -> DataFrame:
-        with run.tree_rows(settings) as rows:
-            fit = FoldFit(rows, len(TREE_FEATURES), FOLDS[0], settings)
-            best, curve = fit.stopped_early(patience)
-        nodes = best.to_nodes(spark, TREE_FEATURES, run.n_stocks)
-        save(nodes.withColumn("fold", F.lit(FOLDS[0])).coalesce(1), folder / "model")
+        steps, best = FoldFit(run.tree_rows(settings), FOLDS[0], settings).stopped_early(patience)
+        save(spark.createDataFrame(model_of(steps[:best])).coalesce(1), folder / "model")
         return local_table(
             spark,
-            [(number, *pair, number == best.n_trees) for number, pair in enumerate(curve, 1)],
+            [(n, one.train_rmspe, one.valid_rmspe, n == best) for n, one in enumerate(steps, 1)],
             struct(round_no=INT, train_rmspe=DOUBLE, valid_rmspe=DOUBLE, is_best=BOOLEAN),
         )
 
@@ -65,17 +62,14 @@ def tune_boosted_trees(
     """Cross-validate every tree depth with every feature share, and mark the best setting."""
     run = TrainingRun(spark, data_dir, feature_store=feature_store)
     grid = sorted(product(depths, feature_percents))
-    with run.tree_rows(settings) as rows:
+    data = run.tree_rows(settings)
 
-        def held_out_error(case: tuple[tuple[int, int], int]) -> float | None:
-            (depth, percent), fold = case
-            tried = replace(settings, max_depth=depth, feature_share=percent / 100)
-            fit = FoldFit(rows, len(TREE_FEATURES), fold, tried)
-            return RmspeEvaluator().evaluate(fit.held_out_forecasts())
-
-        n_rows = rows.count()
-        errors = side_by_side(spark, held_out_error, product(grid, FOLDS))
+    def held_out_error(case: tuple[tuple[int, int], int]) -> float | None:
+        (depth, percent), fold = case
+        tried = replace(settings, max_depth=depth, feature_share=percent / 100)
+        return FoldFit(data, fold, tried).all_steps()[-1].valid_rmspe
 
+    n_rows, errors = data.rows.count(), side_by_side(spark, held_out_error, product(grid, FOLDS))
     by_setting = [errors[start : start + N_FOLDS] for start in range(0, len(errors), N_FOLDS)]
     means = [fmean(error for error in folds if error is not None) for folds in by_setting]
     best = grid[means.index(min(means))]
@@ -112,15 +106,14 @@ def leak_free_cross_validation(
         rows = materialize(run.features.withColumn("fold", hash_fold(["time_id"])))
         time_stats = materialize(context_stats(rows, "time_id"))
         usable = rows.where(usable_target())
-        dictionary, partitions = run.dictionary, run.partitions(settings.partition_rows)
+        dictionary = run.dictionary
 
         def held_out(fold: int) -> DataFrame:
             stock_stats = context_stats(usable.where(f"fold != {fold}"), "stock_id")
             extended = attach_context(usable, time_stats, stock_stats)
-            inputs = tree_rows(select_tree_inputs(extended, dictionary))
-            with cached(training_layout(inputs, partitions)) as ready:
-                forecasts = FoldFit(ready, len(TREE_FEATURES), fold, settings).held_out_forecasts()
-                return materialize(forecasts.select(*OUT_OF_FOLD))
+            data = TreeRows.of(select_tree_inputs(extended, dictionary), TREE_FEATURES, settings)
+            forest = data.forest(model_of(FoldFit(data, fold, settings).all_steps()))
+            return with_held_out_forecast(data.rows.where(f"fold = {fold}"), {fold: forest})
 
         folds = [row.fold for row in usable.select("fold").distinct().take(N_FOLDS)]
         if len(folds) > 1:
