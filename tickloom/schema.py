@@ -18,6 +18,8 @@ from pyspark.sql.types import (
 
 BUCKET = ["stock_id", "time_id"]
 TICK = [*BUCKET, "seconds_in_bucket"]
+# The column that orders the ticks of one second, in a feed that has several.
+SEQUENCE = "sequence"
 BUCKET_SECONDS = 600
 SPLITS = ("train", "test")
 

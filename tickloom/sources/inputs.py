@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom import schema
 from tickloom.functions.measures import finite
 from tickloom.functions.metrics import usable_target
+from tickloom.sources.colocated import is_colocated, read_colocated
 from tickloom.sources.csv import read_bucket_list
 from tickloom.sources.storage import Location
 
@@ -46,9 +47,9 @@ _NARROWER = {
 class MarketData:
     """An input folder.
 
-    Each table is `<name>.parquet`: one file, a flat folder, or one `stock_id=N` folder per stock.
-    The two bucket lists may be `train.csv` and `test.csv` instead. Their row ids may hold line
-    breaks only with `multiline_csv`, which leaves each file to a single task.
+    Each table is `<name>.parquet`: one file, a flat folder, one `stock_id=N` folder per stock, or
+    co-located shards. The two bucket lists may be `train.csv` and `test.csv` instead. Their row ids
+    may hold line breaks only with `multiline_csv`, which leaves each file to a single task.
     """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike, multiline_csv: bool = False):
@@ -73,7 +74,9 @@ class MarketData:
             rows = read_bucket_list(self.spark, location.uri, TABLES[name], self.multiline_csv)
         else:
             self.require_columns(name)
-            rows = location.read(TABLES[name]).select(*TABLES[name].names)
+            colocated = is_colocated(location)
+            rows = read_colocated(location) if colocated else location.read(TABLES[name])
+            rows = rows.select(*TABLES[name].names)
         return rows if stock_ids is None else rows.where(F.col("stock_id").isin(list(stock_ids)))
 
     def require_columns(self, name: str) -> dict[str, str]:
@@ -125,6 +128,12 @@ class MarketData:
         return {name: place.fingerprint() for name, place in locations.items() if place.exists()}
 
 
+def in_file_order(table: DataFrame) -> DataFrame:
+    """A Parquet tick table with each row's file and place in it as `sequence`: all are ticks."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return table.select("*", place.alias(schema.SEQUENCE))
+
+
 def distinct_buckets(listed: DataFrame) -> DataFrame:
     """A bucket list without repeats, and with null in place of a non-finite target."""
     if "target" in listed.columns:
