@@ -14,8 +14,9 @@ from tickloom.functions.statistics import (
     realized_volatility,
 )
 from tickloom.operators.feeds import Feed
+from tickloom.operators.slices import merged_summary
 from tickloom.operators.ticks import BEST_QUOTES, distinct_ticks, wap_returns
-from tickloom.schema import BUCKET, BUCKET_SECONDS
+from tickloom.schema import BUCKET, BUCKET_SECONDS, SEQUENCE
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
@@ -40,7 +41,8 @@ def bucket_volatility(ticks: DataFrame) -> DataFrame:
 
 def book_volatility(book: DataFrame) -> DataFrame:
     """`bucket_volatility` of a raw order book, of which only the best level is read."""
-    return bucket_volatility(distinct_ticks(book.select(*BEST_QUOTES)))
+    needed = [name for name in book.columns if name in (*BEST_QUOTES, SEQUENCE)]
+    return bucket_volatility(distinct_ticks(book.select(*needed)))
 
 
 def _filled(stats: DataFrame, feed: Feed, start: int = 0) -> DataFrame:
@@ -80,21 +82,28 @@ def half_volatilities(measured: DataFrame, feed: Feed) -> DataFrame:
     return aggregate(measured, BUCKET, _half_aggregates(feed))
 
 
-def summary_parts(measured: DataFrame, feed: Feed) -> DataFrame:
+def tail_summaries(measured: DataFrame, feed: Feed, **extras: Column) -> DataFrame:
     """All that a bucket's own ticks tell, as one row for the whole bucket and one for each tail.
 
     The whole bucket is treated as the tail that starts at second 0, so one aggregate serves all
     and stays narrow enough for whole-stage code generation. Each row's statistics travel on as one
-    array, its `feed.block`, which keeps later steps narrow too. The half volatilities come along.
+    array, its `feed.block`, which keeps later steps narrow too. The half volatilities come along,
+    as do `extras`, which are further aggregates of the whole bucket.
     """
     statistics = list(aggregates(feed.statistics, feed.name).values())
     if feed.zero_fill:
         statistics = [F.coalesce(statistic, F.lit(0.0)) for statistic in statistics]
-    columns = {"statistics": F.array(statistics).cast("array<double>")} | _half_aggregates(feed)
+    of_whole = _half_aggregates(feed) | extras
+    columns = {"statistics": F.array(statistics).cast("array<double>")} | of_whole
     tails = aggregate(_in_tails(measured, feed.starts), [*BUCKET, "start_second"], columns)
     blocks = [f"if(start_second = {s}, statistics, NULL) AS {feed.block(s)}" for s in feed.starts]
-    halves = [f"if(start_second = 0, {name}, NULL) AS {name}" for name in feed.half_names]
-    return tails.selectExpr(*BUCKET, *blocks, *halves)
+    others = [f"if(start_second = 0, {name}, NULL) AS {name}" for name in of_whole]
+    return tails.selectExpr(*BUCKET, *blocks, *others)
+
+
+def summary_parts(measured: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that `merge_parts` turns into the feed's blocks and half volatilities."""
+    return (merged_summary if feed.slice_seconds else tail_summaries)(measured, feed)
 
 
 def merge_parts(*parts: DataFrame) -> DataFrame:
@@ -126,5 +135,12 @@ def slice_volatility(measured: DataFrame, feed: Feed, slices: int = 2) -> DataFr
 
 
 def tail_volatility(measured: DataFrame, feed: Feed, starts: Sequence[int]) -> DataFrame:
-    """One row per bucket, return series and `start_second` from which on there are ticks."""
-    return _volatility_by_series(_in_tails(measured, starts), feed, "start_second")
+    """One row per bucket, return series and `start_second` from which on there are ticks.
+
+    Ticks are summed once, by the last start that they have reached, and tails add up those sums.
+    """
+    reached = ", ".join(f"if(seconds_in_bucket >= {start}, {start}, NULL)" for start in starts)
+    sliced = measured.withColumn("seconds_in_bucket", F.expr(f"greatest(NULL, {reached})"))
+    slices = _volatility_by_series(sliced, feed, "seconds_in_bucket")
+    totals = {"n_ticks": F.sum("n_ticks"), "rv": realized_volatility("rv")}
+    return aggregate(_in_tails(slices, starts), [*BUCKET, "series", "start_second"], totals)

@@ -23,6 +23,8 @@ class Feed:
     returns: its return measures, by the label they have in long tables.
     zero_fill: whether a statistic of too few values is 0 rather than null.
     tails: the lengths, in seconds, of the bucket endings that are summarised again.
+    slice_seconds: if set, tails are merged from slices of this length rather than each summarised
+        from its ticks. That pays with several tails, most if they start where slices do.
     """
 
     name: str
@@ -31,12 +33,15 @@ class Feed:
     returns: Mapping[str, str]
     zero_fill: bool = False
     tails: tuple[int, ...] = (300,)
+    slice_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if len(set(self.tails) & set(range(1, BUCKET_SECONDS))) < len(self.tails):
             raise ValueError(
                 f"tails must be distinct lengths of 1 to {BUCKET_SECONDS - 1} seconds: {self.tails}"
             )
+        if self.slice_seconds and BUCKET_SECONDS // 2 % self.slice_seconds:
+            raise ValueError(f"slices of {self.slice_seconds} seconds do not fill half a bucket")
 
     def measure(self, raw: DataFrame) -> DataFrame:
         """The ticks of a raw table, with their measures."""
