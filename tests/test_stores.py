@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import UTC, datetime
 from functools import partial
+from itertools import product
 from math import log
 from pathlib import Path
 
@@ -15,9 +16,13 @@ from tests import markets
 from tests.compare import assert_same_rows, run_sql
 from tests.markets import quote
 from tickloom.operators.feeds import BOOK
+from tickloom.operators.late import BookStore
 from tickloom.plans import splits, stores, stores_sql
+from tickloom.schema import BOOK_SCHEMA, BUCKET, LABEL_SCHEMA, LATE_BOOK_SCHEMA
 from tickloom.sources.inputs import MarketData
+from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.partitioned import Layout
+from tickloom.sources.storage import Location, local_table
 
 
 def delivery(snapshot: tuple, number: int, hour: int) -> tuple:
@@ -40,6 +45,37 @@ def test_a_later_merge_of_older_deliveries_changes_nothing(spark, tmp_path):
     assert list(output.glob("book/*initial/stock_id=1"))
 
 
+def bytes_in(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_an_upsert_writes_its_own_rows_however_large_the_book_is(spark, tmp_path):
+    late = [delivery(quote(stock, 1, 5, 2.0), stock, 9) for stock in range(3)]
+    deliveries, written = local_table(spark, late, LATE_BOOK_SCHEMA), []
+    for seconds in (6, 600):
+        keys = product(range(4), range(8), range(seconds))
+        book = local_table(spark, [quote(*key, sum(key)) for key in keys], BOOK_SCHEMA)
+        folder = tmp_path / str(seconds)
+        store = BookStore(Location(spark, str(folder)), book, Layout(4, per_stock=True))
+        before = bytes_in(folder)
+        store.upsert(deliveries)
+        store.upsert(deliveries)
+        written.append(bytes_in(folder) - before)
+        assert len(pd.read_parquet(folder / "late")) == len(late)
+    assert written[0] == written[1] < before / 20
+    assert_same_rows(store.read(max_broadcast_ticks=0), store.read())
+
+
+def test_disk_use_stays_flat_over_twenty_upserts(spark, tmp_path):
+    table, sizes = KeyedTable(Location(spark, str(tmp_path)), LABEL_SCHEMA, BUCKET, Layout()), []
+    for number in range(20):
+        changes = partial(local_table, spark, [(1, number % 2, float(number))], LABEL_SCHEMA)
+        table.upsert(str(number), changes)
+        sizes.append(bytes_in(tmp_path))
+    assert max(sizes) < 1.05 * sizes[2]
+    assert sorted(table.read().collect()) == [(1, 0, 18.0), (1, 1, 19.0)]
+
+
 def test_refresh_rewrites_only_the_folders_of_late_buckets_and_borrowers(spark, tmp_path):
     def bucket(stock: int, time: int, first: int) -> list[tuple]:
         return [quote(stock, time, first), quote(stock, time, 500, 2.0)]

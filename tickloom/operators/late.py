@@ -8,32 +8,37 @@ from pyspark.sql.types import DataType
 
 from tickloom.operators.features import volatility_change
 from tickloom.operators.feeds import Feed
-from tickloom.operators.ticks import valid_rows
+from tickloom.operators.ticks import distinct_ticks, valid_rows
 from tickloom.schema import (
+    BOOK_SCHEMA,
     BUCKET,
     BUCKET_SCHEMA,
     DOUBLE,
     DOUBLES,
     LATE_BOOK_SCHEMA,
     LONG,
+    SEQUENCE,
     STRING,
     TICK,
     struct,
 )
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.partitioned import ONE_FOLDER, Layout
+from tickloom.sources.partitioned import ONE_FOLDER, GrowingTable, Layout, lookup_table
 from tickloom.sources.storage import Location, materialized
 
+_VERSION = ["received_at", "delivery_id"]
 _OCCUPIED = struct(stock_id=LONG, feed=STRING, occupied=LONG)
 
 
-def open_book_store(location: Location, book: DataFrame, layout: Layout) -> KeyedTable:
-    """The stored order book; filled from the raw `book` on first use."""
-    store = KeyedTable(location, LATE_BOOK_SCHEMA, TICK, layout)
-    ticks = valid_rows(book).dropDuplicates(TICK)
-    never_late = ("bigint(NULL) AS delivery_id", "timestamp(NULL) AS received_at")
-    store.upsert("initial", lambda: ticks.selectExpr("*", *never_late))
-    return store
+def in_arrival_order(book: DataFrame, late: DataFrame) -> DataFrame:
+    """Both feeds as one, with a `sequence`: a second's late snapshots follow its first, by arrival.
+
+    Copies fall together before the book's only shuffle, whose partitioning the result keeps.
+    """
+    on_time = distinct_ticks(book).drop("previous")
+    deliveries = late.dropDuplicates(["delivery_id"]).repartition(*BUCKET)
+    both = on_time.unionByName(deliveries, allowMissingColumns=True)
+    return both.select(*book.columns, F.struct(*_VERSION).alias(SEQUENCE))
 
 
 def latest_deliveries(late: DataFrame) -> DataFrame:
@@ -55,6 +60,42 @@ def newer_deliveries(late: DataFrame, store: KeyedTable) -> DataFrame:
     )
 
 
+class BookStore:
+    """An order book that takes late snapshots without ever being rewritten.
+
+    `initial` holds the book as it first came. Late versions are appended to `late`, each once, and
+    reading lays the last of them over it. An upsert therefore writes only its own rows.
+    """
+
+    def __init__(self, location: Location, book: DataFrame, layout: Layout):
+        """Open the store, after filling it from the raw `book` on first use."""
+        ticks = valid_rows(book).dropDuplicates(TICK)
+        self.initial = lookup_table(location / "initial", BOOK_SCHEMA, TICK, layout, lambda: ticks)
+        by_time = Layout(layout.time_ids)
+        self._late = GrowingTable(location / "late", LATE_BOOK_SCHEMA, TICK + _VERSION, by_time)
+
+    def upsert(self, late: DataFrame) -> None:
+        """Take in deliveries. They may come in any order and any number of times."""
+        self._late.add_new(latest_deliveries(late))
+
+    def corrections(self, buckets: DataFrame) -> DataFrame:
+        """The late snapshots that stand in some buckets."""
+        return latest_deliveries(self._late.matching(buckets))
+
+    def read(self, max_broadcast_ticks: int = 1_000_000) -> DataFrame:
+        """Every tick's standing version. Delivery and arrival are null for one that came on time.
+
+        The keys of a few late ticks are broadcast. With more, only their folders are shuffled.
+        """
+        late = self._late.read()
+        if late.count() <= max_broadcast_ticks:
+            kept = self.initial.read().join(F.broadcast(late.select(*TICK)), TICK, "left_anti")
+        else:
+            near = self.initial.near(late).join(late.select(*TICK), TICK, "left_anti")
+            kept = near.unionByName(self.initial.away_from(late))
+        return kept.unionByName(latest_deliveries(late), allowMissingColumns=True)
+
+
 class FeatureTable:
     """Stored bucket summaries with their changes; `feature_vector` gives their features.
 

@@ -16,7 +16,7 @@ from tickloom.operators.buckets import bucket_summary
 from tickloom.operators.features import feature_table, feature_vector
 from tickloom.operators.feeds import BOOK, FEEDS, VOLATILITY_FEATURES, feature_names
 from tickloom.operators.joins import distinct_stocks, restrict_to_buckets, restrict_to_stocks
-from tickloom.operators.late import FeatureTable, newer_deliveries, open_book_store
+from tickloom.operators.late import BookStore, FeatureTable, newer_deliveries
 from tickloom.plans.splits import FEATURE_STORE_COMPLETE, listed_statistics, read_feature_store
 from tickloom.schema import (
     BOOK_SCHEMA,
@@ -56,13 +56,12 @@ def merge_late_book_ticks(
     """Keep the training book in `book`, and upsert the late and corrected snapshots into it.
 
     A snapshot replaces a stored one only if it was received later, so deliveries may be merged in
-    any order and any number of times. Only the folders that gain a snapshot are rewritten.
+    any order and any number of times. Only the new snapshots are written.
     """
     data = MarketData(spark, data_dir)
-    late = data.table("book_late")
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
-    store = open_book_store(folder / "book", data.book("train"), layout)
-    store.upsert(_delivery_label(data), lambda: newer_deliveries(late, store))
+    store = BookStore(folder / "book", data.book("train"), layout)
+    store.upsert(data.table("book_late"))
     return store.read().drop("received_at")
 
 
@@ -134,15 +133,17 @@ def build_chosen_features(
     split: str = "test",
     stock_ids: Sequence[int] | None = None,
     tails: Sequence[int] = (100, 200, 300),
+    slice_seconds: int = 100,
 ) -> DataFrame:
     """Store the tick features of a chosen split, stocks and tail lengths; no bucket list is read.
 
     Without `stock_ids`, the stocks are those of the stock dictionary. Every bucket with book ticks
     gets the 67 features of its whole length, and 61 for each of `tails`. The table is kept in
     `features`, a folder per stock, and `feature_names.json` names the array's elements in order.
+    Each tick is aggregated once, however many tails there are, if `slice_seconds` divides them.
     """
     data = MarketData(spark, data_dir)
-    feeds = [replace(feed, tails=tuple(tails)) for feed in FEEDS]
+    feeds = [replace(feed, tails=tuple(tails), slice_seconds=slice_seconds) for feed in FEEDS]
     tables = [f"{feed.name}_{split}" for feed in feeds]
     stocks = data.fingerprint("stock_dictionary") if stock_ids is None else sorted(set(stock_ids))
     folder = output_folder(

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -18,8 +19,16 @@ class KeyedTable(PartitionedTable):
     An upsert rewrites the partition folders that it touches, and no others, in one new commit that
     appears whole or not at all. The commit also notes where every folder's current version lies, so
     reading is a plain scan. The label makes it safe to repeat. One writer at a time is expected.
+
+    Of the versions of a folder that it has itself written, a writer keeps the last two, so a long
+    stream does not fill the disk. The first commit and what earlier runs wrote are left alone.
     """
 
+    @cached_property
+    def _own(self) -> dict[str, list[Location]]:
+        """For each partition folder, the versions that this object has written, oldest first."""
+        return defaultdict(list)
+
     @cached_property
     def _commits(self) -> dict[str, str]:
         """The commits' folder names by label, oldest first."""
@@ -61,12 +70,18 @@ class KeyedTable(PartitionedTable):
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         name, current = f"commit={len(self._commits):09d}-{label}", dict(self._current)
+        written = []
 
         def write(path: str) -> None:
             staging = Location(self.location.spark, path)
             self.layout.writer(rows, self.keys).parquet(path)
-            current.update(dict.fromkeys(self.layout.folders_in(staging), name))
+            written.extend(self.layout.folders_in(staging))
+            current.update(dict.fromkeys(written, name))
             (staging / _CURRENT_FOLDERS).publish_text(json.dumps(current))
 
         (self.location / name).publish(write)
+        for folder in written if self._commits else ():
+            self._own[folder].append(self.location / name / folder)
+            if len(self._own[folder]) > 2:
+                self._own[folder].pop(0)._discard()
         self._commits[label], self._current = name, current

@@ -78,6 +78,11 @@ class PartitionedTable:
         folders = self.layout.folders_of(rows) if self.location.exists() else []
         return self._scan(self._places(folders))
 
+    def away_from(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that are not `near` these."""
+        others = set(self.layout.folders_in(self.location)) - set(self.layout.folders_of(rows))
+        return self._scan([self.location / name for name in sorted(others)])
+
     def matching(self, rows: DataFrame, on: Sequence[str] = BUCKET) -> DataFrame:
         """The stored rows that agree with one of `rows` in the columns `on`."""
         return self.near(rows).join(rows.select(*on).distinct(), list(on), "left_semi")

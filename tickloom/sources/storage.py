@@ -1,7 +1,7 @@
 """Folders on the cluster's file system, and writes that are either complete or invisible.
 
-Nothing here replaces or removes existing data. The only folders ever deleted are the staging and
-scratch folders that the same process has just made.
+Nothing here replaces or removes existing data. The only folders ever deleted are those that the
+same process has made: for staging, for scratch, or as a version that it has since replaced.
 """
 
 from __future__ import annotations
@@ -132,7 +132,11 @@ class Location:
             write(staging.uri)
             yield staging
         finally:
-            self._fs.delete(staging._path, True)
+            staging._discard()
+
+    def _discard(self) -> None:
+        """Remove a folder that this process has made."""
+        self._fs.delete(self._path, True)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. The target must not exist."""
@@ -173,7 +177,7 @@ class Scratch:
 
     def discard(self) -> None:
         """Free the space early."""
-        self.location._fs.delete(self.location._path, True)
+        self.location._discard()
 
 
 def _scratch_table(rows: DataFrame) -> Scratch:

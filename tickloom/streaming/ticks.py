@@ -201,14 +201,14 @@ def stream_late_tick_upsert(
     """
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
-    store = late.open_book_store(folder / "book", data.book("train"), layout)
+    store = late.BookStore(folder / "book", data.book("train"), layout)
     schema = struct(BUCKET_SCHEMA, replaced=LONG, added=LONG, rv_before=DOUBLE, rv_after=DOUBLE)
     revisions = KeyedTable(folder / "revisions", schema, BUCKET, Layout(layout.time_ids))
 
     def apply(deliveries: DataFrame, label: str) -> None:
-        store.upsert(label, lambda: late.newer_deliveries(deliveries, store))
-        original = store.initial().matching(deliveries).select(*BEST_QUOTES)
-        delivered = store.matching(deliveries).where("delivery_id IS NOT NULL").select(*BEST_QUOTES)
+        store.upsert(deliveries)
+        original = store.initial.matching(deliveries).select(*BEST_QUOTES)
+        delivered = store.corrections(deliveries).select(*BEST_QUOTES)
         with cached(original):
             revisions.upsert(label, lambda: _revisions(original, delivered))
 
