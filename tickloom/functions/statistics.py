@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.schema import BUCKET_SECONDS
+
 Statistic = str | Callable[[str], Column]
 Spec = Mapping[str, Sequence[Statistic]]
 
@@ -37,6 +39,15 @@ def value_range(x: str) -> Column:
     return F.expr(f"double(max({x})) - double(min({x}))")
 
 
+def count_seconds(x: str) -> Column:
+    """How many different seconds of a bucket occur. They are kept as bits, 64 to an aggregate."""
+    words = [
+        f"bit_count(bit_or(if(({x}) DIV 64 = {word}, shiftleft(1L, ({x}) % 64), 0L)))"
+        for word in range(BUCKET_SECONDS // 64 + 1)
+    ]
+    return F.expr(" + ".join(words))
+
+
 def sample_skew(x: str) -> Column:
     """Bias-adjusted skewness: null below three values, and 0 if all values are equal."""
     n = f"double(count({x}))"

@@ -1,14 +1,15 @@
 """From raw rows to ticks, and from ticks to their measures.
 
 A tick is a distinct row whose second lies inside its bucket. A feed has one tick per bucket and
-second at most, but may repeat it any number of times.
+second at most, unless it has a column `sequence` that orders them. It may repeat any tick any
+number of times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import measures as m
-from tickloom.schema import BUCKET, TICK
+from tickloom.schema import BUCKET, SEQUENCE, TICK
 
 BEST_QUOTES = [*TICK, "bid_price1", "ask_price1", "bid_size1", "ask_size1"]
 
@@ -42,13 +43,26 @@ def spread_ticks(buckets: DataFrame, column: str = "ticks") -> DataFrame:
     return steps.where("tick IS NOT NULL").select(*BUCKET, "tick.*", "previous")
 
 
+def sequenced_ticks(raw: DataFrame) -> DataFrame:
+    """The ticks of a table with a `sequence`, each with its `previous` one.
+
+    Such a bucket has no fixed size, so it is not gathered: one shuffle sorts it, and may spill.
+    Copies then lie side by side, and the first of them follows the tick before.
+    """
+    place = ["seconds_in_bucket", SEQUENCE]
+    tick = F.struct(*(name for name in raw.columns if name not in BUCKET))
+    previous = F.lag(tick).over(Window.partitionBy(*BUCKET).orderBy(*place))
+    is_copy = " AND ".join(f"{name} <=> previous.{name}" for name in place)
+    return valid_rows(raw).withColumn("previous", previous).where(f"NOT ({is_copy})")
+
+
 def distinct_ticks(raw: DataFrame) -> DataFrame:
     """The ticks of a raw table, each with its `previous` one, which is null for a bucket's first.
 
     This takes one shuffle, whose partitioning the aggregates per bucket then reuse.
     `dropDuplicates` followed by a lag window would shuffle every tick twice.
     """
-    return spread_ticks(gather_buckets(raw))
+    return sequenced_ticks(raw) if SEQUENCE in raw.columns else spread_ticks(gather_buckets(raw))
 
 
 def wap_returns(ticks: DataFrame, levels: tuple[int, ...] = (1,)) -> DataFrame:

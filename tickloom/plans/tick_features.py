@@ -9,23 +9,30 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.measures import row_id
+from tickloom.functions.statistics import count_seconds
 from tickloom.operators import buckets, features, order_flow
 from tickloom.operators.feeds import BOOK, FEEDS, TRADE, TRADE_BY_SIZE, Feed
-from tickloom.plans.splits import listed_ticks
+from tickloom.operators.joins import restrict_to_stocks
+from tickloom.operators.late import in_arrival_order
 from tickloom.schema import BUCKET, TICK
-from tickloom.sources.inputs import MarketData
+from tickloom.sources.inputs import BUCKET_LISTS, MarketData, in_file_order
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The ticks of the `train` or `test` split; of all stocks, or only of `stock_ids`."""
+    """The ticks of the `train` or `test` split; of all stocks, or only of `stock_ids`.
+
+    With `file_order`, every row is a tick, and those of one second follow each other as stored.
+    """
 
     split: str = "train"
     stock_ids: Sequence[int] | None = None
+    file_order: bool = False
 
 
 def _raw(spark: SparkSession, data_dir: str, scope: Scope, feed: Feed) -> DataFrame:
-    return MarketData(spark, data_dir).table(f"{feed.name}_{scope.split}", scope.stock_ids)
+    rows = MarketData(spark, data_dir).table(f"{feed.name}_{scope.split}", scope.stock_ids)
+    return in_file_order(rows) if scope.file_order else rows
 
 
 def _measured(spark: SparkSession, data_dir: str, scope: Scope, feed: Feed) -> DataFrame:
@@ -153,14 +160,35 @@ def feature_table(spark: SparkSession, data_dir: str, scope: Scope = Scope()) ->
 
     A `scope` that names stocks needs no list.
     """
+    ticks = [_raw(spark, data_dir, scope, feed) for feed in FEEDS]
     if scope.stock_ids is None:
-        ticks = listed_ticks(MarketData(spark, data_dir), scope.split)
-    else:
-        ticks = [_raw(spark, data_dir, scope, feed) for feed in (BOOK, TRADE)]
+        listed = MarketData(spark, data_dir).table(BUCKET_LISTS[scope.split])
+        ticks = restrict_to_stocks(listed, *ticks)
     return _named(features.feature_table(*ticks), "features")
 
 
+def file_order_feature_table(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """`feature_table` of feeds written as they came, with any number of ticks a second."""
+    return feature_table(spark, data_dir, Scope(split, file_order=True))
+
+
+def sequenced_book_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`book_features` of the training book with every late snapshot as a further tick.
+
+    Within a second, ticks follow in their order of arrival. `shared_seconds` counts a bucket's
+    seconds that have several.
+    """
+    data = MarketData(spark, data_dir)
+    ticks = BOOK.measure(in_arrival_order(data.book("train"), data.table("book_late")))
+    shared = "if(seconds_in_bucket = previous.seconds_in_bucket, seconds_in_bucket, NULL)"
+    parts = buckets.tail_summaries(ticks, BOOK, shared_seconds=count_seconds(shared))
+    changed = features.with_changes(buckets.merge_parts(parts), [BOOK])
+    return changed.select(*BUCKET, "shared_seconds", features.feature_vector([BOOK]))
+
+
 def order_flow_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each bucket's buying pressure and effective spread, from the quote in force at each trade."""
+    if scope.file_order:
+        raise ValueError("two feeds' files do not tell which quote of a second a trade followed")
     book, trades = (_raw(spark, data_dir, scope, feed) for feed in FEEDS)
     return order_flow.bucket_flow(order_flow.match_quotes(book, trades))

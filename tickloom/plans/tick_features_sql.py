@@ -39,7 +39,7 @@ _STATISTICS = {
     ),
 }
 _RETURNS = {"book": ("log_return_wap1", "log_return_wap2"), "trade": ("log_return",)}
-_IN_ORDER = f"OVER (PARTITION BY {KEY} ORDER BY seconds_in_bucket)"
+_IN_ORDER = f"OVER (PARTITION BY {KEY} ORDER BY seconds_in_bucket, arrival)"
 
 
 def finite(x: str) -> str:
@@ -57,7 +57,11 @@ def ticks(table: str, prices: tuple = PRICES) -> str:
         WHERE seconds_in_bucket BETWEEN 0 AND 599)"""
 
 
-def book_measures(table: str) -> str:
+def _arrivals(table: str, prices: tuple, arrival: str) -> str:
+    return ticks(f"(SELECT *, {arrival} AS arrival FROM {table})", prices)
+
+
+def book_measures(table: str, arrival: str = "0") -> str:
     per_level = ", ".join(
         f"""(bid_price{n} * ask_size{n} + ask_price{n} * bid_size{n})
             / nullif(bid_size{n} + ask_size{n}, 0) AS wap{n},
@@ -72,15 +76,15 @@ def book_measures(table: str) -> str:
         (bid_price1 - bid_price2) + (ask_price2 - ask_price1) AS bid_ask_spread,
         {" + ".join(SIZES)} AS total_volume,
         ask_size1 + ask_size2 - bid_size1 - bid_size2 AS volume_imbalance
-        FROM (SELECT *, {per_level} FROM {ticks(table)}))"""
+        FROM (SELECT *, {per_level} FROM {_arrivals(table, PRICES, arrival)}))"""
 
 
-def trade_measures(table: str, numerator: str = "price") -> str:
+def trade_measures(table: str, numerator: str = "price", arrival: str = "0") -> str:
     return f"""(SELECT *, price * size AS amount,
         {numerator} / nullif(order_count, 0) AS size_div_order_count,
         {_log_return("price")} AS log_return,
         seconds_in_bucket - lag(seconds_in_bucket) {_IN_ORDER} AS seconds_diff
-        FROM {ticks(table, ("price",))})"""
+        FROM {_arrivals(table, ("price",), arrival)})"""
 
 
 def _formulas(feed: str, prefix: str) -> dict[str, str]:
@@ -142,9 +146,11 @@ def packed(names: list[str]) -> str:
     return f"[{', '.join(f'{name}::DOUBLE' for name in names)}] AS features"
 
 
-def market_features(split: str, starts: tuple = (300,)) -> str:
-    book = feed_features("book", book_measures(f"book_{split}"), starts=starts)
-    trades = feed_features("trade", trade_measures(f"trade_{split}"), starts=starts)
+def market_features(split: str, starts: tuple = (300,), arrival: str = "0") -> str:
+    book, trades = (
+        feed_features(feed, measures(f"{feed}_{split}", arrival=arrival), starts=starts)
+        for feed, measures in (("book", book_measures), ("trade", trade_measures))
+    )
     return f"(SELECT * FROM {book} LEFT JOIN {trades} USING ({KEY}))"
 
 
@@ -176,6 +182,16 @@ CORRECTED_TRADE_FEATURES = f"""SELECT {KEY}, {ROW_ID}, * EXCLUDE ({KEY})
     FROM {feed_features("trade", trade_measures("trade_train", "size"), within=KEY)}"""
 FEATURE_TABLE = f"""SELECT {KEY}, {ROW_ID}, {packed(TICK_NAMES)} FROM {market_features("train")}
     WHERE stock_id IN (SELECT stock_id FROM train_targets)"""
+FILE_ORDER_FEATURE_TABLE = f"""SELECT {KEY}, {ROW_ID}, {packed(TICK_NAMES)}
+    FROM {market_features("train", arrival="row_number() OVER ()")}
+    WHERE stock_id IN (SELECT stock_id FROM train_targets)"""
+_BOTH_BOOKS = "(SELECT * FROM book_train UNION BY NAME SELECT * FROM book_late)"
+_ARRIVAL = "row_number() OVER (ORDER BY received_at NULLS FIRST, delivery_id)"
+SEQUENCED_BOOK_FEATURES = f"""SELECT {KEY}, shared_seconds, {packed(BOOK_NAMES)}
+    FROM {feed_features("book", book_measures(_BOTH_BOOKS, _ARRIVAL))}
+    JOIN (SELECT {KEY}, count_if(n > 1)::INT AS shared_seconds
+        FROM (SELECT {KEY}, seconds_in_bucket, count(*) AS n FROM {ticks(_BOTH_BOOKS)} GROUP BY ALL)
+        GROUP BY ALL) USING ({KEY})"""
 ORDER_FLOW_FEATURES = f"""WITH quotes AS (
         SELECT {KEY}, seconds_in_bucket, (bid_price1 + ask_price1) / 2 AS mid
         FROM {ticks("book_train")} WHERE bid_price1 > 0 AND bid_price1 <= ask_price1
