@@ -124,16 +124,20 @@ def restrict_to_stocks(
     """Each table cut down to the stocks that occur in `listed`.
 
     The list becomes a filter, so that other stocks' folders are not opened. Above `max_values`
-    stocks that is a Bloom filter, and a join removes the few that pass it by chance.
+    stocks that is a Bloom filter. The few stocks that pass it by chance are found and filtered out
+    in turn, so ticks are shuffled only if even those are too many.
     """
     if condition := _one_of(listed, "stock_id", max_values):
         return [table.where(condition) for table in tables]
     stocks = materialize(distinct_stocks(listed))
-    likely = may_be_listed(stocks)
-    return [
-        split_join(table.where(likely), stocks, ["stock_id"], "time_id", "left_semi")
-        for table in tables
-    ]
+
+    def restricted(likely: DataFrame) -> DataFrame:
+        strays = distinct_stocks(likely).join(stocks, "stock_id", "left_anti")
+        if is_stray := _one_of(strays, "stock_id", max_values):
+            return likely.where(f"NOT ({is_stray})")
+        return split_join(likely, stocks, ["stock_id"], "time_id", "left_semi")
+
+    return [restricted(table.where(may_be_listed(stocks))) for table in tables]
 
 
 def restrict_to_buckets(table: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from tickloom.operators import comovement
 from tickloom.operators.buckets import aggregate
 from tickloom.operators.context import with_context
 from tickloom.operators.feature_sets import ALL_FEATURES
-from tickloom.operators.feeds import BOOK
-from tickloom.operators.joins import distinct_stocks
+from tickloom.operators.feeds import BOOK, TRADE
+from tickloom.operators.joins import distinct_stocks, may_be_listed, split_join
 from tickloom.operators.ticks import BEST_QUOTES, distinct_ticks, wap_returns
 from tickloom.plans.splits import both_splits, listed_features
 from tickloom.schema import BUCKET, CLUSTER_SCHEMA
 from tickloom.sources.inputs import MarketData
 from tickloom.sources.outputs import Folder, load_or_build, output_folder, save
+from tickloom.sources.storage import materialize
 
 
 def minute_volatility_profile(spark: SparkSession, data_dir: str, slices: int = 10) -> DataFrame:
@@ -54,6 +55,22 @@ def stock_tick_summary(
     return aggregate(ticks, keys, {"n_buckets": n_buckets} | statistics.aggregates(spec, "book"))
 
 
+def cluster_trade_activity(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """The stocks, trades, shares and money traded in each stock cluster at each time id.
+
+    The cluster map may be of any length, such as a whole market's option series: it is neither
+    fetched nor broadcast. The folders of stocks without a cluster are skipped all the same.
+    """
+    data = MarketData(spark, data_dir)
+    clusters = data.table("stock_clusters").where("cluster IS NOT NULL")
+    ticks = TRADE.measure(data.trades(split).where(may_be_listed(clusters)))
+    sums = {"n_trades": F.count("*")} | {x: statistics.total(x) for x in ("size", "amount")}
+    per_bucket = materialize(aggregate(ticks, BUCKET, sums))
+    rows = split_join(per_bucket, clusters, ["stock_id"], "time_id")
+    totals = {"n_stocks": F.count("*")} | {name: F.sum(name) for name in sums}
+    return aggregate(rows, ["cluster", "time_id"], totals)
+
+
 def approx_tick_quantiles(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,7 @@
 """The exact profiles of ticks, features and stocks in DuckDB SQL."""
 
 from tickloom.plans.context_sql import ALL_NAMES, USABLE, listed, with_context
-from tickloom.plans.tick_features_sql import KEY, book_measures, packed, statistics
+from tickloom.plans.tick_features_sql import KEY, book_measures, packed, statistics, trade_measures
 
 
 def feature_values(rows: str, keep: str = KEY) -> str:
@@ -37,3 +37,8 @@ STOCK_CORRELATION = f"""SELECT a.stock_id AS stock_a, b.stock_id AS stock_b, cou
     {_correlation("a.target", "b.target")} AS correlation
     FROM {USABLE} a JOIN {USABLE} b ON a.time_id = b.time_id AND a.stock_id < b.stock_id
     GROUP BY ALL"""
+CLUSTER_TRADE_ACTIVITY = f"""SELECT cluster, time_id, count(DISTINCT stock_id) AS n_stocks,
+        count(*) AS n_trades, coalesce(sum(size::DOUBLE), 0) AS size,
+        coalesce(sum(amount), 0) AS amount
+    FROM {trade_measures("trade_train")} JOIN stock_clusters USING (stock_id)
+    WHERE cluster IS NOT NULL GROUP BY ALL"""
