@@ -1,23 +1,12 @@
 """Values carried from one bucket of a stock to the next, without sorting a stock in one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.ranks import with_range
 from tickloom.schema import BUCKET
-from tickloom.session import shuffle_partitions
-
-
-def _with_time_range(rows: DataFrame) -> DataFrame:
-    """Add `time_range`, which rises with `time_id` and cuts the rows into about equal parts."""
-    ranges = max(2, shuffle_partitions(rows.sparkSession))
-    levels = [step / ranges for step in range(1, ranges)]
-    cuts = rows.select("time_id").approxQuantile("time_id", levels, 0.1 / ranges)
-    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-    return Bucketizer(splits=splits, inputCol="time_id", outputCol="time_range").transform(rows)
 
 
 def _previous(columns: Sequence[str], window: str) -> dict:
@@ -36,16 +25,16 @@ def carry_forward(buckets: DataFrame, columns: Sequence[str], borrows: Column) -
     Of the other buckets, only those columns are shuffled. `buckets` is read more than once, so it
     should be a stored table.
     """
-    ranged = _with_time_range(buckets).withColumn("borrows", borrows)
-    lenders = ranged.where("NOT borrows").select(*BUCKET, "time_range", *columns)
+    ranged = with_range(buckets, "time_id", "time_range").withColumn("borrows", borrows)
+    lent = [*BUCKET, "time_range", "borrows", *columns]
+    others = [f"if(borrows, {name}, NULL) {name}" for name in buckets.columns if name not in lent]
     closings = ranged.groupBy("stock_id", "time_range").agg(
         *[F.expr(f"max_by({c}, if({c} IS NULL, NULL, time_id)) AS {c}") for c in columns]
     )
     openings = closings.withColumns(_previous(columns, "PARTITION BY stock_id ORDER BY time_range"))
     within_range = "PARTITION BY stock_id, time_range ORDER BY time_id NULLS FIRST"
     return (
-        ranged.where("borrows")
-        .unionByName(lenders, allowMissingColumns=True)
+        ranged.selectExpr(*lent, *others)
         .unionByName(openings, allowMissingColumns=True)
         .withColumns(_previous(columns, within_range))
         .where("borrows")
