@@ -11,12 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from tickloom.plans import (
+    colocation,
     context,
     evaluation,
     explanations,
     ingestion,
+    precedents,
     preparation,
     profiles,
+    retraining,
     scoring,
     stores,
     tick_features,
@@ -35,10 +38,13 @@ _JOB_MODULES = (
     profiles,
     preparation,
     stores,
+    colocation,
     training,
+    retraining,
     tuning,
     trials,
     scoring,
+    precedents,
     evaluation,
     explanations,
     ticks,
