@@ -140,7 +140,10 @@ def _powers(base: int, count: int) -> np.ndarray:
 def span_hashes(
     values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
 ) -> np.ndarray:
-    """A 64-bit hash of each `values[start:end]`, from prefix sums of one polynomial."""
+    """A 64-bit hash of each `values[start:end]`, from prefix sums of one polynomial.
+
+    Collisions can be built on purpose, so it must not stand in for a word where results are exact.
+    """
     terms = values.astype(np.uint64)
     terms += np.uint64(1)
     terms *= _powers(_BASE, len(values))
@@ -151,6 +154,12 @@ def span_hashes(
     return scramble(shifted)
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """The `span_hashes` of whole texts or binaries."""
+    parts = (span_hashes(data, at[:-1], at[1:]) for data, at in map(flat_bytes, pieces([values])))
+    return np.concatenate([np.empty(0, np.uint64), *parts])
+
+
 class Words(NamedTuple):
     """The words of some texts: where they lie in `symbols`, and the first word of each text."""
 
@@ -162,6 +171,11 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return span_hashes(self.symbols, self.starts, self.ends)
 
+    def spelled(self) -> pa.BinaryArray:
+        """The words themselves, where the symbols are bytes."""
+        cuts = np.append(np.column_stack([self.starts, self.ends]), len(self.symbols))
+        return binary_array(self.symbols, cuts).take(np.arange(0, len(cuts) - 1, 2))
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of bytes between ASCII white space, with A to Z in lower case."""

@@ -55,10 +55,7 @@ class Suffixes(NamedTuple):
 
     def prefix_hashes(self) -> Iterator[np.ndarray]:
         """A hash of each suffix's language and first word, then of its first two, and so on."""
-        of_lang, of_word = (
-            batches.span_hashes(data, offsets[:-1], offsets[1:])
-            for data, offsets in map(batches.flat_bytes, (self.langs, self.words))
-        )
+        of_lang, of_word = batches.hashes_of(self.langs), batches.hashes_of(self.words)
         hashes = of_lang[self.paths[0]]
         for words in self.paths[1:]:
             hashes = batches.scramble(hashes + of_word[words])
