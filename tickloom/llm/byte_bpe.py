@@ -8,6 +8,7 @@ by their ids and folds the rare words where they stand. Only distinct words are
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -31,6 +32,7 @@ from tickloom.llm.tables import (
     whole_text,
     with_literal,
 )
+from tickloom.llm.word_index import WordIndex
 from tickloom.llm.word_splitting import character_kinds, split_words
 
 # The fold takes time quadratic in a word's length. Longer words are merged with a heap instead.
@@ -157,17 +159,17 @@ class _Splitter:
 
 
 def _packed_types(vocabulary: ByteVocabulary) -> dict[str, type]:
-    """Encoded words travel as their 64-bit hashes, how many ids each has, and all those ids."""
+    """Encoded words travel as how many bytes each has, all those bytes, and likewise their ids."""
     id_type = np.min_scalar_type(max(vocabulary.ranks.values())).type
-    return {"hashes": np.uint64, "lengths": np.uint16, "ids": id_type}
+    return {"n_bytes": np.uint16, "bytes": np.uint8, "n_ids": np.uint16, "ids": id_type}
 
 
 def _pack(types: dict[str, type], rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         data, offsets = batches.flat_bytes(batch["word"])
-        hashes = batches.span_hashes(data, offsets[:-1], offsets[1:])
-        parts = zip(types, (hashes, batch["ids"].value_lengths(), batch["ids"].flatten()))
-        yield pa.record_batch({name: [np.asarray(v, types[name]).tobytes()] for name, v in parts})
+        parts = np.diff(offsets), data, batch["ids"].value_lengths(), batch["ids"].flatten()
+        arrays = map(np.asarray, parts, types.values())
+        yield pa.record_batch([[zlib.compress(array, 1)] for array in arrays], list(types))
 
 
 def _share(vocabulary: ByteVocabulary, folded: DataFrame) -> Broadcast:
@@ -184,23 +186,16 @@ class _Replacer:
     """Turns one task's texts into runs: a rare word or none, then the ids of known words."""
 
     def __init__(self, split: _Splitter, types: dict[str, type], known: Broadcast):
-        hashes, lengths, self.ids = (
-            np.frombuffer(b"".join(part[name] for part in known.value), dtype)
+        n_bytes, data, self.lengths, self.ids = (
+            np.frombuffer(b"".join(zlib.decompress(part[name]) for part in known.value), dtype)
             for name, dtype in types.items()
         )
-        order = hashes.argsort(kind="stable")
-        self.split, self.hashes, self.lengths = split, hashes[order], lengths[order]
-        self.first_ids = offsets_of(lengths).astype(np.int32)[order]
-
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """The first entry of each hash, or -1."""
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        entries = self.hashes.searchsorted(distinct) % len(self.hashes)
-        return np.where(self.hashes[entries] == distinct, entries, -1)[inverse]
+        self.split, self.index = split, WordIndex(binary_array(data, offsets_of(n_bytes)))
+        self.first_ids = offsets_of(self.lengths).astype(np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = self.split(texts)
-        entries = self._find(words.hashes())
+        entries = self.index.find(words.spelled().dictionary_encode())
         is_rare = entries < 0
         n_ids = np.where(is_rare, 0, self.lengths[entries]).astype(np.int64)
         ids = self.ids[ranges(self.first_ids[entries], n_ids)].astype(np.int32)
@@ -221,8 +216,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, shared_words: int = 2_00
 
     At most `shared_words` encoded words are collected and sent to the tasks; no result depends on
     that number. Every row is encoded, whatever its other columns hold and however often it repeats.
-    A null or empty text has no ids, and equal pairs merge from the left. An existing column `ids`
-    is replaced.
+    A null or empty text has no ids, and equal pairs merge from the left. Bytes that are not valid
+    UTF-8 are encoded as U+FFFD. An existing column `ids` is replaced, and no rows give no rows.
     """
     limit_arrow_batches(docs.sparkSession)
     split, pair_ranks = _Splitter(vocabulary.ranks, character_kinds()), vocabulary.pair_ranks()
