@@ -8,9 +8,10 @@ import math
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from tickloom.llm.batches import owners, run_starts, scramble, spaced_words, span_hashes
+from tickloom.llm.batches import Words, owners, run_starts, scramble, spaced_words, span_hashes
 
 BUCKET_BITS = 8
 MANTISSA_BITS = 10
@@ -20,16 +21,34 @@ BUCKETS = 1 << BUCKET_BITS
 _REMAINDER_BITS = 52
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order, and the offsets of the texts.
+def _shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text, and the words at which shingles start and end.
 
     A text with fewer words than a shingle, but not none, is one shingle.
     """
-    words = spaced_words(texts)
     text = owners(words.offsets)
     starts, text_ends = np.arange(len(text)), words.offsets[text + 1]
     starts = starts[(starts + shingle_words <= text_ends) | (starts == words.offsets[text])]
-    ends = np.minimum(starts + shingle_words, text_ends[starts])
+    return text, starts, np.minimum(starts + shingle_words, text_ends[starts])
+
+
+def exact_sets(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles as numbers that only equal words share, and the offsets."""
+    text, starts, ends = _shingles(words, shingle_words)
+    symbols = words.spelled().dictionary_encode().indices.to_numpy() + np.int64(1)
+    numbers = symbols[starts]
+    for step in range(1, shingle_words):
+        following = np.where(starts + step < ends, symbols.take(starts + step, mode="clip"), 0)
+        numbers, _ = pd.factorize(numbers << 32 | following)
+    members = np.sort(text[starts] << 32 | numbers)
+    members = members[run_starts(members)]
+    return members & 0xFFFFFFFF, members.searchsorted(np.arange(len(words.offsets)) << 32)
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingle hashes in ascending order, and the offsets of the texts."""
+    words = spaced_words(texts)
+    text, starts, ends = _shingles(words, shingle_words)
     hashes, offsets = span_hashes(words.hashes(), starts, ends), starts.searchsorted(words.offsets)
     for first, end in pairwise(offsets):
         hashes[first:end].sort()

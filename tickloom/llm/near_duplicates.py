@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash, confirmed on whole shingle sets.
 
-1. One scan sketches every text. Texts with equal sets become one node, so copies cost nothing more.
+1. One scan sketches every text. Texts with equal words become one node, so copies cost no more.
 2. Nodes that agree on a band of registers share a bucket.
 3. Within buckets, the collision-corrected estimate joins nodes into candidate clusters.
 4. Only the texts of those clusters are brought together. Their full sets decide every link.
@@ -12,22 +12,28 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches
 from tickloom.llm.components import connected_components, spanning_links
-from tickloom.llm.hyperminhash import BUCKETS, Banding, Sketches, registers_of, shingle_sets
+from tickloom.llm.hyperminhash import (
+    BUCKETS,
+    Banding,
+    Sketches,
+    exact_sets,
+    registers_of,
+    shingle_sets,
+)
 from tickloom.llm.tables import KEY, broadcast_if_small, keyed, packed, stored, stored_briefly
 
 _SKETCHES = (
     "doc_id long, doc_no long, text_hash long, "
-    "n_shingles long, set_digest binary, registers binary, bands array<long>"
+    "n_shingles long, wording binary, registers binary, bands array<long>"
 )
 
 
@@ -53,12 +59,13 @@ def _sketch(
 ) -> Iterator[pa.RecordBatch]:
     banding = Banding(settings.percent / 100, settings.miss_rate)
     for piece in batches.pieces(rows):
-        hashes, offsets = shingle_sets(piece["text"], settings.shingle_words)
-        registers = registers_of(hashes, offsets)
-        bands, each = banding.keys(registers), np.arange(len(offsets))
+        registers = registers_of(*shingle_sets(piece["text"], settings.shingle_words))
+        bands, each = banding.keys(registers), np.arange(len(piece) + 1)
+        words = batches.spaced_words(piece["text"])
+        wordings = pc.binary_join(batches.list_array(words.offsets, words.spelled()), b" ")
         sketches = {
-            "n_shingles": np.diff(offsets),
-            "set_digest": [hashlib.sha1(hashes[a:b]).digest() for a, b in pairwise(offsets)],
+            "n_shingles": np.diff(exact_sets(words, settings.shingle_words)[1]),
+            "wording": [hashlib.sha256(wording).digest() for wording in wordings.to_pylist()],
             "registers": batches.binary_array(registers.ravel(), each * registers[0].nbytes),
             "bands": batches.list_array(each * bands.shape[1], bands.ravel()),
         }
@@ -75,16 +82,14 @@ def _estimator(
 
 
 class _Verifier:
-    """Confirms the estimator's candidates on their full sets."""
+    """Confirms the estimator's candidates on their full sets, word for word."""
 
     def __init__(self, settings: NearDuplicateSettings, batch: pa.RecordBatch):
         self.may_link = _estimator(settings, batch)
-        texts = batches.pieces([batch["text"]])
-        hashes = np.concatenate([shingle_sets(part, settings.shingle_words)[0] for part in texts])
-        self.shingles, distinct = pd.factorize(hashes)
-        self.is_member = np.zeros(len(distinct), bool)
-        self.sizes = batch["n_shingles"].to_numpy()
-        self.offsets = batches.offsets_of(self.sizes)
+        words = batches.spaced_words(batch["text"])
+        self.shingles, self.offsets = exact_sets(words, settings.shingle_words)
+        self.is_member = np.zeros(self.shingles.max() + 1, bool)
+        self.sizes = np.diff(self.offsets)
         self.percent = settings.percent
 
     def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
@@ -147,15 +152,15 @@ def _memberships(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
         worded, wordless = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
         document = F.struct(*KEY, "doc_id")
         nodes = stored(
-            worded.groupBy("set_digest").agg(F.expr("min(node) node"), F.min(document).alias("own"))
+            worded.groupBy("wording").agg(F.expr("min(node) node"), F.min(document).alias("own"))
         )
         clusters = _candidate_clusters(sketches, nodes, settings)
         roots = _confirmed_components(docs, sketches, clusters, settings)
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         firsts = stored(rooted.groupBy("root").agg(F.min("own").alias("first")))
-        classes = rooted.join(firsts, "root").select("set_digest", "first")
+        classes = rooted.join(firsts, "root").select("wording", "first")
         columns = ["doc_id", *KEY, "n_shingles"]
-        linked = worded.join(classes, "set_digest").select(*columns, "first")
+        linked = worded.join(classes, "wording").select(*columns, "first")
         return stored(linked.union(wordless.select(*columns, document)))
 
 
@@ -167,7 +172,8 @@ def near_duplicate_classes(
     `component_id` is the smallest id that links lead to, and `kept` says that it is the row's own.
     Words are runs between ASCII white space, with A to Z in lower case. A text that is null or has
     no words links with nothing; any other is shingled whole. Repeated rows get equal results. A
-    null id ranks last, so it names only a class without other ids. Other columns are ignored.
+    null id ranks last, so it names only a class without other ids. Other columns are ignored, and
+    no rows give no rows.
     """
     return _memberships(docs, settings).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
