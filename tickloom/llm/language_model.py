@@ -1,8 +1,8 @@
 """Training the maximum-entropy language model on a corpus, and scoring documents with it.
 
 The counts of all words stay in a table. Tasks get only the commonest words, and the rest are joined
-to their counts, so the vocabulary is unbounded and no frequent word becomes a hot key. Words are
-known by 64-bit hashes.
+to their counts, so the vocabulary is unbounded and no frequent word becomes a hot key. Counts go
+by the words themselves; only the model's features are hashed.
 
 Training takes a few large steps, each on a share of the documents. Tasks add up the exact gradient
 of their part and Spark sums the parts in a tree, so the model does not depend on the cluster.
@@ -25,14 +25,17 @@ from tickloom.llm.batches import binary_array, flat_bytes, list_array, pieces, r
 from tickloom.llm.groups import map_groups
 from tickloom.llm.maxent import MaxEnt, Shape, Tokens, slots_of
 from tickloom.llm.tables import most_frequent, releasing_shuffles, stored, whole_text
+from tickloom.llm.word_index import WordIndex
 
 _SHARDS = 64
 _FAN_IN = 64
 _SHARD_SUMS = "part long, shard long, counts binary"
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, "
-    "rare array<long>"
+    "rare array<binary>"
 )
+_WORD = ["word", "token", "initial"]
+_COUNTS = "word binary, token long, initial int, count long"
 
 
 @dataclass(frozen=True)
@@ -56,29 +59,39 @@ class LanguageModelSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """All training tokens' `counts`, the `common` ones by falling count, and the weights."""
+    """All training tokens' `counts`, and the weights.
+
+    `common` has the commonest tokens' counts by their hashes, falling, and `words` spells them.
+    """
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     common: pd.Series
+    words: pa.Array
     maxent: MaxEnt
 
 
 def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(texts: pa.Array) -> pa.Table:
+        tokens = Tokens.of(texts)
+        numbers, words = tokens.spelled.indices.to_numpy(), tokens.spelled.dictionary
+        examples = np.empty(len(words), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        columns = [words, tokens.hashes[examples], tokens.initials[examples], np.bincount(numbers)]
+        return pa.table(columns, [*_WORD, "count"])
+
     for batch in pieces(rows, 1 << 24):
-        hashes, initials, _ = map(np.concatenate, zip(*map(Tokens.of, pieces([batch["text"]]))))
-        numbers, tokens = pd.factorize(hashes, size_hint=1 << 18)
-        initial = np.empty(len(tokens), np.int32)
-        initial[numbers] = initials
-        yield pa.record_batch({"token": tokens, "initial": initial, "count": np.bincount(numbers)})
+        parts = pa.concat_tables(map(counted, pieces([batch["text"]])))
+        totals = parts.group_by(_WORD, use_threads=False).aggregate([("count", "sum")])
+        yield from totals.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _unigram_model(texts: DataFrame, settings: LanguageModelSettings) -> LanguageModel:
-    counted = texts.select("text").mapInArrow(_count_tokens, "token long, initial int, count long")
-    counts = stored(counted.groupBy("token", "initial").agg(F.sum("count").alias("count")))
+    counted = texts.select("text").mapInArrow(_count_tokens, _COUNTS)
+    counts = stored(counted.groupBy(*_WORD).agg(F.sum("count").alias("count")))
     common = most_frequent(counts, settings.shared_words).toArrow().to_pandas()
-    common = common.sort_values(["count", "token"], ascending=False)
+    common = common.sort_values(["count", "token", "word"], ascending=False)
     totals = counts.groupBy("initial").agg(F.sum("count").alias("n"), F.count("*").alias("words"))
     initials, n_tokens, n_words = (column.to_numpy() for column in totals.toArrow().columns)
 
@@ -93,7 +106,8 @@ def _unigram_model(texts: DataFrame, settings: LanguageModelSettings) -> Languag
     masses[: len(own)] = own_masses
     maxent = MaxEnt(settings.shape, len(own), masses, np.zeros(settings.shape.weights, np.float32))
     by_token = common.set_index("token")["count"]
-    return LanguageModel(counts, int(n_tokens.sum()), int(n_words.sum()), by_token, maxent)
+    words = pa.array(common["word"], pa.binary())
+    return LanguageModel(counts, int(n_tokens.sum()), int(n_words.sum()), by_token, words, maxent)
 
 
 def _shard_rows(part: pa.Array, shard: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
@@ -102,12 +116,12 @@ def _shard_rows(part: pa.Array, shard: pa.Array, sums: np.ndarray) -> pa.RecordB
 
 
 def _task_counts(
-    maxent: MaxEnt, common: pd.Index, rows: Iterator[pa.RecordBatch]
+    maxent: MaxEnt, common: WordIndex, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, *maxent.weights.swapaxes(1, 2).shape))
     for piece in pieces(rows):
         tokens = Tokens.of(piece["text"])
-        maxent.add_counts(tokens, common.get_indexer(tokens.hashes), counts)
+        maxent.add_counts(tokens, common.find(tokens.spelled), counts)
     shards, sums = np.arange(_SHARDS), counts.astype(np.float32).reshape(_SHARDS, -1)
     yield _shard_rows(pa.array(0 * shards), pa.array(shards), sums)
 
@@ -122,7 +136,8 @@ def _add_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.Recor
 def _summed_counts(texts: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray:
     """The observed and the expected counts over `texts`, each shaped like the weights."""
     maxent = model.maxent
-    common = model.common.index[: max(maxent.n_own, maxent.shape.context_words)]
+    n_words = max(maxent.n_own, maxent.shape.context_words)
+    common = WordIndex(model.words.take(np.arange(len(model.words))[:n_words]))
     sums = texts.coalesce(n_tasks).mapInArrow(partial(_task_counts, maxent, common), _SHARD_SUMS)
     sums = sums.withColumn("part", F.spark_partition_id())
     while n_tasks > 1:
@@ -163,12 +178,12 @@ def fit_language_model(
 
 
 def _partial_scores(
-    maxent: MaxEnt, common: pd.Series, rows: Iterator[pa.RecordBatch]
+    maxent: MaxEnt, common: WordIndex, counts: np.ndarray, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    log_counts = np.append(np.log10(common.to_numpy() + 1), 0.0)
+    log_counts = np.append(np.log10(counts + 1), 0.0)
     for piece in pieces(rows):
         tokens = Tokens.of(piece["text"])
-        ranks = common.index.get_indexer(tokens.hashes)
+        ranks = common.find(tokens.spelled)
         rare = np.flatnonzero(ranks < 0)
         rare_offsets = rare.searchsorted(tokens.offsets)
         yield pa.record_batch(
@@ -178,7 +193,7 @@ def _partial_scores(
                 "n_known": np.diff(tokens.offsets - rare_offsets),
                 "log_counts": run_sums(log_counts[ranks], tokens.offsets),
                 "log_shares": run_sums(maxent.log10_slot_shares(tokens, ranks), tokens.offsets),
-                "rare": list_array(rare_offsets, tokens.hashes[rare]),
+                "rare": list_array(rare_offsets, tokens.spelled.take(rare).dictionary_decode()),
             }
         )
 
@@ -188,14 +203,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The scores are log10 probabilities of the whole text, under add-one unigram counts and under the
     model. `n_known` counts the tokens seen in training. A null or empty text is just its end. Each
-    row is scored on its own, also if its id is null or repeated. Other columns are ignored.
+    row is scored on its own, also if its id is null or repeated. Other columns are ignored, and no
+    rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    scored = texts.mapInArrow(partial(_partial_scores, model.maxent, model.common), _PARTIAL_SCORES)
+    score = partial(_partial_scores, model.maxent, WordIndex(model.words), model.common.to_numpy())
+    scored = texts.mapInArrow(score, _PARTIAL_SCORES)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        scored.select("row", F.explode("rare").alias("token"))
-        .join(model.counts, "token")
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(model.counts, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
     )

@@ -17,31 +17,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.batches import owners, scramble, spaced_words
-
-# The hash of the empty word, which no text holds, stands for the end of a text.
-END = 0
+from tickloom.llm.batches import hashes_of, owners, scramble, spaced_words
 
 _BEGIN = np.uint64(1 << 63)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Tokens(NamedTuple):
-    """Texts as words and then one end each: hashes, first two bytes, and the texts' offsets."""
+    """Texts as words and then one end each, which is the empty word, as no text holds that.
+
+    The model reads their hashes and first two bytes, and `offsets` says where each text starts.
+    """
 
     hashes: np.ndarray
     initials: np.ndarray
     offsets: np.ndarray
+    spelled: pa.DictionaryArray | None = None
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
         words = spaced_words(texts)
         second = words.symbols[np.minimum(words.starts + 1, words.ends - 1)]
         initials = words.symbols[words.starts].astype(np.int32) << 8 | second
+        distinct = pa.concat_arrays([pa.array([b""]), words.spelled()]).dictionary_encode()
+        numbers = np.insert(distinct.indices.to_numpy()[1:], words.offsets[1:], 0)
         return cls(
-            np.insert(words.hashes().view(np.int64), words.offsets[1:], END),
+            hashes_of(distinct.dictionary).view(np.int64)[numbers],
             np.insert(initials, words.offsets[1:], 0),
             words.offsets + np.arange(len(words.offsets)),
+            pa.DictionaryArray.from_arrays(numbers, distinct.dictionary),
         )
 
 
