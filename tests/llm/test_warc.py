@@ -30,8 +30,10 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *held
 
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    for max_fetched_bytes in (0, 1 << 26):
-        records = read_archives(spark, folder, max_fetched_bytes=max_fetched_bytes)
+    write_archives(corpora.table(spark, rows, PAGES), f"{folder}_of_one", archive_bytes=1)
+    assert len(list(tmp_path.glob("archives_of_one/*.warc.gz"))) == len(rows)
+    for place in (f"{folder}_of_one", folder):
+        records = read_archives(spark, place)
         found = records.selectExpr(*columns, "crc32(payload)")
         assert bag(found) == bag(record(row[0], (row[2] or "").encode()) for row in rows)
 
@@ -45,6 +47,21 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         write_archives(corpora.table(spark, rows, PAGES), folder)
 
 
+@pytest.mark.parametrize(("archive_bytes", "n_archives"), [(1 << 25, 3), (1 << 30, 1)])
+def test_large_archives_on_a_file_system_that_only_spark_opens(
+    spark, tmp_path, archive_bytes, n_archives
+):
+    mount = f"fs.viewfs.mounttable.pages{n_archives}.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    noise = "array_join(transform(sequence(1, 16384), n -> string(unhex(sha2(id || n, 512)))), '')"
+    pages = spark.range(100, 170, 1, 1).selectExpr("id page_id", "'x' url", f"{noise} AS html")
+    folder = f"viewfs://pages{n_archives}/shared/archives"
+    write_archives(pages, folder, min_revisit_bytes=1 << 21, archive_bytes=archive_bytes)
+    assert sum(file.stat().st_size for file in tmp_path.glob("archives/*.warc.gz")) > 70 << 20
+    totals = ["count(DISTINCT archive)", "count(DISTINCT payload_digest)", "sum(length(payload))"]
+    assert read_archives(spark, folder).selectExpr(*totals).first() == (n_archives, 70, 70 << 20)
+
+
 def test_damage_fails_the_job_or_is_reported(spark, tmp_path):
     digest = "sha256:" + hashlib.sha256(b"hello").hexdigest()
     good = format_record({"WARC-Type": "resource", "WARC-Payload-Digest": digest}, b"hello")

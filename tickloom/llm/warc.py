@@ -1,6 +1,5 @@
 """Writing web pages to WARC archives, and reading archives one record after the other."""
 
-import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,7 +9,6 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,12 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickloom.llm import warc_records
 from tickloom.llm.tables import broadcast_if_small, releasing_shuffles, stored
 from tickloom.llm.warc_records import Record, WarcError
+from tickloom.session import side_by_side
 from tickloom.sources.storage import Location
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7F]")
-_RECORDS_PER_ARCHIVE = 10_000
 _RECORDS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 23
+_RENAMES_AT_ONCE = 32
 
 _RECORDS = pa.schema(
     {
@@ -68,28 +68,41 @@ def _member(page: dict, date: str) -> bytes:
     return warc_records.compress(warc_records.format_record(fields, block))
 
 
-def _as_line(member: bytes) -> bytes:
-    """A member less its last byte, which the text writer puts back as the line separator NUL.
+def _as_line(archive: bytearray) -> pa.RecordBatch:
+    """An archive less its last byte, which the text writer puts back as the line separator NUL.
 
-    That byte is the top of the content's length, so it is NUL below 16 MiB. A longer record is
+    That byte is the top of the last record's length, so it is NUL below 16 MiB. A longer record is
     followed by an empty member, which gzip readers pass over.
     """
-    return (member + warc_records.compress(b"") if member[-1] else member)[:-1]
+    if archive[-1]:
+        archive += warc_records.compress(b"")
+    return pa.record_batch({"line": [memoryview(archive)[:-1]]})
 
 
-def _lines(date: str, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archives(date: str, size: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    archive = bytearray()
     for batch in rows:
         for first in range(0, len(batch), _RECORDS_AT_ONCE):
-            pages = batch.slice(first, _RECORDS_AT_ONCE).to_pylist()
-            yield pa.record_batch({"line": [_as_line(_member(page, date)) for page in pages]})
+            for page in batch.slice(first, _RECORDS_AT_ONCE).to_pylist():
+                archive += _member(page, date)
+                if len(archive) >= size:
+                    yield _as_line(archive)
+                    archive = bytearray()
+    if archive:
+        yield _as_line(archive)
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, date: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 1000,
+    date: datetime | None = None,
+    archive_bytes: int = 1 << 25,
 ) -> None:
     """Write one record per row of `pages` to `.warc.gz` files in a new `folder`.
 
-    The payload is `html` in UTF-8, of any length, and empty for null. Of equal payloads of at least
+    An archive is closed once it has `archive_bytes`, and no rows give a folder without records.
+    The payload is `html` in UTF-8, below 1 GiB, and empty for null. Of equal payloads of at least
     `min_revisit_bytes`, the one with the largest `page_id` is a response and the others revisit it.
     Rows that tie for that id are all responses, and a null id ranks lowest. A null `url` becomes
     `about:blank`. Other columns are ignored.
@@ -112,15 +125,19 @@ def write_archives(
         "refers_to", F.expr("if(page_id <=> original, NULL, original)")
     )
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    lines = records.mapInArrow(partial(_lines, stamp), "line binary").selectExpr("string(line)")
+    lines = records.mapInArrow(partial(_archives, stamp, archive_bytes), "line binary")
+    writer = lines.selectExpr("string(line)").write.option("maxRecordsPerFile", 1)
 
     def write(path: str) -> None:
         with releasing_shuffles(spark):
-            lines.write.option("maxRecordsPerFile", _RECORDS_PER_ARCHIVE).text(path, lineSep="\0")
+            writer.text(path, lineSep="\0")
         staging = Location(spark, path)
-        for name in staging.children():
+
+        def rename(name: str) -> None:
             (staging / name).move_to(staging / f"{name.removesuffix('.txt')}.warc.gz")
 
+        side_by_side(spark, rename, staging.children(), _RENAMES_AT_ONCE)
+
     target.publish(write)
 
 
@@ -158,42 +175,31 @@ def _archive_rows(stream: BinaryIO) -> Iterator[dict]:
         yield {"error": str(error)}
 
 
-def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    file_system, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-    return io.BufferedReader(file_system.open_input_stream(name, compression=None), 1 << 22)
-
-
 def _read(strict: bool, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
+    rows, held_bytes = [], 0
     for batch in files:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _open(path, content) as stream:
-                for row in _archive_rows(stream):
-                    if strict and "error" in row:
-                        raise ValueError(f"{path}: {row['error']}")
-                    rows.append(row | {"archive": path})
-                    if len(rows) == _RECORDS_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows = []
+            for row in _archive_rows(pa.BufferReader(content.as_buffer())):
+                if strict and "error" in row:
+                    raise ValueError(f"{path}: {row['error']}")
+                rows.append(row | {"archive": path})
+                held_bytes += len(row.get("payload") or b"")
+                if len(rows) == _RECORDS_AT_ONCE or held_bytes >= _BYTES_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    rows, held_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_archives(
-    spark: SparkSession, folder: str, strict: bool = True, max_fetched_bytes: int = 1 << 26
-) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """One row for each record of the `.warc.gz` files in `folder`, with its digests verified.
 
     `archive` and `offset` locate the record. A revisit has no `payload`, but the `payload_bytes`
     and hexadecimal `payload_digest` of the page it `refers_to`. Damage fails the job, or without
-    `strict` gives a row with an `error`. Empty files have no rows.
+    `strict` gives a row with an `error`. Empty files and folders have no rows.
 
-    Spark fetches archives up to `max_fetched_bytes`, from any file system it knows. Larger ones are
-    streamed through PyArrow's file systems, so memory does not grow with an archive.
+    Spark fetches each archive, from any file system it knows, and refuses one of over 2 GiB. A task
+    holds an archive in its compressed form, and inflates one record at a time.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
-    is_small = F.col("length") <= max_fetched_bytes
-    fetched = files.where(is_small).select("path", "content")
-    streamed = files.where(~is_small).select("path", F.lit(None).cast("binary"))
-    return fetched.union(streamed).mapInArrow(partial(_read, strict), from_arrow_schema(_RECORDS))
+    fetched = files.select("path", "content")
+    return fetched.mapInArrow(partial(_read, strict), from_arrow_schema(_RECORDS))
