@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.groups import block_of, map_groups, tiles_of
-from tickloom.llm.tables import stored
+from tickloom.llm.tables import Generations, stored
 
 # Given a batch of members, a test of which of the rows `others` are linked with one row.
 LinkTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -25,8 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = links.where("node != root").select(*ends)
+    parent_tables, link_tables = Generations(), Generations()
     while True:
-        parents = stored(links.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = parent_tables.store(links.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.selectExpr("node AS root", "parent AS above")
         moved = (
             links.join(parents, "node")
@@ -37,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "root != parent OR above IS NOT NULL AS moved",
             )
         )
-        links = stored(moved.where("node != root").groupBy(*ends).agg(F.expr("any(moved) moved")))
+        distinct = moved.where("node != root").groupBy(*ends).agg(F.expr("any(moved) AS moved"))
+        links = link_tables.store(distinct)
         if links.where("moved").isEmpty():
             return links.drop("moved")
 
