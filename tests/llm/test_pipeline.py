@@ -44,5 +44,13 @@ def test_planted_faults_go_and_everything_else_is_encoded(spark, tmp_path):
     )
 
 
+def test_columns_named_like_the_results_are_replaced(spark, empty_dir):
+    docs = corpora.documents(spark, [(1, "a b")])
+    stale = docs.selectExpr("*", "'x' AS ids", "'y' AS n_tokens", "'z' AS round_trips")
+    row = corpus_pipeline.as_token_ids(spark, stale, empty_dir).first()
+    assert list(row.asDict()) == stale.drop("text").columns
+    assert (len(row.ids), row.n_tokens, row.round_trips) == (2, 2, True)
+
+
 def test_no_documents_give_no_rows(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import brute_force
@@ -79,6 +80,46 @@ def test_token_ids_are_summed_up(spark, sample_dir):
     )
 
 
+def test_tokens_and_bytes_are_counted(spark, sample_dir):
+    docs = read(sample_dir, "documents")
+    model = SentencePieceProcessor(model_file=str(queries.tokenizer_file(queries.PIECE_MODEL)))
+    counts = [len(ids) for ids in model.encode(list(docs.text))]
+    assert min(counts) < 4096 < max(counts)
+    assert bag(queries.token_counts(spark, sample_dir)) == bag(
+        (doc_id, len(text.encode()), count, count > 4096)
+        for doc_id, text, count in zip(docs.doc_id, docs.text, counts)
+    )
+
+
+def test_planted_links_between_float_vectors_are_found(spark, sample_dir, tmp_path):
+    vectors, rng = read(sample_dir, "embeddings"), np.random.default_rng(1)
+    moved = [x + np.float32(rng.normal(0, 0.2 * x.std(), len(x))) for x in vectors.embedding]
+    both = pd.concat([vectors, vectors.assign(vec_id=vectors.vec_id + 10**6, embedding=moved)])
+    both.to_parquet(tmp_path / "embeddings.parquet", index=False)
+    expected = run_sql(queries_sql.EMBEDDING_DUPLICATES, str(tmp_path))
+    assert 0.2 < np.mean(expected["n_links"]) < 0.9
+    assert_same_rows(queries.embedding_duplicates(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "folds", "fold"),
+    [
+        (queries.toxicity_scores, 5, 0),
+        (queries.language_model_scores, 7, 2),
+        (queries.document_languages, 5, 0),
+    ],
+)
+def test_held_out_rows_teach_nothing(spark, sample_dir, tmp_path, job, folds, fold):
+    """Their texts, languages and labels are replaced by made-up ones."""
+    changes = {"documents": {"text": "made up " * 99, "lang": "xx"}, "labels": {"toxic": 1}}
+    for name, values in changes.items():
+        rows = read(sample_dir, name)
+        is_held_out = [zlib.crc32(b"%d" % doc_id) % folds == fold for doc_id in rows.doc_id]
+        rows.loc[is_held_out, list(values)] = list(values.values())
+        rows.to_parquet(tmp_path / f"{name}.parquet")
+    assert_same_rows(*(job(spark, str(x)).where("NOT held_out") for x in (sample_dir, tmp_path)))
+
+
 def test_held_out_toxicity_is_predicted(spark, larger_dir):
     scored = queries.toxicity_scores(spark, larger_dir).toPandas()
     assert list(scored.held_out) == [zlib.crc32(b"%d" % i) % 5 == 0 for i in scored.doc_id]

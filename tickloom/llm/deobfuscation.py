@@ -113,7 +113,10 @@ class Restorer:
         self.decode = lru_cache(1 << 17)(self._viterbi)
 
     def _viterbi(self, written: str) -> str:
-        """The cheapest reading. A state is the model's history; a path is a linked list."""
+        """The cheapest reading. A state is the model's history; a path is a linked list.
+
+        Of equally cheap readings the first found stays, and `_readings` are tried in their order.
+        """
         states = {_BOUNDARY: (0.0, None)}
         for at in range(len(written)):
             following, limit = {}, min(cost for cost, _ in states.values()) + _BEAM
@@ -139,7 +142,7 @@ class Restorer:
         return 0.0 if history == _BOUNDARY else self.cost(history, " ")
 
     def _suspicious(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches to decode. Everywhere else, the lattice has just one path.
+        """The stretches to decode. All other text is taken as written.
 
         They are words that mix letters and look-alikes or hold a letter three times running, and
         three or more single characters with one spacer between them.

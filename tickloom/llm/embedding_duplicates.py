@@ -211,7 +211,7 @@ def embedding_classes(
     A row links with nothing if its label is null, or its `embedding` is null, empty or zero or
     holds a null or non-finite value. Equal vectors, repeated rows included, are folded before the
     join and link with each other. A null id names only a class without other ids. Other columns
-    are ignored.
+    are ignored, and no rows give no rows.
     """
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     element, dtype = ("float", np.float32) if is_single else ("double", np.float64)

@@ -230,7 +230,7 @@ def cut_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) ->
 
     Null is the empty text, and texts of any length are read whole. A null id ranks last, different
     texts with one id are ranked by a hash, and repeated rows are one document and get equal
-    results. Other columns are ignored.
+    results. Other columns are ignored, and no rows give no rows.
     """
     kept = let(F.col("data"), lambda data: _without(data, F.col("spans"))).alias("kept")
     n_bytes = F.length("data").cast("long").alias("n_bytes")

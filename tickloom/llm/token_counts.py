@@ -92,7 +92,7 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     Every row is counted on its own, whatever its other columns hold and however often it repeats.
     A null or empty text has no tokens, and strings such as `<s>` are ordinary text. Pairs of equal
-    rank merge from the left. An existing column `n_tokens` is replaced.
+    rank merge from the left. An existing column `n_tokens` is replaced, and no rows give no rows.
     """
     n_tokens = map_texts("text", lambda: _Counter(vocabulary), "long", _PIECE_BYTES)
     return docs.withColumn("n_tokens", n_tokens)
