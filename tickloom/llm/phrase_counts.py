@@ -2,8 +2,8 @@
 
 The tree is partitioned vertically, as in ERA (Mansour et al., 2011):
 
-1. Suffixes are counted by their first word. Where that gives more than the memory budget, the
-   prefix is extended by a word and they are counted again.
+1. Suffixes are counted by their first words. A prefix with more of them than the memory budget is
+   extended by a word, again and again.
 2. The prefixes are packed into groups that fit the budget.
 3. Every suffix, cut off at the longest phrase, goes to its prefix's group. Equal ones go as one.
 4. Each group builds its subtrees alone and reads the counts off the leaf totals.
@@ -14,7 +14,7 @@ collision only puts two prefixes in one group: the trees compare the words thems
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
@@ -33,8 +33,6 @@ from tickloom.session import shuffle_partitions
 Batches = Iterator[pa.RecordBatch]
 
 _CHUNK_BYTES = 1 << 21
-_MIN_SLOTS, _MAX_SLOTS = 1 << 12, 1 << 21
-_DOCUMENTS_PER_SLOT = 16
 _GROUPS_PER_PARTITION = 4
 _PACKETS = "group long, lang binary, prefix_words long, words binary, counts binary"
 _NODES = "lang binary, phrase binary, n_words int, count long"
@@ -45,12 +43,20 @@ class PhraseSettings:
     """Phrases of up to `max_words` are kept if they occur at least `min_count` times.
 
     A group holds about `group_suffixes` suffixes at most, at some 150 bytes each, and fewer if
-    tasks would stand idle otherwise. No result depends on it.
+    tasks would stand idle otherwise. Prefixes of each length are counted in `slots`, of which there
+    should be several per group; with fewer, more nodes are shared. No result depends on either.
     """
 
     max_words: int = 3
     min_count: int = 10
     group_suffixes: int = 1_500_000
+    slots: int = 1 << 17
+
+
+def _prefix_slots(suffixes: Suffixes, n_slots: int) -> np.ndarray:
+    """For each prefix length, every suffix's slot. Slots are numbered through all lengths."""
+    slots = np.array([hashes % np.uint64(n_slots) for hashes in suffixes.prefix_hashes()], np.int64)
+    return slots + n_slots * np.arange(len(slots))[:, None]
 
 
 @dataclass(frozen=True)
@@ -60,14 +66,12 @@ class Partitioning:
     sizes: np.ndarray
     limit: int
 
-    def slots(self, suffixes: Suffixes, n_lengths: int) -> np.ndarray:
-        """Each suffix's slot for its shortest prefix that fits, or else for `n_lengths` words."""
-        n_slots = self.sizes.shape[1]
-        slots = np.zeros(suffixes.paths.shape[1], np.int64)
-        for length, hashes in zip(range(n_lengths), suffixes.prefix_hashes()):
-            extended = self.sizes.take(slots) > self.limit if length else slice(None)
-            slots[extended] = hashes[extended] % np.uint64(n_slots) + np.uint64(length * n_slots)
-        return slots
+    def slots(self, suffixes: Suffixes) -> np.ndarray:
+        """Each suffix's slot for its shortest prefix that fits, or else for its longest."""
+        by_length = _prefix_slots(suffixes, self.sizes.shape[1])
+        fits = self.sizes.take(by_length) <= self.limit
+        fits[-1] = True
+        return by_length[fits.argmax(axis=0), np.arange(fits.shape[1])]
 
     @cached_property
     def _starts(self) -> np.ndarray:
@@ -81,42 +85,31 @@ class Partitioning:
         Slots lie end to end, and a group takes those that start within `limit` suffixes. A slot
         that is too full even at the tree's depth spans several groups, which tasks take in turn.
         """
-        slots = self.slots(suffixes, len(self.sizes))
+        slots = self.slots(suffixes)
         sizes = self.sizes.take(slots)
         is_split = sizes > self.limit
         places = self._starts[slots] + np.where(is_split, task * self.limit % sizes, 0)
         return places // self.limit, slots // self.sizes.shape[1] + 1 + is_split
 
 
-def _count_extensions(known: Partitioning, rows: Batches) -> Batches:
-    n_lengths, n_slots = known.sizes.shape
-    sizes = np.zeros(n_slots, np.int64)
+def _count_prefixes(settings: PhraseSettings, rows: Batches) -> Batches:
+    sizes = np.zeros(settings.max_words * settings.slots, np.int64)
     for chunk in batches.pieces(rows):
-        slots = known.slots(Suffixes.of(chunk, n_lengths + 1), n_lengths + 1) - known.sizes.size
-        np.add.at(sizes, slots[slots >= 0], 1)
+        slots = _prefix_slots(Suffixes.of(chunk, settings.max_words), settings.slots)
+        np.add.at(sizes, slots.ravel(), 1)
     used = np.flatnonzero(sizes)
     yield pa.record_batch({"slot": used, "size": sizes[used]})
 
 
 def partition_prefixes(texts: DataFrame, settings: PhraseSettings) -> Partitioning:
-    """Count ever longer prefixes in `lang` and `text`, a scan each, until all fit the budget."""
-    spark = texts.sparkSession
-    n_slots = min(max(texts.count() // _DOCUMENTS_PER_SLOT, _MIN_SLOTS), _MAX_SLOTS)
-
-    def extended(known: Partitioning) -> Partitioning:
-        counted = texts.mapInArrow(partial(_count_extensions, known), "slot long, size long")
-        with releasing_shuffles(spark):
-            slots, totals = counted.groupBy("slot").sum("size").toArrow().columns
-        sizes = np.zeros(n_slots, np.int64)
-        sizes[slots.to_numpy()] = totals.to_numpy()
-        return replace(known, sizes=np.vstack([known.sizes, sizes]))
-
-    plan = extended(Partitioning(np.empty((0, n_slots), np.int64), 0))
-    even_share = int(plan.sizes.sum()) // (_GROUPS_PER_PARTITION * shuffle_partitions(spark))
-    plan = replace(plan, limit=max(min(settings.group_suffixes // 2, even_share), 1))
-    while len(plan.sizes) < settings.max_words and plan.sizes[-1].max() > plan.limit:
-        plan = extended(plan)
-    return plan
+    """Count the prefixes of every length in one scan of `lang` and `text`."""
+    spark, sizes = texts.sparkSession, np.zeros((settings.max_words, settings.slots), np.int64)
+    counted = texts.mapInArrow(partial(_count_prefixes, settings), "slot long, size long")
+    with releasing_shuffles(spark):
+        slots, totals = counted.groupBy("slot").sum("size").toArrow().columns
+    sizes.put(slots.to_numpy(), totals.to_numpy())
+    even_share = int(sizes[0].sum()) // (_GROUPS_PER_PARTITION * shuffle_partitions(spark))
+    return Partitioning(sizes, max(min(settings.group_suffixes // 2, even_share), 1))
 
 
 def _packets(plan: Partitioning, depth: int, rows: Batches) -> Batches:
