@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.llm.phrase_counts import PhraseSettings, count_phrases
 from tickloom.operators.joins import split_join
 
-_HEATS = 1024
+# The heats into which a language's phrases are dealt at each stage of their ranking.
+_HEATS = (1024, 64, 4, 1)
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,9 @@ def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
     """Each language's `top` with their `rank`. Heats come first, so no task sorts a language."""
-    for rivals in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))], ["lang"]):
-        order = Window.partitionBy(*rivals).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    for n_heats in _HEATS:
+        heat = F.pmod(F.xxhash64("phrase"), F.lit(n_heats))
+        order = Window.partitionBy("lang", heat).orderBy(F.desc("score"), F.desc("a"), "phrase")
         ranked = scored.withColumn("rank", F.row_number().over(order).cast("long"))
         scored = ranked.where(F.col("rank") <= top)
     return scored
