@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import bag, documents
-from tickloom.llm.components import connected_components
+from tickloom.llm import near_duplicates
+from tickloom.llm.components import connected_components, spanning_links
 from tickloom.llm.hyperminhash import Banding, Sketches, registers_of, shingle_sets
 from tickloom.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -39,6 +40,23 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block_document
     assert bag(classes) == bag(brute_force.near_duplicate_classes(rows, 85))
 
 
+def test_pages_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    rng, verified = random.Random(8), []
+    template = corpora.prose(rng, 180)
+    pages = [f"{template} {corpora.prose(rng, 22)}" for _ in range(60)]
+    rows = list(enumerate([*pages, *(f"{page} more" for page in pages[:5])]))
+
+    def counted(members, *others):
+        verified.append(members.count())
+        return spanning_links(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", counted)
+    settings = NearDuplicateSettings(85, block_shingles=2000)
+    classes = near_duplicate_classes(documents(spark, rows), settings)
+    assert bag(classes) == bag(brute_force.near_duplicate_classes(rows, 85))
+    assert verified[-1] == 10
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = corpora.prose(random.Random(4), 80)
     rows = [(5, text), (5, text), (5, text + " more"), (7, text), (None, text), (None, "own")]

@@ -3,7 +3,8 @@
 1. One scan sketches every text. Texts with equal words become one node, so copies cost no more.
 2. Nodes that agree on a band of registers share a bucket.
 3. Within buckets, the collision-corrected estimate joins nodes into candidate clusters.
-4. Only the texts of those clusters are brought together. Their full sets decide every link.
+4. Only the texts of those clusters are brought together, after an exact filter on their rarest
+   shingles has cut up the large ones. Their full sets decide every link.
 
 Steps 3 and 4 return spanning links, never pairs, and deal large groups into bounded blocks.
 """
@@ -30,6 +31,7 @@ from tickloom.llm.hyperminhash import (
     shingle_sets,
 )
 from tickloom.llm.tables import KEY, broadcast_if_small, keyed, packed, stored, stored_briefly
+from tickloom.operators.joins import split_join
 
 _SKETCHES = (
     "doc_id long, doc_no long, text_hash long, "
@@ -121,10 +123,58 @@ def _candidate_clusters(
         )
     )
     contents = sketches.select("node", "n_shingles", "registers")
-    roots = connected_components(spanning_links(members, contents, partial(_estimator, settings)))
+    links = spanning_links(members, contents, partial(_estimator, settings))
+    return _with_roots(connected_components(links))
+
+
+def _with_roots(roots: DataFrame) -> DataFrame:
+    """Components as `node` and `group`, each with its root as a member too."""
     return roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("node", "group")
 
 
+def _shingle_rows(
+    settings: NearDuplicateSettings, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for piece in batches.pieces(rows):
+        hashes, offsets = shingle_sets(piece["text"], settings.shingle_words)
+        shingles = batches.list_array(offsets, hashes.view(np.int64))
+        yield piece.drop_columns("text").append_column("shingles", shingles)
+
+
+def _regrouped(contents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Finer groups, as `node` and `group`, that part no linked pair. Lone nodes are left out.
+
+    With shingles ordered from the rarest, two sets can be linked only if a short prefix of the
+    smaller meets a longer one of the larger (Xiao et al., 2008). Pages that share just a template
+    have only their own shingles in the short prefix, so they need not be compared at all.
+    """
+    percent, key = settings.percent, ["group", "shingle"]
+    schema = "group long, node long, n_shingles long, shingles array<long>"
+    texts = contents.select("group", "node", "n_shingles", "text")
+    with stored_briefly(texts.mapInArrow(partial(_shingle_rows, settings), schema)) as sets:
+        held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        rarer = "row_number() OVER (PARTITION BY node ORDER BY count, shingle) - 1"
+        prefixes = stored(
+            split_join(held, held.groupBy(*key).count(), key, "node")
+            .selectExpr("*", f"n_shingles - ({rarer}) AS rest")
+            .where(f"count > 1 AND 100 * rest >= {percent} * n_shingles")
+            .selectExpr(*key, "node", f"{100 + percent} * rest >= {2 * percent} * n_shingles short")
+        )
+    hubs = prefixes.where("short").groupBy(*key).agg(F.min("node").alias("root"))
+    return _with_roots(connected_components(split_join(prefixes, hubs, key, "node")))
+
+
+def _thinned(members: DataFrame, contents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The members, with every cluster that overfills a block cut into finer groups."""
+    large = stored(members.groupBy("group").agg(F.expr("sum(load) AS total")).where("total > 1"))
+    if large.isEmpty():
+        return members
+    marked = members.join(broadcast_if_small(large), "group", "left")
+    finer = _regrouped(marked.where("total IS NOT NULL").join(contents, "node"), settings)
+    small = marked.where("total IS NULL").drop("total")
+    return stored(small.unionByName(members.drop("group").join(finer, "node")))
+
+
 def _confirmed_components(
     docs: DataFrame, sketches: DataFrame, clusters: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
@@ -141,7 +191,7 @@ def _confirmed_components(
         texts.select("node", "text").dropDuplicates(["node"]), "node"
     )
     with stored_briefly(contents) as contents:
-        members = members.select("group", "node", "load")
+        members = _thinned(members.select("group", "node", "load"), contents, settings)
         return connected_components(spanning_links(members, contents, partial(_Verifier, settings)))
 
 
