@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import bag, documents
-from tickloom.llm import near_duplicates
+from tickloom.llm import components
 from tickloom.llm.components import connected_components, spanning_links
 from tickloom.llm.hyperminhash import Banding, Sketches, registers_of, shingle_sets
 from tickloom.llm.near_duplicates import (
@@ -33,7 +33,7 @@ def planted_rows() -> list[tuple]:
     return corpora.with_odd_rows(map(" ".join, texts))
 
 
-@pytest.mark.parametrize("block_documents", [1024, 8])
+@pytest.mark.parametrize("block_documents", [1024, 8, 3])
 def test_classes_equal_brute_force_whatever_the_block_size(spark, block_documents):
     rows, settings = planted_rows(), NearDuplicateSettings(85, block_documents=block_documents)
     classes = near_duplicate_classes(documents(spark, rows), settings)
@@ -50,11 +50,11 @@ def test_pages_that_share_only_a_template_are_not_compared(spark, monkeypatch):
         verified.append(members.count())
         return spanning_links(members, *others)
 
-    monkeypatch.setattr(near_duplicates, "spanning_links", counted)
-    settings = NearDuplicateSettings(85, block_shingles=2000)
+    monkeypatch.setattr(components, "spanning_links", counted)
+    settings = NearDuplicateSettings(85, block_shingles=1000)
     classes = near_duplicate_classes(documents(spark, rows), settings)
     assert bag(classes) == bag(brute_force.near_duplicate_classes(rows, 85))
-    assert verified[-1] == 10
+    assert verified == [10]
 
 
 def test_one_whole_row_of_each_class_stays(spark):

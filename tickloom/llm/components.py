@@ -15,6 +15,8 @@ from tickloom.llm.tables import Generations, stored
 # Given a batch of members, a test of which of the rows `others` are linked with one row.
 LinkTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
+_FEW_BLOCKS = 6
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links `(node, root)`, each node that reaches a smaller one, with the smallest as `root`.
@@ -44,7 +46,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.drop("moved")
 
 
-def spanning_links(members: DataFrame, contents: DataFrame, link_test: LinkTest) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    contents: DataFrame,
+    link_test: LinkTest,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links `(node, root)` that connect all that `link_test` connects within each group.
 
     `members` has `group`, `node` and `load`, the share of a block that the node fills. `contents`
@@ -52,7 +59,8 @@ def spanning_links(members: DataFrame, contents: DataFrame, link_test: LinkTest)
 
     A group is dealt into blocks, and each block is searched together with the group's leader. That
     settles a group of near copies of any size in linear time. Only members that did not reach the
-    leader then meet all the other blocks, so no link is lost to the dealing.
+    leader then meet all the other blocks, so no link is lost to the dealing. That is quadratic, so
+    where they fill many blocks, `regroup` first cuts the group into finer ones that part no link.
     """
 
     def search(placed: DataFrame, *carried: str) -> DataFrame:
@@ -71,9 +79,16 @@ def spanning_links(members: DataFrame, contents: DataFrame, link_test: LinkTest)
     )
     found = search(blocks, "group", "leader", "load", "n")
     dealt = found.where("n > 1").withColumn("settled", F.expr("root = leader"))
-    if dealt.where("NOT settled").isEmpty():
-        return found.select("node", "root")
-    return found.select("node", "root").union(search(_remaining_tiles(dealt)))
+    links, unsettled = found.select("node", "root"), dealt.where("NOT settled")
+    if unsettled.isEmpty():
+        return links
+    crowded = unsettled.groupBy("group").agg(F.sum("load").alias("open"))
+    if regroup and not (crowded := stored(crowded.where(f"open > {_FEW_BLOCKS}"))).isEmpty():
+        finer = regroup(members.join(crowded, "group", "left_semi"))
+        finer = stored(members.drop("group").join(finer, "node"))
+        links = links.union(spanning_links(finer, contents, link_test))
+        dealt = dealt.join(crowded, "group", "left_anti")
+    return links.union(search(_remaining_tiles(dealt)))
 
 
 def _remaining_tiles(dealt: DataFrame) -> DataFrame:

@@ -141,7 +141,9 @@ def _shingle_rows(
         yield piece.drop_columns("text").append_column("shingles", shingles)
 
 
-def _regrouped(contents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _regrouped(
+    contents: DataFrame, settings: NearDuplicateSettings, members: DataFrame
+) -> DataFrame:
     """Finer groups, as `node` and `group`, that part no linked pair. Lone nodes are left out.
 
     With shingles ordered from the rarest, two sets can be linked only if a short prefix of the
@@ -150,7 +152,7 @@ def _regrouped(contents: DataFrame, settings: NearDuplicateSettings) -> DataFram
     """
     percent, key = settings.percent, ["group", "shingle"]
     schema = "group long, node long, n_shingles long, shingles array<long>"
-    texts = contents.select("group", "node", "n_shingles", "text")
+    texts = members.join(contents, "node").select("group", "node", "n_shingles", "text")
     with stored_briefly(texts.mapInArrow(partial(_shingle_rows, settings), schema)) as sets:
         held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
         rarer = "row_number() OVER (PARTITION BY node ORDER BY count, shingle) - 1"
@@ -164,17 +166,6 @@ def _regrouped(contents: DataFrame, settings: NearDuplicateSettings) -> DataFram
     return _with_roots(connected_components(split_join(prefixes, hubs, key, "node")))
 
 
-def _thinned(members: DataFrame, contents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The members, with every cluster that overfills a block cut into finer groups."""
-    large = stored(members.groupBy("group").agg(F.expr("sum(load) AS total")).where("total > 1"))
-    if large.isEmpty():
-        return members
-    marked = members.join(broadcast_if_small(large), "group", "left")
-    finer = _regrouped(marked.where("total IS NOT NULL").join(contents, "node"), settings)
-    small = marked.where("total IS NULL").drop("total")
-    return stored(small.unionByName(members.drop("group").join(finer, "node")))
-
-
 def _confirmed_components(
     docs: DataFrame, sketches: DataFrame, clusters: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
@@ -191,8 +182,9 @@ def _confirmed_components(
         texts.select("node", "text").dropDuplicates(["node"]), "node"
     )
     with stored_briefly(contents) as contents:
-        members = _thinned(members.select("group", "node", "load"), contents, settings)
-        return connected_components(spanning_links(members, contents, partial(_Verifier, settings)))
+        members = members.select("group", "node", "load")
+        verifier, regroup = partial(_Verifier, settings), partial(_regrouped, contents, settings)
+        return connected_components(spanning_links(members, contents, verifier, regroup))
 
 
 def _memberships(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
