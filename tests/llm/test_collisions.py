@@ -46,7 +46,7 @@ def test_only_documents_with_the_same_words_are_linked(spark):
 
 
 def test_an_unseen_word_is_not_known(spark):
-    rows, settings = planted_rows(), LanguageModelSettings(Shape(row_bits=8), steps=1)
+    rows, settings = planted_rows(), LanguageModelSettings(Shape(weight_bits=13), steps=1)
     model = fit_language_model(documents(spark, rows[::3]), settings)
     expected = brute_force.unigram_scores(*([text for _, text in r] for r in (rows[::3], rows)))
     scored = sorted(score_documents(documents(spark, rows), model).collect())

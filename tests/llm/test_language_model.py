@@ -1,23 +1,31 @@
 """The language model is a distribution, learns word order, and does not depend on the cluster."""
 
+import math
 import random
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from tests.compare import assert_same_rows
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import documents
 from tickloom.llm.language_model import (
     LanguageModel,
     LanguageModelSettings,
+    fit_and_score,
     fit_language_model,
     score_documents,
 )
-from tickloom.llm.maxent import Shape, Tokens, slots_of
+from tickloom.llm.maxent import ClassTree, MaxEnt, Shape
+from tickloom.llm.vocabulary import Vocabulary
 
-SETTINGS = LanguageModelSettings(Shape(row_bits=12), steps=3, shared_words=200)
+SETTINGS = LanguageModelSettings(Shape(weight_bits=17), steps=3, shared_words=200)
 CYCLE = [f"w{number}" for number in range(40)]
 
 
@@ -32,17 +40,83 @@ def model(spark) -> LanguageModel:
     return fit_language_model(documents(spark, training_rows()), SETTINGS)
 
 
+@pytest.fixture(scope="module")
+def maxent(model) -> MaxEnt:
+    return MaxEnt(model.shape, ClassTree(model.vocabulary.leaves.masses), model.weights)
+
+
+def plain_choices(maxent: MaxEnt, leaves: list[int]) -> Iterator[tuple[np.ndarray, float, bool]]:
+    """Each choice in one text: its weights' cells, the chance of the upper side, and the side."""
+    tree, shape, masses = maxent.tree, maxent.shape, np.diff(maxent.tree.before)
+    contexts = maxent.contexts(np.array(leaves), np.array([0, len(leaves)]))
+    for leaf, features in zip(leaves, contexts.T):
+        low, high, cut, level = 0, len(masses), tree.following[-1], 0
+        while high - low > 1:
+            used = features if level < shape.class_levels else features[: len(shape.word_features)]
+            cells = (used ^ tree.codes[cut]) % len(maxent.weights)
+            upper = masses[cut + 1 : high].sum() * math.exp(math.fsum(maxent.weights[cells]))
+            yield cells, upper / (upper + masses[low : cut + 1].sum()), leaf > cut
+            low, high = (cut + 1, high) if leaf > cut else (low, cut + 1)
+            cut, level = tree.following[2 * cut + (leaf > cut)], level + 1
+
+
+def plain_log_chance(maxent: MaxEnt, leaves: list[int]) -> float:
+    return sum(math.log(p if side else 1 - p) for _, p, side in plain_choices(maxent, leaves))
+
+
 def test_counts_and_base_scores_equal_brute_force(spark, model):
     rows = [*training_rows(), (500, "W1 unseen\fw2 É")]
     expected = brute_force.unigram_scores(*([row[1] for row in r] for r in (rows[:-1], rows)))
     by_id = dict(zip((row[0] for row in rows), expected))
     scored = score_documents(documents(spark, rows), model).collect()
-    assert len(scored) == len(rows) and model.n_distinct > len(model.common)
+    assert len(scored) == len(rows)
+    assert model.vocabulary.n_distinct > len(model.vocabulary.leaves.words)
     for row in scored:
         assert (row.n_tokens, row.n_known, row.base_score) == approx(by_id[row.doc_id], rel=1e-10)
         assert -np.inf < row.score < 0
 
 
+def test_scores_equal_a_walk_down_the_classes(spark, model, maxent):
+    def tokens(text: str | None) -> list[bytes]:
+        return [*(text or "").encode().lower().split(), b""]
+
+    counts = Counter(token for _, text in training_rows() for token in tokens(text))
+    leaves = model.vocabulary.leaves
+    own = {word: leaf for leaf, word in enumerate(leaves.words.to_pylist(), len(leaves.initials))}
+
+    def leaf_of(word: bytes) -> int:
+        initial = int.from_bytes(word[:2].ljust(2, b"\0"))
+        return own.get(word, max(0, bisect_right(leaves.initials, initial) - 1))
+
+    masses = Counter(range(len(leaves.initials)))
+    for word, count in counts.items():
+        masses[leaf_of(word)] += count + 1
+    texts = [training_rows()[3][1], "W1 unseen\fw2 É", *corpora.ODD_TEXTS]
+    for row in score_documents(documents(spark, enumerate(texts)), model).collect():
+        words = tokens(texts[row.doc_id])
+        shares = sum(math.log((counts[word] + 1) / masses[leaf_of(word)]) for word in words)
+        expected = plain_log_chance(maxent, list(map(leaf_of, words))) + shares
+        assert row.score == approx(expected / math.log(10), rel=1e-5)
+
+
+def test_derivatives_equal_plain_sums_and_finite_differences(maxent):
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(len(maxent.tree.depths), size=n).tolist() for n in (30, 1, 12)]
+    sums, plain = (np.zeros((len(maxent.weights), 2), dtype) for dtype in ("f4", "f8"))
+    maxent.add_derivatives(np.concatenate(texts), np.array([0, 30, 31, 43]), sums)
+    for text in texts:
+        for cells, chance, side in plain_choices(maxent, text):
+            np.add.at(plain, cells, [side - chance, chance * (1 - chance)])
+    np.testing.assert_allclose(sums, plain, atol=1e-5)
+
+    nudge = 1e-5 * rng.normal(size=len(sums))
+    ahead, behind = (
+        sum(plain_log_chance(replace(maxent, weights=maxent.weights + x), text) for text in texts)
+        for x in (nudge, -nudge)
+    )
+    assert (ahead - behind) / 2 == approx(sums[:, 0] @ nudge, rel=1e-4)
+
+
 def test_familiar_order_is_likelier(spark, model):
     texts = [" ".join(CYCLE), " ".join(reversed(CYCLE))]
     forward, backward = sorted(score_documents(documents(spark, enumerate(texts)), model).collect())
@@ -50,22 +124,32 @@ def test_familiar_order_is_likelier(spark, model):
     assert forward.score > 0.5 * forward.base_score > backward.score
 
 
-def test_the_chances_of_all_next_words_add_up_to_one(model):
-    maxent, n_slots = model.maxent, len(model.maxent.slot_masses)
-    pooled = slots_of(np.array(-1), np.arange(65536), maxent.n_own, n_slots)
-    candidates = [(rank, 0) for rank in range(maxent.n_own)]
-    candidates += [(-1, initial) for initial in np.unique(pooled, return_index=True)[1]]
-    shares = [
-        maxent.log10_slot_shares(
-            Tokens(np.array([model.common.index[5], 1]), np.array([0, initial]), np.array([0, 2])),
-            np.array([5, rank]),
-        )[1]
-        for rank, initial in candidates
-    ]
-    assert 10 ** np.array(shares) @ maxent.slot_masses == approx(1, rel=1e-5)
+def test_the_chances_of_all_next_words_add_up_to_one(maxent):
+    n_leaves = len(maxent.tree.depths)
+    texts = np.column_stack([np.full(n_leaves, n_leaves - 5), np.arange(n_leaves)])
+    chances = maxent.log10_chances(texts.ravel(), 2 * np.arange(n_leaves + 1))[1::2]
+    assert (10**chances).sum() == approx(1, rel=1e-5)
 
 
 def test_weights_do_not_depend_on_the_number_of_tasks(spark, model):
     docs = documents(spark, training_rows()).repartition(7)
     spread = fit_language_model(docs, replace(SETTINGS, task_tokens=400))
-    np.testing.assert_allclose(spread.maxent.weights, model.maxent.weights, atol=1e-3)
+    np.testing.assert_allclose(spread.weights, model.weights, atol=1e-3)
+
+
+def test_one_encoding_serves_fitting_and_scoring(spark, model):
+    docs = documents(spark, [*training_rows(), (500, "w1 w2 unseen")])
+    same, scored = fit_and_score(docs, ~F.col("doc_id").eqNullSafe(500), SETTINGS)
+    np.testing.assert_allclose(same.weights, model.weights, atol=1e-3)
+    assert_same_rows(scored, score_documents(docs, same))
+
+
+def test_repeated_words_get_leaves_and_a_language_stays_together(spark):
+    texts = ["the a the c the e", "le b le d le f"] * 2 + ["the b the once"]
+    leaves = Vocabulary.of(documents(spark, enumerate(texts)), 100).leaves
+    row = b" ".join(filter(None, leaves.words.to_pylist()))
+    assert row in (b"a c e the b d f le", b"b d f le a c e the")
+
+
+def test_steps_grow_with_the_corpus():
+    assert [LanguageModelSettings().steps_for(n) for n in (0, 10**6, 10**12)] == [1, 7, 70]

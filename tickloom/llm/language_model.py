@@ -1,154 +1,213 @@
 """Training the maximum-entropy language model on a corpus, and scoring documents with it.
 
-The counts of all words stay in a table. Tasks get only the commonest words, and the rest are joined
-to their counts, so the vocabulary is unbounded and no frequent word becomes a hot key. Counts go
-by the words themselves; only the model's features are hashed.
-
-Training takes a few large steps, each on a share of the documents. Tasks add up the exact gradient
-of their part and Spark sums the parts in a tree, so the model does not depend on the cluster.
+Texts are encoded once, into a table with a folder for each gradient step. In a step, tasks add up
+the exact derivatives of their part and Spark sums the parts in a tree, so the model does not depend
+on the cluster.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import binary_array, flat_bytes, list_array, pieces, run_sums
+from tickloom.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, run_sums
 from tickloom.llm.groups import map_groups
-from tickloom.llm.maxent import MaxEnt, Shape, Tokens, slots_of
-from tickloom.llm.tables import most_frequent, releasing_shuffles, stored, whole_text
-from tickloom.llm.word_index import WordIndex
+from tickloom.llm.maxent import ClassTree, MaxEnt, Shape
+from tickloom.llm.tables import releasing_shuffles, stored, stored_briefly, whole_text
+from tickloom.llm.vocabulary import Vocabulary
 
 _SHARDS = 64
 _FAN_IN = 64
-_SHARD_SUMS = "part long, shard long, counts binary"
+_PIECE_TOKENS = 1 << 15
+_SHARD_SUMS = "part long, shard long, sums binary"
 _PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, "
-    "rare array<binary>"
+    "row long, doc_id long, n_rare int, log_counts double, n_tokens long, log_shares double"
 )
-_WORD = ["word", "token", "initial"]
-_COUNTS = "word binary, token long, initial int, count long"
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
     """Each of `epochs` passes over all documents is cut into `steps` gradient steps.
 
-    A weight moves by `rate` times its gradient over its recent count, which fades by `memory` per
+    Unless given, the steps grow with the corpus: 7 for a million tokens and 70 for a trillion. A
+    weight moves by `rate` times its gradient over its recent curvature, which fades by `memory` per
     step and to which `damping` is added. A task sums the gradient of about `task_tokens` tokens, or
-    half as many while cores are idle, and holds the counts of at most `shared_words` words.
+    half as many while cores are idle, and holds the spelling of at most `shared_words` words.
     """
 
     shape: Shape = Shape()
     epochs: int = 1
-    steps: int = 6
-    rate: float = 0.45
-    memory: float = 0.3
+    steps: int | None = None
+    rate: float = 0.6
+    memory: float = 0.8
     damping: float = 2.0
     task_tokens: int = 4_000_000
     shared_words: int = 500_000
 
+    def steps_for(self, n_tokens: int) -> int:
+        return self.steps or max(1, round(0.7 * n_tokens ** (1 / 6)))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """All training tokens' `counts`, and the weights.
-
-    `common` has the commonest tokens' counts by their hashes, falling, and `words` spells them.
-    """
-
-    counts: DataFrame
-    n_tokens: int
-    n_distinct: int
-    common: pd.Series
-    words: pa.Array
-    maxent: MaxEnt
-
+    """The vocabulary, and the weights of a model of the given `shape` over its leaves."""
 
-def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(texts: pa.Array) -> pa.Table:
-        tokens = Tokens.of(texts)
-        numbers, words = tokens.spelled.indices.to_numpy(), tokens.spelled.dictionary
-        examples = np.empty(len(words), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        columns = [words, tokens.hashes[examples], tokens.initials[examples], np.bincount(numbers)]
-        return pa.table(columns, [*_WORD, "count"])
+    vocabulary: Vocabulary
+    shape: Shape
+    weights: np.ndarray
 
-    for batch in pieces(rows, 1 << 24):
-        parts = pa.concat_tables(map(counted, pieces([batch["text"]])))
-        totals = parts.group_by(_WORD, use_threads=False).aggregate([("count", "sum")])
-        yield from totals.rename_columns({"count_sum": "count"}).to_batches()
+    def share(self) -> Broadcast:
+        """The arrays that tasks need, whose size the settings bound."""
+        context = self.vocabulary.counts.sparkSession.sparkContext
+        return context.broadcast((self.vocabulary.leaves.masses, self.weights))
 
 
-def _unigram_model(texts: DataFrame, settings: LanguageModelSettings) -> LanguageModel:
-    counted = texts.select("text").mapInArrow(_count_tokens, _COUNTS)
-    counts = stored(counted.groupBy(*_WORD).agg(F.sum("count").alias("count")))
-    common = most_frequent(counts, settings.shared_words).toArrow().to_pandas()
-    common = common.sort_values(["count", "token", "word"], ascending=False)
-    totals = counts.groupBy("initial").agg(F.sum("count").alias("n"), F.count("*").alias("words"))
-    initials, n_tokens, n_words = (column.to_numpy() for column in totals.toArrow().columns)
+def _maxent(shape: Shape, shared: Broadcast) -> MaxEnt:
+    masses, weights = shared.value
+    return MaxEnt(shape, ClassTree(masses), weights)
 
-    n_slots = settings.shape.classes**2
-    own = common.head(n_slots // 2)
-    own_masses = own["count"].to_numpy() + 1.0
 
-    def pooled(initial: np.ndarray, mass: np.ndarray) -> np.ndarray:
-        return np.bincount(slots_of(np.array(-1), initial, len(own), n_slots), mass, n_slots)
-
-    masses = 1.0 + pooled(initials, n_tokens + n_words) - pooled(own["initial"].values, own_masses)
-    masses[: len(own)] = own_masses
-    maxent = MaxEnt(settings.shape, len(own), masses, np.zeros(settings.shape.weights, np.float32))
-    by_token = common.set_index("token")["count"]
-    words = pa.array(common["word"], pa.binary())
-    return LanguageModel(counts, int(n_tokens.sum()), int(n_words.sum()), by_token, words, maxent)
+def _pieces(
+    rows: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Encoded rows, a few whole texts at a time, with all their leaves and each text's offset."""
+    for batch in filter(len, rows):
+        leaves, offsets = batch["leaves"].flatten(), offsets_of(batch["leaves"].value_lengths())
+        firsts = run_starts(offsets[:-1] // _PIECE_TOKENS)
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            own = offsets[first : end + 1]
+            yield batch[first:end], leaves[own[0] : own[-1]].to_numpy(), own - own[0]
 
 
 def _shard_rows(part: pa.Array, shard: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-    counts = binary_array(sums.ravel(), np.arange(len(sums) + 1) * sums[0].nbytes)
-    return pa.record_batch({"part": part, "shard": shard, "counts": counts})
+    packed = binary_array(sums.ravel(), np.arange(len(sums) + 1) * sums[0].nbytes)
+    return pa.record_batch({"part": part, "shard": shard, "sums": packed})
 
 
-def _task_counts(
-    maxent: MaxEnt, common: WordIndex, rows: Iterator[pa.RecordBatch]
+def _task_sums(
+    shape: Shape, shared: Broadcast, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, *maxent.weights.swapaxes(1, 2).shape))
-    for piece in pieces(rows):
-        tokens = Tokens.of(piece["text"])
-        maxent.add_counts(tokens, common.find(tokens.spelled), counts)
-    shards, sums = np.arange(_SHARDS), counts.astype(np.float32).reshape(_SHARDS, -1)
-    yield _shard_rows(pa.array(0 * shards), pa.array(shards), sums)
+    maxent = _maxent(shape, shared)
+    sums = np.zeros((len(maxent.weights), 2), np.float32)
+    for _, leaves, offsets in _pieces(rows):
+        maxent.add_derivatives(leaves, offsets, sums)
+    for shard, values in enumerate(sums.reshape(_SHARDS, 1, -1)):
+        yield _shard_rows(pa.array([0]), pa.array([shard]), values)
 
 
 def _add_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    counts = flat_bytes(batch["counts"])[0].view(np.float32).reshape(len(batch), -1)
+    parts = flat_bytes(batch["sums"])[0].view(np.float32).reshape(len(batch), -1)
     firsts = offsets[:-1]
-    sums = np.array([group.sum(axis=0) for group in np.split(counts, firsts[1:])])
+    sums = np.array([group.sum(axis=0) for group in np.split(parts, firsts[1:])])
     yield _shard_rows(batch["part"].take(firsts), batch["shard"].take(firsts), sums)
 
 
-def _summed_counts(texts: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray:
-    """The observed and the expected counts over `texts`, each shaped like the weights."""
-    maxent = model.maxent
-    n_words = max(maxent.n_own, maxent.shape.context_words)
-    common = WordIndex(model.words.take(np.arange(len(model.words))[:n_words]))
-    sums = texts.coalesce(n_tasks).mapInArrow(partial(_task_counts, maxent, common), _SHARD_SUMS)
+def _derivatives(encoded: DataFrame, model: LanguageModel, n_tasks: int) -> pa.Table:
+    """For each `shard` of the weights, the `sums` of their gradients and curvatures."""
+    shared = model.share()
+    parts = encoded.select("leaves").coalesce(n_tasks)
+    sums = parts.mapInArrow(partial(_task_sums, model.shape, shared), _SHARD_SUMS)
     sums = sums.withColumn("part", F.spark_partition_id())
     while n_tasks > 1:
         merged = sums.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
         sums = map_groups(merged, ["part", "shard"], _add_shards, _SHARD_SUMS, _FAN_IN)
         n_tasks = math.ceil(n_tasks / _FAN_IN)
-    counts = np.zeros((2, *maxent.weights.swapaxes(1, 2).shape), np.float32)
-    with releasing_shuffles(texts.sparkSession):
-        for row in sums.toArrow().to_pylist():
-            counts.reshape(_SHARDS, -1)[row["shard"]] = np.frombuffer(row["counts"], np.float32)
-    return counts.swapaxes(2, 3)
+    try:
+        with releasing_shuffles(encoded.sparkSession):
+            return sums.toArrow()
+    finally:
+        shared.destroy()
+
+
+@dataclass(frozen=True)
+class _Training:
+    """How the tokens of a vocabulary's corpus are dealt to steps, and those of a step to tasks."""
+
+    vocabulary: Vocabulary
+    settings: LanguageModelSettings
+    steps: int
+    tasks: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, settings: LanguageModelSettings) -> _Training:
+        vocabulary = Vocabulary.of(texts, settings.shared_words)
+        steps = settings.steps_for(vocabulary.n_tokens)
+        full_tasks = vocabulary.n_tokens / (steps * settings.task_tokens)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, math.ceil(full_tasks), min(cores, math.ceil(2 * full_tasks)))
+        return cls(vocabulary, settings, steps, tasks)
+
+    def dealt(self, texts: DataFrame, is_learned: Column) -> DataFrame:
+        """The encoded texts with their `step`, which is -1 for those that are not learned from."""
+        step = F.when(is_learned, F.pmod(F.xxhash64("doc_id", "text"), self.steps)).otherwise(-1)
+        encoded = self.vocabulary.encode(texts.select("doc_id", step.alias("step"), "text"))
+        n_parts = F.when(F.col("step") < 0, self.steps * self.tasks).otherwise(self.tasks)
+        parts = encoded.withColumn("part", F.pmod(F.xxhash64("doc_id", "log_counts"), n_parts))
+        return parts.repartition(self.steps * self.tasks, "step", "part").drop("part")
+
+    def run(self, encoded: DataFrame) -> LanguageModel:
+        settings, weights = self.settings, np.zeros(1 << self.settings.shape.weight_bits, "f4")
+        model = LanguageModel(self.vocabulary, settings.shape, weights)
+        shards, recent = weights.reshape(_SHARDS, -1), np.zeros_like(weights).reshape(_SHARDS, -1)
+        for step in range(settings.epochs * self.steps):
+            sums = _derivatives(encoded.where(f"step = {step % self.steps}"), model, self.tasks)
+            for shard, values in zip(sums["shard"].to_pylist(), sums["sums"]):
+                gradient, curvature = np.frombuffer(values.as_buffer(), "f4").reshape(-1, 2).T
+                # The gradient's share bounds the move where the model is sure and wrong.
+                recent[shard] = settings.memory * recent[shard] + curvature + np.abs(gradient) / 4
+                shards[shard] += settings.rate * gradient / (recent[shard] + settings.damping)
+        return model
+
+
+def _partial_scores(
+    shape: Shape, shared: Broadcast, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    maxent, log_masses = _maxent(shape, shared), np.log10(shared.value[0])
+    for piece, leaves, offsets in _pieces(rows):
+        log_shares = maxent.log10_chances(leaves, offsets) - log_masses[leaves]
+        yield (
+            piece.drop_columns("leaves")
+            .append_column("n_tokens", pa.array(np.diff(offsets)))
+            .append_column("log_shares", pa.array(run_sums(log_shares, offsets)))
+        )
+
+
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score stored, numbered rows. A word takes its add-one count's share of its leaf's mass."""
+    vocabulary, score = model.vocabulary, partial(_partial_scores, model.shape, model.share())
+    texts = encoded.selectExpr("row", "doc_id", "size(rare) AS n_rare", "log_counts", "leaves")
+    rare = (
+        encoded.select("row", F.explode("rare").alias("word"))
+        .join(vocabulary.counts, "word")
+        .groupBy("row")
+        .agg(F.count("*").alias("n_seen"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
+    )
+    log_counts = F.expr("log_counts + coalesce(rare_log_counts, 0)")
+    log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
+    scored = texts.mapInArrow(score, _PARTIAL_SCORES).join(rare, "row", "left")
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        F.expr("n_tokens - n_rare + coalesce(n_seen, 0) AS n_known"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        (log_counts + F.col("log_shares")).alias("score"),
+    )
+
+
+def _texts(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text(), *more)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row", F.monotonically_increasing_id())
 
 
 def fit_language_model(
@@ -157,45 +216,13 @@ def fit_language_model(
     """Learn from the whole `text` of every row; `doc_id` only helps to deal rows to the steps.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and one end per text.
-    A null text is empty, repeated rows count each time, and equally frequent words are ranked by
-    their hashes. Without rows, all slots are equally likely. Other columns are ignored.
+    A null text is empty, repeated rows count each time, and equally frequent words all get a leaf
+    of their own or none does. Without rows, every token is the one unseen word. Other columns are
+    ignored.
     """
-    texts = docs.select("doc_id", whole_text())
-    model = _unigram_model(texts, settings)
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(settings.steps))
-    full_tasks = model.n_tokens / (settings.steps * settings.task_tokens)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, math.ceil(full_tasks), min(cores, math.ceil(2 * full_tasks)))
-    recent = np.zeros_like(model.maxent.weights)
-    for step in range(settings.epochs * settings.steps):
-        part = texts.where(share == step % settings.steps).select("text")
-        observed, expected = _summed_counts(part, model, n_tasks)
-        recent = settings.memory * recent + (observed + expected) / 2
-        change = settings.rate * (observed - expected) / (recent + settings.damping)
-        weights = np.ascontiguousarray(model.maxent.weights + change)
-        model = replace(model, maxent=replace(model.maxent, weights=weights))
-    return model
-
-
-def _partial_scores(
-    maxent: MaxEnt, common: WordIndex, counts: np.ndarray, rows: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    log_counts = np.append(np.log10(counts + 1), 0.0)
-    for piece in pieces(rows):
-        tokens = Tokens.of(piece["text"])
-        ranks = common.find(tokens.spelled)
-        rare = np.flatnonzero(ranks < 0)
-        rare_offsets = rare.searchsorted(tokens.offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": piece["doc_id"],
-                "n_tokens": np.diff(tokens.offsets),
-                "n_known": np.diff(tokens.offsets - rare_offsets),
-                "log_counts": run_sums(log_counts[ranks], tokens.offsets),
-                "log_shares": run_sums(maxent.log10_slot_shares(tokens, ranks), tokens.offsets),
-                "rare": list_array(rare_offsets, tokens.spelled.take(rare).dictionary_decode()),
-            }
-        )
+    training = _Training.of(_texts(docs), settings)
+    with stored_briefly(training.dealt(_texts(docs), F.lit(True)), ["step"]) as encoded:
+        return training.run(encoded)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -206,22 +233,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row is scored on its own, also if its id is null or repeated. Other columns are ignored, and no
     rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    score = partial(_partial_scores, model.maxent, WordIndex(model.words), model.common.to_numpy())
-    scored = texts.mapInArrow(score, _PARTIAL_SCORES)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
-    )
-    log_counts = F.expr("log_counts + coalesce(rare_log_counts, 0)")
-    log_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_shares")).alias("score"),
-    )
+    return _scores(stored(_numbered(model.vocabulary.encode(_texts(docs)))), model)
+
+
+def fit_and_score(
+    docs: DataFrame, is_learned: Column, settings: LanguageModelSettings = LanguageModelSettings()
+) -> tuple[LanguageModel, DataFrame]:
+    """`fit_language_model` where `is_learned` is true, then `score_documents` on all rows.
+
+    Both work from one encoding of the texts.
+    """
+    texts = _texts(docs, is_learned.alias("is_learned"))
+    training = _Training.of(texts.where("is_learned"), settings)
+    encoded = stored(_numbered(training.dealt(texts, F.col("is_learned"))), ["step"])
+    model = training.run(encoded)
+    return model, _scores(encoded, model)

@@ -1,11 +1,12 @@
 """A hashed maximum-entropy language model on NumPy batches (Goodman, 2001; Mikolov et al., 2011).
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
+The softmax over the vocabulary is factored through nested classes (Morin and Bengio, 2005). Its
+outputs, the *leaves*, stand in a row, and every class is a stretch of that row, cut into two
+subclasses of about equal mass. A leaf's probability is the product of the choices that lead to it,
+so a token costs about as many choices as it carries bits, however large the vocabulary is.
 
-The first two factors are softmaxes over sums of hashed weight rows, one row for each n-gram or skip
-feature of the history. The commonest words have a slot each. The others share slots by their first
-bytes and divide them by their add-one counts, in which the unseen words of a slot count as one
-word. With all weights at zero, this is the add-one unigram model.
+A choice's logit is the log ratio of the two masses plus one hashed weight for each n-gram or skip
+feature of the history. With all weights at zero, this is the unigram model.
 """
 
 from __future__ import annotations
@@ -15,129 +16,130 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from tickloom.llm.batches import hashes_of, owners, scramble, spaced_words
+from tickloom.llm.batches import owners, scramble
 
 _BEGIN = np.uint64(1 << 63)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
-
-
-class Tokens(NamedTuple):
-    """Texts as words and then one end each, which is the empty word, as no text holds that.
-
-    The model reads their hashes and first two bytes, and `offsets` says where each text starts.
-    """
-
-    hashes: np.ndarray
-    initials: np.ndarray
-    offsets: np.ndarray
-    spelled: pa.DictionaryArray | None = None
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Tokens:
-        words = spaced_words(texts)
-        second = words.symbols[np.minimum(words.starts + 1, words.ends - 1)]
-        initials = words.symbols[words.starts].astype(np.int32) << 8 | second
-        distinct = pa.concat_arrays([pa.array([b""]), words.spelled()]).dictionary_encode()
-        numbers = np.insert(distinct.indices.to_numpy()[1:], words.offsets[1:], 0)
-        return cls(
-            hashes_of(distinct.dictionary).view(np.int64)[numbers],
-            np.insert(initials, words.offsets[1:], 0),
-            words.offsets + np.arange(len(words.offsets)),
-            pa.DictionaryArray.from_arrays(numbers, distinct.dictionary),
-        )
+# Four successive choices find their weights in one cache line, which stays cached for a chunk.
+_LINE_LEVELS = 4
+_CHUNK_TOKENS = 8192
 
 
 @dataclass(frozen=True)
 class Shape:
-    """`classes` classes of as many slots, and `2 ** row_bits` weight rows for each softmax.
+    """`2 ** weight_bits` weights, which all features share.
 
-    A feature names the distances of the earlier tokens that it combines: the defaults are the
-    bigram, the trigram and two skips. Of the history, the `context_words` commonest words are seen
-    as themselves and the others as their slots.
+    A feature names the distances of the earlier tokens that it combines. `word_features` see those
+    tokens' leaves and take part in every choice. `class_features` see only in which of `classes`
+    stretches of equal mass they lie, so they also know something about rare histories, and take
+    part in the first `class_levels` choices.
     """
 
-    classes: int = 16
-    row_bits: int = 16
-    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    context_words: int = 2048
-
-    @property
-    def weights(self) -> tuple[int, int, int]:
-        return 2, 1 << self.row_bits, self.classes
-
-
-def slots_of(ranks: np.ndarray, initials: np.ndarray, n_own: int, n_slots: int) -> np.ndarray:
-    """The slots of words, from their ranks by frequency, which are -1 beyond the known ones."""
-    pooled = (initials.astype(np.uint32) * np.uint32(0x9E3779B1) >> 12) % (n_slots - n_own)
-    return np.where((ranks >= 0) & (ranks < n_own), ranks, n_own + pooled)
+    weight_bits: int = 23
+    word_features: tuple[tuple[int, ...], ...] = ((1,), (1, 2))
+    class_features: tuple[tuple[int, ...], ...] = ((1,), (2,), (3,))
+    classes: int = 256
+    class_levels: int = 7
+
+
+class ClassTree:
+    """The nested classes over leaves with positive `masses`. Cut `k` lies after leaf `k`."""
+
+    def __init__(self, masses: np.ndarray):
+        self.before = before = np.append(0, masses.cumsum())
+        self.depths = np.zeros(len(masses), np.int16)
+        self.log_odds = np.zeros(len(masses), np.float32)
+        self.codes = np.zeros(len(masses), np.int32)
+        # The cut that follows side `s` of cut `k` is at `2 * k + s`. The first cut comes last.
+        self.following = np.zeros(2 * len(masses) + 1, np.int32)
+
+        # The open classes: their leaves `[low, high)`, their place in `following`, and their code.
+        low, high, way, code = np.array([[0], [len(masses)], [-1], [0]])
+        level = 0
+        while (is_open := high - low > 1).any():
+            low, high, way, code = (values[is_open] for values in (low, high, way, code))
+            middle = (before[low] + before[high]) / 2
+            edge = before.searchsorted(middle)
+            edge -= before[edge] - middle > middle - before[edge - 1]
+            edge = edge.clip(low + 1, high - 1)
+            if level % _LINE_LEVELS == 0:
+                code = (scramble(edge.astype(np.uint64)) >> 38).view(np.int64) << _LINE_LEVELS | 1
+            cut, level = edge - 1, level + 1
+            self.following[way], self.codes[cut] = cut, code
+            lower, upper = before[edge] - before[low], before[high] - before[edge]
+            self.log_odds[cut] = np.log(upper / lower)
+            low, high = np.append(low, edge), np.append(edge, high)
+            left = code + code % (1 << _LINE_LEVELS)
+            way, code = np.append(2 * cut, 2 * cut + 1), np.append(left, left + 1)
+            self.depths[low] = level
+
+
+class Choices(NamedTuple):
+    """One choice each of some `tokens`: the weights it uses, its logit, and the side taken."""
+
+    tokens: np.ndarray
+    cells: np.ndarray
+    logits: np.ndarray
+    sides: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The weights, and each slot's summed add-one counts. The first `n_own` slots hold one word."""
+    """The model. Its methods take the `leaves` of some texts' tokens, and the texts' `offsets`."""
 
     shape: Shape
-    n_own: int
-    slot_masses: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
 
-    def _contexts(self, tokens: Tokens, ranks: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """A hash of each feature, in rows, at each token."""
-        is_common = (ranks >= 0) & (ranks < self.shape.context_words)
-        reach = max(map(max, self.shape.features))
-        places = np.arange(len(slots)) + reach * (owners(tokens.offsets) + 1)
-        padded = np.full(places[-1] + 1, _BEGIN)
-        padded[places] = np.where(is_common, tokens.hashes, slots)
-        contexts = np.empty((len(self.shape.features), len(slots)), np.uint64)
-        for number, (context, distances) in enumerate(zip(contexts, self.shape.features), 1):
-            context[:] = number
-            for distance in distances:
-                context[:] = scramble(context * _MIXER + padded[places - distance])
-        return contexts
-
-    def _softmaxes(
-        self, tokens: Tokens, ranks: np.ndarray, slots: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For classes and then slots: the weight rows used, all chances, and the true choices."""
-        size, contexts = self.shape.classes, self._contexts(tokens, ranks, slots)
-        classes, members = np.divmod(slots, size)
-        masses = self.slot_masses.reshape(size, size)
-        class_prior = np.log(masses.sum(axis=1) / masses.sum(), dtype=np.float32)
-        slot_priors = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
-        within_class = (contexts + classes.astype(np.uint64)) * _MIXER
-        levels = (
-            (contexts, class_prior, classes),
-            (within_class, slot_priors.take(classes, axis=0), members),
-        )
-        for weights, (keys, prior, choices) in zip(self.weights, levels):
-            rows = (keys >> np.uint64(64 - self.shape.row_bits)).view(np.int64)
-            logits = weights.take(rows[0], axis=0) + prior
-            for more in rows[1:]:
-                logits += weights.take(more, axis=0)
-            chances = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-            chances /= (chances @ np.ones(size, np.float32))[:, None]
-            yield rows, chances, choices
-
-    def log10_slot_shares(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
-        """Each token's log10 probability, less the log10 of its add-one count."""
-        slots = slots_of(ranks, tokens.initials, self.n_own, len(self.slot_masses))
-        share = 1 / self.slot_masses[slots]
-        for _, chances, choices in self._softmaxes(tokens, ranks, slots):
-            share *= chances[np.arange(len(choices)), choices]
-        return np.log10(share)
-
-    def add_counts(self, tokens: Tokens, ranks: np.ndarray, counts: np.ndarray) -> None:
-        """Add each weight's observed and expected count, whose difference is the gradient.
-
-        The doubles `counts` are indexed by those two, the softmax, the choice and the row.
-        """
-        slots = slots_of(ranks, tokens.initials, self.n_own, len(self.slot_masses))
-        for level, (rows, chances, choices) in enumerate(self._softmaxes(tokens, ranks, slots)):
-            observed, expected = counts[:, level]
-            cells = (rows + (choices << self.shape.row_bits)).ravel()
-            np.add.at(observed.reshape(-1), cells, 1.0)
-            for totals, column in zip(expected, np.ascontiguousarray(chances.T, np.float64)):
-                for feature_rows in rows:
-                    np.add.at(totals, feature_rows, column)
+    def contexts(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A hash of each feature, in rows, at each token. Word features come first."""
+        shape, before = self.shape, self.tree.before
+        reach = max(map(max, shape.word_features + shape.class_features))
+        places = np.arange(len(leaves)) + reach * (owners(offsets) + 1)
+        classes = before[leaves] * (shape.classes / before[-1])
+        padded, contexts = np.full(places[-1] + 1, _BEGIN), []
+        for seen, features in ((leaves, shape.word_features), (classes, shape.class_features)):
+            padded[places] = seen
+            for distances in features:
+                context = np.array([len(contexts) + 1], np.uint64)
+                for distance in distances:
+                    context = scramble(context * _MIXER + padded[places - distance])
+                contexts.append(context >> np.uint64(64 - shape.weight_bits))
+        return np.array(contexts).view(np.int64)
+
+    def _choices(self, leaves: np.ndarray, offsets: np.ndarray) -> Iterator[Choices]:
+        tree, shape, all_contexts = self.tree, self.shape, self.contexts(leaves, offsets)
+        for first in range(0, len(leaves), _CHUNK_TOKENS):
+            depths = tree.depths[leaves[first : first + _CHUNK_TOKENS]]
+            # With the deepest first, the tokens still on their way are always a prefix.
+            tokens = first + (-depths).argsort(kind="stable")
+            goals, contexts = leaves[tokens], all_contexts.take(tokens, axis=1)
+            cuts = np.full(len(tokens), tree.following[-1], np.int64)
+            for level, n in enumerate(len(tokens) - np.bincount(depths).cumsum()[:-1]):
+                if level == shape.class_levels:
+                    contexts = contexts[: len(shape.word_features)]
+                cuts = cuts[:n]
+                cells = contexts[:, :n] ^ (tree.codes.take(cuts) & (len(self.weights) - 1))
+                logits = self.weights.take(cells).sum(axis=0) + tree.log_odds.take(cuts)
+                sides = goals[:n] > cuts
+                yield Choices(tokens[:n], cells, logits, sides)
+                cuts = tree.following.take(2 * cuts + sides).astype(np.int64)
+
+    def log10_chances(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token's leaf, given the tokens before it in its text."""
+        losses = np.zeros(len(leaves))
+        for tokens, _, logits, sides in self._choices(leaves, offsets):
+            against = logits * (1 - 2 * sides.astype(np.float32))
+            losses[tokens] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        return -losses / np.log(10)
+
+    def add_derivatives(self, leaves: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> None:
+        """Add each weight's gradient and curvature of the log likelihood to its row of `sums`."""
+        # Seen as complex numbers, both columns are added in one pass over memory.
+        pairs = sums.view(np.complex64).ravel()
+        for _, cells, logits, sides in self._choices(leaves, offsets):
+            chances = (1 + np.tanh(logits / 2)) / 2
+            both = np.column_stack([sides - chances, chances * (1 - chances)]).view(np.complex64)
+            for feature_cells in cells:
+                np.add.at(pairs, feature_cells, both.ravel())

@@ -18,7 +18,7 @@ from tickloom.llm.decontamination import contamination
 from tickloom.llm.embedding_duplicates import PigeonholeSettings, embedding_classes
 from tickloom.llm.fingerprints import IMatchSettings, fit_lexicon, with_fingerprint
 from tickloom.llm.language_id import fit_language_identifier
-from tickloom.llm.language_model import LanguageModelSettings, fit_language_model, score_documents
+from tickloom.llm.language_model import LanguageModelSettings, fit_and_score
 from tickloom.llm.near_duplicates import NearDuplicateSettings, near_duplicate_classes
 from tickloom.llm.repeated_spans import RepeatSettings, cut_repeats
 from tickloom.llm.tables import whole_text
@@ -52,8 +52,12 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}").alias("held_out")
 
 
+def _is_learned(is_held_out: Column) -> Column:
+    return ~is_held_out & F.col("doc_id").isNotNull()
+
+
 def _training_rows(rows: DataFrame, is_held_out: Column) -> DataFrame:
-    return rows.where(~is_held_out & F.col("doc_id").isNotNull())
+    return rows.where(_is_learned(is_held_out))
 
 
 def fit_on_training_labels(
@@ -137,9 +141,9 @@ def language_model_scores(
 ) -> DataFrame:
     """Each document's log10 probability under models learned from six sevenths of the corpus."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(folds=7, fold=2)
-    model = fit_language_model(_training_rows(docs, is_held_out), settings)
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select(
+    model, scored = fit_and_score(docs, _is_learned(is_held_out), settings)
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return scored.select(
         "doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -1,6 +1,6 @@
 """What the corpus operators share on the DataFrame side: document keys and intermediate tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
@@ -93,21 +93,24 @@ def with_literal(
     return with_scalar(rows, name, rows.sparkSession.createDataFrame(one_row), body)
 
 
-def _write(rows: DataFrame) -> Scratch:
+def _write(rows: DataFrame, folders: Sequence[str] = ()) -> Scratch:
     writer = rows.write.options(**{"compression": "zstd", "parquet.enable.dictionary": False})
     with releasing_shuffles(rows.sparkSession):
-        return Scratch(rows.sparkSession, writer.parquet)
+        return Scratch(rows.sparkSession, writer.partitionBy(*folders).parquet)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows`, computed once into the shared checkpoint folder, where they outlive any executor."""
-    return _write(rows).location.read(rows.schema)
+def stored(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+    """`rows`, computed once into the shared checkpoint folder, where they outlive any executor.
+
+    A filter on the columns `folders` opens only the files that it needs.
+    """
+    return _write(rows, folders).location.read(rows.schema)
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+def stored_briefly(rows: DataFrame, folders: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `stored`, for a table that is not needed after the `with` block."""
-    scratch = _write(rows)
+    scratch = _write(rows, folders)
     try:
         yield scratch.location.read(rows.schema)
     finally:
