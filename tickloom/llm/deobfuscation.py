@@ -1,23 +1,34 @@
 """Undoing leetspeak, spaced-out letters and stretched letters, as a noisy channel.
 
-A suspicious stretch of text is a lattice: each written character may stand for itself, for a letter
-that it resembles, or for nothing. Viterbi decoding finds the reading with the lowest sum of the
-channel's costs and those of a character language model. All costs are in nats.
+A text is a lattice: each written character may stand for itself, for a letter that it resembles, or
+for nothing. Viterbi decoding finds the reading of the whole text with the lowest sum of the
+channel's costs and those of a character language model.
+
+After a sure boundary or four sure letters, all paths have the same history. The lattice falls apart
+there into short, independent *lanes*, of which thousands are decoded side by side. There is no
+beam. A lane is passed over only where a bound proves that no reading beats the written one.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tickloom.llm.batches import letter_table, offsets_of, true_runs
 
-ORDER = 5
+from tickloom.llm.batches import ranges, run_starts, true_runs
+from tickloom.llm.character_model import (
+    BITS,
+    BOUNDARY,
+    NAT,
+    ORDER,
+    SYMBOLS,
+    after,
+    code_points,
+    cost_table,
+    histories_at,
+    symbol_table,
+)
 
 # Signs that are written in place of letters, with the letters they may mean.
 LOOK_ALIKES = {
@@ -37,140 +48,191 @@ LOOK_ALIKES = {
     "@": "a",
     "|": "il",
 }
-# What is put between the letters of a word to space it out.
-SPACERS = " -._"
-
-_LOOK_ALIKE_COST = 1.0
-_LITERAL_SIGN_COST = 7.0
-_DROPPED_REPEAT_COST = 0.5
-_KEPT_SPACER_COST = 3.0
-_BEAM = 15.0
-_BOUNDARY = " " * (ORDER - 1)
-
-
-def count_grams(docs: DataFrame, max_grams: int) -> pa.Table:
-    """The commonest n-grams within the words of `text`. A word weighs the log of its frequency."""
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
-    words = docs.select(F.explode(found).alias("word")).groupBy("word").count()
-    padded = F.concat(F.lit(_BOUNDARY), "word", F.lit(" "))
-    grams = words.select(
-        F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"))).alias("gram"),
-        (F.floor(F.log2("count")) + 1).alias("weight"),
-    )
-    totals = grams.groupBy("gram").agg(F.sum("weight").alias("count"))
-    return totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-
-
-class CharacterModel:
-    """The n-grams of `count_grams`, smoothed after Witten and Bell. A space ends a word."""
-
-    def __init__(self, grams: pa.Table):
-        self.counts, self.totals, self.followers = (defaultdict(int) for _ in range(3))
-        for gram, count in zip(grams["gram"].to_pylist(), grams["count"].to_pylist()):
-            for start in range(ORDER):
-                self.counts[gram[start:]] += count
-        for gram, count in self.counts.items():
-            self.totals[gram[:-1]] += count
-            self.followers[gram[:-1]] += 1
-
-    def cost(self, history: str, character: str) -> float:
-        chance = 1 / (self.followers[""] + 100)
-        for start in range(len(history), -1, -1):
-            context = history[start:]
-            if not (followers := self.followers.get(context)):
-                break
-            seen = self.counts.get(context + character, 0)
-            chance = (seen + followers * chance) / (self.totals[context] + followers)
-        return -math.log(chance)
-
-
-def _readings(written: str, at: int) -> Iterator[tuple[str, float]]:
-    """What one written character may stand for, with the channel's cost."""
-    character = written[at]
-    if character in SPACERS:
-        yield from (("", 0.0), (character, _KEPT_SPACER_COST))
-        return
-    yield character, 0.0 if character.isalpha() else _LITERAL_SIGN_COST
-    for letter in LOOK_ALIKES.get(character, ""):
-        yield letter, _LOOK_ALIKE_COST
-    if at and written[at - 1] == character:
-        yield "", _DROPPED_REPEAT_COST
-
-
-def _member_table(characters: str) -> np.ndarray:
-    table = np.zeros(0x110000, bool)
-    table[list(map(ord, characters))] = True
-    return table
+# What is put between the letters of a word to space it out. A star may serve for that too.
+SPACERS = " -./_"
+
+# One character for each way of being read: first those of the model's symbols, in their order.
+_SORTS = "\nabcdefghijklmnopqrstuvwxyzáâãäå -" + "".join(LOOK_ALIKES)
+_GAP, _TIGHT_GAP = _SORTS.index(" "), _SORTS.index("-")
+_KINDS = list(product(_SORTS, range(3), (False, True)))
+_READING_BITS = 3
+_PATH_BITS = 28
+_LANES_AT_ONCE = 4096
+
+
+def readings(written: str, copies: int, odd: bool) -> Iterator[tuple[str, float]]:
+    """What a character may stand for, itself first, with the channel's cost in nats.
+
+    `copies` is 1 for the second of two equal characters and 2 further into a longer run. A gap is
+    `odd` within a row of single characters, and a sign if it sticks to a word. A hyphen stands for
+    any gap of one spacer but a space, and a space for all other gaps.
+    """
+    if written in " -":
+        yield written, 3.0 if odd else 0.0
+        yield "", 0.0 if odd else 12.0 if written == " " else 6.0
+    elif written in LOOK_ALIKES:
+        yield written, 7.0 if odd else 0.0 if written == "!" else 3.5
+        # A long row of stars is one stretched vowel at most, not many different ones.
+        if (written, copies) != ("*", 2):
+            yield from ((letter, 1.0) for letter in LOOK_ALIKES[written])
+        if written == "*" or copies:
+            yield "", 1.0 if written == "*" else 3.5
+    else:
+        yield written, 0.0
+        if copies and written.isalpha():
+            yield "", 8.0 if copies == 1 else 0.5
+
+
+class Lattice(NamedTuple):
+    """Where in a text its steps lie, and the number of each step's arguments to `readings`.
+
+    A gap of several spacers is one step, and so is all from the third of many equal characters.
+    """
+
+    places: np.ndarray
+    kinds: np.ndarray
+
+    def steps(self) -> list[list[tuple[str, float]]]:
+        """The `readings` of each step."""
+        return [list(readings(*_KINDS[kind])) for kind in self.kinds]
 
 
 class Restorer:
-    """Restores one task's texts, and remembers the stretches that it has decoded."""
+    """Restores one task's texts under the character model of `grams`."""
 
     def __init__(self, grams: pa.Table):
-        self.is_letter = letter_table()
-        self.is_sign, self.is_spacer = _member_table("".join(LOOK_ALIKES)), _member_table(SPACERS)
-        self.cost = lru_cache(1 << 18)(CharacterModel(grams).cost)
-        self.decode = lru_cache(1 << 17)(self._viterbi)
-
-    def _viterbi(self, written: str) -> str:
-        """The cheapest reading. A state is the model's history; a path is a linked list.
-
-        Of equally cheap readings the first found stays, and `_readings` are tried in their order.
+        self.costs, self.sorts = cost_table(grams), symbol_table()
+        self.is_letter = self.sorts != BOUNDARY
+
+        # An arc is a kind of step together with the number of one of its readings.
+        meant, channel = np.zeros((2, len(_KINDS), 1 << _READING_BITS), np.int64)
+        self.n_readings = np.zeros(len(_KINDS), np.uint8)
+        for kind, arguments in enumerate(_KINDS):
+            for number, (character, nats) in enumerate(readings(*arguments)):
+                meant[kind, number], channel[kind, number] = ord(character or "\0"), nats * NAT
+                self.n_readings[kind] += 1
+        self.meant, self.channel = meant.ravel(), channel.ravel()
+        self.symbols, self.is_heard = self.sorts[self.meant], self.meant > 0
+        others = np.arange(1, 1 << _READING_BITS) < self.n_readings[:, None]
+        self.surcharge = channel[:, 1:].min(axis=1, where=others, initial=255) - channel[:, 0]
+
+        # The least that a symbol can cost if only the last 1, 2, 3 or 4 symbols are known.
+        self.floors = [self.costs.reshape(SYMBOLS, -1).min(axis=0)]
+        while len(self.floors) < ORDER - 1:
+            self.floors.insert(0, self.floors[0].reshape(SYMBOLS, -1).min(axis=0))
+
+        for character in [*SPACERS, *LOOK_ALIKES]:
+            self.sorts[ord(character)] = _GAP if character in SPACERS else _SORTS.index(character)
+
+    def lattice(self, codes: np.ndarray) -> Lattice:
+        """The lattice of lower-case code points, whose last is a line break."""
+        sorts, again = self.sorts.take(codes), np.append(False, codes[1:] == codes[:-1])
+        gap = sorts == _GAP
+        sorts += gap & (codes != ord(" ")) & ~np.roll(gap, -1)
+        again &= sorts != BOUNDARY
+        places = np.flatnonzero(
+            ~(gap & np.roll(gap, 1) | again & np.roll(again, 1) & np.roll(again, 2))
+        )
+        sorts, again = sorts.take(places), again.take(places)
+        copies = again.view(np.uint8) + (again & (np.roll(again, 1) | np.roll(again, -1)))
+
+        gap, sign = (sorts == _GAP) | (sorts == _TIGHT_GAP), sorts > _TIGHT_GAP
+        letter = (sorts != BOUNDARY) & (sorts < _GAP)
+        exclaims = (sorts == _SORTS.index("!")) & ~np.roll(letter, -1)
+        sticks = sign & ~exclaims & (np.roll(letter, 1) | np.roll(letter, -1))
+        spelled = letter | sign & ~exclaims
+        single = spelled & ~np.roll(spelled, 1) & ~np.roll(spelled, -1)
+        single |= exclaims & np.roll(gap, 1)
+        between = gap & np.roll(single, 1) & np.roll(single, -1)
+        odd = sticks | between & (np.roll(between, 2) | np.roll(between, -2))
+        return Lattice(places, (sorts * np.int16(3) + copies) * 2 + odd)
+
+    def _may_pay(self, written: np.ndarray, choices: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """Whether another reading of each of `choices` could save more than the channel charges.
+
+        It changes the costs of its own symbol and the next four in its word, at best to their
+        floors. Several changes together save no more than the sum of these bounds.
         """
-        states = {_BOUNDARY: (0.0, None)}
-        for at in range(len(written)):
-            following, limit = {}, min(cost for cost, _ in states.values()) + _BEAM
-            for meant, channel_cost in _readings(written, at):
-                for history, (cost, path) in states.items():
-                    if cost > limit:
-                        continue
-                    if meant.isalpha():
-                        cost, history = cost + self.cost(history, meant), history[1:] + meant
-                    elif meant:
-                        cost, history = cost + self._end_cost(history), _BOUNDARY
-                    if history not in following or cost + channel_cost < following[history][0]:
-                        following[history] = cost + channel_cost, (path, meant)
-            states = following
-        _, path = states[min(states, key=lambda last: states[last][0] + self._end_cost(last))]
-        reading = []
-        while path:
-            path, meant = path
-            reading.append(meant)
-        return "".join(reversed(reading))
-
-    def _end_cost(self, history: str) -> float:
-        return 0.0 if history == _BOUNDARY else self.cost(history, " ")
-
-    def _suspicious(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches to decode. All other text is taken as written.
-
-        They are words that mix letters and look-alikes or hold a letter three times running, and
-        three or more single characters with one spacer between them.
-        """
-        letter, sign = self.is_letter.take(codes), self.is_sign.take(codes)
-        exclaims = codes == ord("!")
-        sign[:-1] &= ~exclaims[:-1] | (letter | sign & ~exclaims)[1:]
-        starts, ends = true_runs(letter | sign)
-        mixed = letter[1:] & sign[:-1] | sign[1:] & letter[:-1]
-        stretched = letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
-        odd = np.unique(starts.searchsorted(np.flatnonzero(mixed[:-1] | stretched), "right") - 1)
-
-        single, before_spacer = ends - starts == 1, self.is_spacer[codes[ends[:-1]]]
-        first, last = true_runs(single[:-1] & single[1:] & (np.diff(starts) == 2) & before_spacer)
-        first, last = first[last - first >= 2], last[last - first >= 2]
-        return starts[np.union1d(odd, first)], ends[np.union1d(odd, last)]
+        history, symbol = histories_at(written, choices), written.take(choices)
+        saving = self.costs.take(history << BITS | symbol).astype(np.int16)
+        in_reach = np.ones(len(choices), bool)
+        for distance, floors in enumerate(self.floors, 1):
+            history, symbol = after(history, symbol), written.take(choices + distance, mode="clip")
+            gram = history << BITS | symbol
+            saving += (self.costs.take(gram) - floors.take(gram & len(floors) - 1)) * in_reach
+            in_reach &= symbol != BOUNDARY
+        return saving > self.surcharge.take(kinds)
+
+    def decode(self, kinds: np.ndarray) -> np.ndarray:
+        """The number of the reading that the cheapest path takes at each step."""
+        written = self.symbols.take(kinds << _READING_BITS)
+        is_open = self.n_readings.take(kinds) > 1
+        choices = np.flatnonzero(is_open)
+        promising = choices[self._may_pay(written, choices, kinds.take(choices))]
+        for _ in range(ORDER - 2):
+            is_open[1:] |= is_open[:-1] & (written[1:] != BOUNDARY)
+        starts, ends = true_runs(is_open)
+        lanes = np.flatnonzero(np.bincount(ends.searchsorted(promising)))
+        longest_first = lanes[(starts - ends)[lanes].argsort()]
+        starts, lengths = starts[longest_first], (ends + 1 - starts)[longest_first]
+        histories, chosen = histories_at(written, starts), np.zeros(len(kinds), np.uint8)
+        for first in range(0, len(starts), _LANES_AT_ONCE):
+            some = slice(first, first + _LANES_AT_ONCE)
+            for at, taken in self._viterbi(kinds, starts[some], lengths[some], histories[some]):
+                chosen[at] = taken
+        return chosen
+
+    def _viterbi(
+        self, kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, history: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Steps and their readings, for lanes of falling `lengths` that each end in one history."""
+        n_lanes = len(starts) - np.bincount(lengths).cumsum()
+        lane, cost, trail = np.arange(len(starts)), np.zeros(len(starts), np.int64), []
+        for step, n_running in enumerate(n_lanes[:-1]):
+            kind = kinds.take(starts[:n_running] + step).take(lane[: lane.searchsorted(n_running)])
+            n_readings = self.n_readings.take(kind)
+            path = np.arange(len(kind)).repeat(n_readings)
+            number = np.arange(len(path))
+            first_arc = (kind << _READING_BITS) + n_readings - n_readings.cumsum(dtype=np.int64)
+            arc = first_arc.take(path) + number
+
+            lane, history, cost = lane.take(path), history.take(path), cost.take(path)
+            symbol, is_heard = self.symbols.take(arc), self.is_heard.take(arc)
+            cost += self.channel.take(arc) + self.costs.take(history << BITS | symbol) * is_heard
+            history = np.where(is_heard, after(history, symbol), history)
+
+            # Sort keys and costs carry the path's number in their lowest bits.
+            ordered = np.sort((lane << BITS * (ORDER - 1) | history) << _PATH_BITS | number)
+            states, best = run_starts(ordered >> _PATH_BITS), ordered & (1 << _PATH_BITS) - 1
+            if len(states) < len(best):
+                best = np.minimum.reduceat(cost.take(best) << _PATH_BITS | best, states)
+                best &= (1 << _PATH_BITS) - 1
+            lane, history, cost = lane.take(best), history.take(best), cost.take(best)
+            trail.append((path << _READING_BITS | arc & (1 << _READING_BITS) - 1).take(best))
+
+        path = np.empty(0, np.int64)
+        for step in reversed(range(len(trail))):
+            ways = trail.pop()
+            ways = np.append(ways.take(path), ways[len(ways) + len(path) - n_lanes[step] :])
+            yield starts[: len(ways)] + step, ways & (1 << _READING_BITS) - 1
+            path = ways >> _READING_BITS
 
     def __call__(self, texts: list[str]) -> list[str]:
-        """The texts in lower case, with their suspicious stretches decoded."""
-        texts = [text.lower() for text in texts]
-        joined = "\n".join([*texts, "\n"])
-        starts, ends = self._suspicious(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
-        offsets = offsets_of([len(text) + 1 for text in texts])
-        bounds, restored = starts.searchsorted(offsets), []
-        for number, done in enumerate(offsets[:-1]):
-            own, parts = slice(bounds[number], bounds[number + 1]), []
-            for start, end in zip(starts[own].tolist(), ends[own].tolist()):
-                parts += joined[done:start], self.decode(joined[start:end])
-                done = end
-            restored.append("".join([*parts, joined[done : offsets[number + 1] - 1]]))
-        return restored
+        """The cheapest reading of each text, in lower case.
+
+        Where equally cheap paths meet in a search, the one whose history has the lowest number
+        stays, and then the one with the earliest of the `readings`. No text depends on the others.
+        """
+        if not texts:
+            return []
+        codes, offsets = code_points([text.lower() for text in texts])
+        places, kinds = self.lattice(codes)
+        chosen = self.decode(kinds)
+        changed = np.flatnonzero(chosen)
+        arcs, codes = kinds[changed] << _READING_BITS | chosen[changed], codes.copy()
+        codes[places[changed]] = self.meant[arcs]
+        cut_from = places[changed] + self.is_heard[arcs]
+        dropped = ranges(cut_from, places[changed + 1] - cut_from)
+        joined = np.delete(codes, dropped).tobytes().decode("utf-32-le")
+        offsets -= dropped.searchsorted(offsets)
+        return [joined[start : end - 1] for start, end in pairwise(offsets.tolist())]
