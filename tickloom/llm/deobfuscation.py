@@ -6,7 +6,7 @@ channel's costs and those of a character language model.
 
 After a sure boundary or four sure letters, all paths have the same history. The lattice falls apart
 there into short, independent *lanes*, of which thousands are decoded side by side. There is no
-beam. A lane is passed over only where a bound proves that no reading beats the written one.
+beam. A reading is passed over only where a bound proves that it cannot beat the written text.
 """
 
 from collections.abc import Iterator
@@ -58,6 +58,8 @@ _KINDS = list(product(_SORTS, range(3), (False, True)))
 _READING_BITS = 3
 _PATH_BITS = 28
 _LANES_AT_ONCE = 4096
+_CHOICES_AT_ONCE = 16384
+_BOUND_PASSES = 3
 
 
 def readings(written: str, copies: int, odd: bool) -> Iterator[tuple[str, float]]:
@@ -145,52 +147,73 @@ class Restorer:
         single |= exclaims & np.roll(gap, 1)
         between = gap & np.roll(single, 1) & np.roll(single, -1)
         odd = sticks | between & (np.roll(between, 2) | np.roll(between, -2))
+        # The model hardly knows letters beyond a to z, so an ordinary gap beside one is sure.
+        foreign = letter & (sorts > _SORTS.index("z"))
+        sorts[gap & ~odd & (np.roll(foreign, 1) | np.roll(foreign, -1))] = BOUNDARY
         return Lattice(places, (sorts * np.int16(3) + copies) * 2 + odd)
 
-    def _may_pay(self, written: np.ndarray, choices: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """Whether another reading of each of `choices` could save more than the channel charges.
+    def _savings(self, written: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """The most that other readings of `choices` save in the model, and how far they reach.
 
-        It changes the costs of its own symbol and the next four in its word, at best to their
+        A change moves the costs of its own symbol and the next four in its word, at best to their
         floors. Several changes together save no more than the sum of these bounds.
         """
         history, symbol = histories_at(written, choices), written.take(choices)
         saving = self.costs.take(history << BITS | symbol).astype(np.int16)
-        in_reach = np.ones(len(choices), bool)
+        in_reach, reach = np.ones(len(choices), bool), np.zeros_like(saving)
         for distance, floors in enumerate(self.floors, 1):
             history, symbol = after(history, symbol), written.take(choices + distance, mode="clip")
             gram = history << BITS | symbol
             saving += (self.costs.take(gram) - floors.take(gram & len(floors) - 1)) * in_reach
+            reach += in_reach
             in_reach &= symbol != BOUNDARY
-        return saving > self.surcharge.take(kinds)
+        return np.array([saving, reach])
+
+    def _lanes(self, kinds: np.ndarray, written: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The steps at which another reading may pay, and their lanes' starts and lengths.
+
+        A change is ruled out if it surely loses all that the others in its lane could gain. That
+        cuts the lane into parts with less to gain, so the test is repeated.
+        """
+        choices = np.flatnonzero(self.n_readings[kinds] > 1)
+        parts = np.array_split(choices, 1 + len(choices) // _CHOICES_AT_ONCE)
+        saving, reach = np.hstack([self._savings(written, part) for part in parts])
+        gains, ends = saving - self.surcharge[kinds[choices]], choices + reach
+        for _ in range(_BOUND_PASSES):
+            lane = (choices > np.append(-1, ends)[:-1]).cumsum()
+            in_lane = np.bincount(lane, np.maximum(gains, 0)).take(lane)
+            kept = np.flatnonzero(in_lane + np.minimum(gains, 0) > 0)
+            choices, gains, ends = choices.take(kept), gains.take(kept), ends.take(kept)
+        opens = choices > np.append(-1, ends)[:-1]
+        return choices, choices[opens], ends[np.roll(opens, -1)] + 1 - choices[opens]
 
     def decode(self, kinds: np.ndarray) -> np.ndarray:
         """The number of the reading that the cheapest path takes at each step."""
-        written = self.symbols.take(kinds << _READING_BITS)
-        is_open = self.n_readings.take(kinds) > 1
-        choices = np.flatnonzero(is_open)
-        promising = choices[self._may_pay(written, choices, kinds.take(choices))]
-        for _ in range(ORDER - 2):
-            is_open[1:] |= is_open[:-1] & (written[1:] != BOUNDARY)
-        starts, ends = true_runs(is_open)
-        lanes = np.flatnonzero(np.bincount(ends.searchsorted(promising)))
-        longest_first = lanes[(starts - ends)[lanes].argsort()]
-        starts, lengths = starts[longest_first], (ends + 1 - starts)[longest_first]
-        histories, chosen = histories_at(written, starts), np.zeros(len(kinds), np.uint8)
+        written = self.symbols[:: 1 << _READING_BITS][kinds]
+        choices, starts, lengths = self._lanes(kinds, written)
+        n_open, chosen = np.ones(len(kinds), np.uint8), np.zeros(len(kinds), np.uint8)
+        n_open[choices], longest_first = self.n_readings[kinds[choices]], (-lengths).argsort()
         for first in range(0, len(starts), _LANES_AT_ONCE):
-            some = slice(first, first + _LANES_AT_ONCE)
-            for at, taken in self._viterbi(kinds, starts[some], lengths[some], histories[some]):
+            some = longest_first[first : first + _LANES_AT_ONCE]
+            history = histories_at(written, starts[some])
+            for at, taken in self._viterbi(kinds, n_open, starts[some], lengths[some], history):
                 chosen[at] = taken
         return chosen
 
     def _viterbi(
-        self, kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, history: np.ndarray
+        self,
+        kinds: np.ndarray,
+        n_open: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        history: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Steps and their readings, for lanes of falling `lengths` that each end in one history."""
         n_lanes = len(starts) - np.bincount(lengths).cumsum()
         lane, cost, trail = np.arange(len(starts)), np.zeros(len(starts), np.int64), []
         for step, n_running in enumerate(n_lanes[:-1]):
-            kind = kinds.take(starts[:n_running] + step).take(lane[: lane.searchsorted(n_running)])
-            n_readings = self.n_readings.take(kind)
+            at = (starts[:n_running] + step).take(lane[: lane.searchsorted(n_running)])
+            kind, n_readings = kinds.take(at), n_open.take(at)
             path = np.arange(len(kind)).repeat(n_readings)
             number = np.arange(len(path))
             first_arc = (kind << _READING_BITS) + n_readings - n_readings.cumsum(dtype=np.int64)
