@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, run_sums
 from tickloom.llm.groups import map_groups
 from tickloom.llm.maxent import ClassTree, MaxEnt, Shape
-from tickloom.llm.tables import releasing_shuffles, stored, stored_briefly, whole_text
+from tickloom.llm.tables import stored, stored_briefly, whole_text
 from tickloom.llm.vocabulary import Vocabulary
 
 _SHARDS = 64
 _FAN_IN = 64
+_FETCHES = 8
 _PIECE_TOKENS = 1 << 15
 _SHARD_SUMS = "part long, shard long, sums binary"
 _PARTIAL_SCORES = (
@@ -110,8 +111,10 @@ def _add_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.Recor
     yield _shard_rows(batch["part"].take(firsts), batch["shard"].take(firsts), sums)
 
 
-def _derivatives(encoded: DataFrame, model: LanguageModel, n_tasks: int) -> pa.Table:
-    """For each `shard` of the weights, the `sums` of their gradients and curvatures."""
+def _derivatives(
+    encoded: DataFrame, model: LanguageModel, n_tasks: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard of the weights with their gradients and curvatures, fetched a few at a time."""
     shared = model.share()
     parts = encoded.select("leaves").coalesce(n_tasks)
     sums = parts.mapInArrow(partial(_task_sums, model.shape, shared), _SHARD_SUMS)
@@ -121,8 +124,10 @@ def _derivatives(encoded: DataFrame, model: LanguageModel, n_tasks: int) -> pa.T
         sums = map_groups(merged, ["part", "shard"], _add_shards, _SHARD_SUMS, _FAN_IN)
         n_tasks = math.ceil(n_tasks / _FAN_IN)
     try:
-        with releasing_shuffles(encoded.sparkSession):
-            return sums.toArrow()
+        with stored_briefly(sums.withColumn("part", F.col("shard") % _FETCHES), ["part"]) as table:
+            for part in range(_FETCHES):
+                for row in table.where(F.col("part") == part).collect():
+                    yield row.shard, np.frombuffer(row.sums, np.float32).reshape(-1, 2).T
     finally:
         shared.destroy()
 
@@ -159,8 +164,7 @@ class _Training:
         shards, recent = weights.reshape(_SHARDS, -1), np.zeros_like(weights).reshape(_SHARDS, -1)
         for step in range(settings.epochs * self.steps):
             sums = _derivatives(encoded.where(f"step = {step % self.steps}"), model, self.tasks)
-            for shard, values in zip(sums["shard"].to_pylist(), sums["sums"]):
-                gradient, curvature = np.frombuffer(values.as_buffer(), "f4").reshape(-1, 2).T
+            for shard, (gradient, curvature) in sums:
                 # The gradient's share bounds the move where the model is sure and wrong.
                 recent[shard] = settings.memory * recent[shard] + curvature + np.abs(gradient) / 4
                 shards[shard] += settings.rate * gradient / (recent[shard] + settings.damping)
