@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import bag
-from tickloom.llm.embedding_duplicates import PigeonholeSettings, embedding_classes
+from tickloom.llm import range_join
+from tickloom.llm.embedding_duplicates import PigeonholeSettings, embedding_classes, grid_cells
 
 
 def planted_rows() -> list[tuple]:
@@ -33,3 +34,45 @@ def test_classes_equal_brute_force(spark, settings):
     rows = planted_rows()
     table = corpora.table(spark, rows, "vec_id long, embedding array<double>, label string")
     assert bag(embedding_classes(table, settings)) == bag(brute_force.embedding_classes(rows, 0.98))
+
+
+def test_long_single_precision_vectors_link_on_the_right_side_of_the_threshold(spark):
+    rng, vectors = np.random.default_rng(11), []
+    for cosine in [0.9799, 0.9801] * 20:
+        first, across = np.linalg.qr(rng.normal(size=(768, 2))).Q.T
+        vectors += [first, cosine * first + np.sqrt(1 - cosine**2) * across]
+    vectors = [*np.float32(vectors).tolist(), [0.0, 1.0], [-0.0, 1.0]]
+    rows = [(id_, vector, 7) for id_, vector in enumerate(vectors)]
+    table = corpora.table(spark, rows, "vec_id long, embedding array<float>, label int")
+    found = embedding_classes(table).collect()
+    assert bag(found) == bag(brute_force.embedding_classes(rows, 0.98))
+    assert sum(row.n_links for row in found) == 2 * 20 + 2
+
+
+def scattered_points(dimensions: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Points on a coarse lattice, which pairs are close, and a reach far from any distance."""
+    steps = np.rint(np.random.default_rng(dimensions).normal(0, 5, (600, dimensions))).astype(int)
+    squares = ((steps[:, None] - steps) ** 2).sum(axis=2)
+    limit = np.sort(squares, axis=None)[2 * len(steps)] + 0.5
+    return (300 * steps).astype(np.int16), squares < limit, int(300 * np.sqrt(limit))
+
+
+@pytest.mark.parametrize("leaf_points", [2, 7, 1000])
+@pytest.mark.parametrize("dimensions", [1, 3, 16])
+def test_the_tree_unites_exactly_the_close_points(monkeypatch, dimensions, leaf_points):
+    monkeypatch.setattr(range_join, "_WALKS_AT_ONCE", 5000 if dimensions > 3 else 500)
+    points, close, reach = scattered_points(dimensions)
+    lowest, before = np.arange(len(points)), None
+    while not np.array_equal(lowest, before):
+        lowest, before = np.where(close, lowest, len(points)).min(axis=1), lowest
+    leaders = range_join.close_groups(points, reach, leaf_points)
+    assert np.array_equal(leaders[:, None] == leaders, lowest[:, None] == lowest)
+
+
+@pytest.mark.parametrize("dimensions", [1, 3, 16])
+def test_close_points_share_a_cell(dimensions):
+    points, close, reach = scattered_points(dimensions)
+    is_in = np.zeros((len(points), 64), bool)
+    is_in[grid_cells(points, 6, reach)] = True
+    meet = is_in @ is_in.T
+    assert meet[close].all() and not meet.all()

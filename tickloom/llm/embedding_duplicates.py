@@ -2,17 +2,18 @@
 
 Unit vectors with a cosine of at least `c` lie within a squared distance of `2 - 2c`. Cut their
 coordinates into subspaces, and in at least one they keep within that subspace's proportional share
-of this budget. A random rotation first evens out the subspaces. Each is range-joined on a grid, and
-the candidates are verified on the whole vectors, so no link is missed.
+of this budget. A random rotation first evens out the subspaces.
 
-A pair is counted in exactly one place: the first subspace in which it is close, and there the
-lowest cell that both reach. So tasks return counts and spanning links, and never list pairs.
+1. Each subspace is range-joined on its own. Only a node's number and its few coordinates there
+   travel, to the cells of a coarse grid, and a tree finds the close pairs within a cell.
+2. All subspaces' candidates are united into clusters. Tasks pass on spanning links, not pairs.
+3. Only the vectors in a cluster travel whole. They are compared exactly, each pair once.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,180 +24,194 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import binary_array, flat_bytes
 from tickloom.llm.components import connected_components
 from tickloom.llm.groups import block_of, map_groups, tiles_of
-from tickloom.llm.tables import broadcast_if_small, stored
-
-# Rotated coordinates are rounded to multiples of 1 / _SCALE. Distances between them are then exact
-# in doubles, and all tasks agree on which subspace a pair belongs to.
-_SCALE = 1 << 14
+from tickloom.llm.range_join import SCALE, close_groups
+from tickloom.llm.tables import broadcast_if_small, stored, stored_briefly
+from tickloom.operators.joins import split_join
 
+_VECTOR = ["label", "embedding"]
 _CELL = ["space", "subspace", "cell"]
-_PLACED = (
-    "space long, subspace long, cell long, visits long, "
-    "node long, copies long, vector binary, rotated binary"
-)
+_PLACED = "space long, subspace long, cell long, reach long, node long, point binary"
+_MAX_SUBSPACE_DIMENSIONS = 24
+_MAX_BROADCAST_HASHES = 1_000_000
+# Points near a cut go to both sides, so halving a cell divides its load by less than two.
+_RELIEF_PER_HALVING = 1.6
 
 
 @dataclass(frozen=True)
 class PigeonholeSettings:
     """Vectors are linked from a cosine of `min_cosine` on. No result depends on the other settings.
 
-    A subspace has `subspace_dimensions` coordinates, at most 16. Its grid is halved until a cell is
-    home to about `cell_vectors` vectors. Cells that hold more than `block_vectors` all the same are
-    compared two blocks at a time.
+    A subspace has up to `subspace_dimensions` coordinates. Its grid is halved until a cell should
+    hold about `cell_vectors` points. A cell with over twice as many all the same, and a cluster
+    of over `block_vectors` candidates, are worked on two blocks at a time.
     """
 
     min_cosine: float = 0.98
-    subspace_dimensions: int = 8
-    cell_vectors: int = 1024
+    subspace_dimensions: int = 16
+    cell_vectors: int = 200_000
     block_vectors: int = 2048
     seed: int = 0
 
-    def subspaces(self, dimensions: int) -> list[tuple[slice, int]]:
-        """Each subspace's coordinates and its reach in grid units, with room for the rounding."""
-        per_axis = math.sqrt((2 - 2 * self.min_cosine) / dimensions) * _SCALE + 1
-        cuts = pairwise([*range(0, dimensions, min(self.subspace_dimensions, 16)), dimensions])
-        return [(slice(a, b), math.ceil(per_axis * math.sqrt(b - a)) + 1) for a, b in cuts]
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    def __post_init__(self):
+        if not 1 <= self.subspace_dimensions <= _MAX_SUBSPACE_DIMENSIONS:
+            raise ValueError(f"a subspace can have 1 to {_MAX_SUBSPACE_DIMENSIONS} dimensions")
 
+    def subspace_count(self, dimensions: int) -> int:
+        return math.ceil(dimensions / self.subspace_dimensions)
 
-def _to_binary(matrix: np.ndarray) -> pa.Array:
-    return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix[0].nbytes)
+    def reach(self, width: int, dimensions: int) -> int:
+        """The distance allowed in `width` of the coordinates, in grid units, with rounding."""
+        per_axis = math.sqrt((2 - 2 * self.min_cosine) / dimensions) * SCALE + 1
+        return math.ceil(per_axis * math.sqrt(width)) + 1
 
 
-def _from_binary(rows: pa.Array, dtype: type) -> np.ndarray:
-    return flat_bytes(rows)[0].view(dtype).reshape(len(rows), -1)
+def _unit(embeddings: pa.Array) -> np.ndarray:
+    vectors = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _cells(
-    points: np.ndarray, halvings: int, reach: int, extent: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of `points` with their own cell and the lower neighbours within `reach`.
+def grid_cells(points: np.ndarray, halvings: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of `points` with every cell within half the `reach`. Each halving cuts one axis at 0.
 
-    Each comes with a bit for every axis along which it only visits that cell.
+    Two points within `reach` therefore meet in the cell of their midpoint.
     """
     row = np.arange(len(points))
-    cell, visits = np.zeros_like(row), np.zeros_like(row)
+    cell, gap = np.zeros_like(row), np.zeros_like(row)
     for axis in range(min(halvings, points.shape[1])):
-        bits = len(range(axis, halvings, points.shape[1]))
-        width, half = max(reach, extent >> bits), 1 << (bits - 1)
         value = points[row, axis].astype(np.int64)
-        home, lowest = (np.clip(x // width, -half, half - 1) + half for x in (value, value - reach))
-        cell, near = cell << bits | home, lowest < home
-        row, cell = np.append(row, row[near]), np.append(cell, cell[near] - 1)
-        visits = np.append(visits, visits[near] | 1 << axis)
-    return row, cell, visits
+        cell, across = cell << 1 | (value >= 0), gap + value**2
+        near = 4 * across <= reach**2
+        row, cell = np.append(row, row[near]), np.append(cell, cell[near] ^ 1)
+        gap = np.append(gap, across[near])
+    return row, cell
 
 
 def _place(
     settings: PigeonholeSettings, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rotations = {}
+    @cache
+    def rotation(size: int) -> np.ndarray:
+        return np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(size, size))).Q
+
     for batch in rows:
         grids = np.column_stack([batch["dimensions"], batch["halvings"]])
         for dimensions, halvings in np.unique(grids, axis=0).tolist():
             part = batch.filter((grids == (dimensions, halvings)).all(axis=1))
-            if dimensions not in rotations:
-                noise = np.random.default_rng(settings.seed).normal(size=(dimensions, dimensions))
-                rotations[dimensions] = np.linalg.qr(noise).Q
-            vectors = part["embedding"].flatten().to_numpy().reshape(-1, dimensions)
-            rotated = np.rint(_unit(vectors) @ rotations[dimensions] * _SCALE).astype(np.int16)
-            # Two standard deviations of a coordinate either way; the outer cells are open-ended.
-            extent = int(4 * _SCALE / math.sqrt(dimensions))
-            for subspace, (axes, reach) in enumerate(settings.subspaces(dimensions)):
-                row, cell, visits = _cells(rotated[:, axes], halvings, reach, extent)
+            rotated = np.rint(_unit(part["embedding"]) @ rotation(dimensions) * SCALE).astype("i2")
+            blocks = np.array_split(rotated, settings.subspace_count(dimensions), axis=1)
+            for subspace, points in enumerate(blocks):
+                reach = settings.reach(points.shape[1], dimensions)
+                row, cell = grid_cells(points, halvings, reach)
+                offsets = np.arange(len(row) + 1) * points[0].nbytes
                 yield pa.record_batch(
                     {
                         "space": part["space"].take(row),
                         "subspace": np.full(len(row), subspace),
                         "cell": cell,
-                        "visits": visits,
+                        "reach": np.full(len(row), reach),
                         "node": part["node"].take(row),
-                        "copies": part["copies"].take(row),
-                        "vector": _to_binary(vectors[row]),
-                        "rotated": _to_binary(rotated[row]),
+                        "point": binary_array(points[row].ravel(), offsets),
                     }
                 )
 
 
-def _within(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
-    products = left @ right.T
-    products -= (right * right).sum(axis=1) / 2
-    return products >= ((left * left).sum(axis=1, keepdims=True) - reach**2) / 2
+def _join_cells(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Links `(node, root)` that span the close pairs of each tile of a cell."""
+    nodes, leaders = batch["node"].to_numpy(), np.arange(len(batch))
+    for first, end in pairwise(offsets):
+        points = flat_bytes(batch["point"][first:end])[0].view(np.int16).reshape(end - first, -1)
+        leaders[first:end] = first + close_groups(points, batch["reach"][first].as_py())
+    lowest = nodes.copy()
+    np.minimum.at(lowest, leaders, nodes)
+    yield pa.record_batch({"node": nodes, "root": lowest[leaders]}).filter(nodes != lowest[leaders])
+
+
+def _tiled(rows: DataFrame, counted: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
+    """`rows` once for each `tile` of their `block`, by the group sizes in `counted`."""
+    sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("n"))
+    return (
+        rows.join(broadcast_if_small(stored(sizes.where("n > 1"))), keys, "left")
+        .fillna({"n": 1})
+        .withColumn("block", block_of("n"))
+        .withColumn("tile", F.explode(tiles_of(F.col("block"), F.col("n"))))
+        .drop("n")
+    )
+
+
+def _candidates(nodes: DataFrame, settings: PigeonholeSettings) -> DataFrame:
+    """Links `(node, root)` that span the pairs which are close in some subspace."""
+    sized = nodes.withColumn("dimensions", F.size("embedding"))
+    spaces = sized.groupBy("label", "dimensions")
+    spaces = spaces.agg(F.min("node").alias("space"), F.count("*").alias("n"))
+    spaces = broadcast_if_small(stored(spaces.where("n > 1")))
+    halvings = F.ceil(F.log(_RELIEF_PER_HALVING, F.col("n") / settings.cell_vectors))
+    vectors = sized.join(spaces, ["label", "dimensions"])
+    vectors = vectors.withColumn("halvings", F.greatest(halvings, F.lit(0)))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        needed = rows.select("space", "dimensions", "halvings", "node", "embedding")
+        return needed.mapInArrow(partial(_place, settings), _PLACED)
+
+    limit = 2 * settings.cell_vectors
+    tiled = _tiled(placed(vectors), placed(vectors.where(F.col("n") > limit)), _CELL, limit)
+    keys = [*_CELL, "tile"]
+    return map_groups(tiled.drop("block"), keys, _join_cells, "node long, root long", 10_000)
 
 
 def _tile_links(
-    settings: PigeonholeSettings, dtype: type, tile: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Some rows of each of a tile's two blocks, and a matrix of the links that are theirs."""
-    rotated = _from_binary(tile["rotated"], np.int16).astype(np.float64)
-    subspaces = settings.subspaces(rotated.shape[1])[: tile["subspace"][0].as_py() + 1]
-    blocks = divmod(tile["tile"][0].as_py(), 1 << 32)
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in blocks)
-
-    axes, reach = subspaces.pop()
-    close = _within(rotated[left, axes], rotated[right, axes], reach)
-    visits = tile["visits"].to_numpy().astype(np.uint16)
-    close &= (visits[left, None] & visits[right]) == 0
-    if blocks[0] == blocks[1]:
-        close = np.triu(close, 1)
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    left, right, linked = left[rows], right[columns], close[rows][:, columns]
-
-    for axes, reach in subspaces:
-        linked &= ~_within(rotated[left, axes], rotated[right, axes], reach)
-    vectors = _from_binary(tile["vector"], dtype)
-    linked &= _unit(vectors[left]) @ _unit(vectors[right]).T >= settings.min_cosine
-    return left, right, linked
-
-
-def _join_tiles(
-    settings: PigeonholeSettings, dtype: type, batch: pa.RecordBatch, offsets: np.ndarray
+    vectors: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, its links between the rows `left` and `right`, and the first row they reach."""
+    linked = vectors[left] @ vectors[right].T >= min_cosine
+    if np.array_equal(left, right):
+        linked = np.triu(linked, 1)
+    size, n_links = len(vectors), np.zeros(len(vectors), np.int64)
+    n_links[left] += linked @ copies[right]
+    n_links[right] += copies[left] @ linked
+
+    root, before = np.arange(size, dtype=np.int32), None
+    while not np.array_equal(root, before):
+        before = root.copy()
+        for own, other, matrix in ((left, right, linked), (right, left, linked.T)):
+            reached = np.where(matrix, root[other], size).min(axis=1, initial=size)
+            root[own] = np.minimum(root[own], reached)
+        root = root[root]
+    return n_links, root
+
+
+def _verify(
+    min_cosine: float, batch: pa.RecordBatch, offsets: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """For each tile, its linked nodes with their `n_links` there and the `root` they reach."""
+    tiles, blocks, copies = (batch[name].to_numpy() for name in ("tile", "block", "copies"))
+    n_links, roots = np.zeros((2, len(batch)), np.int64)
     for first, end in pairwise(offsets):
-        tile = batch.slice(first, end - first)
-        left, right, linked = _tile_links(settings, dtype, tile)
-        copies, size = tile["copies"].to_numpy(), len(tile)
-        n_links = np.zeros(size, np.int64)
-        n_links[left] += linked @ copies[right]
-        n_links[right] += copies[left] @ linked
-
-        root, before = np.arange(size, dtype=np.int32), None
-        while not np.array_equal(root, before):
-            before = root.copy()
-            for own, other, matrix in ((left, right, linked), (right, left, linked.T)):
-                reached = np.where(matrix, root[other], size).min(axis=1, initial=size)
-                root[own] = np.minimum(root[own], reached)
-            root = root[root]
-        found = {"node": tile["node"], "root": tile["node"].take(root), "n_links": n_links}
-        yield pa.record_batch(found).filter(n_links > 0)
-
-
-def _links(nodes: DataFrame, settings: PigeonholeSettings, dtype: type) -> DataFrame:
+        sides = (np.flatnonzero(blocks[first:end] == b) for b in divmod(tiles[first], 1 << 32))
+        vectors = _unit(batch["embedding"][first:end])
+        n_links[first:end], root = _tile_links(vectors, copies[first:end], *sides, min_cosine)
+        roots[first:end] = first + root
+    found = {"node": batch["node"], "root": batch["node"].take(roots), "n_links": n_links}
+    yield pa.record_batch(found).filter(n_links > 0)
+
+
+def _links(nodes: DataFrame, settings: PigeonholeSettings) -> DataFrame:
     """Spanning links `(node, root)` between distinct vectors, with partial counts `n_links`."""
-    halvings = F.greatest(F.ceil(F.log2(F.count("*") / settings.cell_vectors)), F.lit(0))
-    sized = nodes.withColumn("dimensions", F.size("embedding"))
-    spaces = sized.groupBy("label", "dimensions").agg(
-        F.min("node").alias("space"), halvings.alias("halvings")
-    )
-    placed = (
-        sized.join(broadcast_if_small(stored(spaces)), ["label", "dimensions"])
-        .select("space", "dimensions", "halvings", "node", "copies", "embedding")
-        .mapInArrow(partial(_place, settings), _PLACED)
-    )
-    cells = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / settings.block_vectors).alias("n"))
-    tiled = (
-        placed.join(broadcast_if_small(stored(cells.where("n > 1"))), _CELL, "left")
-        .fillna({"n": 1})
-        .withColumn("block", block_of("n"))
-        .withColumn("tile", F.explode(tiles_of(F.col("block"), F.col("n"))))
-    )
-    work = partial(_join_tiles, settings, dtype)
-    return stored(map_groups(tiled, [*_CELL, "tile"], work, "node long, root long, n_links long"))
+    with stored_briefly(_candidates(nodes, settings).distinct()) as candidates:
+        led = connected_components(candidates).selectExpr("node", "root AS cluster")
+    members = led.union(led.selectExpr("cluster AS node", "cluster").distinct())
+    vectors = nodes.select("node", "copies", "embedding")
+    tiled = _tiled(members, members, ["cluster"], settings.block_vectors).join(vectors, "node")
+    work, schema = partial(_verify, settings.min_cosine), "node long, root long, n_links long"
+    return stored(map_groups(tiled, ["cluster", "tile"], work, schema))
+
+
+def _join_copies(rows: DataFrame, copied: DataFrame) -> DataFrame:
+    """The `rows` whose vector is in `copied`, with its columns. A common vector is split up."""
+    if copied.count() <= _MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(copied.select(F.xxhash64(*_VECTOR).alias("hash")))
+        rows = rows.join(hashes, F.xxhash64(*_VECTOR) == F.col("hash"), "left_semi")
+    return split_join(rows, copied, _VECTOR, "vec_id")
 
 
 def embedding_classes(
@@ -214,7 +229,7 @@ def embedding_classes(
     are ignored, and no rows give no rows.
     """
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
-    element, dtype = ("float", np.float32) if is_single else ("double", np.float64)
+    element = "float" if is_single else "double"
     rows = embeddings.selectExpr(
         "bigint(vec_id) AS vec_id", "label", f"CAST(embedding AS array<{element}>) AS embedding"
     )
@@ -222,27 +237,29 @@ def embedding_classes(
         "label IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"
     ).eqNullSafe(True)
-    distinct = rows.where(usable).groupBy("label", "embedding")
+    distinct = rows.where(usable).groupBy(*_VECTOR)
     folded = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = stored(folded.withColumn("node", F.monotonically_increasing_id()))
 
-    links = _links(nodes, settings, dtype)
+    links = _links(nodes, settings)
     rooted = stored(
         nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(connected_components(links), "node", "left")
         .selectExpr(
             "node",
             "first_id",
+            "copies",
             "coalesce(root, node) AS root",
             "coalesce(n_links, 0) + copies - 1 AS n_links",
         )
     )
     names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    classes = nodes.join(rooted.join(names, "root"), "node")
-    linked = rows.where(usable).join(classes, ["label", "embedding"])
-    alone = rows.where(~usable).selectExpr("vec_id", "0L", "vec_id AS component_id")
+    classes, found = rooted.join(names, "root"), ["n_links", "component_id"]
+    copied = nodes.where("copies > 1").join(classes, "node").select(*_VECTOR, *found)
     return (
-        linked.select("vec_id", "n_links", "component_id")
-        .union(alone)
+        _join_copies(rows.where(usable), stored(copied))
+        .select("vec_id", *found)
+        .union(classes.where("copies = 1").select("first_id", *found))
+        .union(rows.where(~usable).selectExpr("vec_id", "0L", "vec_id AS component_id"))
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
