@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import bag, documents
-from tickloom.llm.repeated_spans import RepeatSettings, cut_repeats, remove_repeats
+from tickloom.llm.repeated_spans import RepeatSettings, anchor_rows, cut_repeats, remove_repeats
 from tickloom.llm.suffix_array import common_prefixes, suffix_array
+from tickloom.llm.tables import keyed
 
 
 @settings(max_examples=300, deadline=None)
@@ -41,6 +42,21 @@ def test_repeats_equal_brute_force(spark, chosen):
     assert bag(listed) == bag(brute_force.cut_repeats(rows, chosen.min_bytes))
 
 
+def test_a_passage_in_every_document_is_spread_and_still_cut_exactly(spark):
+    rng = random.Random(4)
+    footer = corpora.prose(rng, 40)
+    rows = [(i, corpora.prose(rng, rng.randrange(30)) + footer) for i in range(120)]
+    docs, scouting = documents(spark, rows).repartition(12), RepeatSettings(scout_share=0.3)
+
+    def most_in_one_place(chosen: RepeatSettings) -> int:
+        meeting = anchor_rows(keyed(docs), chosen).where("salt = 0")
+        return meeting.groupBy("anchor").count().agg({"count": "max"}).first()[0]
+
+    assert most_in_one_place(RepeatSettings(scout_share=0.0)) == 12 > most_in_one_place(scouting)
+    expected = [(doc_id, kept) for doc_id, _, _, kept in brute_force.cut_repeats(rows, 100)]
+    assert bag(cut_repeats(docs, scouting).select("doc_id", "kept")) == bag(expected)
+
+
 def test_removal_keeps_text_valid_and_drops_only_emptied_rows(spark):
     # The two texts share the last byte of their first letters and the first of their last.
     first, second = "é0123456789è", "ĩ0123456789ê"

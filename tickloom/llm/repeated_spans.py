@@ -25,11 +25,22 @@ from tickloom.llm import batches
 from tickloom.llm.batches import flat_bytes, owners, run_starts
 from tickloom.llm.groups import map_groups
 from tickloom.llm.suffix_array import common_prefixes, suffix_array
-from tickloom.llm.tables import KEY, broadcast_if_small, keyed, let, packed, stored, stored_briefly
+from tickloom.llm.tables import (
+    KEY,
+    broadcast_if_small,
+    keyed,
+    let,
+    most_frequent,
+    packed,
+    stored,
+    stored_briefly,
+)
 
 _ANCHORS = "anchor long, salt int, doc_no long, text_hash long, start int, end int"
+_RECUT = "anchor long, doc_no long, text_hash long, start int, bytes binary"
 _SPANS = "array<struct<start: int, end: int>>"
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_MAX_COMMON_ANCHORS = 500_000
 
 
 @dataclass(frozen=True)
@@ -37,16 +48,23 @@ class RepeatSettings:
     """Strings of `min_bytes` bytes, at least 2, count as repeats.
 
     An anchor with more than `crowded_segments` distinct segments would make too large a block, so
-    its windows are dealt out one by one. No result depends on that number.
+    its windows get anchors from longer substrings, as often as it takes. The commonest anchors are
+    looked for in `scout_share` of the texts, to be spread over many tasks. No result depends on
+    these two numbers.
     """
 
     min_bytes: int = 100
     crowded_segments: int = 8192
+    scout_share: float = 0.002
 
     def __post_init__(self):
         if self.min_bytes < 2:
             raise ValueError("min_bytes must be at least 2")
 
+    @property
+    def anchor_bytes(self) -> int:
+        return max(1, self.min_bytes // 3)
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
@@ -56,10 +74,12 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _segments(piece: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """The segments of texts of at least `min_bytes`, as ranges `[start, end)` of window starts."""
+def _segments(piece: pa.RecordBatch, min_bytes: int, gram: int) -> pa.RecordBatch:
+    """The segments of texts of at least `min_bytes`, as ranges `[start, end)` of window starts.
+
+    Anchors are hashes of `gram` bytes, and `row` is the text's place in `piece`.
+    """
     data, offsets = flat_bytes(piece["text"])
-    gram = max(1, min_bytes // 3)
     width = min_bytes - gram + 1
     hashes = batches.span_hashes(data, slice(0, len(data) - gram + 1), slice(gram, None))
     lowest = _sliding_minimum(hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), width)
@@ -81,29 +101,51 @@ def _segments(piece: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "start": (starts - offsets[row]).astype(np.int32),
             "end": (ends - offsets[row]).astype(np.int32),
             "occurrences": np.diff(joined, append=len(anchors)),
+            "row": row,
         }
     )
 
 
-def _anchor_rows(min_bytes: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor of a batch once with salt 0, and the segments already seen to share one salted.
+def _common_anchors(texts: DataFrame, settings: RepeatSettings) -> np.ndarray:
+    """A bounded number of anchors that are so common that they repeat even in a sample."""
+
+    def anchors(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in batches.pieces(rows):
+            yield _segments(piece, settings.min_bytes, settings.anchor_bytes).select(["anchor"])
+
+    seen = texts.sample(settings.scout_share, seed=0).mapInArrow(anchors, "anchor long")
+    with stored_briefly(seen.groupBy("anchor").count().where("count > 1")) as counts:
+        return most_frequent(counts, _MAX_COMMON_ANCHORS).toArrow()["anchor"].to_numpy()
+
+
+def anchor_rows(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The segments of `texts` with a `salt`, so that few rows share both anchor and salt.
 
-    However often an anchor occurs, only one row per batch then goes to the same place.
+    Segments that are already known to share their anchor get salts from 1. Each batch's first
+    segment of an anchor also comes with salt 0, to meet the other batches', unless it is common.
     """
-    for batch in batches.pieces(rows, 1 << 24):
-        segments = pa.concat_batches([_segments(p, min_bytes) for p in batches.pieces([batch])])
-        anchor, _ = pd.factorize(segments["anchor"].to_numpy())
-        is_first = np.diff(np.maximum.accumulate(anchor), prepend=-1) > 0
-        is_shared = np.bincount(anchor, segments["occurrences"])[anchor] > 1
-        for chosen, salt in ((is_first, np.zeros_like(anchor)), (is_shared, is_shared.cumsum())):
-            salted = segments.add_column(1, "salt", pa.array(salt, pa.int32()))
-            yield salted.drop_columns("occurrences").filter(chosen)
+    common = _common_anchors(texts, settings)
+    cut = partial(_segments, min_bytes=settings.min_bytes, gram=settings.anchor_bytes)
+
+    def salted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(common)
+        for batch in batches.pieces(rows, 1 << 24):
+            segments = pa.concat_batches(list(map(cut, batches.pieces([batch]))))
+            anchor, distinct = pd.factorize(segments["anchor"].to_numpy())
+            is_common = (known.get_indexer(distinct) >= 0)[anchor]
+            first = (np.diff(np.maximum.accumulate(anchor), prepend=-1) > 0) & ~is_common
+            shared = (np.bincount(anchor, segments["occurrences"])[anchor] > 1) | is_common
+            segments = segments.drop_columns(["occurrences", "row"])
+            for chosen, salt in ((first, np.zeros_like(anchor)), (shared, shared.cumsum())):
+                yield segments.add_column(1, "salt", pa.array(salt, pa.int32())).filter(chosen)
+
+    return texts.mapInArrow(salted, _ANCHORS)
 
 
 def _suspects(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Per document, the `segments` whose anchor occurs more than once in the corpus."""
-    anchors = texts.mapInArrow(partial(_anchor_rows, settings.min_bytes), _ANCHORS)
-    counted = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "salt")))
+    n = F.count("*").over(Window.partitionBy("anchor", "salt"))
+    counted = anchor_rows(texts, settings).withColumn("n", n)
     segments = F.collect_set(F.struct("start", "end", "anchor")).alias("segments")
     return counted.where("salt > 0 OR n > 1").groupBy(*KEY).agg(segments)
 
@@ -120,20 +162,35 @@ def _distinct_segments(texts: DataFrame, suspects: DataFrame, min_bytes: int) ->
     return _earliest(whole.select(*KEY, "whole", F.inline("segments")).withColumn("bytes", cut))
 
 
-def _uncrowded(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """`segments`, with those of crowded anchors as single windows anchored by their own hash."""
+def _recut(min_bytes: int, gram: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments, given as `text`, cut into the shorter ones that anchors of `gram` bytes make."""
+    for piece in batches.pieces(rows):
+        data, offsets = flat_bytes(piece["text"])
+        finer = _segments(piece, min_bytes, gram)
+        row, start, end = (finer[name].to_numpy() for name in ("row", "start", "end"))
+        lengths = end - start + (min_bytes - 1)
+        content = data[batches.ranges(offsets[row] + start, lengths)]
+        yield (
+            finer.select(["anchor", *KEY])
+            .append_column("start", pa.array(piece["start"].to_numpy()[row] + start))
+            .append_column("bytes", batches.binary_array(content, batches.offsets_of(lengths)))
+        )
+
+
+def _uncrowded(segments: DataFrame, settings: RepeatSettings, gram: int) -> DataFrame:
+    """`segments` with anchors of `gram` bytes, the crowded ones cut again under longer anchors."""
+    min_bytes = settings.min_bytes
+    if gram == min_bytes:
+        return segments
     sizes = segments.groupBy("anchor").count()
     crowded = stored(sizes.where(F.col("count") > settings.crowded_segments).select("anchor"))
     if crowded.isEmpty():
         return segments
-    crowded, width = broadcast_if_small(crowded), settings.min_bytes
-    windows = (
-        segments.join(crowded, "anchor")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)))
-        .selectExpr(*KEY, "start + shift AS start", f"substring(bytes, shift + 1, {width}) bytes")
-        .withColumn("anchor", F.xxhash64("bytes"))
-    )
-    return segments.join(crowded, "anchor", "left_anti").unionByName(_earliest(windows))
+    crowded, longer = broadcast_if_small(crowded), min_bytes - (min_bytes - gram) // 3
+    coarse = segments.join(crowded, "anchor").selectExpr(*KEY, "start", "bytes AS text")
+    finer = stored(_earliest(coarse.mapInArrow(partial(_recut, min_bytes, longer), _RECUT)))
+    calm = segments.join(crowded, "anchor", "left_anti")
+    return calm.unionByName(_uncrowded(finer, settings, longer))
 
 
 def _elect(min_bytes: int, block: pa.RecordBatch, _: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -183,7 +240,7 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         stored_briefly(_distinct_segments(texts, suspects, min_bytes)) as segments,
     ):
         schema = "doc_no long, text_hash long, edge int"
-        blocks = _uncrowded(segments, settings)
+        blocks = _uncrowded(segments, settings, settings.anchor_bytes)
         elected = map_groups(blocks, ["anchor"], partial(_elect, min_bytes), schema, 1000)
         starts, ends = F.col("segments.start"), F.col("segments.end")
         outline = F.concat(F.array_except(starts, ends), F.array_except(ends, starts))
