@@ -1,14 +1,15 @@
 """Training the maximum-entropy language model on a corpus, and scoring documents with it.
 
-Texts are encoded once, into a table with a folder for each gradient step. In a step, tasks add up
-the exact derivatives of their part and Spark sums the parts in a tree, so the model does not depend
-on the cluster.
+Texts are encoded once, into a table with a folder for each gradient step. The weights are a stored
+table of shards. In a step, they are copied out to the tasks, which add up the exact derivatives of
+their texts; Spark sums those in a tree and updates each shard where its sums meet. So the model
+does not depend on the cluster, and the application sees only the final weights.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,17 +18,21 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, run_sums
+from tickloom.llm.batches import binary_array, offsets_of, owners, run_starts, run_sums
 from tickloom.llm.groups import map_groups
 from tickloom.llm.maxent import ClassTree, MaxEnt, Shape
-from tickloom.llm.tables import stored, stored_briefly, whole_text
+from tickloom.llm.tables import Generations, stored, stored_briefly, whole_text
 from tickloom.llm.vocabulary import Vocabulary
+from tickloom.sources.storage import local_table
 
 _SHARDS = 64
-_FAN_IN = 64
+_FAN_IN, _FAN_OUT = 64, 8
+_SHARDS_AT_ONCE = 8
 _FETCHES = 8
 _PIECE_TOKENS = 1 << 15
+_STATE = "shard long, weights binary, recent binary"
 _SHARD_SUMS = "part long, shard long, sums binary"
 _PARTIAL_SCORES = (
     "row long, doc_id long, n_rare int, log_counts double, n_tokens long, log_shares double"
@@ -40,8 +45,8 @@ class LanguageModelSettings:
 
     Unless given, the steps grow with the corpus: 7 for a million tokens and 70 for a trillion. A
     weight moves by `rate` times its gradient over its recent curvature, which fades by `memory` per
-    step and to which `damping` is added. A task sums the gradient of about `task_tokens` tokens, or
-    half as many while cores are idle, and holds the spelling of at most `shared_words` words.
+    step and to which `damping` is added. A task sums the gradient of up to `task_tokens` tokens,
+    and holds the spelling of at most `shared_words` words.
     """
 
     shape: Shape = Shape()
@@ -53,6 +58,10 @@ class LanguageModelSettings:
     task_tokens: int = 4_000_000
     shared_words: int = 500_000
 
+    @property
+    def shard_size(self) -> int:
+        return (1 << self.shape.weight_bits) // _SHARDS
+
     def steps_for(self, n_tokens: int) -> int:
         return self.steps or max(1, round(0.7 * n_tokens ** (1 / 6)))
 
@@ -77,7 +86,7 @@ def _maxent(shape: Shape, shared: Broadcast) -> MaxEnt:
 
 
 def _pieces(
-    rows: Iterator[pa.RecordBatch],
+    rows: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Encoded rows, a few whole texts at a time, with all their leaves and each text's offset."""
     for batch in filter(len, rows):
@@ -88,48 +97,73 @@ def _pieces(
             yield batch[first:end], leaves[own[0] : own[-1]].to_numpy(), own - own[0]
 
 
-def _shard_rows(part: pa.Array, shard: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-    packed = binary_array(sums.ravel(), np.arange(len(sums) + 1) * sums[0].nbytes)
-    return pa.record_batch({"part": part, "shard": shard, "sums": packed})
+def _packed(shards: np.ndarray) -> pa.Array:
+    return binary_array(shards.ravel(), np.arange(len(shards) + 1) * shards[0].nbytes)
+
+
+def _added(packed: pa.Array, offsets: np.ndarray, size: int) -> np.ndarray:
+    """For each group of rows, the sum of its arrays of `size` numbers. Nulls add nothing."""
+    totals = np.zeros((len(offsets) - 1, size), np.float32)
+    for group, value in zip(owners(offsets), packed):
+        if value.is_valid:
+            totals[group] += np.frombuffer(value.as_buffer(), np.float32)
+    return totals
+
+
+def _copies(weights: DataFrame, n_parts: int) -> DataFrame:
+    """Every shard once for each `part`. No task makes more than a few copies of the weights."""
+    if n_parts == 1:
+        return weights.withColumn("part", F.lit(0))
+    n_sources = math.ceil(n_parts / _FAN_OUT)
+    sources, first = _copies(weights, n_sources), F.col("part") * _FAN_OUT
+    if n_sources > 1:
+        sources = sources.repartitionById(n_sources, "part")
+    last = F.least(first + _FAN_OUT, F.lit(n_parts)) - 1
+    return sources.withColumn("part", F.explode(F.sequence(first, last)))
 
 
 def _task_sums(
-    shape: Shape, shared: Broadcast, rows: Iterator[pa.RecordBatch]
+    shape: Shape, masses: Broadcast, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    maxent = _maxent(shape, shared)
-    sums = np.zeros((len(maxent.weights), 2), np.float32)
-    for _, leaves, offsets in _pieces(rows):
-        maxent.add_derivatives(leaves, offsets, sums)
+    """The derivatives of a task's texts, which follow the shards of the weights in `rows`."""
+    size = 1 << shape.weight_bits
+    maxent = MaxEnt(shape, ClassTree(masses.value), np.zeros(size, np.float32))
+    shards, sums = maxent.weights.reshape(_SHARDS, -1), np.zeros((size, 2), np.float32)
+    for batch in rows:
+        n_shards = len(batch) - batch["shard"].null_count
+        for shard, values in zip(batch["shard"][:n_shards].to_pylist(), batch["weights"]):
+            shards[shard] = np.frombuffer(values.as_buffer(), np.float32)
+        for _, leaves, offsets in _pieces([batch[n_shards:]]):
+            maxent.add_derivatives(leaves, offsets, sums)
     for shard, values in enumerate(sums.reshape(_SHARDS, 1, -1)):
-        yield _shard_rows(pa.array([0]), pa.array([shard]), values)
-
-
-def _add_shards(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    parts = flat_bytes(batch["sums"])[0].view(np.float32).reshape(len(batch), -1)
-    firsts = offsets[:-1]
-    sums = np.array([group.sum(axis=0) for group in np.split(parts, firsts[1:])])
-    yield _shard_rows(batch["part"].take(firsts), batch["shard"].take(firsts), sums)
-
-
-def _derivatives(
-    encoded: DataFrame, model: LanguageModel, n_tasks: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard of the weights with their gradients and curvatures, fetched a few at a time."""
-    shared = model.share()
-    parts = encoded.select("leaves").coalesce(n_tasks)
-    sums = parts.mapInArrow(partial(_task_sums, model.shape, shared), _SHARD_SUMS)
-    sums = sums.withColumn("part", F.spark_partition_id())
-    while n_tasks > 1:
-        merged = sums.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
-        sums = map_groups(merged, ["part", "shard"], _add_shards, _SHARD_SUMS, _FAN_IN)
-        n_tasks = math.ceil(n_tasks / _FAN_IN)
-    try:
-        with stored_briefly(sums.withColumn("part", F.col("shard") % _FETCHES), ["part"]) as table:
-            for part in range(_FETCHES):
-                for row in table.where(F.col("part") == part).collect():
-                    yield row.shard, np.frombuffer(row.sums, np.float32).reshape(-1, 2).T
-    finally:
-        shared.destroy()
+        yield pa.record_batch({"shard": [shard], "sums": _packed(values)})
+
+
+def _add_shards(size: int, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    sums = _packed(_added(batch["sums"], offsets, 2 * size))
+    yield batch.select(["part", "shard"]).take(offsets[:-1]).append_column("sums", sums)
+
+
+def _update_shards(
+    settings: LanguageModelSettings, batch: pa.RecordBatch, offsets: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    size = settings.shard_size
+    weights, recent = (_added(batch[name], offsets, size) for name in ("weights", "recent"))
+    sums = _added(batch["sums"], offsets, 2 * size)
+    gradient, curvature = sums[:, ::2], sums[:, 1::2]
+    # The gradient's share bounds the move where the model is sure and wrong.
+    recent = settings.memory * recent + curvature + np.abs(gradient) / 4
+    weights += settings.rate * gradient / (recent + settings.damping)
+    shards = batch["shard"].take(offsets[:-1])
+    yield pa.record_batch({"shard": shards, "weights": _packed(weights), "recent": _packed(recent)})
+
+
+def _fetch_weights(state: DataFrame, shard_size: int) -> np.ndarray:
+    shards = np.zeros((_SHARDS, shard_size), np.float32)
+    for part in range(_FETCHES):
+        for row in state.where(F.col("shard") % _FETCHES == part).drop("recent").collect():
+            shards[row.shard] = np.frombuffer(row.weights, np.float32)
+    return shards.ravel()
 
 
 @dataclass(frozen=True)
@@ -145,9 +179,7 @@ class _Training:
     def of(cls, texts: DataFrame, settings: LanguageModelSettings) -> _Training:
         vocabulary = Vocabulary.of(texts, settings.shared_words)
         steps = settings.steps_for(vocabulary.n_tokens)
-        full_tasks = vocabulary.n_tokens / (steps * settings.task_tokens)
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, math.ceil(full_tasks), min(cores, math.ceil(2 * full_tasks)))
+        tasks = max(1, math.ceil(vocabulary.n_tokens / (steps * settings.task_tokens)))
         return cls(vocabulary, settings, steps, tasks)
 
     def dealt(self, texts: DataFrame, is_learned: Column) -> DataFrame:
@@ -158,17 +190,37 @@ class _Training:
         parts = encoded.withColumn("part", F.pmod(F.xxhash64("doc_id", "log_counts"), n_parts))
         return parts.repartition(self.steps * self.tasks, "step", "part").drop("part")
 
+    def _stepped(self, state: DataFrame, texts: DataFrame, masses: Broadcast) -> DataFrame:
+        """The shards of `state` after one gradient step on `texts`. A missing shard is all zero."""
+        settings, n_parts = self.settings, self.tasks
+        part = F.pmod(F.xxhash64("doc_id", "log_counts"), n_parts).cast("int").alias("part")
+        sums = (
+            _copies(state.drop("recent"), n_parts)
+            .unionByName(texts.select(part, "leaves"), allowMissingColumns=True)
+            .repartitionById(n_parts, "part")
+            .sortWithinPartitions(F.col("shard").isNull())
+            .mapInArrow(partial(_task_sums, settings.shape, masses), "shard long, sums binary")
+            .withColumn("part", F.spark_partition_id())
+        )
+        while n_parts > _FAN_IN:
+            merged = sums.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
+            add = partial(_add_shards, settings.shard_size)
+            sums = map_groups(merged, ["part", "shard"], add, _SHARD_SUMS, _SHARDS_AT_ONCE)
+            n_parts = math.ceil(n_parts / _FAN_IN)
+        both = state.unionByName(sums.drop("part"), allowMissingColumns=True)
+        update = partial(_update_shards, settings)
+        return map_groups(both, ["shard"], update, _STATE, _SHARDS_AT_ONCE)
+
     def run(self, encoded: DataFrame) -> LanguageModel:
-        settings, weights = self.settings, np.zeros(1 << self.settings.shape.weight_bits, "f4")
-        model = LanguageModel(self.vocabulary, settings.shape, weights)
-        shards, recent = weights.reshape(_SHARDS, -1), np.zeros_like(weights).reshape(_SHARDS, -1)
+        spark, settings, states = encoded.sparkSession, self.settings, Generations()
+        masses = spark.sparkContext.broadcast(self.vocabulary.leaves.masses)
+        state = local_table(spark, [], StructType.fromDDL(_STATE))
         for step in range(settings.epochs * self.steps):
-            sums = _derivatives(encoded.where(f"step = {step % self.steps}"), model, self.tasks)
-            for shard, (gradient, curvature) in sums:
-                # The gradient's share bounds the move where the model is sure and wrong.
-                recent[shard] = settings.memory * recent[shard] + curvature + np.abs(gradient) / 4
-                shards[shard] += settings.rate * gradient / (recent[shard] + settings.damping)
-        return model
+            texts = encoded.where(F.col("step") == step % self.steps)
+            state = states.store(self._stepped(state, texts, masses))
+        masses.destroy()
+        weights = _fetch_weights(state, settings.shard_size)
+        return LanguageModel(self.vocabulary, settings.shape, weights)
 
 
 def _partial_scores(
