@@ -12,6 +12,7 @@ from types import ModuleType
 
 from tickloom.plans import (
     colocation,
+    compaction,
     context,
     evaluation,
     explanations,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     preparation,
     stores,
     colocation,
+    compaction,
     training,
     retraining,
     tuning,

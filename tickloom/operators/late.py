@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tickloom.operators.features import volatility_change
 from tickloom.operators.feeds import Feed
@@ -23,7 +23,14 @@ from tickloom.schema import (
     struct,
 )
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.partitioned import ONE_FOLDER, GrowingTable, Layout, lookup_table
+from tickloom.sources.partitioned import (
+    BY_TIME,
+    ONE_FOLDER,
+    GrowingTable,
+    Layout,
+    PartitionedTable,
+    lookup_table,
+)
 from tickloom.sources.storage import Location, materialized
 
 _VERSION = ["received_at", "delivery_id"]
@@ -48,10 +55,9 @@ def latest_deliveries(late: DataFrame) -> DataFrame:
     return ranked.where("age = 1").drop("age")
 
 
-def newer_deliveries(late: DataFrame, store: KeyedTable) -> DataFrame:
-    """The `latest_deliveries` that are newer than what a stored book holds for their tick."""
+def newer_than(late: DataFrame, held: DataFrame) -> DataFrame:
+    """The `latest_deliveries` that are newer than their tick's version in `held`, if it has one."""
     version = "struct(received_at, delivery_id)"
-    held = store.near(late).where("delivery_id IS NOT NULL")
     return (
         latest_deliveries(late)
         .join(held.selectExpr(*TICK, f"{version} AS held"), TICK, "left")
@@ -60,6 +66,35 @@ def newer_deliveries(late: DataFrame, store: KeyedTable) -> DataFrame:
     )
 
 
+def newer_deliveries(late: DataFrame, store: KeyedTable) -> DataFrame:
+    """The `latest_deliveries` that are newer than what a stored book holds for their tick."""
+    return newer_than(late, store.near(late).where("delivery_id IS NOT NULL"))
+
+
+class FoldedVersions(PartitionedTable):
+    """Which delivery each corrected tick of a compacted input folder's book came from.
+
+    The book no longer shows that, but an older delivery that turns up afterwards must still lose.
+    """
+
+    def __init__(self, folder: Location):
+        schema = StructType([LATE_BOOK_SCHEMA[name] for name in TICK + _VERSION])
+        super().__init__(folder / "book_versions.parquet", schema, TICK, BY_TIME)
+
+    def pending(self, late: DataFrame) -> DataFrame:
+        """`late` without the deliveries that the book has already taken in or overruled."""
+        return newer_than(late, self.near(late)) if self.location.exists() else late
+
+    def carry_to(self, folder: Location, folded: DataFrame | None = None) -> None:
+        """Store these versions in another input folder, with those of newly `folded` deliveries."""
+        if folded is None and not self.location.exists():
+            return
+        rows = self.read()
+        if folded is not None:
+            rows = latest_deliveries(rows.unionByName(folded.select(*self.schema.names)))
+        FoldedVersions(folder).location.publish(self.layout.writer(rows, self.keys).parquet)
+
+
 class BookStore:
     """An order book that takes late snapshots without ever being rewritten.
 

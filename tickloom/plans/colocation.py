@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.late import FoldedVersions
 from tickloom.plans import tick_features
 from tickloom.plans.splits import stack
 from tickloom.session import shuffle_partitions, side_by_side
@@ -36,6 +37,7 @@ def _colocated(
             save(rows, place)
 
     side_by_side(data.spark, store, names)
+    FoldedVersions(data.folder).carry_to(folder)
     return MarketData(data.spark, folder.uri)
 
 

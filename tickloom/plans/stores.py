@@ -16,7 +16,7 @@ from tickloom.operators.buckets import bucket_summary
 from tickloom.operators.features import feature_table, feature_vector
 from tickloom.operators.feeds import BOOK, FEEDS, VOLATILITY_FEATURES, feature_names
 from tickloom.operators.joins import distinct_stocks, restrict_to_buckets, restrict_to_stocks
-from tickloom.operators.late import BookStore, FeatureTable, newer_deliveries
+from tickloom.operators.late import BookStore, FeatureTable, FoldedVersions, newer_deliveries
 from tickloom.plans.splits import FEATURE_STORE_COMPLETE, listed_statistics, read_feature_store
 from tickloom.schema import (
     BOOK_SCHEMA,
@@ -61,7 +61,7 @@ def merge_late_book_ticks(
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
     store = BookStore(folder / "book", data.book("train"), layout)
-    store.upsert(data.table("book_late"))
+    store.upsert(FoldedVersions(data.folder).pending(data.table("book_late")))
     return store.read().drop("received_at")
 
 
@@ -74,7 +74,8 @@ def refresh_book_features(
     so far or only new ones. Only its buckets are summarised again.
     """
     data = MarketData(spark, data_dir)
-    book, late = data.book("train"), data.table("book_late").where(in_bucket())
+    book = data.book("train")
+    late = FoldedVersions(data.folder).pending(data.table("book_late").where(in_bucket()))
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
     table = FeatureTable(folder / "book_features", [BOOK], layout, has_late_ticks=BOOLEAN)
     standing = KeyedTable(folder / "late_ticks", LATE_BOOK_SCHEMA, TICK, layout)

@@ -205,7 +205,8 @@ def stream_late_tick_upsert(
     schema = struct(BUCKET_SCHEMA, replaced=LONG, added=LONG, rv_before=DOUBLE, rv_after=DOUBLE)
     revisions = KeyedTable(folder / "revisions", schema, BUCKET, Layout(layout.time_ids))
 
-    def apply(deliveries: DataFrame, label: str) -> None:
+    def apply(arrived: DataFrame, label: str) -> None:
+        deliveries = late.FoldedVersions(data.folder).pending(arrived)
         store.upsert(deliveries)
         original = store.initial.matching(deliveries).select(*BEST_QUOTES)
         delivered = store.corrections(deliveries).select(*BEST_QUOTES)
