@@ -6,13 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
 from pytest import approx
 
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows, count_trees, model_of
 from tickloom.models.forecasts import with_held_out_forecast
+from tickloom.models.growth import Grower
 from tickloom.models.pruning import Node, best_splits
 from tickloom.models.refit import RefitSettings, refit_leaves
 from tickloom.models.validation import RmspeEvaluator
@@ -65,14 +65,14 @@ def steps(data) -> list:
 
 @pytest.fixture
 def fits(monkeypatch) -> list:
-    """Gains an element whenever MLlib grows a tree."""
-    grown, fit = [], RandomForestRegressor.fit
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *args: grown.append(1) or fit(*args))
+    """Gains an element whenever a tree is grown."""
+    grown, fit = [], Grower.fit
+    monkeypatch.setattr(Grower, "fit", lambda *args: grown.append(1) or fit(*args))
     return grown
 
 
 def test_exported_nodes_forecast_like_the_fitted_trees(steps):
-    """The errors come from the leaves in which MLlib puts the rows, and these from a plain walk."""
+    """The errors come from the leaves in which the binned rows end, and these from a plain walk."""
     forecasts = np.zeros(len(ROWS))
     targets, folds = (np.array([row[name] for row in ROWS]) for name in ("target", "fold"))
     for step in steps:
