@@ -1,6 +1,8 @@
 """Disguised abuse is restored and caught. The insults and their disguises are made up."""
 
+import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -54,3 +56,23 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "idiot"), (2, None)])
     unwary = fit_toxicity(docs, corpora.table(spark, [(1, 0), (2, 0)], LABELS))
     assert drop_toxic(docs, unwary).count() == 2
+
+
+def test_every_labelled_document_is_counted(spark):
+    docs = spark.range(30_000, numPartitions=2).selectExpr(
+        "id AS doc_id", "int(id % 100 = 0) AS toxic", "if(id % 100 = 0, 'idiot', 'kind') AS text"
+    )
+    fitted = fit_toxicity(docs.drop("toxic"), docs.drop("text"), ToxicitySettings(steps=0))
+    assert sum(fitted.grams["count"].to_pylist()) == 300 * len("idiot ") + 29_700 * len("kind ")
+    assert fitted.bias == pytest.approx(math.log(300.5 / 29_701))
+
+
+def test_the_regression_is_the_same_when_spark_sums_its_steps(spark):
+    texts = ["kind", "kind words", "idiot", "loser idiot", "kind"] * 40
+    labels = [(doc_id, int("idiot" in text)) for doc_id, text in enumerate(texts)]
+    tables = documents(spark, enumerate(texts)), corpora.table(spark, labels, LABELS)
+    settings = ToxicitySettings(steps=4)
+    fetched = fit_toxicity(*tables, settings)
+    summed = fit_toxicity(*tables, replace(settings, local_entries=0))
+    assert fetched.weights.any() and list(summed.terms) == list(fetched.terms)
+    assert [summed.bias, *summed.weights] == pytest.approx([fetched.bias, *fetched.weights])

@@ -23,7 +23,7 @@ from tickloom.llm import batches
 from tickloom.llm.batches import list_array, owners, python_texts, run_sums
 from tickloom.llm.character_model import count_grams
 from tickloom.llm.deobfuscation import Restorer
-from tickloom.llm.tables import releasing_shuffles, stored_briefly, whole_text
+from tickloom.llm.tables import broadcast_if_small, releasing_shuffles, stored_briefly, whole_text
 
 _STEM_LETTERS = (4, 5)
 # The decoder takes as many steps as its longest lane has, so it is given much text at once.
@@ -32,14 +32,18 @@ _map_texts = partial(batches.map_texts, piece_bytes=1 << 21)
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model is fitted on at most `max_examples` labelled documents, picked by a hash of the id.
+    """How the model is fitted. It learns from every labelled document.
 
     It keeps all their character n-grams, and every term that is `min_lift` times as common in toxic
     documents as in clean ones, with a G statistic of `min_evidence` (p < 0.0001).
     `shrinkage` is the L2 penalty on the summed log loss.
+
+    Documents with the same terms and mark make one counted pattern. Patterns of up to
+    `local_entries` numbers in all are fetched for the regression; with more, each of its steps is
+    summed by Spark. No result depends on that.
     """
 
-    max_examples: int = 25_000
+    local_entries: int = 2_000_000
     min_lift: float = 4.0
     min_evidence: float = 15.14
     shrinkage: float = 0.05
@@ -135,12 +139,22 @@ class ToxicityModel:
         return _map_texts(text, start_task, "double")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _marks(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per labelled id of `docs`: whether it is `toxic`, and whether it is `repeated`."""
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    usable = marks.dropna().join(docs.select("doc_id").distinct(), "doc_id")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
-    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    ids = docs.groupBy("doc_id").agg(F.expr("count(*) > 1 AS repeated"))
+    return marks.dropna().join(ids, "doc_id")
+
+
+def _examples(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """One text for each of the stored `marks`. Only the texts of repeated ids are grouped."""
+    texts = docs.select("doc_id", whole_text())
+    single, repeated = marks.where("NOT repeated"), marks.where("repeated")
+    examples = texts.join(broadcast_if_small(single), "doc_id").select("toxic", "text")
+    if repeated.isEmpty():
+        return examples
+    versions = texts.join(broadcast_if_small(repeated), "doc_id").groupBy("doc_id", "toxic")
+    return examples.unionByName(versions.agg(F.max("text").alias("text")).drop("doc_id"))
 
 
 def _term_counts(examples: DataFrame, grams: pa.Table) -> DataFrame:
@@ -166,19 +180,44 @@ def _telling_terms(counts: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     return best.select("term").toArrow()["term"].to_numpy()
 
 
-def _regress(patterns: pa.Table, n_terms: int, settings: ToxicitySettings) -> np.ndarray:
-    """The bias, then non-negative weights, by projected RMSProp on counted `patterns` of terms."""
-    present = patterns["present"].combine_chunks()
-    toxic, counts = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
+def _loss_gradient(values: np.ndarray, patterns: pa.RecordBatch) -> np.ndarray:
+    """The gradient of the log loss on counted `patterns`, at the bias and weights in `values`."""
+    present = patterns["present"]
+    present = list_array(batches.offsets_of(present.value_lengths().to_numpy()), present.flatten())
+    toxic, counts = patterns["toxic"].to_numpy(zero_copy_only=False), patterns["count"].to_numpy()
+    errors = counts * (_chances(present, values[1:], values[0]) - toxic)
+    pattern, term = owners(present.offsets.to_numpy()), present.values.to_numpy()
+    return np.append(errors.sum(), np.bincount(term, errors[pattern], len(values) - 1))
+
+
+def _summed_gradient(patterns: DataFrame, values: np.ndarray) -> np.ndarray:
+    """`_loss_gradient` over a table of any size. Only one sum per weight is fetched."""
+
+    def add_up(held: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(partial(_loss_gradient, values), held), np.zeros(len(values)))
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "slope": total[places]})
+
+    slopes = patterns.mapInArrow(add_up, "place long, slope double").groupBy("place").sum("slope")
+    places, sums = (column.to_numpy() for column in slopes.toArrow().columns)
+    return np.bincount(places, sums, len(values))
+
+
+def _regress(patterns: DataFrame, n_terms: int, settings: ToxicitySettings) -> np.ndarray:
+    """The bias, then non-negative weights, by projected RMSProp on stored, counted `patterns`."""
+    totals = ("sum(if(toxic, count, 0))", "sum(if(toxic, 0, count))", "sum(1 + size(present))")
+    n_toxic, n_clean, entries = (total or 0 for total in patterns.selectExpr(*totals).first())
     values, squares = np.zeros(1 + n_terms), np.zeros(1 + n_terms)
-    values[0] = np.log((counts @ toxic + 0.5) / (counts @ ~toxic + 1))
+    values[0] = np.log((n_toxic + 0.5) / (n_clean + 1))
     if not n_terms:
         return values
-    pattern, term = owners(present.offsets.to_numpy()), present.values.to_numpy()
+    if entries <= settings.local_entries:
+        (fetched,) = patterns.orderBy("present", "toxic").toArrow().combine_chunks().to_batches()
+        loss_gradient = partial(_loss_gradient, patterns=fetched)
+    else:
+        loss_gradient = partial(_summed_gradient, patterns)
     for rate in np.linspace(0.5, 0, settings.steps):
-        errors = counts * (_chances(present, values[1:], values[0]) - toxic)
-        penalty = settings.shrinkage * values[1:]
-        gradient = np.append(errors.sum(), np.bincount(term, errors[pattern], n_terms) + penalty)
+        gradient = loss_gradient(values) + np.append(0, settings.shrinkage * values[1:])
         squares = 0.9 * squares + gradient**2
         values -= rate * gradient / np.sqrt(squares + 1e-12)
         values[1:] = np.maximum(values[1:], 0)
@@ -195,10 +234,8 @@ def fit_toxicity(
     whole. Unless both kinds of document are present, every text gets the same score, below 0.5 if
     none is toxic. Other columns are ignored.
     """
-    with (
-        releasing_shuffles(docs.sparkSession),
-        stored_briefly(_examples(docs, labels, settings.max_examples)) as examples,
-    ):
+    with releasing_shuffles(docs.sparkSession), stored_briefly(_marks(docs, labels)) as marks:
+        examples = _examples(docs, marks)
         grams = count_grams(examples)
         with stored_briefly(_term_counts(examples, grams)) as counts:
             terms = _telling_terms(counts, settings)
@@ -206,8 +243,8 @@ def fit_toxicity(
             "text", lambda: partial(_known_terms, Restorer(grams), pd.Index(terms)), "array<long>"
         )
         patterns = examples.select(present.alias("present"), "toxic").groupBy("present", "toxic")
-        ordered = patterns.count().orderBy("present", "toxic").limit(settings.max_examples)
-        bias, *weights = _regress(ordered.toArrow(), len(terms), settings)
+        with stored_briefly(patterns.count()) as counted:
+            bias, *weights = _regress(counted, len(terms), settings)
     return ToxicityModel(grams, terms, np.array(weights), bias)
 
 
