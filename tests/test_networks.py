@@ -88,3 +88,18 @@ def test_training_keeps_the_best_epoch_however_weights_are_averaged(spark):
     assert min(errors) < 0.5 * brute_force.best_constant_rmspe(target)
     assert len(errors) == np.argmin(errors) + 1 + settings.patience
     assert np.array(tree_curve) == approx(np.array(curve[:2]), rel=1e-3)
+
+
+def test_an_epoch_fetches_one_set_of_weights_per_fold_however_many_shards(spark, monkeypatch):
+    rows = spark.range(120).selectExpr(
+        "0L AS stock_id",
+        "id AS time_id",
+        "int(id % 5 + 1) AS fold",
+        "(1 + id % 7) / 1e3 AS target",
+        "0 AS stock_id_idx",
+        "array(id % 7 / 7) AS features",
+    )
+    fetched, fetch = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda x: fetched.append(fetch(x)) or fetched[-1])
+    list(train_folds(rows, 6, [3], EmbeddingDesign(1, 1), DescentSettings(max_epochs=1)))
+    assert [table["trained"].to_pylist() for table in fetched] == [[96], [96]]
