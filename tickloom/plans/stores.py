@@ -35,6 +35,7 @@ from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.outputs import Folder, by_stock, output_folder
 from tickloom.sources.partitioned import BY_STOCK, BY_TIME, ONE_FOLDER, Layout
 from tickloom.sources.storage import Location
+from tickloom.sources.task_sizes import small_tasks
 
 _CHOSEN_SCHEMA = struct(REQUEST_SCHEMA, features=DOUBLES)
 
@@ -60,8 +61,9 @@ def merge_late_book_ticks(
     """
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
-    store = BookStore(folder / "book", data.book("train"), layout)
-    store.upsert(FoldedVersions(data.folder).pending(data.table("book_late")))
+    with small_tasks(data.locate("book_train"), data.locate("book_late")):
+        store = BookStore(folder / "book", data.book("train"), layout)
+        store.upsert(FoldedVersions(data.folder).pending(data.table("book_late")))
     return store.read().drop("received_at")
 
 
