@@ -4,13 +4,14 @@ import pytest
 
 from tests import markets
 from tests.markets import quote
-from tickloom.plans import stores
+from tickloom.plans import compaction, stores
 from tickloom.sources import task_sizes
 from tickloom.sources.storage import Location
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 JOBS = [
     stores.merge_late_book_ticks,
+    compaction.compact_market,
 ]
 
 

@@ -16,6 +16,7 @@ from tickloom.session import side_by_side
 from tickloom.sources.inputs import TABLES, MarketData
 from tickloom.sources.outputs import Folder, output_folder, save, save_by_stock
 from tickloom.sources.storage import Location, materialized
+from tickloom.sources.task_sizes import small_tasks
 
 _TICK_TABLES = ("book_train", "book_test", "trade_train", "trade_test")
 
@@ -63,7 +64,10 @@ def compact_market(
         else:
             save(rows.limit(0) if name == "book_late" and "book_train" in names else rows, place)
 
-    with materialized(latest_deliveries(versions.pending(_deliveries(data, stored)))) as standing:
+    with (
+        small_tasks(*map(data.locate, TABLES)),
+        materialized(latest_deliveries(versions.pending(_deliveries(data, stored)))) as standing,
+    ):
         side_by_side(spark, lambda name: store(name, standing), names)
     compacted = MarketData(spark, folder.uri)
     return stack("source", {n: _totals(compacted, n) for n in names if n in _TICK_TABLES})
