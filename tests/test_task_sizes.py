@@ -7,11 +7,13 @@ from tests.markets import quote
 from tickloom.plans import compaction, stores
 from tickloom.sources import task_sizes
 from tickloom.sources.storage import Location
+from tickloom.streaming import ticks
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 JOBS = [
     stores.merge_late_book_ticks,
     compaction.compact_market,
+    ticks.stream_late_tick_upsert,
 ]
 
 

@@ -23,6 +23,7 @@ from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.outputs import Folder, output_folder
 from tickloom.sources.partitioned import BY_STOCK, BY_TIME, GrowingTable, Layout
 from tickloom.sources.storage import Location, cached
+from tickloom.sources.task_sizes import small_tasks
 from tickloom.streaming.micro_batches import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -201,7 +202,8 @@ def stream_late_tick_upsert(
     """
     data = MarketData(spark, data_dir)
     folder = output_folder(spark, output_dir, inputs=data.fingerprint("book_train"), layout=layout)
-    store = late.BookStore(folder / "book", data.book("train"), layout)
+    with small_tasks(data.locate("book_train")):
+        store = late.BookStore(folder / "book", data.book("train"), layout)
     schema = struct(BUCKET_SCHEMA, replaced=LONG, added=LONG, rv_before=DOUBLE, rv_after=DOUBLE)
     revisions = KeyedTable(folder / "revisions", schema, BUCKET, Layout(layout.time_ids))
 
@@ -213,5 +215,6 @@ def stream_late_tick_upsert(
         with cached(original):
             revisions.upsert(label, lambda: _revisions(original, delivered))
 
-    run_stream(read_stream(data, "book_late", pace).where(in_bucket()), folder, pace, apply)
+    with small_tasks(data.locate("book_train"), data.locate("book_late")):
+        run_stream(read_stream(data, "book_late", pace).where(in_bucket()), folder, pace, apply)
     return revisions.read()
