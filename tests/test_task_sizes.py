@@ -14,6 +14,7 @@ JOBS = [
     stores.merge_late_book_ticks,
     compaction.compact_market,
     ticks.stream_late_tick_upsert,
+    ticks.stream_market_volatility,
 ]
 
 

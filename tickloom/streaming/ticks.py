@@ -116,7 +116,8 @@ def stream_market_volatility(
         market = per_bucket.matching(arrived, ["time_id"])
         per_time.upsert(label, lambda: buckets.aggregate(market, ["time_id"], statistics))
 
-    run_stream(quotes, folder, pace, restate)
+    with small_tasks(MarketData(spark, data_dir).locate(f"book_{split}")):
+        run_stream(quotes, folder, pace, restate)
     return per_time.read()
 
 
