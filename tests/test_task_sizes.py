@@ -15,6 +15,7 @@ JOBS = [
     compaction.compact_market,
     ticks.stream_late_tick_upsert,
     ticks.stream_market_volatility,
+    ticks.stream_realized_volatility,
 ]
 
 

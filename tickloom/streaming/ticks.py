@@ -46,7 +46,8 @@ def stream_book_landing(
         landed.add_new(valid_rows(rows))
         quarantine.add_new(rows.where(~in_bucket()))
 
-    run_stream(book, folder, pace, land)
+    with small_tasks(MarketData(spark, data_dir).locate(name)):
+        run_stream(book, folder, pace, land)
     return landed.read()
 
 
@@ -86,7 +87,8 @@ def stream_realized_volatility(
     quotes = _best_quotes(spark, data_dir, split, pace)
     folder = output_folder(spark, output_dir, tracks="volatility", split=split, layout=layout)
     table = _volatility_table(folder, layout)
-    run_stream(quotes, folder, pace, partial(_restate_volatility, table))
+    with small_tasks(MarketData(spark, data_dir).locate(f"book_{split}")):
+        run_stream(quotes, folder, pace, partial(_restate_volatility, table))
     return table.read()
 
 
@@ -140,7 +142,8 @@ def stream_trade_stats(
         measured = TRADE.measure(_whole_buckets(arrived, folder / "trades", layout))
         table.upsert(label, lambda: buckets.bucket_stats(measured, TRADE))
 
-    run_stream(trades, folder, pace, restate)
+    with small_tasks(MarketData(spark, data_dir).locate(f"trade_{split}")):
+        run_stream(trades, folder, pace, restate)
     return table.read()
 
 
@@ -176,7 +179,8 @@ def stream_feature_table(
         parts = side_by_side(spark, partial(summary_parts, both), FEEDS)
         table.upsert(label, lambda: buckets.merge_parts(*parts))
 
-    run_stream(book.unionByName(trades, allowMissingColumns=True), folder, pace, restate)
+    with small_tasks(*(data.locate(f"{feed.name}_{split}") for feed in FEEDS)):
+        run_stream(book.unionByName(trades, allowMissingColumns=True), folder, pace, restate)
     return table.read().where(HAS_BOOK_TICKS).select(*BUCKET, feature_vector(FEEDS))
 
 
