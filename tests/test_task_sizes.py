@@ -4,7 +4,7 @@ import pytest
 
 from tests import markets
 from tests.markets import quote
-from tickloom.plans import compaction, stores
+from tickloom.plans import compaction, ingestion, stores
 from tickloom.sources import task_sizes
 from tickloom.sources.storage import Location
 from tickloom.streaming import ticks
@@ -16,6 +16,7 @@ JOBS = [
     ticks.stream_late_tick_upsert,
     ticks.stream_market_volatility,
     ticks.stream_realized_volatility,
+    ingestion.ingest_book_ticks,
 ]
 
 

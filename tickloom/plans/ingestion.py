@@ -16,6 +16,7 @@ from tickloom.session import side_by_side
 from tickloom.sources.csv import write_csv
 from tickloom.sources.inputs import BUCKET_LISTS, CSV_NAMES, TRAIN_TABLES, MarketData
 from tickloom.sources.outputs import Folder, claim, output_folder, save, save_by_stock
+from tickloom.sources.task_sizes import small_tasks
 
 TICK_TABLES = ("book_train", "book_test", "trade_train", "trade_test")
 
@@ -43,7 +44,8 @@ def _ingest(data: MarketData, output_dir: Folder, feed: str, **landed_totals: st
             .selectExpr("stock_id", "rows_read", repeated, "rejected_rows", *kept)
         )
 
-    return both_splits(data.spark, land)
+    with small_tasks(*(data.locate(f"{feed}_{split}") for split in SPLITS)):
+        return both_splits(data.spark, land)
 
 
 def ingest_book_ticks(spark: SparkSession, data_dir: str, output_dir: Folder = None) -> DataFrame:
