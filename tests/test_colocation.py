@@ -5,6 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from tests import markets
 from tests.compare import assert_same_rows, executed_plan, run_sql
 from tickloom.operators.features import feature_table
 from tickloom.plans import colocation, scoring, scoring_sql, splits, tick_features
@@ -49,3 +50,13 @@ def test_a_shard_is_one_sorted_file(stored):
 def test_the_folder_serves_a_whole_job(spark, odd_dir, stored):
     expected = run_sql(scoring_sql.SCORE_BOOSTED_TREES, odd_dir)
     assert_same_rows(scoring.score_boosted_trees(spark, stored), expected)
+
+
+def test_one_shuffle_drops_copies_and_makes_the_shards(spark, tmp_path, monkeypatch):
+    data_dir = markets.write(tmp_path, {"book_train": [markets.quote(1, 1, 0)] * 2})
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+    noting = property(lambda rows: plans.append(executed_plan(rows)) or writer_of(rows))
+    monkeypatch.setattr(frame, "write", noting)
+    assert colocation.colocate_market(spark, data_dir).collect() == [("book_train", 1, 1)]
+    assert [plan.count("Exchange") for plan in plans] == [1]

@@ -32,7 +32,7 @@ def _colocated(
     def store(name: str) -> None:
         rows, place = data.table(name), folder / f"{name}.parquet"
         if _has_buckets(name):
-            save_colocated(rows.distinct(), place, shards)
+            save_colocated(rows, place, shards)
         else:
             save(rows, place)
 
