@@ -13,6 +13,7 @@ from tickloom.session import shuffle_partitions, side_by_side
 from tickloom.sources.colocated import MAX_SHARDS, save_colocated
 from tickloom.sources.inputs import BUCKET_LISTS, TABLES, MarketData
 from tickloom.sources.outputs import Folder, output_folder, save
+from tickloom.sources.task_sizes import TASK_BYTES
 
 
 def _has_buckets(name: str) -> bool:
@@ -42,7 +43,7 @@ def _colocated(
 
 
 def colocate_market(
-    spark: SparkSession, data_dir: str, output_dir: Folder = None, shard_bytes: int = 2**27
+    spark: SparkSession, data_dir: str, output_dir: Folder = None, shard_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """Copy an input folder so that a bucket's ticks and list entries share a shard number.
 
@@ -66,7 +67,7 @@ def colocated_feature_table(
     data_dir: str,
     output_dir: Folder = None,
     split: str = "train",
-    shard_bytes: int = 2**27,
+    shard_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """`feature_table` from the co-located tables in the output folder, stored first if absent."""
     names = [BUCKET_LISTS[split], f"book_{split}", f"trade_{split}"]
