@@ -13,10 +13,12 @@ import pytest
 from pytest import approx
 
 from tests import markets
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, executed_plan, run_sql
 from tests.markets import quote
 from tickloom.operators.feeds import BOOK
-from tickloom.operators.late import BookStore
+from tickloom.operators.joins import restrict_to_buckets
+from tickloom.operators.late import BookStore, overlaid
+from tickloom.operators.ticks import distinct_ticks
 from tickloom.plans import splits, stores, stores_sql
 from tickloom.schema import BOOK_SCHEMA, BUCKET, LABEL_SCHEMA, LATE_BOOK_SCHEMA
 from tickloom.sources.inputs import MarketData
@@ -168,3 +170,18 @@ def test_more_stocks_and_tails_change_no_chosen_feature(spark, tmp_path):
 def test_impossible_tails_are_refused(spark, odd_dir, tails):
     with pytest.raises(ValueError, match="distinct lengths"):
         stores.build_chosen_features(spark, odd_dir, tails=tails)
+
+
+def test_late_snapshots_are_laid_over_a_book_that_is_shuffled_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    market = {
+        "book_train": [quote(1, 1, 0), quote(1, 1, 5), quote(1, 1, 5), quote(1, 2, 0)],
+        "book_test": [quote(1, 1, 5, 2.0), quote(1, 1, 9, 3.0)],
+    }
+    data = MarketData(session, markets.write(tmp_path, market))
+    book, late = data.book("train"), data.book("test")
+    ticks = distinct_ticks(overlaid(restrict_to_buckets(book, late), late)).drop("previous")
+    # The late snapshots' buckets, seconds and rows take one shuffle each.
+    assert executed_plan(ticks).count("Exchange") == 1 + 3
+    assert sorted(ticks.collect()) == [quote(1, 1, 0), *market["book_test"]]

@@ -48,6 +48,17 @@ def in_arrival_order(book: DataFrame, late: DataFrame) -> DataFrame:
     return both.select(*book.columns, F.struct(*_VERSION).alias(SEQUENCE))
 
 
+def overlaid(book: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The book with the `delivered` snapshots in place of its own for their seconds.
+
+    Only buckets are joined, so a book that is partitioned by them is not shuffled again.
+    """
+    taken = delivered.groupBy(*BUCKET).agg(F.collect_set("seconds_in_bucket").alias("taken"))
+    is_kept = "array_contains(taken, seconds_in_bucket) IS NOT TRUE"
+    kept = book.join(taken, BUCKET, "left").where(is_kept).drop("taken")
+    return kept.unionByName(delivered.repartition(*BUCKET))
+
+
 def latest_deliveries(late: DataFrame) -> DataFrame:
     """Each tick's last version: the latest `received_at`, then the greatest `delivery_id`."""
     newest_first = Window.partitionBy(*TICK).orderBy(F.desc("received_at"), F.desc("delivery_id"))

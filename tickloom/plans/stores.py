@@ -16,7 +16,13 @@ from tickloom.operators.buckets import bucket_summary
 from tickloom.operators.features import feature_table, feature_vector
 from tickloom.operators.feeds import BOOK, FEEDS, VOLATILITY_FEATURES, feature_names
 from tickloom.operators.joins import distinct_stocks, restrict_to_buckets, restrict_to_stocks
-from tickloom.operators.late import BookStore, FeatureTable, FoldedVersions, newer_deliveries
+from tickloom.operators.late import (
+    BookStore,
+    FeatureTable,
+    FoldedVersions,
+    newer_deliveries,
+    overlaid,
+)
 from tickloom.plans.splits import FEATURE_STORE_COMPLETE, listed_statistics, read_feature_store
 from tickloom.schema import (
     BOOK_SCHEMA,
@@ -87,13 +93,13 @@ def refresh_book_features(
 
     def late_buckets() -> DataFrame:
         delivered = standing.matching(late).select(*BOOK_SCHEMA.names)
-        untouched = restrict_to_buckets(book, late).join(delivered, TICK, "left_anti")
-        return summary(untouched.unionByName(delivered), is_late=True)
+        return summary(overlaid(restrict_to_buckets(book, late), delivered), is_late=True)
 
     label = _delivery_label(data)
-    table.upsert("initial", lambda: summary(book, is_late=False))
-    standing.upsert(label, lambda: newer_deliveries(late, standing))
-    table.upsert(label, late_buckets)
+    with small_tasks(data.locate("book_train"), data.locate("book_late")):
+        table.upsert("initial", lambda: summary(book, is_late=False))
+        standing.upsert(label, lambda: newer_deliveries(late, standing))
+        table.upsert(label, late_buckets)
     return table.read().select(*BUCKET, "has_late_ticks", feature_vector([BOOK]))
 
 
