@@ -10,6 +10,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tickloom.models.binning import Bins
 from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows, count_trees, model_of
 from tickloom.models.forecasts import with_held_out_forecast
 from tickloom.models.growth import Grower
@@ -163,3 +164,12 @@ def test_a_block_of_trees_is_refitted_as_if_one_by_one(spark, data, steps, block
         for leaf in brute_force.refitted(trees, [r for r in ROWS if r["fold"] != fold], 0.3, 1e6)
     ]
     np.testing.assert_allclose(sorted(leaves.collect()), expected, rtol=0, atol=1e-14)
+
+
+def test_fits_on_shared_rows_bin_them_once_and_grow_the_same_trees(data, steps, monkeypatch):
+    binned, of_features = [], Bins.of_features
+    monkeypatch.setattr(Bins, "of_features", lambda bins: binned.append(1) or of_features(bins))
+    with data.shared(SETTINGS) as shared:
+        FoldFit(shared, 2, replace(SETTINGS, trees=1, max_depth=1)).all_steps()
+        in_few_tasks = FoldFit(shared, 1, replace(SETTINGS, trees=3), at_once=1000).all_steps()
+    assert len(binned) == 1 and in_few_tasks == steps[:3]

@@ -23,6 +23,8 @@ from tickloom.sources.storage import local_table, materialize
 
 EARLY_STOPPING = BoostingSettings(trees=100, learning_rate=0.15)
 
+_FITS_AT_ONCE = 10
+
 
 def boosted_trees_early_stopping(
     spark: SparkSession,
@@ -62,14 +64,15 @@ def tune_boosted_trees(
     """Cross-validate every tree depth with every feature share, and mark the best setting."""
     run = TrainingRun(spark, data_dir, feature_store=feature_store)
     grid = sorted(product(depths, feature_percents))
-    data = run.tree_rows(settings)
 
     def held_out_error(case: tuple[tuple[int, int], int]) -> float | None:
         (depth, percent), fold = case
         tried = replace(settings, max_depth=depth, feature_share=percent / 100)
-        return FoldFit(data, fold, tried).all_steps()[-1].valid_rmspe
+        return FoldFit(data, fold, tried, _FITS_AT_ONCE).all_steps()[-1].valid_rmspe
 
-    n_rows, errors = data.rows.count(), side_by_side(spark, held_out_error, product(grid, FOLDS))
+    with run.tree_rows(settings).shared(settings) as data:
+        errors = side_by_side(spark, held_out_error, product(grid, FOLDS), _FITS_AT_ONCE)
+    n_rows = data.rows.count()
     by_setting = [errors[start : start + N_FOLDS] for start in range(0, len(errors), N_FOLDS)]
     means = [fmean(error for error in folds if error is not None) for folds in by_setting]
     best = grid[means.index(min(means))]
