@@ -103,3 +103,11 @@ def test_an_epoch_fetches_one_set_of_weights_per_fold_however_many_shards(spark,
     monkeypatch.setattr(type(rows), "toArrow", lambda x: fetched.append(fetch(x)) or fetched[-1])
     list(train_folds(rows, 6, [3], EmbeddingDesign(1, 1), DescentSettings(max_epochs=1)))
     assert [table["trained"].to_pylist() for table in fetched] == [[96], [96]]
+
+
+def test_stock_indicators_get_no_gradient():
+    design = EmbeddingDesign(n_stocks=5, n_features=6)
+    _, weights, index, matrix = random_case(design)
+    grads = {name: np.zeros_like(array) for name, array in weights.items()}
+    assert design.forward(index, matrix, weights, grads)[1](np.ones(len(index))).size == 0
+    assert all(grad.any() for grad in grads.values())
