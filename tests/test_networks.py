@@ -105,8 +105,9 @@ def test_an_epoch_fetches_one_set_of_weights_per_fold_however_many_shards(spark,
     assert [table["trained"].to_pylist() for table in fetched] == [[96], [96]]
 
 
-def test_stock_indicators_get_no_gradient():
-    design = EmbeddingDesign(n_stocks=5, n_features=6)
+@pytest.mark.parametrize("kind", [EmbeddingDesign, FactorizedDesign])
+def test_stock_indicators_get_no_gradient(kind):
+    design = kind(n_stocks=5, n_features=6)
     _, weights, index, matrix = random_case(design)
     grads = {name: np.zeros_like(array) for name, array in weights.items()}
     assert design.forward(index, matrix, weights, grads)[1](np.ones(len(index))).size == 0
