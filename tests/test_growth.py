@@ -12,6 +12,7 @@ from pytest import approx
 from tickloom.models.binning import BinnedTree
 from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows
 from tickloom.models.pruning import Node
+from tickloom.models.splits import OfferedInputs, sums_by
 from tickloom.models.validation import training_layout
 
 NAMES = ["x", "y"]
@@ -75,3 +76,16 @@ def test_more_stocks_than_a_byte_holds_stay_apart(data):
     nodes = [Node(0, "category", "stock_id_idx", 0.0, [257], True, 1, 2), Node(1), Node(2)]
     leaves = BinnedTree.of(nodes, bins, NAMES).leaves(bins.codes(*batch.columns))
     assert list(leaves) == [1 if one in (257, None) else 2 for one in batch["stock"].to_pylist()]
+
+
+def test_histograms_equal_four_separate_counts_without_making_them(data, monkeypatch):
+    rng, width = np.random.default_rng(4), data.bins.width
+    codes, groups = rng.integers(width, size=(2, 500), dtype=np.uint8), rng.integers(3, size=500)
+    terms = rng.normal(size=(3, 500))
+    expected = [
+        np.hstack([sums_by(own[groups == k], width, terms[:, groups == k]) for own in codes])
+        for k in range(3)
+    ]
+    inputs = OfferedInputs(data.bins, NAMES, [0, 1], False, np.ones((2, width), bool))
+    monkeypatch.setattr("tickloom.models.splits.sums_by", None)
+    np.testing.assert_array_equal(inputs.histograms(codes, groups, 3, tuple(terms)), expected)
