@@ -11,6 +11,7 @@ from pytest import approx
 
 from tests import brute_force, markets
 from tests.compare import assert_same_rows, run_sql
+from tickloom.models.binning import Bins
 from tickloom.models.boosting import BoostingSettings
 from tickloom.models.descent import DescentSettings
 from tickloom.models.ensemble import SavedModels
@@ -191,3 +192,10 @@ def test_a_folds_own_labels_never_reach_its_forecasts(spark, signal_dir, store,
     assert_learned(honest.toPandas(), signal_dir)
     assert all(folds[row.stock_id, row.time_id]["fold"] == row.fold for row in honest.collect())
     assert_same_rows(*(rows.where("fold = 2").drop("target") for rows in (honest, tampered)))
+
+
+def test_the_five_folds_share_one_binning(spark, signal_dir, store, monkeypatch):
+    binned, of_features = [], Bins.of_features
+    monkeypatch.setattr(Bins, "of_features", lambda bins: binned.append(1) or of_features(bins))
+    training.train_boosted_trees(spark, signal_dir, None, store, replace(SMALL_TREES, trees=1))
+    assert len(binned) == 1
