@@ -13,6 +13,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tickloom.functions.matrices import keep_elements
 from tickloom.functions.normal import normal_quantile
 from tickloom.operators.feature_sets import ALL_FEATURES
 from tickloom.operators.folds import FOLD_SEEDS, hash_fold, shuffled_folds
@@ -148,3 +149,11 @@ def test_every_family_gets_folds_for_the_usable_rows(spark, odd_dir):
 def test_hashed_folds_by_hand(spark):
     buckets = local_table(spark, [(0, time) for time in range(1, 6)], BUCKET_SCHEMA)
     assert [row[0] for row in buckets.select(hash_fold()).collect()] == [2, 2, 2, 2, 4]
+
+
+def test_elements_are_kept_in_their_order_without_a_lambda(spark):
+    arrays = [([0.0, None, 2.0, 3.0, 4.0],), (None,)]
+    rows = local_table(spark, arrays, struct(features=DOUBLES))
+    kept = rows.select(keep_elements("features", list("abcde"), list("eab")))
+    assert [row[0] for row in kept.collect()] == [[0.0, None, 4.0], None]
+    assert "lambda" not in kept.columns[0]
