@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tickloom.models.binning import BinnedTree
+from tickloom.models.binning import BinnedTree, Bins
 from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows
 from tickloom.models.pruning import Node
 from tickloom.models.splits import OfferedInputs, sums_by
@@ -89,3 +89,17 @@ def test_histograms_equal_four_separate_counts_without_making_them(data, monkeyp
     inputs = OfferedInputs(data.bins, NAMES, [0, 1], False, np.ones((2, width), bool))
     monkeypatch.setattr("tickloom.models.splits.sums_by", None)
     np.testing.assert_array_equal(inputs.histograms(codes, groups, 3, tuple(terms)), expected)
+
+
+def test_features_added_per_stock_are_binned_without_the_others(spark, data, monkeypatch):
+    rows = data.rows.withColumn("stock_id", F.expr("time_id % 4"))
+    whole = F.expr("concat(features, array(if(stock_id < 3, stock_id / 2, NULL)))")
+    expected = TreeRows.of(rows.withColumn("features", whole), [*NAMES, "z"], SETTINGS)
+    widths, fit = [], Bins.fit
+    monkeypatch.setattr(Bins, "fit", lambda *args: widths.append(args[1]) or fit(*args))
+    per_stock = spark.range(3).selectExpr("id AS stock_id", "id / 2 AS z")
+    found = replace(data, rows=rows).extended(per_stock, ["z"], SETTINGS)
+    assert widths == [1] and found.names == expected.names
+    assert sorted(found.rows.collect()) == sorted(expected.rows.collect())
+    np.testing.assert_array_equal(found.bins.edges, expected.bins.edges)
+    assert list(found.bins.has_gaps) == list(expected.bins.has_gaps) == [False, False, True]

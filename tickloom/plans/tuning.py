@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.metrics import usable_target
 from tickloom.models.boosting import BoostingSettings, FoldFit, TreeRows, model_of
 from tickloom.models.forecasts import with_held_out_forecast
-from tickloom.operators.context import attach_context, context_stats
-from tickloom.operators.feature_sets import TREE_FEATURES, select_tree_inputs
+from tickloom.operators.context import context_stats
+from tickloom.operators.feature_sets import (
+    TREE_MOMENT_FEATURES,
+    TREE_STOCK_FEATURES,
+    moment_tree_inputs,
+)
 from tickloom.operators.folds import FOLDS, N_FOLDS, hash_fold
 from tickloom.plans.training_run import OUT_OF_FOLD, TrainingRun, cross_validated
 from tickloom.schema import BOOLEAN, DOUBLE, DOUBLES, INT, LONG, struct
@@ -109,17 +113,17 @@ def leak_free_cross_validation(
         rows = materialize(run.features.withColumn("fold", hash_fold(["time_id"])))
         time_stats = materialize(context_stats(rows, "time_id"))
         usable = rows.where(usable_target())
-        dictionary = run.dictionary
 
         def held_out(fold: int) -> DataFrame:
             stock_stats = context_stats(usable.where(f"fold != {fold}"), "stock_id")
-            extended = attach_context(usable, time_stats, stock_stats)
-            data = TreeRows.of(select_tree_inputs(extended, dictionary), TREE_FEATURES, settings)
-            forest = data.forest(model_of(FoldFit(data, fold, settings).all_steps()))
+            data = common.extended(materialize(stock_stats), TREE_STOCK_FEATURES, settings)
+            forest = data.forest(model_of(FoldFit(data, fold, settings, len(folds)).all_steps()))
             return with_held_out_forecast(data.rows.where(f"fold = {fold}"), {fold: forest})
 
         folds = [row.fold for row in usable.select("fold").distinct().take(N_FOLDS)]
         if len(folds) > 1:
+            inputs = moment_tree_inputs(usable, time_stats, run.dictionary)
+            common = TreeRows.of(inputs, TREE_MOMENT_FEATURES, settings)
             forecasts = reduce(DataFrame.union, side_by_side(spark, held_out, folds))
         else:
             forecasts = usable.withColumn("prediction", F.lit(None).cast("double"))
