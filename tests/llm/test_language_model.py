@@ -22,7 +22,7 @@ from tickloom.llm.language_model import (
     fit_language_model,
     score_documents,
 )
-from tickloom.llm.maxent import ClassTree, MaxEnt, Shape
+from tickloom.llm.maxent import ClassTree, MaxEnt, Shape, aligned_zeros
 from tickloom.llm.vocabulary import Vocabulary
 
 SETTINGS = LanguageModelSettings(Shape(weight_bits=17), steps=3, shared_words=200)
@@ -153,3 +153,10 @@ def test_repeated_words_get_leaves_and_a_language_stays_together(spark):
 
 def test_steps_grow_with_the_corpus():
     assert [LanguageModelSettings().steps_for(n) for n in (0, 10**6, 10**12)] == [1, 7, 70]
+
+
+def test_weights_and_sums_begin_on_a_cache_line():
+    for shape in [(16,), (1 << 17,), (1 << 20, 2)]:
+        zeros = aligned_zeros(*shape)
+        assert (zeros.shape, zeros.dtype, zeros.ctypes.data % 128) == (shape, np.float32, 0)
+        assert not zeros.any()

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm.batches import binary_array, offsets_of, owners, run_starts, run_sums
 from tickloom.llm.groups import map_groups
-from tickloom.llm.maxent import ClassTree, MaxEnt, Shape
+from tickloom.llm.maxent import ClassTree, MaxEnt, Shape, aligned_zeros
 from tickloom.llm.tables import Generations, stored, stored_briefly, whole_text
 from tickloom.llm.vocabulary import Vocabulary
 from tickloom.sources.storage import local_table
@@ -82,7 +82,9 @@ class LanguageModel:
 
 def _maxent(shape: Shape, shared: Broadcast) -> MaxEnt:
     masses, weights = shared.value
-    return MaxEnt(shape, ClassTree(masses), weights)
+    aligned = aligned_zeros(len(weights))
+    aligned[:] = weights
+    return MaxEnt(shape, ClassTree(masses), aligned)
 
 
 def _pieces(
@@ -127,8 +129,8 @@ def _task_sums(
 ) -> Iterator[pa.RecordBatch]:
     """The derivatives of a task's texts, which follow the shards of the weights in `rows`."""
     size = 1 << shape.weight_bits
-    maxent = MaxEnt(shape, ClassTree(masses.value), np.zeros(size, np.float32))
-    shards, sums = maxent.weights.reshape(_SHARDS, -1), np.zeros((size, 2), np.float32)
+    maxent = MaxEnt(shape, ClassTree(masses.value), aligned_zeros(size))
+    shards, sums = maxent.weights.reshape(_SHARDS, -1), aligned_zeros(size, 2)
     for batch in rows:
         n_shards = len(batch) - batch["shard"].null_count
         for shard, values in zip(batch["shard"][:n_shards].to_pylist(), batch["weights"]):

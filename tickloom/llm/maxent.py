@@ -11,6 +11,7 @@ feature of the history. With all weights at zero, this is the unigram model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +25,14 @@ _MIXER = np.uint64(0xD6E8FEB86659FD93)
 # Four successive choices find their weights in one cache line, which stays cached for a chunk.
 _LINE_LEVELS = 4
 _CHUNK_TOKENS = 8192
+_ALIGNMENT = 128
+
+
+def aligned_zeros(*shape: int) -> np.ndarray:
+    """Single-precision zeros that begin on a cache line, so that no line of weights spans two."""
+    n_bytes = math.prod(shape) * np.float32().nbytes
+    memory = np.zeros(n_bytes + _ALIGNMENT, np.uint8)
+    return memory[-memory.ctypes.data % _ALIGNMENT :][:n_bytes].view(np.float32).reshape(shape)
 
 
 @dataclass(frozen=True)
@@ -43,6 +52,16 @@ class Shape:
     class_levels: int = 7
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at `places` that are known to be in range, which NumPy then checks least."""
+    return values.take(places, mode="wrap")
+
+
+def _in_turn(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Subclasses in the order of their leaves, in which they are searched fastest."""
+    return np.column_stack([lower, upper]).ravel()
+
+
 class ClassTree:
     """The nested classes over leaves with positive `masses`. Cut `k` lies after leaf `k`."""
 
@@ -69,16 +88,15 @@ class ClassTree:
             self.following[way], self.codes[cut] = cut, code
             lower, upper = before[edge] - before[low], before[high] - before[edge]
             self.log_odds[cut] = np.log(upper / lower)
-            low, high = np.append(low, edge), np.append(edge, high)
+            low, high = _in_turn(low, edge), _in_turn(edge, high)
             left = code + code % (1 << _LINE_LEVELS)
-            way, code = np.append(2 * cut, 2 * cut + 1), np.append(left, left + 1)
+            way, code = _in_turn(2 * cut, 2 * cut + 1), _in_turn(left, left + 1)
             self.depths[low] = level
 
 
 class Choices(NamedTuple):
-    """One choice each of some `tokens`: the weights it uses, its logit, and the side taken."""
+    """One choice each of a chunk's first tokens: its weights, its logit, and the side taken."""
 
-    tokens: np.ndarray
     cells: np.ndarray
     logits: np.ndarray
     sides: np.ndarray
@@ -108,38 +126,54 @@ class MaxEnt:
                 contexts.append(context >> np.uint64(64 - shape.weight_bits))
         return np.array(contexts).view(np.int64)
 
-    def _choices(self, leaves: np.ndarray, offsets: np.ndarray) -> Iterator[Choices]:
-        tree, shape, all_contexts = self.tree, self.shape, self.contexts(leaves, offsets)
+    def _chunks(
+        self, leaves: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, Iterator[Choices]]]:
+        """The places of some tokens at a time, and their choices level by level."""
+        contexts = self.contexts(leaves, offsets)
         for first in range(0, len(leaves), _CHUNK_TOKENS):
-            depths = tree.depths[leaves[first : first + _CHUNK_TOKENS]]
+            depths = self.tree.depths.take(leaves[first : first + _CHUNK_TOKENS])
             # With the deepest first, the tokens still on their way are always a prefix.
             tokens = first + (-depths).argsort(kind="stable")
-            goals, contexts = leaves[tokens], all_contexts.take(tokens, axis=1)
-            cuts = np.full(len(tokens), tree.following[-1], np.int64)
-            for level, n in enumerate(len(tokens) - np.bincount(depths).cumsum()[:-1]):
-                if level == shape.class_levels:
-                    contexts = contexts[: len(shape.word_features)]
-                cuts = cuts[:n]
-                cells = contexts[:, :n] ^ (tree.codes.take(cuts) & (len(self.weights) - 1))
-                logits = self.weights.take(cells).sum(axis=0) + tree.log_odds.take(cuts)
-                sides = goals[:n] > cuts
-                yield Choices(tokens[:n], cells, logits, sides)
-                cuts = tree.following.take(2 * cuts + sides).astype(np.int64)
+            on_their_way = (len(tokens) - np.bincount(depths).cumsum()[:-1]).tolist()
+            goals = leaves.take(tokens).astype(np.int64)
+            yield tokens, self._choices(goals, contexts.take(tokens, axis=1), on_their_way)
+
+    def _choices(
+        self, goals: np.ndarray, contexts: np.ndarray, on_their_way: list[int]
+    ) -> Iterator[Choices]:
+        tree, shape = self.tree, self.shape
+        cuts = np.full(len(goals), tree.following[-1], np.int64)
+        for level, n in enumerate(on_their_way):
+            if level == shape.class_levels:
+                contexts = contexts[: len(shape.word_features)]
+            cuts = cuts[:n]
+            cells = contexts[:, :n] ^ (_take(tree.codes, cuts) & (len(self.weights) - 1))
+            logits = _take(self.weights, cells).sum(axis=0) + _take(tree.log_odds, cuts)
+            sides = goals[:n] > cuts
+            yield Choices(cells, logits, sides)
+            cuts = _take(tree.following, cuts + cuts + sides).astype(np.int64)
 
     def log10_chances(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's leaf, given the tokens before it in its text."""
         losses = np.zeros(len(leaves))
-        for tokens, _, logits, sides in self._choices(leaves, offsets):
-            against = logits * (1 - 2 * sides.astype(np.float32))
-            losses[tokens] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        for tokens, levels in self._chunks(leaves, offsets):
+            own = np.zeros(len(tokens))
+            for _, logits, sides in levels:
+                against = logits * (1 - 2 * sides.astype(np.float32))
+                own[: len(sides)] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+            losses[tokens] = own
         return -losses / np.log(10)
 
     def add_derivatives(self, leaves: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> None:
         """Add each weight's gradient and curvature of the log likelihood to its row of `sums`."""
         # Seen as complex numbers, both columns are added in one pass over memory.
         pairs = sums.view(np.complex64).ravel()
-        for _, cells, logits, sides in self._choices(leaves, offsets):
-            chances = (1 + np.tanh(logits / 2)) / 2
-            both = np.column_stack([sides - chances, chances * (1 - chances)]).view(np.complex64)
-            for feature_cells in cells:
-                np.add.at(pairs, feature_cells, both.ravel())
+        for _, levels in self._chunks(leaves, offsets):
+            # A chunk's weights are all read first, so the sums do not push them out of the cache.
+            for cells, logits, sides in list(levels):
+                chances = (1 + np.tanh(logits / 2)) / 2
+                both = np.empty(len(sides), np.complex64)
+                both.real, both.imag = sides - chances, chances * (1 - chances)
+                for feature_cells in cells:
+                    np.add.at(pairs, feature_cells, both)
