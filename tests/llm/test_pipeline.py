@@ -54,3 +54,12 @@ def test_columns_named_like_the_results_are_replaced(spark, empty_dir):
 
 def test_no_documents_give_no_rows(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
+def test_the_toxicity_stage_learns_from_every_training_label(spark, tmp_path, monkeypatch):
+    docs = spark.range(40_000, numPartitions=2).selectExpr("id AS doc_id", "'kind' AS text")
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "drop_toxic", lambda _, model: model)
+    model = corpus_pipeline.without_toxic(spark, docs, str(tmp_path))
+    n_training = docs.where("crc32(binary(string(doc_id))) % 5 != 0").count()
+    assert sum(model.grams["count"].to_pylist()) == n_training * len("kind ")
