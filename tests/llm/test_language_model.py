@@ -15,6 +15,8 @@ from pytest import approx
 from tests.compare import assert_same_rows
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import documents
+from tickloom.llm import maxent as maxent_module
+from tickloom.llm.batches import offsets_of
 from tickloom.llm.language_model import (
     LanguageModel,
     LanguageModelSettings,
@@ -117,6 +119,50 @@ def test_derivatives_equal_plain_sums_and_finite_differences(maxent):
     assert (ahead - behind) / 2 == approx(sums[:, 0] @ nudge, rel=1e-4)
 
 
+def random_maxent(n_leaves: int, spread: float) -> MaxEnt:
+    weights = np.random.default_rng(5).normal(0, spread, 1 << 17).astype(np.float32)
+    return MaxEnt(SETTINGS.shape, ClassTree(1 / np.arange(1, n_leaves + 1)), weights)
+
+
+def test_the_way_to_a_leaf_is_walked_once_for_all_its_tokens(monkeypatch):
+    maxent, take, steps = random_maxent(50, 0.3), maxent_module._take, []
+
+    def counting_take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        if values is maxent.tree.following:
+            steps.append(places.size)
+        return take(values, places)
+
+    monkeypatch.setattr(maxent_module, "_take", counting_take)
+    maxent.log10_chances(np.arange(20_000) % 50, np.array([0, 20_000]))
+    assert 0 < sum(steps) <= maxent.tree.depths.sum()
+
+
+@pytest.mark.parametrize("n_leaves, spread", [(1, 0.3), (50, 0.3), (50, 40.0)])
+def test_chunks_may_end_anywhere_and_odds_may_be_extreme(monkeypatch, n_leaves, spread):
+    maxent, rng = random_maxent(n_leaves, spread), np.random.default_rng(7)
+    texts = [(rng.zipf(1.3, n) % n_leaves).tolist() for n in (1, 2, 60, 1, 1, 3, 90, 5, 1)]
+    choices = [choice for text in texts for choice in plain_choices(maxent, text)]
+    plain, sums = (np.zeros((len(maxent.weights), 2), dtype) for dtype in ("f8", "f4"))
+    for cells, chance, side in choices:
+        np.add.at(plain, cells, [side - chance, chance * (1 - chance)])
+    in_double = replace(maxent, weights=maxent.weights.astype(float))
+    alone = [in_double.log10_chances(np.array(text), np.array([0, len(text)])) for text in texts]
+
+    monkeypatch.setattr(maxent_module, "_CHUNK_TOKENS", 5)
+    monkeypatch.setattr(maxent_module, "_HASHED_AT_ONCE", 4)
+    together = np.concatenate(texts), offsets_of(list(map(len, texts)))
+    maxent.add_derivatives(*together, sums)
+    np.testing.assert_allclose(sums, plain, atol=1e-4)
+    assert maxent.log10_chances(*together) == approx(np.concatenate(alone), rel=1e-5, abs=1e-6)
+
+
+def test_leaves_are_encoded_as_one_packed_value(spark, model):
+    leaves = model.vocabulary.leaves
+    own = {word: leaf for leaf, word in enumerate(leaves.words.to_pylist(), len(leaves.initials))}
+    packed = model.vocabulary.encode(documents(spark, [(1, "W1 w2")])).first().leaves
+    assert np.frombuffer(packed, np.int32).tolist() == [own[b"w1"], own[b"w2"], own[b""]]
+
+
 def test_familiar_order_is_likelier(spark, model):
     texts = [" ".join(CYCLE), " ".join(reversed(CYCLE))]
     forward, backward = sorted(score_documents(documents(spark, enumerate(texts)), model).collect())

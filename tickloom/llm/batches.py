@@ -15,8 +15,6 @@ PIECE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
-_ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def pieces[Rows: (pa.Array, pa.RecordBatch)](
@@ -180,8 +178,10 @@ class Words(NamedTuple):
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of bytes between ASCII white space, with A to Z in lower case."""
     data, offsets = flat_bytes(texts, before=b" ")
-    starts, ends = true_runs(_NOT_SPACE.take(data))
-    return Words(_ASCII_LOWER.take(data), starts, ends, np.searchsorted(starts, offsets))
+    starts, ends = true_runs((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+    is_upper = (data >= ord("A")) & (data <= ord("Z"))
+    lowered = data + is_upper.view(np.uint8) * (ord("a") - ord("A"))
+    return Words(lowered, starts, ends, np.searchsorted(starts, offsets))
 
 
 def letter_words(texts: list[str], is_letter: np.ndarray) -> Words:

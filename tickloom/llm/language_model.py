@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.llm.batches import binary_array, offsets_of, owners, run_starts, run_sums
+from tickloom.llm.batches import binary_array, flat_bytes, owners, run_starts, run_sums
 from tickloom.llm.groups import map_groups
 from tickloom.llm.maxent import ClassTree, MaxEnt, Shape, aligned_zeros
 from tickloom.llm.tables import Generations, stored, stored_briefly, whole_text
@@ -31,7 +31,7 @@ _SHARDS = 64
 _FAN_IN, _FAN_OUT = 64, 8
 _SHARDS_AT_ONCE = 8
 _FETCHES = 8
-_PIECE_TOKENS = 1 << 15
+_PIECE_TOKENS = 1 << 20
 _STATE = "shard long, weights binary, recent binary"
 _SHARD_SUMS = "part long, shard long, sums binary"
 _PARTIAL_SCORES = (
@@ -90,13 +90,15 @@ def _maxent(shape: Shape, shared: Broadcast) -> MaxEnt:
 def _pieces(
     rows: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Encoded rows, a few whole texts at a time, with all their leaves and each text's offset."""
+    """Encoded rows, some whole texts at a time, with all their leaves and each text's offset."""
     for batch in filter(len, rows):
-        leaves, offsets = batch["leaves"].flatten(), offsets_of(batch["leaves"].value_lengths())
+        packed, byte_offsets = flat_bytes(batch["leaves"])
+        leaves = packed.view(np.int32)
+        offsets = byte_offsets // leaves.itemsize
         firsts = run_starts(offsets[:-1] // _PIECE_TOKENS)
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             own = offsets[first : end + 1]
-            yield batch[first:end], leaves[own[0] : own[-1]].to_numpy(), own - own[0]
+            yield batch[first:end], leaves[own[0] : own[-1]], own - own[0]
 
 
 def _packed(shards: np.ndarray) -> pa.Array:
@@ -214,7 +216,8 @@ class _Training:
         return map_groups(both, ["shard"], update, _STATE, _SHARDS_AT_ONCE)
 
     def run(self, encoded: DataFrame) -> LanguageModel:
-        spark, settings, states = encoded.sparkSession, self.settings, Generations()
+        # Apart from their zeros, weights hardly compress, so a thorough codec is wasted on them.
+        spark, settings, states = encoded.sparkSession, self.settings, Generations("snappy")
         masses = spark.sparkContext.broadcast(self.vocabulary.leaves.masses)
         state = local_table(spark, [], StructType.fromDDL(_STATE))
         for step in range(settings.epochs * self.steps):

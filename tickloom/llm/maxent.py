@@ -14,17 +14,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.batches import owners, scramble
+from tickloom.llm.batches import run_starts, scramble
 
 _BEGIN = np.uint64(1 << 63)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 # Four successive choices find their weights in one cache line, which stays cached for a chunk.
 _LINE_LEVELS = 4
-_CHUNK_TOKENS = 8192
+_CHUNK_TOKENS = 4096
+_HASHED_AT_ONCE = 8192
 _ALIGNMENT = 128
 
 
@@ -57,6 +59,14 @@ def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
+def _earlier(symbols: np.ndarray, reach: int, starts: np.ndarray, distance: int) -> np.ndarray:
+    """What stands `distance` before each of `symbols[reach:]`, in texts that begin at `starts`."""
+    earlier = symbols[reach - distance : len(symbols) - distance].astype(np.uint64)
+    opening = np.add.outer(starts, np.arange(distance))
+    earlier[opening[(opening >= 0) & (opening < len(earlier))]] = _BEGIN
+    return earlier
+
+
 def _in_turn(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
     """Subclasses in the order of their leaves, in which they are searched fastest."""
     return np.column_stack([lower, upper]).ravel()
@@ -92,14 +102,35 @@ class ClassTree:
             left = code + code % (1 << _LINE_LEVELS)
             way, code = _in_turn(2 * cut, 2 * cut + 1), _in_turn(left, left + 1)
             self.depths[low] = level
+        self.ranks = np.empty(len(masses), np.int32)
+        self.ranks[self.depths.argsort(kind="stable")] = np.arange(len(masses))
+
+    def paths(self, leaves: np.ndarray) -> np.ndarray:
+        """The cuts on the way to some equally deep `leaves`, with a row for each level."""
+        cuts = np.empty((self.depths[leaves[0]], len(leaves)), np.int64)
+        cuts[:1] = self.following[-1]
+        for above, below in pairwise(cuts):
+            below[:] = _take(self.following, above + above + (leaves > above))
+        return cuts
+
+    def in_order(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of `leaves` by depth and leaf, and the offsets of the runs of equal ones."""
+        keys = _take(self.ranks, leaves).astype(np.int64) << 32 | np.arange(len(leaves))
+        keys.sort()
+        return keys & 0xFFFFFFFF, np.append(run_starts(keys >> 32), len(keys))
 
 
 class Choices(NamedTuple):
-    """One choice each of a chunk's first tokens: its weights, its logit, and the side taken."""
+    """All choices of some equally deep `tokens`, with a row for each level.
 
-    cells: np.ndarray
+    `cells` has each feature's places among the weights. `signs` are 1 where the lower side is
+    taken and -1 for the upper, so they turn the logits into log odds against the side taken.
+    """
+
+    tokens: np.ndarray
+    cells: list[np.ndarray]
     logits: np.ndarray
-    sides: np.ndarray
+    signs: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -110,58 +141,80 @@ class MaxEnt:
     tree: ClassTree
     weights: np.ndarray
 
+    def _hashed(self, feature: int, history: list[np.ndarray]) -> np.ndarray:
+        context = np.array([feature + 1], np.uint64)
+        for symbols in history:
+            context = scramble(context * _MIXER + symbols)
+        return context >> np.uint64(64 - self.shape.weight_bits)
+
     def contexts(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A hash of each feature, in rows, at each token. Word features come first."""
         shape, before = self.shape, self.tree.before
-        reach = max(map(max, shape.word_features + shape.class_features))
-        places = np.arange(len(leaves)) + reach * (owners(offsets) + 1)
-        classes = before[leaves] * (shape.classes / before[-1])
-        padded, contexts = np.full(places[-1] + 1, _BEGIN), []
-        for seen, features in ((leaves, shape.word_features), (classes, shape.class_features)):
-            padded[places] = seen
-            for distances in features:
-                context = np.array([len(contexts) + 1], np.uint64)
-                for distance in distances:
-                    context = scramble(context * _MIXER + padded[places - distance])
-                contexts.append(context >> np.uint64(64 - shape.weight_bits))
-        return np.array(contexts).view(np.int64)
-
-    def _chunks(
-        self, leaves: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, Iterator[Choices]]]:
-        """The places of some tokens at a time, and their choices level by level."""
-        contexts = self.contexts(leaves, offsets)
-        for first in range(0, len(leaves), _CHUNK_TOKENS):
-            depths = self.tree.depths.take(leaves[first : first + _CHUNK_TOKENS])
-            # With the deepest first, the tokens still on their way are always a prefix.
-            tokens = first + (-depths).argsort(kind="stable")
-            on_their_way = (len(tokens) - np.bincount(depths).cumsum()[:-1]).tolist()
-            goals = leaves.take(tokens).astype(np.int64)
-            yield tokens, self._choices(goals, contexts.take(tokens, axis=1), on_their_way)
-
-    def _choices(
-        self, goals: np.ndarray, contexts: np.ndarray, on_their_way: list[int]
-    ) -> Iterator[Choices]:
-        tree, shape = self.tree, self.shape
-        cuts = np.full(len(goals), tree.following[-1], np.int64)
-        for level, n in enumerate(on_their_way):
-            if level == shape.class_levels:
-                contexts = contexts[: len(shape.word_features)]
-            cuts = cuts[:n]
-            cells = contexts[:, :n] ^ (_take(tree.codes, cuts) & (len(self.weights) - 1))
-            logits = _take(self.weights, cells).sum(axis=0) + _take(tree.log_odds, cuts)
-            sides = goals[:n] > cuts
-            yield Choices(cells, logits, sides)
-            cuts = _take(tree.following, cuts + cuts + sides).astype(np.int64)
+        features = shape.word_features + shape.class_features
+        reach = max(map(max, features))
+        contexts = np.empty((len(leaves), len(features)), np.uint32).T
+        padded = np.append(np.zeros(reach, leaves.dtype), leaves)
+        for first in range(0, len(leaves), _HASHED_AT_ONCE):
+            end = min(first + _HASHED_AT_ONCE, len(leaves))
+            words = padded[first : end + reach].astype(np.int64)
+            classes = (_take(before, words) * (shape.classes / before[-1])).astype(np.int64)
+            starts = offsets[slice(*offsets.searchsorted([first - reach, end]))] - first
+            for feature, distances in enumerate(features):
+                seen = words if feature < len(shape.word_features) else classes
+                history = [_earlier(seen, reach, starts, distance) for distance in distances]
+                contexts[feature, first:end] = self._hashed(feature, history)
+        return contexts
+
+    def _choices(self, leaves: np.ndarray, offsets: np.ndarray) -> Iterator[Choices]:
+        """The choices of all tokens, a chunk at a time.
+
+        Tokens are taken in the order of their leaves. So the way to a leaf is walked once for all
+        its tokens, and neighbours share the weights of their classes while those are cached.
+        """
+        tree, by_token = self.tree, self.contexts(leaves, offsets).T
+        tokens, runs = tree.in_order(leaves)
+        distinct = leaves[tokens[runs[:-1]]].astype(np.int64)
+        for low, high in pairwise([*run_starts(tree.depths[distinct]), len(distinct)]):
+            cuts = tree.paths(distinct[low:high])
+            codes = _take(tree.codes, cuts).astype(np.int64) & (len(self.weights) - 1)
+            signs = 1 - 2 * (distinct[low:high] > cuts).astype(np.float32)
+            ways = codes, _take(tree.log_odds, cuts), signs
+            edges = runs[low : high + 1]
+            for first in range(edges[0], edges[-1], _CHUNK_TOKENS):
+                end = min(first + _CHUNK_TOKENS, edges[-1])
+                left, right = edges.searchsorted([first + 1, end])
+                counts = np.diff(edges[left - 1 : right + 1].clip(first, end))
+                own = (values[:, left - 1 : right].repeat(counts, axis=1) for values in ways)
+                chunk = tokens[first:end]
+                contexts = by_token.take(chunk, axis=0).T.astype(np.int64, order="C")
+                yield self._weighed(chunk, contexts, *own)
+
+    def _weighed(
+        self,
+        tokens: np.ndarray,
+        contexts: np.ndarray,
+        codes: np.ndarray,
+        log_odds: np.ndarray,
+        signs: np.ndarray,
+    ) -> Choices:
+        n_words, first_codes = len(self.shape.word_features), codes[: self.shape.class_levels]
+        cells = [context ^ codes for context in contexts[:n_words]]
+        cells += [context ^ first_codes for context in contexts[n_words:]]
+        logits = log_odds.astype(self.weights.dtype, copy=False)
+        for own in cells:
+            logits[: len(own)] += _take(self.weights, own)
+        return Choices(tokens, cells, logits, signs)
 
     def log10_chances(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's leaf, given the tokens before it in its text."""
         losses = np.zeros(len(leaves))
-        for tokens, levels in self._chunks(leaves, offsets):
-            own = np.zeros(len(tokens))
-            for _, logits, sides in levels:
-                against = logits * (1 - 2 * sides.astype(np.float32))
-                own[: len(sides)] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        for tokens, _, logits, signs in self._choices(leaves, offsets):
+            against = logits * signs
+            # One logarithm serves all choices of a token, unless their product overflows.
+            with np.errstate(over="ignore"):
+                own = np.log((1 + np.exp(against)).prod(axis=0), dtype=float)
+            if (is_huge := np.isinf(own)).any():
+                own[is_huge] = np.logaddexp(0, against[:, is_huge], dtype=float).sum(axis=0)
             losses[tokens] = own
         return -losses / np.log(10)
 
@@ -169,11 +222,12 @@ class MaxEnt:
         """Add each weight's gradient and curvature of the log likelihood to its row of `sums`."""
         # Seen as complex numbers, both columns are added in one pass over memory.
         pairs = sums.view(np.complex64).ravel()
-        for _, levels in self._chunks(leaves, offsets):
-            # A chunk's weights are all read first, so the sums do not push them out of the cache.
-            for cells, logits, sides in list(levels):
-                chances = (1 + np.tanh(logits / 2)) / 2
-                both = np.empty(len(sides), np.complex64)
-                both.real, both.imag = sides - chances, chances * (1 - chances)
-                for feature_cells in cells:
-                    np.add.at(pairs, feature_cells, both)
+        for _, cells, logits, signs in self._choices(leaves, offsets):
+            with np.errstate(over="ignore"):
+                chances = np.exp(np.multiply(logits, signs, out=logits), out=logits)
+            chances += 1
+            np.divide(1, chances, out=chances)
+            both = np.empty(chances.shape, np.complex64)
+            both.real, both.imag = signs * (chances - 1), chances * (1 - chances)
+            for own in cells:
+                np.add.at(pairs, own.ravel(), both[: len(own)].ravel())

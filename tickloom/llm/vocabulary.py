@@ -14,26 +14,42 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import flat_bytes, list_array, owners, pieces, run_sums, spaced_words
+from tickloom.llm.batches import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    owners,
+    pieces,
+    run_starts,
+    run_sums,
+    spaced_words,
+)
 from tickloom.llm.tables import most_frequent, stored
 from tickloom.llm.word_index import WordIndex
 
-_ENCODED = "leaves array<int>, log_counts double, rare array<binary>"
+_ENCODED = "leaves binary, log_counts double, rare array<binary>"
 _INITIAL = "int(conv(hex(rpad(word, 2)), 16, 10))"
+_SORTED_AT_ONCE = 1 << 14
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts' words, with the empty word as each text's end, and where each text starts."""
-    words = spaced_words(texts)
-    distinct = pa.concat_arrays([pa.array([b""]), words.spelled()]).dictionary_encode()
-    numbers = np.insert(distinct.indices.to_numpy()[1:], words.offsets[1:], 0)
-    offsets = words.offsets + np.arange(len(words.offsets))
+    spelled, n_words = [pa.array([b""])], []
+    for words in map(spaced_words, pieces([texts])):
+        spelled.append(words.spelled())
+        n_words.append(np.diff(words.offsets))
+    distinct = pa.concat_arrays(spelled).dictionary_encode()
+    offsets = offsets_of(np.concatenate(n_words))
+    numbers = np.insert(distinct.indices.to_numpy()[1:], offsets[1:], 0)
+    offsets += np.arange(len(offsets))
     return pa.DictionaryArray.from_arrays(numbers, distinct.dictionary), offsets
 
 
@@ -45,23 +61,29 @@ def _prefixes(words: pa.Array, n_bytes: int) -> np.ndarray:
     return digits @ 256 ** np.arange(n_bytes)[::-1]
 
 
-def _count_by_habitat(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(texts: pa.Array) -> pa.Table:
-        tokens, offsets = _tokens(texts)
-        pairs = owners(offsets) << 32 | tokens.indices.to_numpy()
-        pairs, counts = np.unique(pairs, return_counts=True)
-        text, word = np.divmod(pairs, 1 << 32)
-        most = np.maximum.reduceat(counts, text.searchsorted(np.arange(len(texts))))
-        top, habitats = counts == most[text], np.zeros(len(texts), np.int64)
-        np.maximum.at(habitats, text[top], _prefixes(tokens.dictionary.take(word[top]), 7))
-        columns = [tokens.dictionary.take(word), habitats[text], counts]
-        return pa.table(columns, ["word", "habitat", "count"])
+def _habitats(tokens: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
+    """The first bytes of the commonest word of each text at `offsets`; of several, the greatest."""
+    numbers = tokens.indices.to_numpy()[offsets[0] : offsets[-1]]
+    pairs, counts = np.unique(owners(offsets) << 32 | numbers, return_counts=True)
+    text, habitats = pairs >> 32, np.zeros(len(offsets) - 1, np.int64)
+    most = np.maximum.reduceat(counts, text.searchsorted(np.arange(len(habitats))))
+    top = np.flatnonzero(counts == most[text])
+    commonest = tokens.dictionary.take(pairs[top] & 0xFFFFFFFF)
+    np.maximum.at(habitats, text[top], _prefixes(commonest, 7))
+    return habitats
+
 
+def _count_by_habitat(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(rows, 1 << 24):
-        parts = pa.concat_tables(map(counted, pieces([batch["text"]])))
-        groups = parts.group_by(["word", "habitat"], use_threads=False)
-        totals = groups.aggregate([("count", "sum")])
-        yield from totals.rename_columns({"count_sum": "count"}).to_batches()
+        tokens, offsets = _tokens(batch["text"])
+        runs = pairwise([*run_starts(offsets[:-1] // _SORTED_AT_ONCE), len(batch)])
+        found = [_habitats(tokens, offsets[first : end + 1]) for first, end in runs]
+        habitats, numbers = np.unique(np.concatenate(found), return_inverse=True)
+        pairs = np.repeat(numbers << 32, np.diff(offsets))
+        pairs |= tokens.indices.to_numpy()
+        pairs, counts = np.unique(pairs, return_counts=True)
+        columns = [tokens.dictionary.take(pairs & 0xFFFFFFFF), habitats[pairs >> 32], counts]
+        yield pa.record_batch(columns, ["word", "habitat", "count"])
 
 
 @dataclass(frozen=True)
@@ -80,7 +102,7 @@ class Leaves:
 def _encode(leaves: Leaves, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index, n_shared = WordIndex(leaves.words), len(leaves.initials)
     log_counts = np.append(np.log10(leaves.masses[n_shared:]), 0.0)
-    for piece in pieces(rows, 1 << 20):
+    for piece in pieces(rows, 1 << 22):
         tokens, offsets = _tokens(piece["text"])
         places = index.find(tokens)
         found, rare = (places + n_shared).astype(np.int32), np.flatnonzero(places < 0)
@@ -88,7 +110,7 @@ def _encode(leaves: Leaves, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         found[rare] = leaves.initials[1:].searchsorted(_prefixes(spelled, 2), "right")
         yield (
             piece.drop_columns("text")
-            .append_column("leaves", list_array(offsets, found))
+            .append_column("leaves", binary_array(found, offsets * found.itemsize))
             .append_column("log_counts", pa.array(run_sums(log_counts[places], offsets)))
             .append_column("rare", list_array(rare.searchsorted(offsets), spelled))
         )
@@ -125,8 +147,9 @@ class Vocabulary:
     def encode(self, texts: DataFrame) -> DataFrame:
         """The rows with their tokens' `leaves` in place of a non-null `text`.
 
-        `rare` spells the tokens in shared leaves, and `log_counts` sums the log10 of the others'
-        add-one counts.
+        The leaves are 32-bit integers packed into one binary, which Spark moves and stores as a
+        whole. `rare` spells the tokens in shared leaves, and `log_counts` sums the log10 of the
+        others' add-one counts.
         """
         schema = f"{texts.drop('text').schema.toDDL()}, {_ENCODED}"
         return texts.mapInArrow(partial(_encode, self.leaves), schema)
