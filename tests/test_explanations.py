@@ -1,16 +1,20 @@
 """Contributions to tree forecasts and networks' reliance on features, against plain versions."""
 
 import json
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from tests import brute_force, markets
 from tests.compare import assert_same_rows
+from tickloom.models import reliance
 from tickloom.models.contributions import with_contributions
 from tickloom.models.ensemble import SavedModels
+from tickloom.models.layers import ACTIVATIONS, new_dense
 from tickloom.models.networks import EmbeddingDesign, Network
 from tickloom.models.reliance import feature_reliance
 from tickloom.models.trees import Forest
@@ -93,6 +97,59 @@ def test_a_constant_feature_has_no_increase(spark):
     assert varying.increase != 0
 
 
+def random_network(activation: str, hidden: tuple = (24, 40, 8), seed: int = 0) -> Network:
+    """A network for two stocks and three features."""
+    rng = np.random.default_rng(seed)
+    weights = new_dense(rng, "layer0", 2, 4)
+    for layer, shape in enumerate(pairwise((7, *hidden, 1)), start=1):
+        weights |= new_dense(rng, f"layer{layer}", *shape)
+    weights = {name: array + rng.normal(0, 0.05, array.shape) for name, array in weights.items()}
+    return Network(weights, ["identity", *[activation] * len(hidden), "sigmoid"])
+
+
+def random_inputs(n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Targets, stock indexes, and three features of which the first is constant."""
+    rng = np.random.default_rng(1)
+    matrix = np.column_stack([np.full(n_rows, 0.25), rng.normal(0, 0.3, (n_rows, 2))])
+    return rng.uniform(0.4, 0.8, n_rows), rng.integers(0, 2, n_rows), matrix
+
+
+def errors_by_scoring_again(networks, target, index, matrix) -> list[float]:
+    """The RMSPE as it is, then with each feature at its mean."""
+    held = [np.where(np.arange(3) == place, matrix.mean(axis=0), matrix) for place in range(-1, 3)]
+    forecasts = (np.mean([net.predict(index, x) for net in networks], axis=0) for x in held)
+    return [brute_force.rmspe(target, forecast) for forecast in forecasts]
+
+
+@pytest.mark.parametrize("hidden", [(), (24, 40, 8)])
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_only_rows_on_which_rounding_shows_take_double_precision(monkeypatch, activation, hidden):
+    networks, (target, index, matrix) = [random_network(activation, hidden)], random_inputs(2000)
+    target[[5, 1500]] = 0.01
+    in_double, exact = [], reliance.forecasts_without
+    monkeypatch.setattr(
+        reliance, "forecasts_without", lambda *given: in_double.append(given[2]) or exact(*given)
+    )
+    batch = pa.record_batch([target, index, matrix.tolist()], INPUT_SCHEMA.names)
+    squares = reliance._squared_errors(batch, networks, matrix.mean(axis=0), quick=True)
+    assert np.array_equal(np.vstack(in_double), matrix[[5, 1500]])
+    expected = errors_by_scoring_again(networks, target, index, matrix)
+    assert list(np.sqrt(squares / 2000)) == approx(expected, abs=1e-7)
+
+
+@pytest.mark.parametrize("least_target", [0.4, 1e-6])
+def test_reliance_on_many_rows_equals_scoring_again(spark, least_target):
+    networks = [random_network("silu"), random_network("selu", seed=1)]
+    target, index, matrix = random_inputs(12_000)
+    target[0] = least_target
+    rows = local_table(spark, zip(target.tolist(), index.tolist(), matrix.tolist()), INPUT_SCHEMA)
+    report = sorted(feature_reliance(rows, {"mixed": networks}, ["a", "b", "c"]).collect())
+    base, *held = errors_by_scoring_again(networks, target, index, matrix)
+    assert [row.base_rmspe for row in report] == approx([base] * 3, rel=1e-12)
+    assert [row.rmspe for row in report] == approx(held, abs=1e-7)
+    assert (report[0].n_rows, report[0].increase) == (12_000, 0.0)
+
+
 def test_without_requests_nothing_is_explained(spark, empty_dir):
     assert explanations.explain_tree_forecasts(spark, empty_dir).isEmpty()
 

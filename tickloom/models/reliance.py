@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.matrices import to_matrix, to_vector
 from tickloom.models.layers import ACTIVATIONS, dense
 from tickloom.models.networks import Network
+from tickloom.models.single_precision import ShiftedPasses
 from tickloom.operators.buckets import aggregate
 from tickloom.operators.joins import fetch_small
 from tickloom.schema import DOUBLE, LONG, STRING, struct
@@ -19,6 +20,11 @@ from tickloom.sources.storage import local_table
 
 # Few enough rows for a layer's outputs to stay in the processor's cache.
 _ROWS_AT_ONCE = 120
+_SINGLE_ROWS_AT_ONCE = 720
+# Single precision may move a row's relative error by `_TOLERANCE`. Roundings cancel out between
+# rows, so that an RMSPE over `_MANY_ROWS` or more moves by about a hundredth of that at most.
+_TOLERANCE = 4e-6
+_MANY_ROWS = 10_000
 
 _SUMS_SCHEMA = struct(family=STRING, feature=STRING, n_rows=LONG, base=DOUBLE, held=DOUBLE)
 
@@ -33,6 +39,11 @@ def feature_means(rows: DataFrame, width: int) -> np.ndarray:
     return to_vector(fetch_small(means, width, "features").sort_by("place")["mean"])
 
 
+def _first_sums(network: Network, stock_index: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    inputs = np.hstack([network.stock_codes(stock_index), matrix])
+    return dense(inputs, "layer1", network.weights, {})[0]
+
+
 def forecasts_without(
     network: Network, stock_index: np.ndarray, matrix: np.ndarray, means: np.ndarray
 ) -> np.ndarray:
@@ -48,22 +59,56 @@ def forecasts_without(
             x, _ = dense(x, f"layer{layer}", network.weights, {}, activation)
         return x[:, 0]
 
-    inputs = np.hstack([network.stock_codes(stock_index), matrix])
-    sums, _ = dense(inputs, "layer1", network.weights, {})
+    sums = _first_sums(network, stock_index, matrix)
     shifts = map(np.outer, (means - matrix).T, network.weights["layer1"][-len(means) :])
     return np.array([finish(sums), *(finish(sums + shift) for shift in shifts)])
 
 
+def _quick_forecasts(
+    networks: Sequence[Network], stock_index: np.ndarray, matrix: np.ndarray, means: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The networks' mean `forecasts_without`, and an estimate of each row's rounding error.
+
+    Only what a feature changes is computed in single precision. The unchanged forecast is known in
+    both precisions, which shows how much these networks lose on a row.
+    """
+    shifts = np.vstack([np.zeros(len(matrix)), (means - matrix).T])
+    forecasts, lost = np.zeros(shifts.shape), np.zeros(len(matrix))
+    for network in networks:
+        exact = network.predict(stock_index, matrix)
+        sums = _first_sums(network, stock_index, matrix)
+        slopes = np.vstack([np.zeros(sums.shape[1]), network.weights["layer1"][-len(means) :]])
+        with np.errstate(over="ignore", invalid="ignore"):
+            last_sums = ShiftedPasses(network).last_sums(sums, slopes, shifts)
+            rough, _ = ACTIVATIONS[network.activations[-1]](last_sums)
+            forecasts += exact + (rough - rough[0])
+            lost += np.square(rough[0] - exact)
+    least = np.finfo(np.float32).eps * np.abs(forecasts).max(axis=0)
+    return forecasts / len(networks), np.maximum(np.sqrt(lost), least) / len(networks)
+
+
+def _runs(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
 def _squared_errors(
-    batch: pa.RecordBatch, networks: Sequence[Network], means: np.ndarray
+    batch: pa.RecordBatch, networks: Sequence[Network], means: np.ndarray, quick: bool
 ) -> np.ndarray:
-    """The summed squared relative errors of the networks' mean `forecasts_without`."""
-    total = np.zeros(1 + len(means))
-    for start in range(0, len(batch), _ROWS_AT_ONCE):
-        run = batch.slice(start, _ROWS_AT_ONCE)
-        inputs = to_vector(run["stock_id_idx"]), to_matrix(run["features"]), means
+    """The summed squared relative errors of the networks' mean `forecasts_without`.
+
+    If `quick`, double precision is kept for rows where rounding would show, as with a tiny target.
+    """
+    index, target = to_vector(batch["stock_id_idx"]), to_vector(batch["target"])
+    matrix = to_matrix(batch["features"])
+    total, is_done = np.zeros(1 + len(means)), np.zeros(len(batch), bool)
+    for run in _runs(np.arange(len(batch) if quick else 0), _SINGLE_ROWS_AT_ONCE):
+        forecasts, rounding = _quick_forecasts(networks, index[run], matrix[run], means)
+        is_done[run] = is_close = rounding <= _TOLERANCE * target[run]
+        total += np.square(1 - forecasts[:, is_close] / target[run[is_close]]).sum(axis=1)
+    for run in _runs(np.flatnonzero(~is_done), _ROWS_AT_ONCE):
+        inputs = index[run], matrix[run], means
         forecasts = np.mean([forecasts_without(network, *inputs) for network in networks], axis=0)
-        total += np.square(1 - forecasts / to_vector(run["target"])).sum(axis=1)
+        total += np.square(1 - forecasts / target[run]).sum(axis=1)
     return total
 
 
@@ -73,17 +118,20 @@ def feature_reliance(
     """Per family and feature: `base_rmspe`, the `rmspe` with it at its mean, and the `increase`.
 
     `rows` have a positive `target`, a `stock_id_idx`, and the normalised `features` in the order
-    of the networks' inputs. They are read twice, for the means and for the errors, and a task
-    passes on only its sums. Without rows, `n_rows` is 0 and the errors are null.
+    of the networks' inputs. They are counted, then read for the means and for the errors, and a
+    task passes on only its sums. Without rows, `n_rows` is 0 and the errors are null.
+
+    From 10,000 rows on, what a feature changes is computed in single precision, which moves `rmspe`
+    and `increase` in about the eighth decimal place. `base_rmspe` always has double precision.
     """
-    means = feature_means(rows, len(features))
+    means, quick = feature_means(rows, len(features)), rows.count() >= _MANY_ROWS
     cases = list(product(families, features))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_rows, squares = 0, np.zeros((len(families), 1 + len(features)))
         for batch in batches:
             n_rows += len(batch)
-            squares += [_squared_errors(batch, networks, means) for networks in families.values()]
+            squares += [_squared_errors(batch, folds, means, quick) for folds in families.values()]
         base, held = squares[:, 0].repeat(len(features)), squares[:, 1:].ravel()
         columns = [*zip(*cases), [n_rows] * len(cases), base, held]
         yield pa.record_batch(columns, _SUMS_SCHEMA.names)
