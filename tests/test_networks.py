@@ -1,5 +1,6 @@
 """The network designs and their data-parallel training."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -8,9 +9,9 @@ from pytest import approx
 
 from tests import brute_force
 from tickloom.models.attentive import AttentiveDesign, sparsemax
-from tickloom.models.descent import DescentSettings, train_folds
+from tickloom.models.descent import DescentSettings, _LocalTrainer, _Rows, train_folds
 from tickloom.models.factorized import FactorizedDesign
-from tickloom.models.layers import silu
+from tickloom.models.layers import SELU_FLOOR, SELU_SCALE, selu, silu
 from tickloom.models.networks import AutoencoderDesign, EmbeddingDesign, Network
 from tickloom.models.weight_arrays import FittedDesign
 from tickloom.schema import BUCKET_SCHEMA, DOUBLE, DOUBLES, INT, struct
@@ -105,6 +106,55 @@ def test_an_epoch_fetches_one_set_of_weights_per_fold_however_many_shards(spark,
     assert [table["trained"].to_pylist() for table in fetched] == [[96], [96]]
 
 
+def test_rows_go_through_arrow_once_however_many_epochs(spark, monkeypatch):
+    rows = spark.range(4).selectExpr(
+        "0L AS stock_id",
+        "id AS time_id",
+        "int(id % 2 + 1) AS fold",
+        "(1 + id) / 1e3 AS target",
+        "0 AS stock_id_idx",
+        "array(id / 4) AS features",
+    )
+    mapped, map_in_arrow = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *x: mapped.append(x) or map_in_arrow(*x))
+    settings = DescentSettings(max_epochs=2)
+    ((_, _, curve),) = train_folds(rows, 6, [1], EmbeddingDesign(1, 1), settings)
+    assert (len(curve), len(mapped)) == (2, 1)
+
+
+def test_descent_equals_plain_adam_to_the_bit():
+    design, rng = EmbeddingDesign(1, 6), np.random.default_rng(4)
+    block = np.hstack([np.zeros((12, 2)), rng.uniform(0.1, 0.5, (12, 7))]).astype(np.float32)
+    rows, weights = _Rows.unpack([block[:5], block[5:]]), design.initial_weights(rng, 0.3)
+    shapes = {name: array.shape for name, array in weights.items()}
+    trainer = _LocalTrainer(design, shapes, DescentSettings(batch_size=4))
+    flat = np.concatenate([array.ravel() for array in weights.values()], dtype=np.float32)
+    trained, _ = trainer.descend(rows, np.arange(12), flat, 0.01, np.random.default_rng(5))
+
+    drift = energy = np.zeros_like(flat)
+    for step, batch in enumerate(np.random.default_rng(5).permutation(12).reshape(3, 4), start=1):
+        grad, target = np.zeros_like(flat), block[batch, 2]
+        inputs = np.zeros(4, int), block[batch, 3:]
+        forecast, back = design.forward(*inputs, trainer.unflatten(flat), trainer.unflatten(grad))
+        errors = forecast / target - 1
+        back(errors / (math.sqrt(4 * float(errors @ errors)) + 1e-12) / target)
+        drift, energy = drift + 0.1 * (grad - drift), energy + 0.001 * (grad * grad - energy)
+        rate = 0.01 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        flat = flat - rate * drift / (np.sqrt(energy) + 1e-8)
+    assert np.array_equal(trained, flat)
+
+
+def test_activations_equal_their_plain_formulas_to_the_bit():
+    x = np.float32([-200, -80, -3.5, -1e-3, 0, 1e-3, 0.7, 200])
+    grad, gate = x[::-1] + 1, 1 / (1 + np.exp(np.minimum(-x, 80)))
+    y, back = silu(x)
+    assert np.array_equal([y, back(grad)], [x * gate, grad * (gate + y * (1 - gate))])
+    y, back = selu(x)
+    below = (np.exp(np.minimum(x, 0)) - 1) * SELU_FLOOR
+    assert np.array_equal(y, np.where(x > 0, SELU_SCALE * x, below))
+    assert np.array_equal(back(grad), grad * np.where(x > 0, SELU_SCALE, y + SELU_FLOOR))
+
+
 @pytest.mark.parametrize("kind", [EmbeddingDesign, FactorizedDesign])
 def test_stock_indicators_get_no_gradient(kind):
     design = kind(n_stocks=5, n_features=6)
