@@ -41,3 +41,49 @@ def test_of_the_inputs_only_the_stock_gets_a_gradient(steps):
         )
         expected = pytest.approx(ahead - behind, rel=1e-3, abs=1e-14)
         assert 2 * np.sum(grads[name] * nudge) == expected, name
+
+
+def selective_case(steps: int, stock_score: float) -> tuple:
+    """A network of 177 inputs whose masks, like learned ones, pick among 20 of them."""
+    design, rng = AttentiveDesign(n_stocks=5, n_features=176, steps=steps), np.random.default_rng(4)
+    weights, useful = design.initial_weights(rng, 0.3), rng.choice(177, 30, replace=False)
+    for step in range(1, steps + 1):
+        weights[f"attend{step}"] *= 10
+        weights[f"attend{step}_bias"][rng.choice(useful, 20, replace=False)] = 2
+        weights[f"attend{step}_bias"][0] = stock_score
+    return design, (rng.integers(0, 5, 60), rng.normal(0, 0.3, (60, 176))), weights
+
+
+def test_steps_weigh_only_the_inputs_that_some_row_may_pick(monkeypatch):
+    (design, inputs, weights), weighed, sparsemax = selective_case(2, 0), [], attentive.sparsemax
+    monkeypatch.setattr(attentive, "sparsemax", lambda *x: weighed.append(x[0]) or sparsemax(*x))
+    design.forward(*inputs, weights, {})
+    assert [scores.shape[1] <= 20 for scores in weighed] == [True, True]
+
+
+@pytest.mark.parametrize("steps", [1, 2, 3])
+@pytest.mark.parametrize("stock_score", [0, 2])
+def test_leaving_inputs_out_changes_no_forecast_or_gradient(steps, stock_score, monkeypatch):
+    design, inputs, weights = selective_case(steps, stock_score)
+
+    def outcome() -> np.ndarray:
+        grads = {name: np.zeros_like(x) for name, x in weights.items()}
+        forecast, back = design.forward(*inputs, weights, grads)
+        back(np.linspace(-1, 1, len(forecast)))
+        return np.concatenate([forecast, *(grad.ravel() for grad in grads.values())])
+
+    def every_input(scores: np.ndarray) -> tuple:
+        return np.arange(scores.shape[1]), None
+
+    narrow = outcome()
+    monkeypatch.setattr(attentive, "_in_play", every_input)
+    np.testing.assert_allclose(narrow, outcome(), rtol=1e-9, atol=1e-15)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 8, 300])
+@pytest.mark.parametrize("spread", [0, 0.01, 0.1, 1, 100])
+def test_every_input_with_weight_is_in_play(n_rows, spread):
+    scores = np.random.default_rng(5).normal(0, spread, (n_rows, 177)).round(2).astype(np.float32)
+    (columns, cutoff), mask = attentive._in_play(scores), np.zeros_like(scores)
+    mask[:, columns] = attentive.sparsemax(scores[:, columns], cutoff)[0]
+    assert np.array_equal(mask, attentive.sparsemax(scores)[0])

@@ -1,6 +1,7 @@
 """The network designs and their data-parallel training."""
 
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pytest import approx
 
 from tests import brute_force
+from tickloom.models import descent
 from tickloom.models.attentive import AttentiveDesign, sparsemax
 from tickloom.models.descent import DescentSettings, _LocalTrainer, _Rows, train_folds
 from tickloom.models.factorized import FactorizedDesign
@@ -122,6 +124,32 @@ def test_rows_go_through_arrow_once_however_many_epochs(spark, monkeypatch):
     assert (len(curve), len(mapped)) == (2, 1)
 
 
+def test_a_fold_need_not_wait_for_another_and_learns_the_same(spark, monkeypatch):
+    rows = spark.range(120).selectExpr(
+        "0L AS stock_id",
+        "id AS time_id",
+        "int(id % 5 + 1) AS fold",
+        "(1 + id % 7) / 1e3 AS target",
+        "0 AS stock_id_idx",
+        "array(id % 7 / 7) AS features",
+    )
+    job = rows, 2, [1, 2], AttentiveDesign(1, 1), DescentSettings(max_epochs=2, batch_size=16)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    in_one_job = list(train_folds(*job))
+    second_done, run_epoch = threading.Event(), descent._run_epoch
+
+    def hold_first_fold(spark, shards, trainer, runs, epoch):
+        assert runs[0].fold == 2 or second_done.wait(300)
+        return run_epoch(spark, shards, trainer, runs, epoch)
+
+    monkeypatch.setattr(descent, "_run_epoch", hold_first_fold)
+    apart = train_folds(*job, tasks_per_core=2)
+    for (fold, weights, curve), expected in zip(apart, in_one_job[::-1], strict=True):
+        second_done.set()
+        assert (fold, curve) == (expected[0], expected[2])
+        np.testing.assert_equal(weights, expected[1])
+
+
 def test_descent_equals_plain_adam_to_the_bit():
     design, rng = EmbeddingDesign(1, 6), np.random.default_rng(4)
     block = np.hstack([np.zeros((12, 2)), rng.uniform(0.1, 0.5, (12, 7))]).astype(np.float32)
